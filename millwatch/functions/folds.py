@@ -31,37 +31,53 @@ def _self_merging(
     return Fold(of_many, of_many, of_two)
 
 
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    fields = F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-    return F.when(count > 0, fields)
+def _moments(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def _moments_of_values(value: Column, over: Over) -> Column:
-    count = over(F.count(value))
-    return _moments(count, over(F.avg(value)), over(F.var_pop(value)) * count)
+    return _moments(
+        count=over(F.count(value)),
+        mean=over(F.avg(value)),
+        variance=over(F.var_pop(value)),
+        least=over(F.min(value)),
+        greatest=over(F.max(value)),
+    )
 
 
 def _moments_of_parts(part: Column, over: Over) -> Column:
     # Measuring from the first part's mean avoids subtracting two huge, nearly equal sums.
     origin = over(F.first(part["mean"], ignorenulls=True))
-    offset = F.coalesce(part["mean"] - origin, F.lit(0.0))
-    count = over(F.sum(part["count"]))
-    shift = over(F.sum(part["count"] * offset)) / count
-    squares = over(F.sum(part["squares"] + part["count"] * offset * offset))
-    return _moments(count, origin + shift, squares - count * shift * shift)
+    offset, count = part["mean"] - origin, over(F.sum(part["count"]))
+    shift = F.try_divide(over(F.sum(part["count"] * offset)), count)
+    squares = over(F.sum(part["count"] * (part["variance"] + offset * offset)))
+    return _moments(
+        count=count,
+        mean=origin + shift,
+        variance=F.try_divide(squares, count) - shift * shift,
+        least=over(F.min(part["least"])),
+        greatest=over(F.max(part["greatest"])),
+    )
 
 
 def _moments_of_two(left: Column, right: Column) -> Column:
-    count = left["count"] + right["count"]
-    distance = right["mean"] - left["mean"]
-    shift = distance * right["count"] / count
-    squares = left["squares"] + right["squares"] + distance * shift * left["count"]
-    return F.coalesce(_moments(count, left["mean"] + shift, squares), left, right)
+    count, distance = left["count"] + right["count"], right["mean"] - left["mean"]
+    left_share, right_share = (F.try_divide(side["count"], count) for side in (left, right))
+    within = left_share * left["variance"] + right_share * right["variance"]
+    both = _moments(
+        count=count,
+        mean=left["mean"] + right_share * distance,
+        variance=within + left_share * right_share * distance * distance,
+        least=F.least(left["least"], right["least"]),
+        greatest=F.greatest(left["greatest"], right["greatest"]),
+    )
+    has_left = left["count"] > 0
+    return F.when(has_left & (right["count"] > 0), both).when(has_left, left).otherwise(right)
 
 
 SUM = _self_merging(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MIN = _self_merging(F.min, F.least)
 MAX = _self_merging(F.max, F.greatest)
 
-# A struct of count, mean and the sum of squared deviations from it; null without values.
+# A struct of the values' count, mean, population variance, least and greatest.
 MOMENTS = Fold(_moments_of_values, _moments_of_parts, _moments_of_two)

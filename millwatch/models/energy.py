@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from millwatch.functions.limits import has_status, limit
 from millwatch.functions.linear_algebra import covariances, inverse_form
 from millwatch.models.loads import with_plausible_loads
-from millwatch.operators.feed_quality import UNITS_PER_READING
 from millwatch.operators.merge import join_null_safe
-from millwatch.schemas import OK
+from millwatch.schemas import OK, UNITS_PER_READING
 
 _INPUTS = ("production_count", "temperature_load", "vibration_load")
 _VARIABLES = (*_INPUTS, "energy_load")

@@ -1,131 +1,109 @@
 """Predictive maintenance: will a running machine fail soon, and how long has it left?
 
-Wear shows as a temperature or vibration load that is high and still rising, so both models are
-linear in a few such features. Features use the catalogue, the event itself and the hour before it,
-and nothing later.
+Wear shows as a temperature or vibration load that is high, above all when the machine's power
+draw does not explain it. Both models are linear in a few such features. These use the catalogue
+and the event itself, so a saved model scores a live stream without keeping any state.
 """
 
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.folds import SUM
 from millwatch.functions.limits import PLAUSIBLE_RATIO, has_status, load
 from millwatch.functions.times import HOUR, MINUTE, elapsed, time_column
+from millwatch.models.loads import LOADS, grid_cell
 from millwatch.operators import series
 from millwatch.operators.early_warning import fails_within, next_failure
 from millwatch.operators.readings import join_catalogue
-from millwatch.schemas import ALERT, FAILURE, OK, READING_KEY, STATUS_SENSORS
+from millwatch.schemas import ALERT, OK, READING_KEY, SENSORS
+from millwatch.session import materialized
+
+Model = GeneralizedLinearRegressionModel
 
 RISK_HORIZON = HOUR
 LIFETIME_HORIZON = 4 * HOUR
-FEATURE_HISTORY = HOUR
-
-FEATURES = [
-    "temperature_load",
-    "vibration_load",
-    "peak_load",
-    "temperature_rise",
-    "vibration_rise",
-    "peak_rise",
-    "in_alert",
-    "alert_share",
-    "failure_share",
-]
 
+_CONDITION = (*LOADS, "in_alert")
 _TYPICAL_LOAD = 0.6
-_MAX_RISE = 0.15
+# The peak loads at which the danger may start to climb at another rate.
+_BENDS = (0.7, 0.8, 0.9)
 _MAX_MINUTES = LIFETIME_HORIZON / MINUTE
-_RIDGE = 1e-4
+_RIDGE = 1e-5
+
+
+def running_conditions(events: DataFrame, machines: DataFrame) -> DataFrame:
+    """The events of running, catalogued machines, with what the models need to score them."""
+    loads = {name: _credible_load(sensor) for name, sensor in zip(LOADS, SENSORS, strict=True)}
+    running = join_catalogue(events.where(has_status(OK, ALERT)), machines)
+    return running.withColumns({**loads, "in_alert": has_status(ALERT).cast("double")})
 
 
 def failure_cases(events: DataFrame, machines: DataFrame) -> DataFrame:
-    """One case per clean event of a running, catalogued machine, with features and outcomes.
-
-    The outcomes, ``fails_soon`` and ``actual_minutes``, are as far as ``events`` tell.
-    """
-    signals = {
-        **{f"{sensor}_now": _credible_load(sensor) for sensor in STATUS_SENSORS},
-        "in_alert": has_status(ALERT).cast("double"),
-        "in_failure": has_status(FAILURE).cast("double"),
-    }
-    known = join_catalogue(events, machines).withColumns(signals)
-    with_history = series.trailing(
-        series.scan(known, failure_at=next_failure()),
-        FEATURE_HISTORY,
-        **{f"{name}_sum": (SUM, F.col(name)) for name in signals},
-        **{f"{name}_count": (SUM, F.isnotnull(name).cast("int")) for name in signals},
-    )
-    features = {"alert_share": _recent("in_alert"), "failure_share": _recent("in_failure")}
-    for sensor in STATUS_SENSORS:
-        now, recent = F.col(f"{sensor}_now"), _recent(f"{sensor}_now")
-        features[f"{sensor}_load"] = F.coalesce(now, recent, F.lit(_TYPICAL_LOAD))
-        features[f"{sensor}_rise"] = _bounded(now - recent, _MAX_RISE)
+    """The running conditions with their outcomes, as far as the clean ``events`` tell them."""
+    cases = running_conditions(series.scan(events, failure_at=next_failure()), machines)
     minutes_left = F.least(elapsed("timestamp", "failure_at", MINUTE), F.lit(_MAX_MINUTES))
-    return (
-        with_history.where(has_status(OK, ALERT))
-        .withColumns({name: F.zeroifnull(feature) for name, feature in features.items()})
-        .withColumn("peak_load", F.greatest("temperature_load", "vibration_load"))
-        .withColumn("peak_rise", F.greatest("temperature_rise", "vibration_rise"))
-        .select(
-            *READING_KEY,
-            *FEATURES,
-            fails_within(RISK_HORIZON).alias("fails_soon"),
-            minutes_left.alias("actual_minutes"),
-        )
+    return cases.select(
+        *READING_KEY,
+        *_CONDITION,
+        fails_within(RISK_HORIZON).alias("fails_soon"),
+        minutes_left.alias("actual_minutes"),
     )
 
 
-def train_risk_model(cases: DataFrame, known_until: datetime) -> PipelineModel:
+def train_risk_model(cases: DataFrame, known_until: datetime) -> Model:
     """Fit the probability of a failure within the hour, from what had happened by a moment."""
-    learner = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
     settled = cases.where(F.col("timestamp") < time_column(known_until - RISK_HORIZON))
-    return _fit(learner, settled, F.col("fails_soon").cast("double"), top_label=1.0)
+    return _fit(settled, F.col("fails_soon").cast("double"))
 
 
-def score_risk(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Each case's predicted ``risk`` beside its outcome."""
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(cases).select(*READING_KEY, "fails_soon", risk)
+def score_risk(model: Model, conditions: DataFrame) -> DataFrame:
+    """Add ``risk``, the probability of a failure within the hour."""
+    return _predict(model, conditions, "risk", scale=1.0)
 
 
-def train_lifetime_model(cases: DataFrame, known_until: datetime) -> PipelineModel:
-    """Fit the minutes until the next failure, from what had happened by a moment."""
-    learner = LinearRegression(solver="normal", regParam=_RIDGE)
+def train_lifetime_model(cases: DataFrame, known_until: datetime) -> Model:
+    """Fit the share of the horizon that a machine lasts, from what had happened by a moment."""
     settled = cases.where(F.col("timestamp") < time_column(known_until - LIFETIME_HORIZON))
-    return _fit(learner, settled, F.col("actual_minutes"), top_label=_MAX_MINUTES)
+    return _fit(settled, F.col("actual_minutes") / _MAX_MINUTES)
 
 
-def score_lifetime(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Each case's ``predicted_minutes`` beside its outcome."""
-    minutes = _bounded(F.col("prediction"), _MAX_MINUTES).alias("predicted_minutes")
-    return model.transform(cases).select(*READING_KEY, "actual_minutes", minutes)
+def score_lifetime(model: Model, conditions: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes``, the time until the next failure, up to the horizon."""
+    return _predict(model, conditions, "predicted_minutes", scale=_MAX_MINUTES)
 
 
-def _fit(learner: Estimator, cases: DataFrame, label: Column, top_label: float) -> PipelineModel:
-    # A prior of one blank case per extreme keeps the fit defined for a fleet without failures.
-    prior = cases.sparkSession.range(0, 2, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in FEATURES), F.col("id") * top_label
+def _fit(cases: DataFrame, share: Column) -> Model:
+    """A logistic regression of an outcome from 0 to 1, on the cases' means per grid cell."""
+    cells = cases.groupBy(*grid_cell(), "in_alert").agg(
+        *(F.avg(name).alias(name) for name in LOADS),
+        F.avg(share).alias("label"),
+        F.count("*").alias("cases"),
     )
-    examples = cases.select(*FEATURES, label.alias("label")).union(prior)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, learner]).fit(examples)
+    # One undecided case keeps the fit defined for a fleet without history or without failures.
+    prior = {**dict.fromkeys(LOADS, _TYPICAL_LOAD), "in_alert": 0.0, "label": 0.5, "cases": 1}
+    undecided = cases.sparkSession.range(0, 1, numPartitions=1).select(*map(F.lit, prior.values()))
+    examples = materialized(cells.select(*prior).union(undecided))
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="cases", regParam=_RIDGE, tol=1e-2
+    )
+    return learner.fit(examples.withColumn("features", _features()))
 
 
-def _credible_load(sensor: str) -> Column:
-    """The load, unless it stems from a dead sensor or a spike."""
-    return F.when((load(sensor) > 0) & (load(sensor) <= PLAUSIBLE_RATIO), load(sensor))
+def _predict(model: Model, conditions: DataFrame, name: str, scale: float) -> DataFrame:
+    scored = model.transform(conditions.withColumn("features", _features()))
+    return scored.select(*conditions.columns, (F.col("prediction") * scale).alias(name))
 
 
-def _recent(signal: str) -> Column:
-    return F.try_divide(f"{signal}_sum", f"{signal}_count")
+def _features() -> Column:
+    peak = F.greatest("temperature_load", "vibration_load")
+    excesses = (F.greatest(peak - level, F.lit(0.0)) for level in (*_BENDS, F.col("energy_load")))
+    return array_to_vector(F.array(*_CONDITION, peak, *excesses))
 
 
-def _bounded(value: Column, ceiling: float) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(ceiling))
+def _credible_load(sensor: str) -> Column:
+    """The load, or a typical one if it is unknown or stems from a dead sensor or a spike."""
+    measured = load(sensor)
+    return F.when((measured > 0) & (measured <= PLAUSIBLE_RATIO), measured).otherwise(_TYPICAL_LOAD)

@@ -1,6 +1,6 @@
 """Events as points in load space, where machines of different sizes are comparable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.limits import PLAUSIBLE_RATIO, load
@@ -9,6 +9,8 @@ from millwatch.schemas import SENSORS
 
 LOADS = ("temperature_load", "vibration_load", "energy_load")
 
+_GRID_STEP = 0.02
+
 
 def with_plausible_loads(events: DataFrame, machines: DataFrame) -> DataFrame:
     """The events whose three loads are all known and plausible, with these and their machine."""
@@ -17,3 +19,12 @@ def with_plausible_loads(events: DataFrame, machines: DataFrame) -> DataFrame:
     for name in LOADS:
         points = points.where(F.col(name).between(0, PLAUSIBLE_RATIO))
     return points
+
+
+def grid_cell() -> list[Column]:
+    """A point's cell in a fine grid over load space.
+
+    Plausible loads fill at most 66 cubed cells however many events there are. A model that is
+    fitted to the cells' weighted means therefore reads the events once, not once per iteration.
+    """
+    return [F.floor(F.col(name) / _GRID_STEP).alias(f"{name}_cell") for name in LOADS]

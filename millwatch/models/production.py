@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.times import HOUR, MICROSECOND, time_column
 from millwatch.operators.cleaning import in_period
-from millwatch.operators.feed_quality import UNITS_PER_READING
 from millwatch.operators.kpis import hour_grid, hour_start
 from millwatch.operators.readings import join_catalogue, located
-from millwatch.session import checkpointed
+from millwatch.schemas import UNITS_PER_READING
+from millwatch.session import materialized
 
 _FEATURES = ("last_quarter", "last_hour", "usual_hour")
 _USUAL_HOURS = 24
@@ -30,7 +30,7 @@ def production_forecast(
     The model is fitted to the hours before ``start``, and each forecast sees only earlier events.
     """
     first_hour = start - training_hours * HOUR
-    history = checkpointed(_hourly_features(events, machines, first_hour, training_hours + hours))
+    history = materialized(_hourly_features(events, machines, first_hour, training_hours + hours))
     is_past = F.col("hour_start") < time_column(start)
     weights = _fit(history.where(is_past))
     forecast = sum(F.col(name) * weight for name, weight in weights.items())

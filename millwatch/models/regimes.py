@@ -12,14 +12,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.models.loads import LOADS, with_plausible_loads
+from millwatch.models.loads import LOADS, grid_cell, with_plausible_loads
 from millwatch.schemas import READING_KEY
-from millwatch.session import cached, checkpointed
+from millwatch.session import materialized
 
 Centre = list[float]
 
 _CENTRE_COLUMNS = ("centre_temperature", "centre_vibration", "centre_energy")
-_GRID_STEP = 0.02
 _TOLERANCE = 0.005
 
 
@@ -27,7 +26,7 @@ def operating_regimes(
     events: DataFrame, machines: DataFrame, regimes: int = 3, seed: int = 1
 ) -> DataFrame:
     """Each plausible event with its regime, numbered from 1 by rising energy load, and centre."""
-    points = checkpointed(with_plausible_loads(events, machines).select(*READING_KEY, *LOADS))
+    points = materialized(with_plausible_loads(events, machines).select(*READING_KEY, *LOADS))
     centres = _settle(points, _search_grid(points, regimes, seed))
     centre = F.lit(centres)[F.col("regime") - 1]
     return points.withColumn("regime", _nearest(centres)).select(
@@ -38,15 +37,12 @@ def operating_regimes(
 
 
 def _search_grid(points: DataFrame, regimes: int, seed: int) -> list[Centre]:
-    cell = (F.floor(F.col(name) / _GRID_STEP).alias(f"{name}_cell") for name in LOADS)
-    cells = points.groupBy(*cell).agg(
-        array_to_vector(_mean_point()).alias("features"), F.count("*").alias("events")
-    )
-    with cached(cells):
-        if cells.isEmpty():
-            return [[0.0] * len(LOADS)]
-        learner = KMeans(k=regimes, weightCol="events", seed=seed, tol=_TOLERANCE / 2, maxIter=50)
-        return [centre.tolist() for centre in learner.fit(cells).clusterCenters()]
+    means = (array_to_vector(_mean_point()).alias("features"), F.count("*").alias("events"))
+    cells = materialized(points.groupBy(*grid_cell()).agg(*means))
+    if cells.isEmpty():
+        return [[0.0] * len(LOADS)]
+    learner = KMeans(k=regimes, weightCol="events", seed=seed, tol=_TOLERANCE / 2, maxIter=50)
+    return [centre.tolist() for centre in learner.fit(cells).clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: Sequence[Centre]) -> list[Centre]:

@@ -1,7 +1,9 @@
 """Each sensor's normal level and spread per machine, found by sigma clipping.
 
-Clipping repeats until it discards nothing. A machine whose readings fit in a task is finished
-there in one step. Longer histories stay distributed and take one Spark pass per repetition.
+Clipping repeats until it discards nothing, and only ever trims the two ends of the sorted values.
+A machine whose readings fit in a task is finished there in one step. For a longer history Spark
+builds a fine histogram, and a task trims whole buckets off it. Only when a cut would divide a
+bucket is another pass over the readings needed, so the result is exact either way.
 """
 
 import itertools
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 
 from millwatch.operators.readings import per_sensor
 from millwatch.schemas import SENSORS, ddl
-from millwatch.session import checkpointed, ship_with_tasks
+from millwatch.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_EVENTS_IN_TASK = 500_000
+MAX_VALUES_IN_TASK = 200_000
 
 _KEY = ["machine_id", "sensor"]
+_BUCKET = ["count", "mean", "variance", "least", "greatest"]
 _BASELINE = {
     "machine_id": "string",
     "sensor": "string",
@@ -31,25 +34,29 @@ _BASELINE = {
     "baseline_mean": "double",
     "baseline_stddev": "double",
 }
+# Until a baseline is final, ``low`` and ``high`` enclose the readings that have survived so far.
+_PROGRESS = {**_BASELINE, "low": "double", "high": "double"}
 
 
 def robust_sensor_baselines(
-    events: DataFrame, sigmas: float = 3.0, max_events_in_task: int = MAX_EVENTS_IN_TASK
+    events: DataFrame, sigmas: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
 ) -> DataFrame:
     """Mean and standard deviation of the readings that survive repeated removal of outliers.
 
     ``rounds`` counts the repetitions that discarded something.
     """
+    events = materialized(events.select("machine_id", *SENSORS))
     sizes = events.groupBy("machine_id").count()
-    oversized = checkpointed(sizes.where(F.col("count") > max_events_in_task))
-    if oversized.isEmpty():
-        return _clip_in_tasks(events, sigmas)
-    short = _clip_in_tasks(events.join(oversized, "machine_id", "left_anti"), sigmas)
-    long = _clip_in_passes(events.join(oversized, "machine_id", "left_semi"), sigmas)
-    return short.unionByName(long)
+    oversized = materialized(sizes.where(F.col("count") > max_values_in_task))
+    baselines = _clip_histories(events.join(oversized, "machine_id", "left_anti"), sigmas)
+    if not oversized.isEmpty():
+        long = events.join(oversized, "machine_id", "left_semi")
+        clipped = _clip_histograms(long, sigmas, buckets=max_values_in_task)
+        baselines = baselines.unionByName(clipped, allowMissingColumns=True)
+    return baselines.select(*_BASELINE)
 
 
-def _clip_in_tasks(events: DataFrame, sigmas: float) -> DataFrame:
+def _clip_histories(events: DataFrame, sigmas: float) -> DataFrame:
     histories = events.groupBy("machine_id").agg(
         *(F.collect_list(sensor).alias(sensor) for sensor in SENSORS)
     )
@@ -57,57 +64,69 @@ def _clip_in_tasks(events: DataFrame, sigmas: float) -> DataFrame:
         per_sensor(histories, history=F.col)
         .where(F.size("history") > 0)
         .select(*_KEY, "history")
-        .mapInPandas(partial(_clip_batches, sigmas=sigmas), ddl(_BASELINE))
+        .mapInPandas(partial(_clip_each_history, sigmas=sigmas), ddl(_PROGRESS))
     )
 
 
-def _clip_batches(batches: Iterator[pd.DataFrame], sigmas: float) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        baselines = [
-            (machine_id, sensor, len(history), *_clip(np.sort(history), sigmas))
-            for machine_id, sensor, history in batch.itertuples(index=False)
-        ]
-        yield pd.DataFrame(baselines, columns=list(_BASELINE))
-
-
-def _clip(ascending: np.ndarray, sigmas: float) -> tuple[int, int, float, float]:
-    for repetitions in itertools.count():
-        if ascending[0] == ascending[-1]:
-            return len(ascending), repetitions, ascending[0], 0.0 if len(ascending) > 1 else np.nan
-        mean, stddev = ascending.mean(), ascending.std(ddof=1)
-        outlying = np.abs(ascending - mean) > sigmas * stddev
-        if not outlying.any():
-            return len(ascending), repetitions, mean, stddev
-        ascending = ascending[~outlying]
-
-
-def _clip_in_passes(events: DataFrame, sigmas: float) -> DataFrame:
-    """Clip without rewriting the readings: the survivors are those within a shrinking range."""
-    readings = per_sensor(checkpointed(events.select("machine_id", *SENSORS)), reading=F.col)
-    readings = readings.select(*_KEY, "reading").dropna()
-    state = _measure(readings, sigmas).withColumns({"readings": F.col("kept"), "rounds": F.lit(0)})
-    for repetitions in itertools.count(1):
-        state = checkpointed(state)
-        unsettled = state.where(~F.col("settled"))
-        if unsettled.isEmpty():
-            return state.select(*_BASELINE)
-        survivors = readings.join(unsettled, _KEY).where(
-            F.col("reading").between(F.col("low"), F.col("high"))
+def _clip_histograms(events: DataFrame, sigmas: float, buckets: int) -> DataFrame:
+    readings = per_sensor(events, reading=F.col).select(*_KEY, "reading").dropna()
+    progress = materialized(
+        readings.groupBy(*_KEY).agg(
+            F.count("*").alias("readings"),
+            F.lit(0).alias("rounds"),
+            F.min("reading").alias("low"),
+            F.max("reading").alias("high"),
         )
-        measured = _measure(survivors, sigmas, "readings").withColumn("rounds", F.lit(repetitions))
-        state = state.where("settled").unionByName(measured)
-
-
-def _measure(readings: DataFrame, sigmas: float, *carried: str) -> DataFrame:
-    least, greatest, count = F.min("reading"), F.max("reading"), F.count("*")
-    mean = F.when(least < greatest, F.avg("reading")).otherwise(least)
-    stddev = F.when(least < greatest, F.stddev_samp("reading")).when(count > 1, 0.0)
-    low, high = F.greatest(least, mean - sigmas * stddev), F.least(greatest, mean + sigmas * stddev)
-    return readings.groupBy(*_KEY, *carried).agg(
-        count.alias("kept"),
-        mean.alias("baseline_mean"),
-        stddev.alias("baseline_stddev"),
-        low.alias("low"),
-        high.alias("high"),
-        ((low == least) & (high == greatest)).alias("settled"),
     )
+    statistics = zip((F.count, F.avg, F.var_pop, F.min, F.max), _BUCKET, strict=True)
+    summaries = [statistic("reading").alias(name) for statistic, name in statistics]
+    carried = [*_KEY, "readings", "rounds"]
+
+    def clip(known: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+        so_far = dict(zip(carried, known, strict=True))
+        outcome = _clip(histogram[_BUCKET].to_numpy().T, sigmas, so_far["rounds"])
+        return pd.DataFrame([so_far | outcome], columns=list(_PROGRESS))
+
+    while not (unsettled := progress.where(F.isnotnull("low"))).isEmpty():
+        clipped = (
+            readings.join(unsettled, _KEY)
+            .where(F.col("reading").between(F.col("low"), F.col("high")))
+            .groupBy(*carried, F.width_bucket("reading", "low", "high", buckets).alias("bucket"))
+            .agg(*summaries)
+            .groupBy(*carried)
+            .applyInPandas(clip, ddl(_PROGRESS))
+        )
+        settled = progress.where(F.isnull("low"))
+        progress = materialized(clipped.unionByName(settled, allowMissingColumns=True))
+    return progress
+
+
+def _clip_each_history(batches: Iterator[pd.DataFrame], sigmas: float) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        baselines = []
+        for machine_id, sensor, values in batch.itertuples(index=False):
+            ones, zeros = np.ones_like(values), np.zeros_like(values)
+            singles = np.array([ones, values, zeros, values, values])
+            known = {"machine_id": machine_id, "sensor": sensor, "readings": len(values)}
+            baselines.append(known | _clip(singles, sigmas))
+        yield pd.DataFrame(baselines, columns=list(_PROGRESS))
+
+
+def _clip(buckets: np.ndarray, sigmas: float, done: int = 0) -> dict:
+    """Trim buckets, one per column, until nothing is outlying or a cut would divide a bucket."""
+    for repetitions in itertools.count(done):
+        count, mean, variance, least, greatest = buckets
+        kept, lowest, highest = int(count.sum()), least.min(), greatest.max()
+        outcome = {"kept": kept, "rounds": repetitions}
+        if lowest == highest:
+            return outcome | {"baseline_mean": lowest, "baseline_stddev": 0.0 if kept > 1 else None}
+        centre = count @ mean / kept
+        stddev = np.sqrt(count @ (variance + (mean - centre) ** 2) / (kept - 1))
+        low, high = centre - sigmas * stddev, centre + sigmas * stddev
+        inside = (least >= low) & (greatest <= high)
+        if inside.all():
+            return outcome | {"baseline_mean": centre, "baseline_stddev": stddev}
+        if (~inside & (greatest >= low) & (least <= high)).any():
+            survivors = {"low": max(low, lowest), "high": min(high, highest)}
+            return outcome | survivors | {"rounds": repetitions + 1}
+        buckets = buckets[:, inside]

@@ -5,11 +5,13 @@ all machines of a slot would be quadratic in a plant-wide outage, so slots are o
 
 * A *sparse* slot has a bounded number of machines, and these are compared directly.
 * In *crowded* slots, machines with the same pattern of such slots act as one, through a leader.
+  The leaders of such a slot are dealt out over many tasks.
 
 Candidates come from prefix filtering: with slots ordered from rare to common, two sets that share
 k slots must share one before the last k - 1 of each. Both ways are exact.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +22,13 @@ from millwatch.operators.cleaning import drop_incomplete
 from millwatch.operators.graph import connected_components
 from millwatch.operators.readings import join_catalogue, located
 from millwatch.schemas import FAILURE
-from millwatch.session import checkpointed
+from millwatch.session import materialized
 
 FAILURE_SLOT = timedelta(minutes=15)
 MAX_SPARSE_SLOT = 256
 
+_SLOT_KEY = ["location", "slot"]
+
 
 def cofailure_groups(
     deliveries: DataFrame,
@@ -34,10 +38,12 @@ def cofailure_groups(
     max_sparse_slot: int = MAX_SPARSE_SLOT,
 ) -> DataFrame:
     """Every machine that failed, with its group, the group's size and its own number of links."""
-    profiles = checkpointed(_failure_profiles(deliveries, machines, slot, max_sparse_slot))
-    direct = _links_through_sparse_slots(profiles, min_common_slots)
-    pooled = _links_through_crowded_slots(profiles, min_common_slots)
-    links = checkpointed(direct.unionByName(pooled))
+    profiles = materialized(_failure_profiles(deliveries, machines, slot, max_sparse_slot))
+    links = _links_through_sparse_slots(profiles, min_common_slots)
+    pooled = profiles.where(F.size("crowded") >= min_common_slots)
+    if not pooled.isEmpty():
+        links = links.union(_links_through_crowded_slots(pooled, min_common_slots, max_sparse_slot))
+    links = materialized(links)
 
     roots = connected_components(links.select("machine_id", "partner"))
     degrees = links.groupBy("machine_id").agg(F.sum("links").alias("links"))
@@ -59,7 +65,7 @@ def cofailure_groups(
 def _failure_profiles(
     deliveries: DataFrame, machines: DataFrame, slot: timedelta, max_sparse_slot: int
 ) -> DataFrame:
-    """Per machine, the ``slots`` in which it failed, rarest first, and the ``crowded`` among them."""
+    """Per machine, the ``slots`` in which it failed, rarest first, and the ``crowded`` ones."""
     failures = (
         drop_incomplete(deliveries)
         .where(F.col("status") == FAILURE)
@@ -87,7 +93,7 @@ def _links_through_sparse_slots(profiles: DataFrame, min_common: int) -> DataFra
     entries = _prefix_entries(profiles, min_common).where(
         ~F.array_contains("crowded", F.col("slot"))
     )
-    linked = _overlapping(entries, min_common).where(
+    linked = _overlapping(entries, entries, _SLOT_KEY, min_common).where(
         (F.col("machine_id") != F.col("other.machine_id"))
         & (F.size(_common("crowded")) < min_common)
     )
@@ -96,15 +102,16 @@ def _links_through_sparse_slots(profiles: DataFrame, min_common: int) -> DataFra
     )
 
 
-def _links_through_crowded_slots(profiles: DataFrame, min_common: int) -> DataFrame:
+def _links_through_crowded_slots(
+    profiles: DataFrame, min_common: int, share_size: int
+) -> DataFrame:
     """Edges between leaders, and from each machine to its leader with the links it stands for."""
-    members = profiles.where(F.size("crowded") >= min_common).select(
-        "machine_id", "location", F.col("crowded").alias("slots")
-    )
+    members = profiles.select("machine_id", "location", F.col("crowded").alias("slots"))
     patterns = members.groupBy("location", "slots").agg(
         F.min("machine_id").alias("machine_id"), F.count("*").alias("members")
     )
-    linked = _overlapping(_prefix_entries(patterns, min_common), min_common)
+    shares, copies = _dealt_out(_prefix_entries(patterns, min_common), share_size)
+    linked = _overlapping(shares, copies, [*_SLOT_KEY, "share"], min_common)
     between_leaders = linked.select(
         "machine_id", F.col("other.machine_id").alias("partner"), F.lit(0).alias("links")
     )
@@ -120,11 +127,24 @@ def _prefix_entries(sets: DataFrame, min_common: int) -> DataFrame:
     return sets.withColumn("slot", F.explode(prefix))
 
 
-def _overlapping(entries: DataFrame, min_common: int) -> DataFrame:
+def _dealt_out(entries: DataFrame, share_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each slot's entries divided into numbered shares, and all of them once for each share."""
+    sizes = entries.groupBy(*_SLOT_KEY).agg(F.ceil(F.count("*") / share_size).alias("shares"))
+    sized = entries.join(sizes, _SLOT_KEY)
+    shares = sized.withColumn("share", F.pmod(F.xxhash64("machine_id"), "shares") + 1)
+    copies = sized.withColumn("share", F.explode(F.sequence(F.lit(1), "shares")))
+    # These rows are small but their comparisons many, so their size must not decide on the tasks.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tuple(side.repartition(tasks, *_SLOT_KEY, "share") for side in (shares, copies))
+
+
+def _overlapping(
+    entries: DataFrame, others: DataFrame, keys: Sequence[str], min_common: int
+) -> DataFrame:
     """Each entry with every ``other`` that shares enough slots, met once: at their rarest."""
-    others = entries.select("location", "slot", F.struct(*entries.columns).alias("other"))
+    others = others.select(*keys, F.struct(*others.columns).alias("other"))
     common = _common("slots")
-    return entries.join(others, ["location", "slot"]).where(
+    return entries.join(others, list(keys)).where(
         (F.size(common) >= min_common) & (F.get(common, 0) == F.col("slot"))
     )
 

@@ -12,9 +12,11 @@ from millwatch.functions.limits import exceeds_limits, has_status, lacks_status_
 from millwatch.functions.times import HOUR, elapsed
 from millwatch.operators import series
 from millwatch.operators.cleaning import drop_incomplete
+from millwatch.operators.kpis import event_date
 from millwatch.operators.readings import join_catalogue
 from millwatch.operators.reliability import is_onset
 from millwatch.schemas import ALERT, FAILURE, OK, READING_KEY, SENSORS
+from millwatch.session import materialized
 
 ESCALATION_TIME = timedelta(minutes=30)
 SIGNAL_COLUMNS = ("machine_id", "timestamp", "status")
@@ -61,10 +63,33 @@ def alert_ratio_sweep(
     )
 
 
+def chattering_alerts(events: DataFrame, min_fleeting: int = 3) -> DataFrame:
+    """The machine-days with many fleeting alerts: single ones between two OK readings.
+
+    Such alerts teach operators to ignore the machine, so its thresholds need attention.
+    """
+    is_fleeting = (F.col("before.status") == OK) & (F.col("next.status") == OK)
+    return (
+        series.scan(events, before=series.previous("status"), next=series.following("status"))
+        .where(has_status(ALERT))
+        .groupBy("machine_id", event_date())
+        .agg(F.count("*").alias("alerts"), F.count_if(is_fleeting).alias("fleeting_alerts"))
+        .where(F.col("fleeting_alerts") >= min_fleeting)
+        .withColumn("fleeting_share", F.col("fleeting_alerts") / F.col("alerts"))
+    )
+
+
 def pre_failure_profile(events: DataFrame, lead_up: timedelta = HOUR) -> DataFrame:
     """For each onset of a failure, the sensor levels, alerts and warning time before it."""
+    marked = series.scan(events, before=series.previous("status"), failure_at=next_failure())
+    # Few events lie just before a failure, and only these need the costly trailing window.
+    relevant = (
+        marked.withColumn("is_onset", is_onset(F.col("before.status")))
+        .where(F.col("is_onset") | fails_within(lead_up))
+        .select(*READING_KEY, *SENSORS, "status", "is_onset", series.SLICE_WIDTH)
+    )
     summarised = series.trailing(
-        series.scan(events, before=series.previous("status")),
+        materialized(relevant),
         lead_up,
         readings=(SUM, F.lit(1)),
         alerts=(SUM, has_status(ALERT).cast("int")),
@@ -72,7 +97,7 @@ def pre_failure_profile(events: DataFrame, lead_up: timedelta = HOUR) -> DataFra
         **{f"{sensor}_sum": (SUM, F.col(sensor)) for sensor in SENSORS},
         **{f"{sensor}_count": (SUM, F.isnotnull(sensor).cast("int")) for sensor in SENSORS},
     )
-    return summarised.where(is_onset(F.col("before.status"))).select(
+    return summarised.where("is_onset").select(
         *READING_KEY,
         F.zeroifnull("readings").alias("readings"),
         F.zeroifnull("alerts").alias("alerts"),

@@ -1,5 +1,6 @@
 """Audits of the feed: what was lost, late, mixed up or out of range on its way to the tables."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.kpis import production_total
 from millwatch.functions.limits import PLAUSIBLE_RATIO, any_of, has_status, limit
 from millwatch.functions.text import EVENT_ID_PREFIX, matches
-from millwatch.functions.times import HOUR, MINUTE, ceil_time, elapsed, floor_time
+from millwatch.functions.times import DAY, HOUR, MINUTE, ceil_time, elapsed, floor_time
 from millwatch.operators import series
 from millwatch.operators.cleaning import clean_events, drop_incomplete
 from millwatch.operators.kpis import hour_start
@@ -23,10 +24,11 @@ from millwatch.schemas import (
     READING_KEY,
     SENSORS,
     STATUSES,
+    UNITS_PER_READING,
 )
+from millwatch.session import materialized
 
-# The units that a machine with status OK makes between two readings, both ends included.
-UNITS_PER_READING = (1, 5)
+LOOKBACK_MINUTES = (5, 15, 30, 60, 120, 240, 480, 1440)
 
 
 def partition_census(bronze: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def event_id_collisions(deliveries: DataFrame) -> DataFrame:
     """The event ids that different readings share, and under which they overwrite each other."""
     complete = drop_incomplete(deliveries).withColumn("id_hash", F.xxhash64("event_id"))
     # Few ids occur twice. Finding them first keeps all other rows out of the distinct counts.
-    repeated = complete.groupBy("id_hash").count().where(F.col("count") > 1)
+    repeated = materialized(complete.groupBy("id_hash").count().where(F.col("count") > 1))
     return (
         complete.join(repeated, "id_hash", "left_semi")
         .groupBy("event_id")
@@ -93,13 +95,8 @@ def lookback_missed_events(
     deliveries: DataFrame, lookback: timedelta = HOUR, cadence: timedelta = MINUTE
 ) -> DataFrame:
     """The readings that were already older than the lookback at the first run after they came."""
-    readings = (
-        drop_incomplete(deliveries)
-        .groupBy(*READING_KEY)
-        .agg(F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries"))
-    )
-    first_run = ceil_time("first_ingested_at", cadence)
-    return readings.where(F.col("timestamp") < first_run - F.lit(lookback)).select(
+    missed = _first_arrivals(deliveries).where(_age_at_first_run(cadence) > F.lit(lookback))
+    return missed.select(
         *READING_KEY,
         "first_ingested_at",
         elapsed("timestamp", "first_ingested_at").alias("delay_seconds"),
@@ -107,6 +104,53 @@ def lookback_missed_events(
     )
 
 
+def lookback_sweep(
+    deliveries: DataFrame, minutes: Sequence[int] = LOOKBACK_MINUTES, cadence: timedelta = MINUTE
+) -> DataFrame:
+    """How many readings the silver job would miss with each of several lookbacks."""
+    outcomes = (
+        F.struct(
+            F.lit(lookback).alias("lookback_minutes"),
+            F.count("*").alias("readings"),
+            F.count_if(F.col("age") > F.lit(lookback * MINUTE)).alias("missed_readings"),
+        )
+        for lookback in minutes
+    )
+    return (
+        _first_arrivals(deliveries)
+        .select(_age_at_first_run(cadence).alias("age"))
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn("missed_share", F.try_divide("missed_readings", "readings"))
+    )
+
+
+def clock_faults(
+    deliveries: DataFrame, tolerance: timedelta = MINUTE, reset_after: timedelta = 365 * DAY
+) -> DataFrame:
+    """The machines whose clock runs ahead or was reset, which puts their KPIs in wrong hours.
+
+    A reading is early if its time lies after its arrival by more than ``tolerance``, and stems
+    from a reset clock if it is older than ``reset_after`` when it arrives.
+    """
+    lead = F.col("timestamp") - F.col("ingested_at")
+    is_early, is_reset = lead > F.lit(tolerance), lead < F.lit(-reset_after)
+    faulty_at = F.when(is_early | is_reset, F.col("ingested_at"))
+    return (
+        drop_incomplete(deliveries)
+        .groupBy("machine_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(is_early).alias("early_rows"),
+            F.count_if(is_reset).alias("reset_rows"),
+            F.max(F.when(is_early, elapsed("ingested_at", "timestamp"))).alias("max_lead_seconds"),
+            F.min(faulty_at).alias("first_noticed"),
+            F.max(faulty_at).alias("last_noticed"),
+        )
+        .dropna(subset="first_noticed")
+    )
+
+
 def arrival_delays(deliveries: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """How long events took to arrive, per hour of arrival, with exact percentiles."""
     delays = deliveries.dropna(subset="timestamp").select(
@@ -180,3 +224,15 @@ def event_rule_violations(deliveries: DataFrame, machines: DataFrame) -> DataFra
         .select("machine_id", F.inline("rules"), "checked_rows")
         .where(F.col("violations") > 0)
     )
+
+
+def _first_arrivals(deliveries: DataFrame) -> DataFrame:
+    return (
+        drop_incomplete(deliveries)
+        .groupBy(*READING_KEY)
+        .agg(F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("deliveries"))
+    )
+
+
+def _age_at_first_run(cadence: timedelta) -> Column:
+    return ceil_time("first_ingested_at", cadence) - F.col("timestamp")

@@ -8,7 +8,7 @@ grows, and a node's neighbours are only ever aggregated, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.session import checkpointed
+from millwatch.session import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
     while True:
-        links = checkpointed(_small_star(_large_star(links)))
+        links = materialized(_small_star(_large_star(links)))
         if _is_forest_of_stars(links):
             return links
 

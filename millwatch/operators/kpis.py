@@ -1,6 +1,6 @@
 """KPI tables over clean events: per machine and hour, and the views that dashboards build on."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,6 +60,26 @@ def plant_kpi_rollup(events: DataFrame, machines: DataFrame) -> DataFrame:
     return totals.select("event_date", "level", *hierarchy, "readings", *kpis())
 
 
+def shift_kpis(
+    events: DataFrame,
+    machines: DataFrame,
+    first_shift: timedelta = 6 * HOUR,
+    length: timedelta = 8 * HOUR,
+) -> DataFrame:
+    """KPIs per location and shift, for the handover. A night shift stays whole across midnight.
+
+    Shifts follow each other without a break from ``first_shift`` after midnight, UTC.
+    """
+    offset = F.lit(first_shift)
+    start = (floor_time(F.col("timestamp") - offset, length) + offset).alias("shift_start")
+    totals = (
+        join_catalogue(events.groupBy("machine_id", start).agg(*event_totals()), machines, "left")
+        .groupBy("location", "shift_start")
+        .agg(F.count("*").alias("active_machines"), *(F.sum(name).alias(name) for name in TOTALS))
+    )
+    return totals.select("location", "shift_start", "active_machines", "readings", *kpis())
+
+
 def rolling_machine_kpis(events: DataFrame, hours: int = 24) -> DataFrame:
     """For every hour in which a machine reported, its KPIs over that and the preceding hours."""
     hourly = events.groupBy("machine_id", hour_start()).agg(*event_totals())

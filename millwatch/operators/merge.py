@@ -51,3 +51,22 @@ def upsert_newest(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return not_matching(target, source, keys).unionByName(
         keep_newest(contested, keys), allowMissingColumns=True
     )
+
+
+def preview_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """What merging each source row would do to the given columns, without doing it.
+
+    ``outcome`` is inserted, updated or unchanged, and ``changed_columns`` names what differs.
+    """
+    stored = F.col("_stored")
+    pairs = join_null_safe(
+        source, target.select(*keys, F.struct(*columns).alias("_stored")), keys, "left"
+    )
+    differences = (F.when(~stored[name].eqNullSafe(F.col(name)), name) for name in columns)
+    changed = F.when(stored.isNotNull(), F.concat_ws(",", *differences))
+    outcome = F.when(stored.isNull(), "inserted").when(changed == "", "unchanged")
+    return pairs.select(
+        *keys, outcome.otherwise("updated").alias("outcome"), changed.alias("changed_columns")
+    )

@@ -14,6 +14,9 @@ _WIRE_JSON = {
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+_FINDINGS = _IS_OBJECT, _HAS_MISFIT = "_is_object", "_has_misfit"
+_COMPLAINT = "_complaint"
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One single-line message per event, with every field present and microseconds kept."""
@@ -25,19 +28,12 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
     A missing or mistyped field is null on its own; a malformed message has all of them null.
     """
-    payload = F.from_json(_json_text(), ddl(WIRE_EVENT), _STRICT_JSON)
-    # Behind a generator the message is parsed once; filters would otherwise parse it again.
-    return messages.select("*", F.inline_outer(F.array(payload)))
+    return _decoded(messages).drop(*_FINDINGS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed event fields to every message. No content makes this fail."""
-    return decode_payloads(messages).withColumns(
-        {
-            "timestamp": parse_event_time(F.col("timestamp")),
-            **{sensor: finite(F.col(sensor)) for sensor in SENSORS},
-        }
-    )
+    return _typed(decode_payloads(messages))
 
 
 def to_deliveries(messages: DataFrame) -> DataFrame:
@@ -48,22 +44,18 @@ def to_deliveries(messages: DataFrame) -> DataFrame:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Parse messages and add ``reason``: the first fault found, null for a good message."""
-    # Read as text, any value fits, so this tells a mistyped measure from a malformed message.
-    as_text = dict.fromkeys((*MEASURES, "_malformed"), "string")
-    sent = F.from_json(
-        _json_text(), ddl(as_text), {**_STRICT_JSON, "columnNameOfCorruptRecord": "_malformed"}
-    )
-    mistyped = (F.col("sent")[name].isNotNull() & F.col(name).isNull() for name in MEASURES)
+    overflows = any_of(F.abs(sensor) == float("inf") for sensor in SENSORS)
+    # Any value fits a text field, so in a well-formed object only a measure can be a misfit.
+    checked = _decoded(messages).withColumn(_HAS_MISFIT, F.col(_HAS_MISFIT) | overflows)
     reason = (
         F.when(value_bytes() == 0, "empty")
-        .when(~F.is_valid_utf8(F.col("value").cast("string")), "not_utf8")
-        .when(F.col("sent").isNull() | F.col("sent._malformed").isNotNull(), "not_json_object")
-        .when(F.col("machine_id").isNull(), "no_machine_id")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(any_of(mistyped), "bad_measure")
+        .when(~F.is_valid_utf8(_text()), "not_utf8")
+        .when(~F.col(_IS_OBJECT), "not_json_object")
+        .when(F.isnull("machine_id"), "no_machine_id")
+        .when(F.isnull("timestamp"), "bad_timestamp")
+        .when(F.col(_HAS_MISFIT), "bad_measure")
     )
-    parsed = parse_messages(messages).withColumn("sent", F.explode_outer(F.array(sent)))
-    return parsed.withColumn("reason", reason).drop("sent")
+    return _typed(checked).withColumn("reason", reason).drop(*_FINDINGS)
 
 
 def value_bytes() -> Column:
@@ -74,7 +66,7 @@ def value_bytes() -> Column:
 def payload_field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types senders use, and since when, to spot schema drift."""
     # A map of text cannot tell "1" from 1, so every JSON string first gets a leading "s".
-    marked = F.regexp_replace(_json_text(), _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(F.when(_holds_one_object(), _text()), _JSON_STRING, '"s$1"')
     objects = messages.select(
         "broker_time",
         F.explode(F.array(F.from_json(marked, "map<string, string>", _STRICT_JSON))).alias("sent"),
@@ -100,14 +92,42 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
     )
 
 
-def _json_text() -> Column:
-    """The value as text if it is valid UTF-8 and holds a single JSON value, else null.
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Add the wire fields, whether the value is a JSON object, and whether a field did not fit."""
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
+    payload = F.from_json(_text(), ddl({**WIRE_EVENT, _COMPLAINT: "string"}), options)
+    sent = F.col("_sent")
+    has_misfit = sent[_COMPLAINT].isNotNull()
+    # Nearly all messages parse without complaint and end at their first closing brace, which
+    # proves them well-formed. Only the others are parsed a second time.
+    is_flat = F.octet_length(F.substring_index(_text(), "}", 1)) == value_bytes() - 1
+    is_object = (~has_misfit & is_flat & F.is_valid_utf8(_text())) | _holds_one_object()
+    return (
+        # Behind a generator the message is parsed once; filters would otherwise parse it again.
+        messages.withColumn("_sent", F.explode_outer(F.array(payload)))
+        .withColumns({_IS_OBJECT: is_object, _HAS_MISFIT: has_misfit})
+        .withColumns({name: F.when(F.col(_IS_OBJECT), sent[name]) for name in WIRE_EVENT})
+        .drop("_sent")
+    )
+
+
+def _typed(decoded: DataFrame) -> DataFrame:
+    sensors = {sensor: finite(F.col(sensor)) for sensor in SENSORS}
+    return decoded.withColumns({"timestamp": parse_event_time(F.col("timestamp")), **sensors})
+
+
+def _text() -> Column:
+    return F.col("value").cast("string")
+
+
+def _holds_one_object() -> Column:
+    """Whether the value is valid UTF-8 and a JSON object with nothing after it; never null.
 
     ``from_json`` stops at the end of the first object and would accept rubbish after it.
     """
-    text = F.col("value").cast("string")
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(F.is_valid_utf8(text) & is_single, text)
+    text = _text()
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return any_of([F.is_valid_utf8(text) & text.rlike(r"\A\s*\{") & (values == 2)])
 
 
 def _json_type(marked_text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.operators.merge import join_null_safe
+from millwatch.session import materialized
 
 SKETCH_ACCURACY = 10_000
 
@@ -43,12 +44,11 @@ def _ranked_near(
 ) -> DataFrame:
     """The candidates for each percentile; ``surplus`` is by how much a rank overshoots it."""
     values = rows.select(*keys, F.col(value).alias("candidate")).dropna(subset="candidate")
-    ends = [
-        min(1.0, max(0.0, percent / 100 + side * _MARGIN)) for percent in percents for side in (-1, 1)
-    ]
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("candidate", ends, SKETCH_ACCURACY).alias("ends")
+    shares = [percent / 100 + side * _MARGIN for percent in percents for side in (-1, 1)]
+    ends = F.percentile_approx(
+        "candidate", [min(1.0, max(0.0, share)) for share in shares], SKETCH_ACCURACY
     )
+    brackets = materialized(values.groupBy(*keys).agg(ends.alias("ends")))
     low, high = (F.col("ends")[F.col("index") * 2 + side] for side in (0, 1))
     counted = (
         join_null_safe(values, brackets, keys)

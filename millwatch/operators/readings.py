@@ -15,6 +15,7 @@ from millwatch.functions.limits import (
     has_status,
     limit,
 )
+from millwatch.functions.times import from_instant
 from millwatch.operators.cleaning import drop_incomplete
 from millwatch.schemas import ALERT, EVENT, FAILURE, OK, READING_KEY, SENSORS, STATUS_SENSORS
 
@@ -97,21 +98,26 @@ def with_text_ids(readings: DataFrame) -> DataFrame:
     )
 
 
-def cast_measures(readings: DataFrame) -> DataFrame:
-    """Give the time and the measures their event types, whether they arrive as text or not.
+def with_event_types(readings: DataFrame) -> DataFrame:
+    """Give the time and the measures their event types; what cannot be read becomes null."""
+    converted = {}
+    for name, data_type in readings.dtypes:
+        if name not in _TEXT_PARSERS or data_type == EVENT[name]:
+            continue
+        if data_type == "string":
+            converted[name] = _TEXT_PARSERS[name](F.trim(name))
+        elif data_type == "timestamp":
+            converted[name] = from_instant(name)
+        else:
+            converted[name] = F.col(name).try_cast(EVENT[name])
+    return readings.withColumns(converted)
 
-    A value that cannot be read becomes null and is counted in ``unreadable_fields``.
-    """
-    types = dict(readings.dtypes)
-    typed = {
-        name: parse(F.trim(name)) if types[name] == "string" else F.col(name).try_cast(EVENT[name])
-        for name, parse in _TEXT_PARSERS.items()
-    }
-    present = sum(F.col(name).isNotNull().cast("int") for name in typed)
-    return (
-        readings.withColumns({**typed, "unreadable_fields": present})
-        .withColumn("unreadable_fields", F.col("unreadable_fields") - present)
-    )
+
+def cast_measures(readings: DataFrame) -> DataFrame:
+    """Like :func:`with_event_types`, and count the lost values in ``unreadable_fields``."""
+    present = sum(F.isnotnull(name).cast("int") for name in _TEXT_PARSERS)
+    typed = with_event_types(readings.withColumn("unreadable_fields", present))
+    return typed.withColumn("unreadable_fields", F.col("unreadable_fields") - present)
 
 
 def logger_readings_to_events(readings: DataFrame, machines: DataFrame) -> DataFrame:
@@ -120,7 +126,7 @@ def logger_readings_to_events(readings: DataFrame, machines: DataFrame) -> DataF
     A missing status is derived after clamping but before rounding, so that rounding never moves
     a reading across a limit.
     """
-    typed = drop_incomplete(cast_measures(with_text_ids(readings)))
+    typed = drop_incomplete(with_event_types(with_text_ids(readings)))
     bounded = clamp_sensors(enrich_with_machines(typed, machines))
     with_status = bounded.withColumn("status", F.coalesce("status", derived_status()))
     return gate_production(round_sensors(with_status), into="production_count").select(*EVENT)

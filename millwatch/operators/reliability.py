@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.folds import MAX, SUM
-from millwatch.functions.limits import has_status, status_class
+from millwatch.functions.limits import has_status, limit, status_class
 from millwatch.functions.times import HOUR, from_epoch_micros, micros
 from millwatch.operators import series
 from millwatch.operators.activity import MAX_SILENCE
+from millwatch.operators.kpis import event_date
 from millwatch.operators.readings import join_catalogue, located
 from millwatch.operators.usage import held_micros, held_spans, time_held
-from millwatch.schemas import ALERT, FAILURE, OK
-from millwatch.session import checkpointed
+from millwatch.schemas import ALERT, FAILURE, OK, STATUS_SENSORS
+from millwatch.session import materialized
 
 DAYS_PER_YEAR = 365
 
@@ -24,7 +25,7 @@ def is_onset(previous_status: Column) -> Column:
 
 
 def failure_episodes(events: DataFrame) -> DataFrame:
-    """Each unbroken run of a machine's failure readings as one incident; silence does not end it."""
+    """Each unbroken run of a machine's failure readings as one incident, silences included."""
     numbered = series.scan(
         events,
         episode_no=series.run_number(F.when(has_status(FAILURE), True)),
@@ -71,9 +72,32 @@ def reliability_by_maker(
     )
 
 
+def failure_causes(events: DataFrame, machines: DataFrame) -> DataFrame:
+    """Per machine type, which limit was exceeded when its incidents began.
+
+    The cause is ``temperature``, ``vibration``, ``both``, or ``unexplained`` if no known reading
+    was over a known limit.
+    """
+    is_hot, is_shaking = (F.col(sensor) > limit(sensor) for sensor in STATUS_SENSORS)
+    cause = (
+        F.when(is_hot & is_shaking, "both")
+        .when(is_hot, "temperature")
+        .when(is_shaking, "vibration")
+        .otherwise("unexplained")
+    )
+    ordered = series.scan(events, before=series.previous("status"))
+    counts = (
+        join_catalogue(ordered.where(is_onset(F.col("before.status"))), machines)
+        .groupBy("type", cause.alias("cause"))
+        .agg(F.count("*").alias("incidents"), F.count_distinct("machine_id").alias("machine_count"))
+    )
+    of_type = F.sum("incidents").over(Window.partitionBy("type"))
+    return counts.withColumn("share", F.col("incidents") / of_type)
+
+
 def failure_rate_by_age(events: DataFrame, machines: DataFrame) -> DataFrame:
     """The shares of failure and alert readings per machine type and age in whole years."""
-    days = events.groupBy("machine_id", F.col("timestamp").cast("date").alias("event_date")).agg(
+    days = events.groupBy("machine_id", event_date()).agg(
         F.count("*").alias("readings"),
         F.count_if(has_status(FAILURE)).alias("failures"),
         F.count_if(has_status(ALERT)).alias("alerts"),
@@ -159,7 +183,7 @@ def concurrent_failures(
     """
     failures = held_spans(events, max_silence).where(has_status(FAILURE))
     ends = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("instant", "change")
-    changes = checkpointed(
+    changes = materialized(
         join_catalogue(failures, located(machines))
         .select("location", ends)
         .groupBy("location", from_epoch_micros(F.col("instant")).alias("moment"))

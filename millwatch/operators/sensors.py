@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.folds import MAX, MIN, MOMENTS
+from millwatch.functions.folds import MOMENTS
 from millwatch.functions.limits import any_of, limit, load
 from millwatch.functions.times import HOUR, elapsed
 from millwatch.operators import series
@@ -14,7 +14,7 @@ from millwatch.operators.merge import join_null_safe
 from millwatch.operators.quantiles import exact_median
 from millwatch.operators.readings import join_catalogue, per_sensor
 from millwatch.schemas import READING_KEY, SENSORS, STATUS_SENSORS
-from millwatch.session import checkpointed
+from millwatch.session import materialized
 
 # The largest relative step between two readings of a healthy sensor.
 DRIFT_TOLERANCE = 0.03
@@ -51,26 +51,14 @@ def sensor_anomalies(
     max_z_score: float = 3.0,
 ) -> DataFrame:
     """The readings that lie far from the same sensor's values in the hours before them."""
-    folds = {"moments": MOMENTS, "least": MIN, "greatest": MAX}
     with_baselines = series.trailing(
-        events,
-        baseline,
-        **{
-            f"{sensor}_{name}": (fold, F.col(sensor))
-            for sensor in SENSORS
-            for name, fold in folds.items()
-        },
-    )
-    readings = per_sensor(
-        with_baselines,
-        reading=F.col,
-        past=lambda sensor: F.col(f"{sensor}_moments"),
-        varies=lambda sensor: F.col(f"{sensor}_least") < F.col(f"{sensor}_greatest"),
+        events, baseline, **{f"{sensor}_past": (MOMENTS, F.col(sensor)) for sensor in SENSORS}
     )
     past = F.col("past")
-    stddev = F.sqrt(F.try_divide(past["squares"], past["count"] - 1))
+    stddev = F.sqrt(past["variance"] * F.try_divide(past["count"], past["count"] - 1))
     return (
-        readings.where(F.col("varies") & (past["count"] >= min_readings))
+        per_sensor(with_baselines, reading=F.col, past=lambda sensor: F.col(f"{sensor}_past"))
+        .where((past["least"] < past["greatest"]) & (past["count"] >= min_readings))
         .select(
             *READING_KEY,
             "sensor",
@@ -167,13 +155,13 @@ def trend_to_limit(
 def peer_outliers(events: DataFrame, machines: DataFrame, max_z_score: float = 3.5) -> DataFrame:
     """Compare each machine's mean load per sensor with the median of the machines of its type."""
     means = events.groupBy("machine_id").agg(*(F.avg(sensor).alias(sensor) for sensor in SENSORS))
-    loads = checkpointed(
+    loads = materialized(
         per_sensor(join_catalogue(means, machines), mean_load=load)
         .dropna(subset="mean_load")
         .select("machine_id", "sensor", "type", "mean_load")
     )
     peers = ["type", "sensor"]
-    medians = checkpointed(exact_median(loads, peers, "mean_load", "peer_median"))
+    medians = materialized(exact_median(loads, peers, "mean_load", "peer_median"))
     compared = join_null_safe(loads, medians, peers).withColumn(
         "distance", F.abs(F.col("mean_load") - F.col("peer_median"))
     )

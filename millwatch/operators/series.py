@@ -6,6 +6,7 @@ summary row, and a second window over those few rows tells every slice what it i
 others. The result is exactly that of the plain window.
 
 Short series stay whole and have no summary, so data without a busy machine pays for one count.
+Rows of one series with the very same time always share a slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwatch.functions.folds import Fold
-from millwatch.functions.times import DAY, epoch_micros, floor_to, micros
+from millwatch.functions.times import HOUR, epoch_micros, floor_to, micros
 
 ROWS_PER_SLICE = "spark.millwatch.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
@@ -44,32 +45,34 @@ def with_slice_widths(
 ) -> DataFrame:
     """Add the width, in microseconds, of the slices of each long series; null for a short one.
 
-    The width suits the series' densest day. It affects speed only, so it may be measured on
-    cheaper rows with much the same distribution.
+    The width affects speed only, so it may be measured on cheaper rows with much the same
+    distribution.
     """
-    target = rows_per_slice(rows)
-    days = (
-        (rows if measured_on is None else measured_on)
-        .groupBy(*keys, F.col(time).cast("date"))
-        .agg(
-            F.count("*").alias("size"),
-            (epoch_micros(F.max(time)) - epoch_micros(F.min(time)) + 1).alias("span"),
-        )
+    widths = _slice_widths(rows if measured_on is None else measured_on, keys, time)
+    return rows.join(F.broadcast(widths), list(keys), "left").select(*rows.columns, SLICE_WIDTH)
+
+
+def _slice_widths(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """A width for each of the longest series, narrow enough for a burst in its densest hour."""
+    target, size, axis = F.lit(rows_per_slice(rows)), F.col("size"), F.col(_AXIS)
+    hours = (
+        rows.select(*keys, epoch_micros(time).alias(_AXIS))
+        .groupBy(*keys, floor_to(axis, micros(HOUR)))
+        .agg(F.count("*").alias("size"), (F.max(axis) - F.min(axis) + 1).alias("span"))
+        .dropna(subset=[*keys, "span"])
     )
-    day_width = F.when(F.col("size") > target, F.ceil(F.col("span") / F.col("size") * target))
-    widths = (
-        days.dropna()
-        .groupBy(*keys)
-        .agg(
-            F.sum("size").alias("size"),
-            F.min(day_width.otherwise(micros(DAY))).alias(SLICE_WIDTH),
-        )
-        .where(F.col("size") > target)
-        .orderBy(F.desc("size"), *keys)
+    narrowest = F.min(F.when(size > target, F.col("span")).otherwise(micros(HOUR)) / size) * target
+    # Many rows at a single instant must not cut the rest of the series into countless slices.
+    most_slices = F.greatest(target, F.sum(size) / target)
+    width = F.ceil(F.greatest(narrowest, F.sum("span") / most_slices))
+    return (
+        hours.groupBy(*keys)
+        .agg(F.sum(size).alias("size"), width.alias(SLICE_WIDTH))
+        .where(size > target)
+        .orderBy(size.desc(), *keys)
         .limit(MAX_SLICED_SERIES)
+        .drop("size")
     )
-    sliced = rows.join(F.broadcast(widths.drop("size")), list(keys), "left")
-    return sliced.select(*rows.columns, SLICE_WIDTH)
 
 
 @dataclass(frozen=True)

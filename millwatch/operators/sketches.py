@@ -13,6 +13,9 @@ from millwatch.schemas import SENSORS
 # 2 ** 15 registers take 16 KB and give a standard error of about 0.6 %.
 HLL_PRECISION = 15
 
+# The tasks' sketches are merged in two steps, so that no one task receives them all.
+_MERGE_GROUPS = 256
+
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _DISTINCT_COUNTS = {"active_machines": "machine_id", "distinct_event_ids": "event_id"}
 
@@ -42,7 +45,7 @@ def approx_sensor_quantiles(
             "event_date",
             "sensor",
             "summary.readings",
-            *(F.col("summary.quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)),
+            *(F.col("summary.quantiles")[n].alias(name) for n, name in enumerate(_QUANTILES)),
         )
     )
 
@@ -95,10 +98,14 @@ def approx_chatty_machines(deliveries: DataFrame, min_share: float = 0.001) -> D
     """
     # With m counters the sketch overestimates by at most 3.5 / m of all rows.
     counters, candidates = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    top = F.call_function("approx_top_k", F.col("machine_id"), F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("machine_id"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
         deliveries.dropna(subset="machine_id")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("machine_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
     )

@@ -19,8 +19,9 @@ from millwatch.functions.times import (
 )
 from millwatch.operators import series
 from millwatch.operators.activity import MAX_SILENCE
+from millwatch.operators.kpis import event_date
 from millwatch.operators.readings import join_catalogue, located
-from millwatch.schemas import ALERT, FAILURE, OK, SENSORS, STATUSES
+from millwatch.schemas import ALERT, FAILURE, OK, SENSORS, STATUSES, UNITS_PER_READING
 
 DEMAND_SLOT = timedelta(minutes=15)
 RESAMPLE_STEP = timedelta(minutes=5)
@@ -90,6 +91,30 @@ def machine_availability(events: DataFrame, max_silence: timedelta = MAX_SILENCE
     return seconds.withColumn("availability", F.try_divide(up, up + F.col("failure_seconds")))
 
 
+def downtime_costs(events: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
+    """What alerts and failures, during which nothing is made, cost each machine per day.
+
+    ``lost_units`` is what the machine would have made in that time at its own rate of the day, and
+    ``wasted_kwh`` what it drew meanwhile. A reading's time counts for the day on which it starts.
+    """
+    is_troubled = has_status(ALERT, FAILURE)
+    is_credible = has_status(OK) & F.col("production_count").between(*UNITS_PER_READING)
+    wasted = F.when(is_troubled & (F.col("energy_kw") > 0), F.col("energy_kw") * F.col("held"))
+    days = (
+        series.scan(events, next=series.following("timestamp"))
+        .withColumn("held", held_micros("next.timestamp", max_silence))
+        .groupBy("machine_id", event_date())
+        .agg(
+            F.zeroifnull(F.sum(F.when(is_credible, F.col("production_count")))).alias("units"),
+            time_held(has_status(OK), HOUR).alias("productive_hours"),
+            time_held(is_troubled, HOUR).alias("troubled_hours"),
+            (F.zeroifnull(F.sum(wasted)) / micros(HOUR)).alias("wasted_kwh"),
+        )
+    )
+    rate = F.try_divide("units", "productive_hours")
+    return days.withColumn("lost_units", rate * F.col("troubled_hours"))
+
+
 def peak_power_demand(
     events: DataFrame, machines: DataFrame, slot: timedelta = DEMAND_SLOT
 ) -> DataFrame:

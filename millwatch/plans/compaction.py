@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.session import small_table
 from millwatch.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -39,7 +40,10 @@ def _one_task_per_file(table: Table, file_counts: dict[str, int]) -> DataFrame:
     for name, files in file_counts.items():
         layout.append((name, total_files, files))
         total_files += files
-    targets = table.spark.createDataFrame(layout, "_partition string, _first_file int, _files int")
+    # One row per hour of the calendar at most, so it is safe to broadcast.
+    targets = small_table(
+        table.spark, layout, {"_partition": "string", "_first_file": "int", "_files": "int"}
+    )
 
     # Rows are dealt out by where they lie, not by content, so that even identical rows spread.
     position = F.hash("_metadata.file_name", "_metadata.row_index")

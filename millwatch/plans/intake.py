@@ -1,12 +1,16 @@
 """Checks at the door: bad messages and catalogue lines are set aside with a reason, not lost."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.times import time_column
 from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.messages import validate_messages
+from millwatch.operators.readings import with_event_types
 from millwatch.schemas import EVENT, MACHINE, MESSAGE, MESSAGE_KEY
-from millwatch.session import cached, checkpointed
+from millwatch.session import cached, materialized
 from millwatch.sources.catalogue import validate_catalogue_lines
 from millwatch.sources.tables import Table
 
@@ -23,9 +27,15 @@ def screen_messages(messages: DataFrame, accepted: Table, quarantine: Table) ->
         accepted.overwrite(with_time_parts(verdicts.where(is_good).select(*MESSAGE_KEY, *EVENT)))
 
 
+def import_events(events: DataFrame, bronze: Table, at: datetime) -> None:
+    """Append events from elsewhere, such as another system's table, as if they arrived ``at``."""
+    typed = with_event_types(events.select(*EVENT))
+    bronze.append(with_time_parts(typed.withColumn("ingested_at", time_column(at))))
+
+
 def screen_catalogue_lines(lines: DataFrame, rejected: Table) -> DataFrame:
     """Return the acceptable lines, typed, and replace ``rejected`` by the others."""
-    verdicts = checkpointed(validate_catalogue_lines(lines))
+    verdicts = materialized(validate_catalogue_lines(lines))
     rejected.overwrite(verdicts.where(F.isnotnull("reason")).select(*lines.columns, "reason"))
     return verdicts.where(F.isnull("reason")).select("line_no", "file_name", *MACHINE)
 
@@ -39,7 +49,7 @@ def apply_catalogue_revisions(revisions: DataFrame, catalogue: Table) -> DataFra
     catalogue.create(revisions.select(*MACHINE).schema)
     stored = catalogue.read().select("machine_id", entry.alias("stored"))
     outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-    changes = checkpointed(
+    changes = materialized(
         revisions.groupBy("machine_id")
         .agg(F.max_by(entry, "line_no").alias("revised"))
         .join(stored, "machine_id", "left")

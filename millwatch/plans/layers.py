@@ -10,7 +10,7 @@ from millwatch.functions.times import HOUR
 from millwatch.operators import cleaning
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.operators.merge import matching, not_matching, upsert_evolving, upsert_fixed
-from millwatch.operators.readings import cast_measures, enrich_with_machines
+from millwatch.operators.readings import enrich_with_machines, with_event_types
 from millwatch.schemas import EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Table
@@ -29,9 +29,10 @@ class RunReport(NamedTuple):
 
 def to_silver(deliveries: DataFrame, at: datetime, machines: DataFrame | None = None) -> DataFrame:
     """Typed, complete, unique events with their hour, optionally enriched from a catalogue."""
-    typed = cast_measures(deliveries).drop("unreadable_fields", *MESSAGE_KEY, *HOUR_COLUMNS)
     events = (
-        typed.transform(cleaning.clean_events)
+        deliveries.drop(*MESSAGE_KEY, *HOUR_COLUMNS)
+        .transform(with_event_types)
+        .transform(cleaning.clean_events)
         .transform(cleaning.with_time_parts)
         .transform(cleaning.flag_failures)
         .transform(cleaning.stamp_processed, at)
@@ -52,7 +53,8 @@ def refresh_silver(
     """
     input_rows = 0
     if bronze.exists():
-        recent = cleaning.filter_lookback(cleaning.known_at(bronze.read(), at), at, lookback)
+        known = cleaning.known_at(bronze.read_since(at - lookback), at)
+        recent = cleaning.filter_lookback(known, at, lookback)
         input_rows = recent.count()
         if input_rows:
             silver.upsert(to_silver(recent, at, machines), EVENT_KEY)
@@ -69,7 +71,7 @@ def refresh_gold(
     """
     input_rows = 0
     if silver.exists():
-        known = cleaning.known_at(silver.read(), at)
+        known = cleaning.known_at(silver.read_since(at - lookback), at)
         recent = cleaning.filter_time_range(known, at, lookback, whole_hours)
         input_rows = recent.count()
         if input_rows:

@@ -82,6 +82,19 @@ FROM {CLEAN_EVENTS} LEFT JOIN machines USING (machine_id)
 GROUP BY event_date, ROLLUP (location, type, machine_id)"""
 
 
+def shift_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's KPIs for the shifts that start at 06:00, 14:00 and 22:00."""
+    data = Dataset(spark, data_dir)
+    return kpis.shift_kpis(data.events(), data.machines())
+
+
+SHIFT_KPIS_SQL = f"""
+SELECT location,
+       time_bucket(INTERVAL 8 HOUR, timestamp, TIMESTAMP '1970-01-01 06:00:00') AS shift_start,
+       count(DISTINCT machine_id) AS active_machines, count(*) AS readings, {KPIS}
+FROM {CLEAN_EVENTS} LEFT JOIN machines USING (machine_id) GROUP BY ALL"""
+
+
 def kpi_hour_grid(
     spark: SparkSession, data_dir: str, *, start: datetime = FIRST_DAY, hours: int = 48
 ) -> DataFrame:
@@ -171,6 +184,23 @@ SELECT machine_id, period_start::DATE AS event_date, sum(if(status = 'OK', held,
 FROM {_split_spans_sql("day")} GROUP BY machine_id, event_date"""
 
 
+def downtime_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and kilowatt-hours that each machine lost to alerts and failures per day."""
+    return usage.downtime_costs(Dataset(spark, data_dir).event_series())
+
+
+DOWNTIME_COSTS_SQL = f"""
+SELECT machine_id, timestamp::DATE AS event_date,
+       sum(if(status = 'OK' AND production_count BETWEEN 1 AND 5, production_count, 0))::BIGINT
+           AS units,
+       sum(if(status = 'OK', held, 0)) AS productive_hours,
+       sum(if(status IN ('ALERT', 'FAILURE'), held, 0)) AS troubled_hours,
+       sum(if(status IN ('ALERT', 'FAILURE'), held * greatest(energy_kw, 0), 0)) AS wasted_kwh,
+       units * troubled_hours / nullif(productive_hours, 0) AS lost_units
+FROM (SELECT *, date_diff('microsecond', timestamp, held_until) / 3.6e9 AS held FROM {HELD_EVENTS})
+GROUP BY machine_id, event_date"""
+
+
 def peak_power_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's highest quarter-hour power demand of the day."""
     data = Dataset(spark, data_dir)

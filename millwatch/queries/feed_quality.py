@@ -32,6 +32,39 @@ FROM machine_events WHERE {IS_COMPLETE} GROUP BY event_id, machine_id, timestamp
 HAVING bool_and(ingested_at > date_trunc('minute', timestamp + INTERVAL 1 HOUR))"""
 
 
+def lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that silver would miss with lookbacks from five minutes to a day."""
+    return feed_quality.lookback_sweep(Dataset(spark, data_dir).deliveries())
+
+
+LOOKBACK_SWEEP_SQL = f"""
+SELECT lookback_minutes, count(*) AS readings, count(*) FILTER (missed) AS missed_readings,
+       missed_readings / readings AS missed_share
+FROM (SELECT lookback_minutes, bool_and(
+                 ingested_at > date_trunc('minute', timestamp + to_minutes(lookback_minutes))
+             ) AS missed
+      FROM (SELECT *, unnest({list(feed_quality.LOOKBACK_MINUTES)}) AS lookback_minutes
+            FROM machine_events WHERE {IS_COMPLETE})
+      GROUP BY lookback_minutes, event_id, machine_id, timestamp)
+GROUP BY lookback_minutes"""
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines whose clocks run ahead or have been reset."""
+    return feed_quality.clock_faults(Dataset(spark, data_dir).deliveries())
+
+
+CLOCK_FAULTS_SQL = f"""
+SELECT machine_id, count(*) AS deliveries, count(*) FILTER (is_early) AS early_rows,
+       count(*) FILTER (is_reset) AS reset_rows, max(ahead) FILTER (is_early) AS max_lead_seconds,
+       min(ingested_at) FILTER (is_early OR is_reset) AS first_noticed,
+       max(ingested_at) FILTER (is_early OR is_reset) AS last_noticed
+FROM (SELECT *, date_diff('microsecond', ingested_at, timestamp) / 1e6 AS ahead,
+             ahead > 60 AS is_early, ahead < -365 * 86400 AS is_reset
+      FROM machine_events WHERE {IS_COMPLETE})
+GROUP BY machine_id HAVING early_rows + reset_rows > 0"""
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of delays in each hour of arrival, for sizing lookbacks."""
     return feed_quality.arrival_delays(Dataset(spark, data_dir).deliveries())

@@ -67,7 +67,7 @@ GROUP BY ALL"""
 
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic as parsed events with their positions, read without a checkpoint."""
-    return messages.parse_messages(Dataset(spark, data_dir).topic().replay(spark)).drop("value")
+    return messages.parse_messages(Dataset(spark, data_dir).spread_messages()).drop("value")
 
 
 REPLAY_EVENTS_SQL = f"""
@@ -84,8 +84,8 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad messages apart, and list the bad ones with their reason."""
-    lake = Lake.in_scratch_space(spark)
-    screen_messages(Dataset(spark, data_dir).messages(), lake.screened_events, lake.quarantine)
+    data, lake = Dataset(spark, data_dir), Lake.in_scratch_space(spark)
+    screen_messages(data.spread_messages(), lake.screened_events, lake.quarantine)
     size = messages.value_bytes().alias("value_bytes")
     return lake.quarantine.read().select(*MESSAGE_KEY, "reason", size)
 
@@ -108,7 +108,7 @@ FROM {PARSED_MESSAGES} WHERE reason IS NOT NULL"""
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders use, including those that ingest ignores."""
-    return messages.payload_field_census(Dataset(spark, data_dir).messages())
+    return messages.payload_field_census(Dataset(spark, data_dir).spread_messages())
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.functions.times import DAY, MINUTE, SECOND
 from millwatch.operators import kpis
 from millwatch.operators.cleaning import clean_events, with_time_parts
+from millwatch.operators.merge import preview_upsert
 from millwatch.plans import end_to_end, layers
 from millwatch.plans.lake import Lake
 from millwatch.plans.playback import Playback
@@ -23,7 +24,8 @@ from millwatch.queries.common import (
     hourly_kpis_sql,
     newest_sql,
 )
-from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS, ddl
+from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS
+from millwatch.session import small_table
 from millwatch.sources.datasets import Dataset
 from millwatch.sources.tables import Table
 from millwatch.streaming.bronze import start_bronze
@@ -35,6 +37,13 @@ MINUTE_RUNS = tuple(SECOND_DAY + minutes * MINUTE for minutes in (-2, -1, 0))
 DAILY_RUNS = tuple(SECOND_DAY + days * DAY for days in (0, 1, 3))
 
 _SILVER_COLUMNS = (*EVENT, *HOUR_COLUMNS, "is_failure", "processed_at")
+_CORRECTABLE = [name for name in EVENT if name not in EVENT_KEY]
+_RUN_REPORT = {
+    "layer": "string",
+    "run_at": "timestamp_ntz",
+    "input_rows": "bigint",
+    "table_rows": "bigint",
+}
 
 
 def _runs_sql(run_times: Sequence[datetime]) -> str:
@@ -175,7 +184,7 @@ def daily_layer_runs(
         playback.release(until=at)
         runs.append(end_to_end.refresh_layers(lake, playback.topic, at, lookback=DAY))
     schema = {**dict.fromkeys(end_to_end.LayerCounts._fields, "bigint"), "run_at": "timestamp_ntz"}
-    return spark.createDataFrame(runs, ddl(schema))
+    return small_table(spark, runs, schema)
 
 
 DAILY_LAYER_RUNS_SQL = f"WITH {_layer_history_sql(DAILY_RUNS, '24 HOUR')} SELECT * FROM counts"
@@ -201,8 +210,7 @@ def concurrent_layer_runs(
         ingest.processAllAvailable()
     finally:
         ingest.stop()
-    schema = "layer string, run_at timestamp_ntz, input_rows bigint, table_rows bigint"
-    return spark.createDataFrame(reports, schema)
+    return small_table(spark, reports, _RUN_REPORT)
 
 
 CONCURRENT_LAYER_RUNS_SQL = f"""
@@ -235,6 +243,28 @@ _CORRECTED_EVENTS = f"""(
 UPSERT_EVOLVING_SQL = f"SELECT *, {HOUR_PARTS} FROM {_CORRECTED_EVENTS}"
 
 
+def correction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each correction would change in the clean events, for a check before it is applied."""
+    data = Dataset(spark, data_dir)
+    corrections = clean_events(data.corrections())
+    return preview_upsert(data.events(), corrections, EVENT_KEY, _CORRECTABLE)
+
+
+_DIFFERENCES = ", ".join(
+    f"if(sent.{name} IS DISTINCT FROM kept.{name}, '{name}', NULL)" for name in _CORRECTABLE
+)
+
+CORRECTION_PREVIEW_SQL = f"""
+SELECT event_id,
+       CASE WHEN changed_columns IS NULL THEN 'inserted'
+            WHEN changed_columns = '' THEN 'unchanged' ELSE 'updated' END AS outcome,
+       changed_columns
+FROM (SELECT sent.event_id,
+             if(kept.machine_id IS NULL, NULL, concat_ws(',', {_DIFFERENCES})) AS changed_columns
+      FROM {_CORRECTIONS} AS sent
+      LEFT JOIN {CLEAN_EVENTS} AS kept ON kept.event_id IS NOT DISTINCT FROM sent.event_id)"""
+
+
 def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """One table after two appends with different columns: the deliveries and the corrections."""
     data, table = Dataset(spark, data_dir), Lake.in_scratch_space(spark).bronze

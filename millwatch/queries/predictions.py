@@ -2,15 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.times import MICROSECOND
 from millwatch.models import energy, failures, joint_anomalies, production, regimes
 from millwatch.operators.cleaning import in_period
+from millwatch.plans.lake import Lake
 from millwatch.queries.common import END_OF_RECORDING, SECOND_DAY
-from millwatch.session import checkpointed, scratch_path
+from millwatch.schemas import HOUR_COLUMNS, READING_KEY
+from millwatch.session import materialized, scratch_path
 from millwatch.sources.datasets import Dataset
+from millwatch.streaming import alerts
 
 
 def failure_prediction(
@@ -19,7 +21,18 @@ def failure_prediction(
     """The risk of a failure within the hour for every later event of a running machine."""
     cases, path = _cases(Dataset(spark, data_dir)), scratch_path(spark, "risk-model")
     failures.train_risk_model(cases, split).save(path)
-    return failures.score_risk(PipelineModel.load(path), in_period(cases, split))
+    scored = failures.score_risk(failures.Model.load(path), in_period(cases, split))
+    return scored.select(*READING_KEY, "fails_soon", "risk")
+
+
+def stream_risk_warnings(
+    spark: SparkSession, data_dir: str, *, split: datetime = SECOND_DAY
+) -> DataFrame:
+    """The warnings that the risk model raises when it is run on the stream of deliveries."""
+    data, lake = Dataset(spark, data_dir), Lake.in_scratch_space(spark)
+    model = failures.train_risk_model(_cases(data), split)
+    job = alerts.risk_warnings(data.delivery_stream(), data.machines, model, lake)
+    return job.result().drop(*HOUR_COLUMNS)
 
 
 def time_to_failure(
@@ -33,7 +46,8 @@ def time_to_failure(
     cases, path = _cases(Dataset(spark, data_dir)), scratch_path(spark, "lifetime-model")
     failures.train_lifetime_model(cases, split).save(path)
     settled = in_period(cases, split, end - failures.LIFETIME_HORIZON - MICROSECOND)
-    return failures.score_lifetime(PipelineModel.load(path), settled)
+    scored = failures.score_lifetime(failures.Model.load(path), settled)
+    return scored.select(*READING_KEY, "actual_minutes", "predicted_minutes")
 
 
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +74,10 @@ def joint_anomaly_scores(
     spark: SparkSession, data_dir: str, *, split: datetime = SECOND_DAY
 ) -> DataFrame:
     """How unusual every later event's combination of sensor values is for its machine."""
-    events = Dataset(spark, data_dir).events()
-    normal_states = joint_anomalies.fit_normal_states(events, until=split)
-    return joint_anomalies.score_combinations(in_period(events, split), normal_states)
+    data = Dataset(spark, data_dir)
+    normal_states = materialized(joint_anomalies.fit_normal_states(data.events(), until=split))
+    return joint_anomalies.score_combinations(data.events(since=split), normal_states)
 
 
 def _cases(data: Dataset) -> DataFrame:
-    return checkpointed(failures.failure_cases(data.event_series(), data.machines()))
+    return materialized(failures.failure_cases(data.event_series(), data.machines()))

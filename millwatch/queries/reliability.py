@@ -45,6 +45,23 @@ SELECT manufacturer, type, count(DISTINCT machine_id) AS machine_count,
 FROM machines LEFT JOIN {_MARKED_EVENTS} USING (machine_id) GROUP BY manufacturer, type"""
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each machine type's incidents begin with heat, vibration or both."""
+    data = Dataset(spark, data_dir)
+    return reliability.failure_causes(data.event_series(), data.machines())
+
+
+FAILURE_CAUSES_SQL = f"""
+SELECT type,
+       CASE WHEN temperature > max_temperature
+            THEN if(vibration > max_vibration, 'both', 'temperature')
+            ELSE if(vibration > max_vibration, 'vibration', 'unexplained') END AS cause,
+       count(*) AS incidents, count(DISTINCT machine_id) AS machine_count,
+       incidents / sum(incidents) OVER (PARTITION BY type) AS share
+FROM {_MARKED_EVENTS} JOIN machines USING (machine_id)
+WHERE failing AND opens GROUP BY type, cause"""
+
+
 def failure_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure and alert rates per machine type and age."""
     data = Dataset(spark, data_dir)
@@ -147,6 +164,19 @@ SELECT type, alert_percent, count(*) FILTER (warned AND fails) AS hits,
 FROM cases GROUP BY type, alert_percent"""
 
 
+def chattering_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines whose alerts keep coming and going, per day."""
+    return early_warning.chattering_alerts(Dataset(spark, data_dir).event_series())
+
+
+CHATTERING_ALERTS_SQL = f"""
+SELECT machine_id, timestamp::DATE AS event_date, count(*) AS alerts,
+       count(*) FILTER (fleeting) AS fleeting_alerts, fleeting_alerts / alerts AS fleeting_share
+FROM (SELECT *, lag(status) OVER w = 'OK' AND lead(status) OVER w = 'OK' AS fleeting
+      FROM {CLEAN_EVENTS} WINDOW w AS {IN_ORDER})
+WHERE status = 'ALERT' GROUP BY machine_id, event_date HAVING fleeting_alerts >= 3"""
+
+
 def pre_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour before each onset of a failure, summarised."""
     return early_warning.pre_failure_profile(Dataset(spark, data_dir).event_series())

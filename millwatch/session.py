@@ -3,34 +3,64 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from millwatch.schemas import ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# What the operators count on; any running session can take these on.
+QUERY_SETTINGS = {
     # Split a busy machine's side of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the fleet, so it belongs on disk and not on the heap.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A small load can touch many hour folders, which one task would write one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # The JVM leaves longer methods uncompiled, which is slower than not fusing their operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Streaming state grows with the fleet, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These only apply to a new session. Jobs that repeat every minute build the same plans again and
+# again, so building is kept cheap and compiled code is kept and shared between streams.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(
+    name: str = "millwatch", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session with the recommended settings, over which the caller's own win."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, QUERY_SETTINGS | STATE_SETTINGS)
+    return spark
 
-def build_session(name: str = "millwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings; the cluster's and the caller's own win."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTINGS) -> None:
+    """Apply those of the settings that neither the cluster nor the caller has chosen."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,14 +69,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="millwatch-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="millwatch-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -54,10 +82,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table can be read column by column and has a known size, so Spark
+    broadcasts it in a join exactly when it is small.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    # Without dictionaries, writing is faster and the size on disk is close to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -72,6 +106,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to keep the cluster busy."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: dict[str, str]) -> DataFrame:
+    """A few rows as a DataFrame that is part of the plan and needs no Python workers."""
+    records = [dict(zip(schema, row, strict=True)) for row in rows]
+    struct = StructType.fromDDL(ddl(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch import schemas
 from millwatch.operators.cleaning import clean_events, in_period
 from millwatch.operators.series import with_slice_widths
+from millwatch.session import set_defaults, spread
 from millwatch.sources.tables import Table
 from millwatch.sources.topics import ArchiveTopic, stream_parquet
 
@@ -19,6 +20,9 @@ class Dataset:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark)
+
     def deliveries(self) -> DataFrame:
         """``machine_events``: typed events as they arrived, with repeats and gaps."""
         return self._read("machine_events", schemas.DELIVERED_EVENT)
@@ -54,6 +58,10 @@ class Dataset:
         """All messages of the recorded topic."""
         return self.topic().replay(self.spark)
 
+    def spread_messages(self) -> DataFrame:
+        """All messages, dealt out for parsing even if they lie in a single small file."""
+        return spread(self.messages())
+
     def corrections(self) -> DataFrame:
         """``event_updates``: corrected and new events, with whatever further columns they bring."""
         return self.spark.read.parquet(self._path("event_updates"))

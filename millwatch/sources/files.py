@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -14,35 +15,40 @@ class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._path.toString()
-        self.name = self.path.rsplit("/", 1)[-1]
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        parsed = self._hadoop_path(path)
+        self._fs = parsed.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = parsed.toString()
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}") if name else self
 
     def sibling(self, name: str) -> Location:
         """Another entry of the same folder."""
-        return Location(self._spark, self.path.removesuffix(self.name) + name)
+        return self._at(self.path.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._fs.exists(self._path)
+        return self._fs.exists(self._hadoop_path(self.path))
 
     def children(self) -> list[Location]:
         """The folder's entries, without the hidden ones that Spark's readers skip too."""
         if not self.exists():
             return []
-        names = sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
     def read_json(self) -> dict | None:
         """The content of a small JSON file; None if it is absent or its writer was cut off."""
         if not self.exists():
             return None
-        with closing(self._fs.open(self._path)) as stream:
+        with closing(self._fs.open(self._hadoop_path(self.path))) as stream:
             content = stream.readAllBytes()
         try:
             return json.loads(content)
@@ -51,24 +57,33 @@ class Location:
 
     def write_json(self, content: dict) -> None:
         """Write a small JSON file."""
-        with closing(self._fs.create(self._path)) as stream:
+        with closing(self._fs.create(self._hadoop_path(self.path))) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
 
-    def move_content_to(self, folder: Location) -> None:
-        """Add this folder's uniquely named files to another, merging equally named subfolders."""
-        if not folder.exists():
-            self._fs.mkdirs(folder._path)
+    def move_content_to(self, folder: Location, skip: Collection[str] = ()) -> None:
+        """Add this folder's uniquely named files to another, merging equally named subfolders.
+
+        ``skip`` holds the paths of existing subfolders over there that are to get nothing.
+        """
         for child in self.children():
             target = folder / child.name
-            if self._fs.isDirectory(target._path):
-                child.move_content_to(target)
-            elif not self._fs.rename(child._path, target._path):
+            if target.path in skip:
+                continue
+            if target.exists():
+                child.move_content_to(target, skip)
+            elif not self._fs.rename(self._hadoop_path(child.path), self._hadoop_path(target.path)):
                 raise OSError(f"Could not move {child.path} to {target.path}")
 
     @contextmanager
     def work_folder(self) -> Iterator[Location]:
         """Make a subfolder with a new name, and remove it again if the block succeeds."""
         folder = self / uuid.uuid4().hex
-        self._fs.mkdirs(folder._path)
+        made = self._hadoop_path(folder.path)
+        self._fs.mkdirs(made)
         yield folder
-        self._fs.delete(folder._path, True)
+        self._fs.delete(made, True)
+
+    def _at(self, path: str) -> Location:
+        other = copy.copy(self)
+        other.path = path
+        return other

@@ -8,12 +8,14 @@ interrupted, the next writer applies it again. A table has one writer at a time.
 
 import threading
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.functions.times import as_utc
 from millwatch.operators.merge import matching, not_matching, upsert_evolving
 from millwatch.schemas import HOUR_COLUMNS
 from millwatch.session import cached
@@ -35,8 +37,16 @@ class Batch(NamedTuple):
     number: int
 
 
+class _Change(NamedTuple):
+    """Staged rows, the partitions that they replace, and the table's properties afterwards."""
+
+    stage: Location
+    replaces: list[str]
+    properties: dict
+
+
 class Table:
-    """A Parquet table, partitioned by integer columns or not at all.
+    """A Parquet table, partitioned by the hour columns or not at all.
 
     Its schema is kept in a small file, which spares readers the footers of all data files and
     lets an empty table be read.
@@ -53,7 +63,7 @@ class Table:
     def exists(self) -> bool:
         """Whether the table has been created."""
         with self._lock:
-            return bool(self._properties() or self._unfinished() or self._folder.children())
+            return bool(self._properties() or self._folder.children() or self._left_behind())
 
     def read(self) -> DataFrame:
         """The table as it is now, with the columns of all loads.
@@ -61,17 +71,19 @@ class Table:
         The list of files is fixed here, never in the middle of another thread's change. After an
         interrupted rewrite, the staged rows stand in for the partitions concerned.
         """
-        with self._lock:
-            stage = self._unfinished()
-            change = (stage / _CHANGE).read_json() if stage else {}
-            properties = change.get("properties") or self._properties()
-            if not change.get("replaces"):
-                return self._scan(self._folder, properties)
-            staged = self._scan(stage / _ROWS, properties)
-            if not self.partition_by:
-                return staged
-            others = self._scan(self._folder, properties).where(~self._is_in(change["replaces"]))
-            return others.unionByName(staged)
+        return self._read(lambda: [self._folder])
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """At least the rows from a moment on. The folders of earlier days are not even listed."""
+        first_day = as_utc(moment).timetuple()[:3] if self.partition_by else ()
+        return self._read(lambda: _folders_from(self._folder, first_day))
+
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The rows of the named partitions, for the table's writer to base a change on."""
+        self.recover()
+        days = [self._folder / day for day in {name.rpartition("/")[0] for name in partitions}]
+        rows = self._read(lambda: [day for day in days if day.exists()])
+        return rows.where(self._is_in(partitions))
 
     def count(self) -> int:
         """The number of stored rows, 0 if the table does not exist."""
@@ -79,22 +91,14 @@ class Table:
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, relative to the table."""
-        parts = (
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        )
-        return F.concat_ws("/", *parts)
+        template = "/".join(f"{name}=%s" for name in self.partition_by)
+        values = (F.col(name).cast("string") for name in self.partition_by)
+        return F.format_string(template, *(F.ifnull(x, F.lit(_NULL_PARTITION)) for x in values))
 
-    def partitions_of(self, *row_sets: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to: one name per folder, however many rows there are."""
-        values = row_sets[0].select(*self.partition_by)
-        for rows in row_sets[1:]:
-            values = values.union(rows.select(*self.partition_by))
-        return sorted(row[0] for row in values.distinct().select(self.partition_name()).collect())
-
-    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of the named partitions; no other file is opened."""
-        return self.read().where(self._is_in(partitions))
+        names = rows.select(*self.partition_by).distinct().select(self.partition_name())
+        return sorted(row[0] for row in names.collect())
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -106,19 +110,12 @@ class Table:
         self.recover()
         properties = self._next_properties(rows.schema)
         with self._lock:
-            writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+            self._write(self._clustered(rows), self._folder, "static")
             (self._folder / _PROPERTIES).write_json(properties)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table or taking on new columns as needed."""
-        self.recover()
-        schema = _widened(self.read().schema, rows.schema) if self.exists() else rows.schema
-        with self._staging.work_folder() as stage:
-            writer = self._clustered(rows).write
-            writer.parquet((stage / _ROWS).path, partitionBy=list(self.partition_by))
-            self.create(schema)
-            self._commit(stage, {"properties": self._next_properties(schema, batch)})
+        self.replace_partitions(rows, [], batch)
 
     def replace_partitions(
         self,
@@ -127,18 +124,21 @@ class Table:
         batch: Batch | None = None,
         keep_layout: bool = False,
     ) -> None:
-        """Make ``rows`` the whole content of the named partitions, which may leave some empty.
+        """Store ``rows`` in place of the content of the named partitions, which may empty some.
 
-        The rows may be computed from the table itself. With ``keep_layout``, the caller has
-        already arranged them as one Spark partition per file.
+        Rows of other partitions are added to these, and all may be computed from the table itself.
+        With ``keep_layout``, the caller has already arranged them as one Spark partition per file.
         """
-        if not partitions:
-            return
+        self.recover()
+        schema = _widened(self._schema(), rows.schema) if self.exists() else rows.schema
+        properties = self._next_properties(schema, batch)
+        replaces = [name for name in partitions if (self._folder / name).exists()]
         with self._staging.work_folder() as stage:
-            (rows if keep_layout else self._clustered(rows)).write.parquet((stage / _ROWS).path)
-            self.recover()
-            properties = self._next_properties(rows.schema, batch)
-            self._commit(stage, {"properties": properties, "replaces": list(partitions)})
+            self._write(rows if keep_layout else self._clustered(rows), stage / _ROWS, "static")
+            with self._lock:
+                self.create(schema)
+                (stage / _CHANGE).write_json({"replaces": replaces, "properties": properties})
+                self._apply(_Change(stage, replaces, properties))
 
     def upsert(
         self,
@@ -149,20 +149,19 @@ class Table:
     ) -> None:
         """Create the table from ``source``, which has one row per key, or merge it in.
 
-        Only partitions that gain or lose a row are rewritten. Unless the key includes the
-        partition columns, a row can move, and the key column of the whole table is searched.
+        If the key includes the partition columns, only the source's partitions are read. If not,
+        a row can move: the key columns of the whole table are searched, and only the partitions
+        with a match are rewritten.
         """
         self.recover()
         if not self.exists():
             self.append(source, batch)
             return
-        stored = self.read()
         with cached(source):
-            if set(self.partition_by) <= set(keys):
-                partitions = self.partitions_of(source)
-            else:
-                partitions = self.partitions_of(source, matching(stored, source, keys))
-            merged = merge(stored.where(self._is_in(partitions)), source, keys)
+            can_move = not set(self.partition_by) <= set(keys)
+            contested = matching(self.read(), source, keys) if can_move else source
+            partitions = self.partitions_of(contested)
+            merged = merge(self.read_partitions(partitions), source, keys)
             self.replace_partitions(merged, partitions, batch)
 
     def insert_missing(self, source: DataFrame, keys: Sequence[str]) -> None:
@@ -183,44 +182,50 @@ class Table:
     def recover(self) -> None:
         """Finish the change of a writer that was stopped, and mark its staging folder as spent."""
         with self._lock:
-            for stage in self._committed():
-                if stage.name != self._properties().get("last_change"):
-                    self._apply(stage, (stage / _CHANGE).read_json())
-                (stage / _SPENT).write_json({})
+            for change in self._left_behind():
+                if not self._is_applied(change):
+                    self._apply(change)
+                (change.stage / _SPENT).write_json({})
 
-    def _commit(self, stage: Location, change: dict) -> None:
+    def _read(self, find_folders: Callable[[], list[Location]]) -> DataFrame:
         with self._lock:
-            (stage / _CHANGE).write_json(change)
-            self._apply(stage, change)
-
-    def _apply(self, stage: Location, change: dict) -> None:
-        if "replaces" in change:
-            staged = self._scan(stage / _ROWS, change["properties"])
-            self._overwrite_partitions(staged, change["replaces"])
-        else:
-            (stage / _ROWS).move_content_to(self._folder)
-        (self._folder / _PROPERTIES).write_json({**change["properties"], "last_change": stage.name})
-
-    def _overwrite_partitions(self, staged: DataFrame, partitions: Sequence[str]) -> None:
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-        # A dynamic overwrite passes over partitions that have no rows any more.
-        for name in set(partitions) - set(self.partitions_of(staged)):
-            no_rows = staged.drop(*self.partition_by).limit(0)
-            no_rows.write.parquet((self._folder / name).path, mode="overwrite")
-
-    def _committed(self) -> list[Location]:
-        return [
-            stage
-            for stage in self._staging.children()
-            if not (stage / _SPENT).exists() and (stage / _CHANGE).read_json()
-        ]
-
-    def _unfinished(self) -> Location | None:
-        for stage in self._committed():
-            if stage.name != self._properties().get("last_change"):
-                return stage
-        return None
+            for change in self._left_behind():
+                if change.replaces and not self._is_applied(change):
+                    staged = self._staged_rows(change)
+                    folders = [folder for folder in find_folders() if folder.exists()]
+                    stored = self._scan(self._folder, folders, staged.schema)
+                    return stored.where(~self._is_in(change.replaces)).unionByName(staged)
+            return self._scan(self._folder, find_folders(), self._schema())
+
+    def _apply(self, change: _Change) -> None:
+        """Every step can be repeated, because staged rows stay until their own file is moved."""
+        staged_folder = change.stage / _ROWS
+        if change.replaces:
+            staged = self._staged_rows(change)
+            self._write(staged.where(self._is_in(change.replaces)), self._folder, "dynamic")
+            # A dynamic overwrite passes over partitions that have no rows any more.
+            for name in change.replaces:
+                if not (staged_folder / name).exists():
+                    no_rows = staged.drop(*self.partition_by).limit(0)
+                    no_rows.write.parquet((self._folder / name).path, mode="overwrite")
+        replaced = {(self._folder / name).path for name in change.replaces}
+        if self._folder.path not in replaced:
+            staged_folder.move_content_to(self._folder, skip=replaced)
+        properties = {**change.properties, "last_change": change.stage.name}
+        (self._folder / _PROPERTIES).write_json(properties)
+
+    def _left_behind(self) -> list[_Change]:
+        """The completely staged changes whose writer did not get to clear them away."""
+        stages = (stage for stage in self._staging.children() if not (stage / _SPENT).exists())
+        notes = ((stage, (stage / _CHANGE).read_json()) for stage in stages)
+        return [_Change(stage, **note) for stage, note in notes if note]
+
+    def _is_applied(self, change: _Change) -> bool:
+        return change.stage.name == self._properties().get("last_change")
+
+    def _staged_rows(self, change: _Change) -> DataFrame:
+        folder = change.stage / _ROWS
+        return self._scan(folder, [folder], StructType.fromJson(change.properties["schema"]))
 
     def _properties(self) -> dict:
         return (self._folder / _PROPERTIES).read_json() or {}
@@ -231,20 +236,45 @@ class Table:
             batches[batch.stream_id] = batch.number
         return {"schema": schema.jsonValue(), "batches": batches}
 
-    def _scan(self, folder: Location, properties: dict) -> DataFrame:
-        if not properties:
-            return self.spark.read.parquet(folder.path, mergeSchema=True)
-        schema = StructType.fromJson(properties["schema"])
-        return self.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+    def _schema(self) -> StructType:
+        """The recorded schema, or that of all files if something else wrote the folder."""
+        if properties := self._properties():
+            return StructType.fromJson(properties["schema"])
+        return self.spark.read.parquet(self.path, mergeSchema=True).schema
+
+    def _scan(self, root: Location, folders: Sequence[Location], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if self.partition_by:
+            reader = reader.option("basePath", root.path)
+        names = (f"`{name}`" for name in schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*names)
+
+    def _write(self, rows: DataFrame, folder: Location, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(folder.path, mode="overwrite", partitionBy=list(self.partition_by))
 
     def _is_in(self, partitions: Sequence[str]) -> Column:
         return self.partition_name().isin(list(partitions))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; Spark spreads a large one over many tasks."""
+        """Gather each partition's rows into few files; Spark spreads a large one over tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
 
+def _folders_from(folder: Location, first: Sequence[int]) -> list[Location]:
+    """The fewest subfolders that hold all partitions whose values are ``first`` or later."""
+    if not first:
+        return [folder]
+    found = []
+    for child in folder.children():
+        value = child.name.partition("=")[2]
+        if value == str(first[0]):
+            found += _folders_from(child, first[1:])
+        elif value.isdigit() and int(value) > first[0]:
+            found.append(child)
+    return found
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     for field in incoming:

@@ -1,4 +1,4 @@
-"""Live alerting: sensors near or over their limits, and alerts that turn into failures."""
+"""Live alerting: sensors near their limits, failures ahead, and alerts that turn into failures."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.operators.cleaning import with_time_parts
+from millwatch.models import failures
+from millwatch.operators.cleaning import drop_incomplete, with_time_parts
 from millwatch.operators.early_warning import (
     ESCALATION_TIME,
     SIGNAL_COLUMNS,
@@ -16,11 +17,13 @@ from millwatch.operators.early_warning import (
 from millwatch.operators.merge import matching
 from millwatch.operators.readings import limit_notices
 from millwatch.plans.lake import Lake
-from millwatch.schemas import KPI_KEY
+from millwatch.schemas import KPI_KEY, READING_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Batch
 from millwatch.streaming.runner import LiveTable, for_each_batch
 
+MIN_RISK = 0.25
+
 
 def limit_alerts(
     deliveries: DataFrame,
@@ -32,14 +35,27 @@ def limit_alerts(
 
     The catalogue is read for each batch, so that new limits apply without a restart.
     """
-    notices = lake.table("live/limit_alerts")
+    return _append_each_batch(
+        deliveries, lambda rows: limit_notices(rows, read_machines()), lake, "limit_alerts", every
+    )
 
-    def store(rows: DataFrame, batch: Batch) -> None:
-        if not notices.holds(batch):
-            notices.append(with_time_parts(limit_notices(rows, read_machines())), batch)
 
-    query = for_each_batch(deliveries, store, lake.checkpoint("limit_alerts"), every)
-    return LiveTable(notices, [query])
+def risk_warnings(
+    deliveries: DataFrame,
+    read_machines: Callable[[], DataFrame],
+    model: failures.Model,
+    lake: Lake,
+    every: timedelta | None = None,
+    min_risk: float = MIN_RISK,
+) -> LiveTable:
+    """Append a warning for every reading after which the model expects a failure soon."""
+
+    def warnings(rows: DataFrame) -> DataFrame:
+        conditions = failures.running_conditions(drop_incomplete(rows), read_machines())
+        scored = failures.score_risk(model, conditions)
+        return scored.where(F.col("risk") >= min_risk).select(*READING_KEY, "status", "risk")
+
+    return _append_each_batch(deliveries, warnings, lake, "risk_warnings", every)
 
 
 def escalations(deliveries: DataFrame, lake: Lake, every: timedelta | None = None) -> LiveTable:
@@ -63,3 +79,19 @@ def escalations(deliveries: DataFrame, lake: Lake, every: timedelta | None = Non
 
     query = for_each_batch(deliveries, store, lake.checkpoint("escalations"), every)
     return LiveTable(matches, [query])
+
+
+def _append_each_batch(
+    deliveries: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    lake: Lake,
+    name: str,
+    every: timedelta | None,
+) -> LiveTable:
+    table = lake.table(f"live/{name}")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        if not table.holds(batch):
+            table.append(with_time_parts(derive(rows)), batch)
+
+    return LiveTable(table, [for_each_batch(deliveries, store, lake.checkpoint(name), every)])

@@ -9,6 +9,7 @@ from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.messages import to_deliveries
 from millwatch.plans.compaction import compact
 from millwatch.plans.lake import Lake
+from millwatch.session import spread
 from millwatch.sources.tables import Batch
 from millwatch.sources.topics import Topic
 from millwatch.streaming.runner import for_each_batch
@@ -23,11 +24,10 @@ def start_bronze(
     compacting them. ``compact_after`` compacts bronze after every so many micro-batches.
     """
 
-    def store(rows: DataFrame, batch: Batch) -> None:
+    def store(messages: DataFrame, batch: Batch) -> None:
         if not lake.bronze.holds(batch):
-            lake.bronze.append(rows, batch)
+            lake.bronze.append(with_time_parts(to_deliveries(spread(messages))), batch)
         if compact_after and (batch.number + 1) % compact_after == 0:
             compact(lake.bronze)
 
-    deliveries = with_time_parts(to_deliveries(topic.stream(lake.spark)))
-    return for_each_batch(deliveries, store, lake.checkpoint("machine_events"), every)
+    return for_each_batch(topic.stream(lake.spark), store, lake.checkpoint("machine_events"), every)

@@ -51,13 +51,13 @@ def _extend(sessions: Table, pieces: DataFrame, batch: Batch) -> None:
     if earliest is None:
         return
     touched = (
-        in_period(sessions.read(), earliest, time="ended_at")
+        in_period(sessions.read_since(earliest), earliest, time="ended_at")
         .join(reach, "machine_id")
         .where(F.col("ended_at") >= F.col("reach_from"))
         .where(F.col("started_at") <= F.col("reach_until"))
     )
     merged = _as_stored(touched.select(pieces.columns).union(pieces))
     with cached(touched), cached(merged):
-        partitions = sessions.partitions_of(touched, merged)
+        partitions = sessions.partitions_of(touched.select(merged.columns).union(merged))
         others = not_matching(sessions.read_partitions(partitions), touched, SESSION_KEY)
         sessions.replace_partitions(others.unionByName(merged), partitions, batch)
