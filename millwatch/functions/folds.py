@@ -46,9 +46,10 @@ def _moments_of_values(value: Column, over: Over) -> Column:
 
 
 def _moments_of_parts(part: Column, over: Over) -> Column:
-    # Measuring from the first part's mean avoids subtracting two huge, nearly equal sums.
+    # Measuring from the first part's mean avoids subtracting two huge, nearly equal sums. A frame
+    # that leaves out the current row gives that part itself no origin, but its offset is 0.
     origin = over(F.first(part["mean"], ignorenulls=True))
-    offset, count = part["mean"] - origin, over(F.sum(part["count"]))
+    offset, count = F.zeroifnull(part["mean"] - origin), over(F.sum(part["count"]))
     shift = F.try_divide(over(F.sum(part["count"] * offset)), count)
     squares = over(F.sum(part["count"] * (part["variance"] + offset * offset)))
     return _moments(
@@ -71,8 +72,8 @@ def _moments_of_two(left: Column, right: Column) -> Column:
         least=F.least(left["least"], right["least"]),
         greatest=F.greatest(left["greatest"], right["greatest"]),
     )
-    has_left = left["count"] > 0
-    return F.when(has_left & (right["count"] > 0), both).when(has_left, left).otherwise(right)
+    has_right = right["count"] > 0
+    return F.when(has_right & (left["count"] > 0), both).when(has_right, right).otherwise(left)
 
 
 SUM = _self_merging(F.sum, lambda left, right: F.coalesce(left + right, left, right))

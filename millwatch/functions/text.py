@@ -59,6 +59,5 @@ def parse_event_time(text: Column) -> Column:
 
 def format_id(prefix: str, number: Column, width: int = 1) -> Column:
     """The prefix and the number, zero-padded to at least ``width`` characters and never cut."""
-    return F.when(
-        number.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number))
-    )
+    whole = number.try_cast("bigint")
+    return F.when(whole.isNotNull(), F.concat(F.lit(prefix), F.format_string(f"%0{width}d", whole)))

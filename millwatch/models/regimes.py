@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwatch.models.loads import LOADS, grid_cell, with_plausible_loads
@@ -27,7 +27,7 @@ def operating_regimes(
 ) -> DataFrame:
     """Each plausible event with its regime, numbered from 1 by rising energy load, and centre."""
     points = materialized(with_plausible_loads(events, machines).select(*READING_KEY, *LOADS))
-    centres = _settle(points, _search_grid(points, regimes, seed))
+    centres = _settle(points, _search_grid(points, regimes, seed), regimes)
     centre = F.lit(centres)[F.col("regime") - 1]
     return points.withColumn("regime", _nearest(centres)).select(
         *READING_KEY,
@@ -38,22 +38,34 @@ def operating_regimes(
 
 def _search_grid(points: DataFrame, regimes: int, seed: int) -> list[Centre]:
     means = (array_to_vector(_mean_point()).alias("features"), F.count("*").alias("events"))
-    cells = materialized(points.groupBy(*grid_cell()).agg(*means))
-    if cells.isEmpty():
-        return [[0.0] * len(LOADS)]
+    cells = materialized(points.groupBy(*grid_cell()).agg(*means)).coalesce(1)
+    first_cells = cells.take(regimes + 1)
+    if len(first_cells) <= regimes:
+        return [cell.features.tolist() for cell in first_cells] or [[0.0] * len(LOADS)]
     learner = KMeans(k=regimes, weightCol="events", seed=seed, tol=_TOLERANCE / 2, maxIter=50)
     return [centre.tolist() for centre in learner.fit(cells).clusterCenters()]
 
 
-def _settle(points: DataFrame, centres: Sequence[Centre]) -> list[Centre]:
-    """Move the centres to the means of their events until none has far to go."""
+def _settle(points: DataFrame, centres: list[Centre], regimes: int) -> list[Centre]:
+    """Move the centres to the means of their events until none has far to go.
+
+    A regime without events starts again at the event that lies farthest from all centres.
+    """
     while True:
         centres = sorted(centres, key=lambda centre: centre[::-1])
-        means = dict(points.groupBy(_nearest(centres)).agg(_mean_point()).collect())
-        moved = [means.get(regime, centre) for regime, centre in enumerate(centres, start=1)]
-        if max(map(math.dist, centres, moved)) <= _TOLERANCE:
-            return centres
-        centres = moved
+        means = dict(sorted(points.groupBy(_nearest(centres)).agg(_mean_point()).collect()))
+        used = [centres[regime - 1] for regime in means] or centres
+        if any(shift > _TOLERANCE for shift in map(math.dist, used, means.values())):
+            centres = list(means.values())
+        elif len(used) < regimes and (outlier := _farthest(points, used)):
+            centres = [*used, list(outlier)]
+        else:
+            return used
+
+
+def _farthest(points: DataFrame, centres: Sequence[Centre]) -> Row | None:
+    distance = F.array_min(_squared_distances(centres))
+    return points.select(*LOADS).where(distance > 0).orderBy(distance.desc(), *LOADS).first()
 
 
 def _mean_point() -> Column:
@@ -61,9 +73,13 @@ def _mean_point() -> Column:
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _squared_distances(centres: Sequence[Centre]) -> Column:
     def squared_distance(centre: Centre) -> Column:
         offsets = [F.col(name) - value for name, value in zip(LOADS, centre, strict=True)]
         return sum(offset * offset for offset in offsets)
 
-    distances = F.array(*map(squared_distance, centres))
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.array(*map(squared_distance, centres))

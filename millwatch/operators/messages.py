@@ -66,7 +66,7 @@ def value_bytes() -> Column:
 def payload_field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types senders use, and since when, to spot schema drift."""
     # A map of text cannot tell "1" from 1, so every JSON string first gets a leading "s".
-    marked = F.regexp_replace(F.when(_holds_one_object(), _text()), _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace(F.when(_is_object(), _text()), _JSON_STRING, '"s$1"')
     objects = messages.select(
         "broker_time",
         F.explode(F.array(F.from_json(marked, "map<string, string>", _STRICT_JSON))).alias("sent"),
@@ -94,23 +94,22 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
 
 def _decoded(messages: DataFrame) -> DataFrame:
     """Add the wire fields, whether the value is a JSON object, and whether a field did not fit."""
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
-    payload = F.from_json(_text(), ddl({**WIRE_EVENT, _COMPLAINT: "string"}), options)
     sent = F.col("_sent")
-    has_misfit = sent[_COMPLAINT].isNotNull()
-    # Nearly all messages parse without complaint and end at their first closing brace, which
-    # proves them well-formed. Only the others are parsed a second time.
-    is_flat = F.octet_length(F.substring_index(_text(), "}", 1)) == value_bytes() - 1
-    is_object = (~has_misfit & is_flat & F.is_valid_utf8(_text())) | _holds_one_object()
+    fits = sent.isNotNull() & sent[_COMPLAINT].isNull()
     return (
-        # Behind a generator the message is parsed once; filters would otherwise parse it again.
-        messages.withColumn("_sent", F.explode_outer(F.array(payload)))
-        .withColumns({_IS_OBJECT: is_object, _HAS_MISFIT: has_misfit})
+        messages.withColumn("_sent", _once(_read_as(WIRE_EVENT)))
+        .withColumn(_IS_OBJECT, _once(_is_object(known_to_parse=fits)))
         .withColumns({name: F.when(F.col(_IS_OBJECT), sent[name]) for name in WIRE_EVENT})
+        .withColumn(_HAS_MISFIT, ~fits)
         .drop("_sent")
     )
 
 
+def _once(costly: Column) -> Column:
+    """The value from behind a generator, so that Spark does not compute it again for filters."""
+    return F.explode_outer(F.array(costly))
+
+
 def _typed(decoded: DataFrame) -> DataFrame:
     sensors = {sensor: finite(F.col(sensor)) for sensor in SENSORS}
     return decoded.withColumns({"timestamp": parse_event_time(F.col("timestamp")), **sensors})
@@ -120,14 +119,31 @@ def _text() -> Column:
     return F.col("value").cast("string")
 
 
-def _holds_one_object() -> Column:
-    """Whether the value is valid UTF-8 and a JSON object with nothing after it; never null.
+def _read_as(fields: dict[str, str]) -> Column:
+    """A struct of the fields and the parser's complaint, if it has one; null for blank text."""
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT}
+    return F.from_json(_text(), ddl({**fields, _COMPLAINT: "string"}), options)
+
+
+def _is_object(known_to_parse: Column | bool = False) -> Column:
+    """Whether the value is valid UTF-8 and a JSON object with nothing after it; never null."""
+    parses = F.lit(known_to_parse) | (_read_as({}) == F.struct(F.lit(None).alias(_COMPLAINT)))
+    return any_of([F.is_valid_utf8(_text()) & parses & _ends_with_first_object()])
+
+
+def _ends_with_first_object() -> Column:
+    """``from_json`` stops at the end of the first object and would accept rubbish after it.
 
-    ``from_json`` stops at the end of the first object and would accept rubbish after it.
+    Nearly all messages end at their first closing brace. The others are read as the first of an
+    array's two elements, and once more as its only one in case they close that array themselves.
     """
     text = _text()
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return any_of([F.is_valid_utf8(text) & text.rlike(r"\A\s*\{") & (values == 2)])
+
+    def elements(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == value_bytes() - 1
+    return is_flat | ((elements(",0]") == 2) & (elements("]") == 1))
 
 
 def _json_type(marked_text: Column) -> Column:

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -16,6 +17,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def close_to(expected: float | None, rel: float = 1e-9):
+    """What equals the number but for rounding errors. Only null equals null, and only 0 equals 0."""
+    return None if expected is None else pytest.approx(expected, rel=rel, abs=0)
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding errors."""
     actual, expected = _sorted(actual), _sorted(expected)

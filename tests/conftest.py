@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from millwatch.operators.series import ROWS_PER_SLICE
 from millwatch.plans.lake import Lake
-from millwatch.session import CHECKPOINT_DIR
+from millwatch.session import CHECKPOINT_DIR, build_session
+from tests.awkward import awkward_tables, write_table
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -16,19 +18,19 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The time zone is far from UTC and has daylight saving, because no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("millwatch-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    settings = {
+        "spark.master": "local[*]",
+        "spark.log.level": "OFF",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Jobs this short are over before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+    }
+    return build_session("millwatch-tests", settings)
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,15 @@ def recordings() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of a small dataset that is dense with odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_tables().items():
+        write_table(folder, table, rows)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake."""
@@ -58,3 +69,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def small_slices(configure: Callable[[str, object], None]) -> None:
+    """Makes the busy machine of the awkward dataset count as one that has to be sliced."""
+    configure(ROWS_PER_SLICE, 100)

@@ -8,9 +8,17 @@ from tests.comparing import assert_same_table, duckdb_over
 STATED_IN_SQL = [name for name in QUERIES if equivalent_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_a_recording(spark, recordings, name):
-    data_dir = recordings / "sf0.01"
+def assert_matches_sql(spark, name, data_dir):
     expected = duckdb_over(data_dir).sql(equivalent_sql(name)).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, str(data_dir)), expected)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql_on_a_recording(spark, recordings, name):
+    assert_matches_sql(spark, name, recordings / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_matches_its_sql_on_odd_rows(spark, awkward, small_slices, name):
+    assert_matches_sql(spark, name, awkward)
