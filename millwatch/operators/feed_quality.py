@@ -121,7 +121,8 @@ def lookback_sweep(
         .select(_age_at_first_run(cadence).alias("age"))
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
-        .withColumn("missed_share", F.try_divide("missed_readings", "readings"))
+        .where(F.col("readings") > 0)
+        .withColumn("missed_share", F.col("missed_readings") / F.col("readings"))
     )
 
 

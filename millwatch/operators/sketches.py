@@ -105,6 +105,8 @@ def approx_chatty_machines(deliveries: DataFrame, min_share: float = 0.001) -> D
         deliveries.dropna(subset="machine_id")
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # As one group, no input gives no row; merging no sketches at all would be an error.
+        .groupBy(F.lit(True))
         .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("machine_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)

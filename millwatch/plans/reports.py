@@ -38,7 +38,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         early_warning.alert_ratio_sweep,
         early_warning.chattering_alerts,
         early_warning.pre_failure_profile,
-        energy.energy_baselines,
+        energy.energy_baseline_model,
         feed_quality.arrival_delays,
         feed_quality.clock_faults,
         feed_quality.event_id_collisions,

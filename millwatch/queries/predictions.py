@@ -59,7 +59,7 @@ def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's actual power draw beside what is expected of its type."""
     data = Dataset(spark, data_dir)
-    return energy.energy_baselines(data.events(), data.machines())
+    return energy.energy_baseline_model(data.events(), data.machines())
 
 
 def production_forecast(

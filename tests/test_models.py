@@ -140,7 +140,7 @@ def test_collinear_and_constant_inputs_leave_the_energy_fit_defined(spark):
         for x in range(41, 81)
     ]
     catalogue = machines_of(spark, machine("A"), machine("B"))
-    found = energy.energy_baselines(events_of(spark, *rows), catalogue)
+    found = energy.energy_baseline_model(events_of(spark, *rows), catalogue)
     assert listed(found, "expected_kw") == pytest.approx([3.525, 4.525])
 
 

@@ -192,3 +192,8 @@ def test_chatty_machines_are_found_among_far_more_senders_than_counters(spark):
     assert {row.machine_id for row in found} == {"flood", "at the threshold"}
     for name, estimate, total in found:
         assert total == 300_000 and 0 <= estimate - true[name] <= 75
+
+
+def test_no_machine_is_chatty_without_deliveries(spark):
+    nameless = spark.range(10).select(F.when(F.col("id") < 0, "A").alias("machine_id"))
+    assert sketches.approx_chatty_machines(nameless).collect() == []
