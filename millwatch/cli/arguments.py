@@ -75,7 +75,7 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.import_events, _lake, _input, _run_time)
     sub.add_argument("--logger", action="store_true", help="the rows are raw logger readings")
 
-    sub = command(commands.compact, _lake)
+    sub = command(commands.compact, _lake, _period)
     sub.add_argument("layer", choices=("bronze", "silver", "gold"))
     sub.add_argument("--target-mb", type=int, default=128, help="file size (default: %(default)s)")
 
@@ -89,9 +89,8 @@ def build_parser() -> ArgumentParser:
     sub = command(commands.live, _lake, _source, _trigger)
     sub.add_argument("table", choices=commands.LIVE_TABLES, metavar="TABLE", help="%(choices)s")
 
-    sub = command(commands.report, _lake, _run_time)
+    sub = command(commands.report, _lake, _run_time, _period)
     sub.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="%(choices)s")
-    sub.add_argument("--since", type=moment, metavar="TIME", help="leave out earlier events")
 
     sub = command(commands.query, _output)
     sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
@@ -143,6 +142,10 @@ def _run_time(parser: ArgumentParser) -> None:
     )
 
 
+def _period(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=moment, metavar="TIME", help="leave out earlier events")
+
+
 def _extent(parser: ArgumentParser) -> None:
     _duration(parser, "--lookback", "1h", "how far back the run reads")
     parser.add_argument("--rebuild", action="store_true", help="redo the whole history instead")

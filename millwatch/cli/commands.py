@@ -22,6 +22,7 @@ from millwatch.streaming.runner import LiveTable, keep_running
 RISK_MODEL = "models/failure_risk"
 LIFETIME_MODEL = "models/time_to_failure"
 
+_TRAINERS = {RISK_MODEL: failures.train_risk_model, LIFETIME_MODEL: failures.train_lifetime_model}
 _PLAIN_LIVE_TABLES = {
     job.__name__: job
     for job in (
@@ -111,7 +112,7 @@ def import_events(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a layer's small files as large ones, while nothing else writes to it."""
     table = getattr(Lake(spark, options.lake), options.layer)
-    partitions = compaction.compact(table, options.target_mb * 1024 * 1024)
+    partitions = compaction.compact(table, options.target_mb * 1024 * 1024, options.since)
     print(f"Compacted {len(partitions)} partitions of {table.path}")
 
 
@@ -149,8 +150,7 @@ def train(spark: SparkSession, options: Namespace) -> None:
     """Fit the failure models to silver and save them in the lake."""
     lake = Lake(spark, options.lake)
     cases = materialized(failures.failure_cases(lake.silver.read(), lake.catalogue.read()))
-    trainers = {RISK_MODEL: failures.train_risk_model, LIFETIME_MODEL: failures.train_lifetime_model}
-    for name, fit in trainers.items():
+    for name, fit in _TRAINERS.items():
         fit(cases, options.at).write().overwrite().save(lake.path(name))
 
 

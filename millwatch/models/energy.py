@@ -13,7 +13,9 @@ _INPUTS = ("production_count", "temperature_load", "vibration_load")
 _VARIABLES = (*_INPUTS, "energy_load")
 
 
-def energy_baseline_model(events: DataFrame, machines: DataFrame, min_events: int = 30) -> DataFrame:
+def energy_baseline_model(
+    events: DataFrame, machines: DataFrame, min_events: int = 30
+) -> DataFrame:
     """Each machine's mean power in normal operation beside what its type would draw in its place.
 
     The model explains energy load by output, temperature load and vibration load. Being linear,

@@ -21,6 +21,8 @@ MAX_SILENCE = timedelta(minutes=30)
 
 SESSION_KEY = ("machine_id", "started_at")
 
+_SESSION_TOTALS = ("readings", "failures", "total_production_count")
+
 
 def session_pieces(deliveries: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFrame:
     """Short stretches of activity, in the shape of sessions, for :func:`merge_sessions` to join."""
@@ -51,7 +53,7 @@ def merge_sessions(pieces: DataFrame, max_silence: timedelta = MAX_SILENCE) -> D
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("readings", "failures", "total_production_count")),
+            *(F.sum(name).alias(name) for name in _SESSION_TOTALS),
         )
         .drop("session")
     )

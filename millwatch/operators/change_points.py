@@ -22,7 +22,9 @@ MIN_SEGMENT_POINTS = 2
 _GAIN_DECIMALS = 9
 
 
-def sensor_change_points(events: DataFrame, machines: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def sensor_change_points(
+    events: DataFrame, machines: DataFrame, min_gain: float = 0.03
+) -> DataFrame:
     """Cut each machine's hourly vibration load wherever its level shifts; one row per stretch.
 
     A cut must lower the sum of squared deviations from the stretches' means by over ``min_gain``.

@@ -100,7 +100,8 @@ def catalogue_coverage(deliveries: DataFrame, machines: DataFrame) -> DataFrame:
         .when(F.isnull("deliveries"), "silent")
         .otherwise("reporting")
     )
-    return senders.join(machines.withColumn("registered", F.lit(True)), "machine_id", "full").select(
+    registered = machines.withColumn("registered", F.lit(True))
+    return senders.join(registered, "machine_id", "full").select(
         "machine_id",
         coverage.alias("coverage"),
         "location",

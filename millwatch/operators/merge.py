@@ -36,7 +36,9 @@ def upsert_evolving(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
     untouched = not_matching(target, source, keys)
     target_only = [name for name in target.columns if name not in source.columns]
     if target_only:
-        source = join_null_safe(source, target.select(*keys, *target_only), keys, "left")
+        # The semi join lets a small source pick its rows without shuffling the whole target.
+        replaced = matching(target, source, keys).select(*keys, *target_only)
+        source = join_null_safe(source, replaced, keys, "left")
     return untouched.unionByName(source, allowMissingColumns=True)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.limits import any_of
 from millwatch.functions.text import finite, parse_event_time
-from millwatch.schemas import EVENT, MEASURES, MESSAGE_KEY, SENSORS, WIRE_EVENT, ddl
+from millwatch.schemas import EVENT, MESSAGE_KEY, SENSORS, WIRE_EVENT, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_JSON = {

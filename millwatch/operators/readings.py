@@ -77,7 +77,7 @@ def clamp_sensors(enriched: DataFrame, ceiling: float = PLAUSIBLE_RATIO) -> Data
 
 
 def round_sensors(events: DataFrame, decimals: int = WIRE_DECIMALS) -> DataFrame:
-    """Round the sensors, halves to even as judged on their shortest decimal spelling."""
+    """Round the sensors, with halves going to even in their shortest decimal spelling."""
     return events.withColumns({sensor: F.bround(sensor, decimals) for sensor in SENSORS})
 
 

@@ -168,9 +168,8 @@ def peer_outliers(events: DataFrame, machines: DataFrame, max_z_score: float = 3
     spreads = exact_median(compared, peers, "distance", "peer_mad")
     mad = F.col("peer_mad")
     is_outlier = (mad > 0) & (MAD_TO_Z * F.col("distance") > max_z_score * mad)
-    return (
-        join_null_safe(compared, spreads, peers).withColumn("is_outlier", is_outlier).drop("distance")
-    )
+    scored = join_null_safe(compared, spreads, peers).withColumn("is_outlier", is_outlier)
+    return scored.drop("distance")
 
 
 def _varies(column: str) -> Column:

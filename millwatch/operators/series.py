@@ -86,8 +86,8 @@ class Windows:
     @staticmethod
     def of(partition: Sequence[str], order: Sequence[str]) -> "Windows":
         """``rising`` and ``falling`` follow the first ordering column alone, so they have ties."""
-        whole = Window.partitionBy(*partition)
-        return Windows(whole.orderBy(*order), whole.orderBy(order[0]), whole.orderBy(F.desc(order[0])))
+        whole, axis = Window.partitionBy(*partition), order[0]
+        return Windows(whole.orderBy(*order), whole.orderBy(axis), whole.orderBy(F.desc(axis)))
 
 
 @dataclass(frozen=True)
@@ -184,22 +184,17 @@ def scan(
 
     slice_key, position = [*keys, _SLICE], [_AXIS, *order[1:]]
     within, across = Windows.of(slice_key, position), Windows.of(keys, [_SLICE])
+    summaries, inheritances, results = [], [], []
+    for name, each in scans.items():
+        own, inherited = F.col(name), _INHERITED + name
+        summaries.append(each.summary(F.struct(*position), own).alias(name))
+        inheritances.append(each.inherit(own, across).alias(inherited))
+        results.append(each.combine(own, F.col(inherited)).alias(name))
+
     local = sliced.withColumns({name: each.local(within) for name, each in scans.items()})
-    summaries = (
-        local.where(F.col(_SLICE).isNotNull())
-        .groupBy(*slice_key)
-        .agg(
-            *(each.summary(F.struct(*position), F.col(name)).alias(name) for name, each in scans.items())
-        )
-    )
-    inherited = summaries.select(
-        *slice_key,
-        *(each.inherit(F.col(name), across).alias(_INHERITED + name) for name, each in scans.items()),
-    )
-    return local.join(inherited, slice_key, "left").select(
-        *rows.columns,
-        *(each.combine(F.col(name), F.col(_INHERITED + name)).alias(name) for name, each in scans.items()),
-    )
+    slices = local.where(F.isnotnull(_SLICE)).groupBy(*slice_key).agg(*summaries)
+    stitched = local.join(slices.select(*slice_key, *inheritances), slice_key, "left")
+    return stitched.select(*rows.columns, *results)
 
 
 def trailing(events: DataFrame, length: timedelta, **folds: tuple[Fold, Column]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rewrite the many small files that streaming appends leave behind as few large ones."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from millwatch.sources.tables import Table
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def file_census(table: Table) -> DataFrame:
+def file_census(table: Table, since: datetime | None = None) -> DataFrame:
     """The number and total size of the files with rows in each partition; reads no data column."""
-    files = table.read().select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
+    files = table.read(since).select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
     return (
         files.distinct()
         .groupBy(*table.partition_by)
@@ -19,15 +21,18 @@ def file_census(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that have more files than their size calls for, and name them.
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, since: datetime | None = None
+) -> list[str]:
+    """Rewrite the partitions whose files average under half the target size, and name them.
 
-    Like every change to a table this is safe to repeat after a stop, but it must not overlap with
-    another writer.
+    A few late rows therefore do not cause a large partition to be rewritten. Like every change to
+    a table this is safe to repeat after a stop, but it must not overlap with another writer.
     """
     table.recover()
     needed = F.ceil(F.col("bytes") / target_bytes)
-    fragmented = file_census(table).where(F.col("files") > needed)
+    are_small = F.col("bytes") / F.col("files") < target_bytes / 2
+    fragmented = file_census(table, since).where(are_small & (F.col("files") > needed))
     file_counts = dict(fragmented.select(table.partition_name(), needed).collect())
     if file_counts:
         rows = _one_task_per_file(table, file_counts)

@@ -11,7 +11,7 @@ from millwatch.operators import cleaning
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.operators.merge import matching, not_matching, upsert_evolving, upsert_fixed
 from millwatch.operators.readings import enrich_with_machines, with_event_types
-from millwatch.schemas import EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
+from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Table
 
@@ -53,7 +53,7 @@ def refresh_silver(
     """
     input_rows = 0
     if bronze.exists():
-        known = cleaning.known_at(bronze.read_since(at - lookback), at)
+        known = cleaning.known_at(bronze.read(since=at - lookback), at)
         recent = cleaning.filter_lookback(known, at, lookback)
         input_rows = recent.count()
         if input_rows:
@@ -71,7 +71,7 @@ def refresh_gold(
     """
     input_rows = 0
     if silver.exists():
-        known = cleaning.known_at(silver.read_since(at - lookback), at)
+        known = cleaning.known_at(silver.read(since=at - lookback), at)
         recent = cleaning.filter_time_range(known, at, lookback, whole_hours)
         input_rows = recent.count()
         if input_rows:
@@ -105,15 +105,17 @@ def apply_corrections(
     """
     silver.recover()
     with cached(to_silver(corrections, at, machines)) as changes:
-        left = matching(silver.read(), changes, EVENT_KEY)
-        with cached(changes.select(*KPI_KEY).union(left.select(*KPI_KEY)).distinct()) as affected:
+        replaced = matching(silver.read(), changes, EVENT_KEY)
+        entered_or_left = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
+        with cached(entered_or_left.distinct()) as affected:
             hours = silver.partitions_of(affected)
-            events = upsert_evolving(silver.read_partitions(hours), changes, EVENT_KEY)
-            redone = hourly_kpis(matching(events, affected, KPI_KEY))
+            stored = silver.read_partitions(hours)
+            corrected = upsert_fixed(stored.select(*EVENT), changes, EVENT_KEY)
+            redone = matching(hourly_kpis(corrected), affected, KPI_KEY)
             gold.create(redone.schema)
             unaffected = not_matching(gold.read_partitions(hours), affected, KPI_KEY)
             gold.replace_partitions(unaffected.unionByName(redone), hours)
-            silver.replace_partitions(events, hours)
+            silver.replace_partitions(upsert_evolving(stored, changes, EVENT_KEY), hours)
 
 
 def _logged(report: RunReport) -> RunReport:

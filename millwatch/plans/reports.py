@@ -84,7 +84,7 @@ def build_report(lake: Lake, name: str, at: datetime, since: datetime | None = N
     """A report as of ``at``, over the events from ``since`` on or over the whole history."""
 
     def read(table: Table) -> DataFrame:
-        rows = table.read() if since is None else in_period(table.read_since(since), since)
+        rows = table.read() if since is None else in_period(table.read(since), since)
         return rows.select(*DELIVERED_EVENT)
 
     inputs = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.limits import any_of
 from millwatch.functions.text import matches, parse_date, parse_decimal
 from millwatch.schemas import MACHINE, ddl
+from millwatch.sources.files import Location
 
 _DIALECT = {
     "escape": '"',
@@ -20,6 +21,7 @@ _LIMITS = [name for name, data_type in MACHINE.items() if data_type == "double"]
 
 def write_machines(machines: DataFrame, path: str) -> None:
     """Export the catalogue as a folder of CSV files, in place of an earlier export."""
+    Location(machines.sparkSession, path).require_only("part-*.csv")
     machines.select(*MACHINE).write.options(**_FILE_DIALECT).csv(path, mode="overwrite")
 
 
@@ -70,6 +72,6 @@ def validate_catalogue_lines(lines: DataFrame) -> DataFrame:
         .when(sent.isNull(), "wrong_field_count")
         .when(F.col("machine_id").isNull(), "no_machine_id")
         .when(sent["install_date"].isNotNull() & F.col("install_date").isNull(), "bad_date")
-        .when(any_of(sent[name].isNotNull() & F.col(name).isNull() for name in _LIMITS), "bad_limit")
+        .when(any_of(sent[name].isNotNull() & F.isnull(name) for name in _LIMITS), "bad_limit")
     )
     return typed.withColumn("reason", reason).drop("sent")

@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,12 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def require_only(self, pattern: str) -> None:
+        """Refuse a folder with other entries, so that a mistyped path is never overwritten."""
+        for child in self.children():
+            if not fnmatchcase(child.name, pattern):
+                raise FileExistsError(f"Will not overwrite {self.path}, as it holds {child.name}")
+
     def read_json(self) -> dict | None:
         """The content of a small JSON file; None if it is absent or its writer was cut off."""
         if not self.exists():

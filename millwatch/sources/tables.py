@@ -65,17 +65,14 @@ class Table:
         with self._lock:
             return bool(self._properties() or self._folder.children() or self._left_behind())
 
-    def read(self) -> DataFrame:
+    def read(self, since: datetime | None = None) -> DataFrame:
         """The table as it is now, with the columns of all loads.
 
+        With ``since``, the folders of the days before that moment's day are not even listed.
         The list of files is fixed here, never in the middle of another thread's change. After an
         interrupted rewrite, the staged rows stand in for the partitions concerned.
         """
-        return self._read(lambda: [self._folder])
-
-    def read_since(self, moment: datetime) -> DataFrame:
-        """At least the rows from a moment on. The folders of earlier days are not even listed."""
-        first_day = as_utc(moment).timetuple()[:3] if self.partition_by else ()
+        first_day = as_utc(since).timetuple()[:3] if since and self.partition_by else ()
         return self._read(lambda: _folders_from(self._folder, first_day))
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
@@ -106,7 +103,11 @@ class Table:
             (self._folder / _PROPERTIES).write_json(self._next_properties(schema))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's whole content and schema by rows that come from elsewhere."""
+        """Replace the table's whole content and schema by rows that come from elsewhere.
+
+        As these can be computed again, they are not staged; the table is empty until it is done.
+        """
+        self._folder.require_only(f"{self.partition_by[0]}=*" if self.partition_by else "*.parquet")
         self.recover()
         properties = self._next_properties(rows.schema)
         with self._lock:

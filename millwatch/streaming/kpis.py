@@ -32,7 +32,7 @@ def current_hours(deliveries: DataFrame, lake: Lake, every: timedelta | None = N
             counted.insert_missing(events, list(EVENT))
             changed = events.select(*KPI_KEY).distinct()
             hours = counted.read_partitions(counted.partitions_of(events))
-            gold.upsert(hourly_kpis(matching(hours, changed, KPI_KEY)), KPI_KEY)
+            gold.upsert(matching(hourly_kpis(hours), changed, KPI_KEY), KPI_KEY)
 
     query = for_each_batch(deliveries, store, lake.checkpoint("current_hours"), every)
     return LiveTable(gold, [query])

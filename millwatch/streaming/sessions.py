@@ -51,7 +51,7 @@ def _extend(sessions: Table, pieces: DataFrame, batch: Batch) -> None:
     if earliest is None:
         return
     touched = (
-        in_period(sessions.read_since(earliest), earliest, time="ended_at")
+        in_period(sessions.read(since=earliest), earliest, time="ended_at")
         .join(reach, "machine_id")
         .where(F.col("ended_at") >= F.col("reach_from"))
         .where(F.col("started_at") <= F.col("reach_until"))

@@ -18,7 +18,7 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def close_to(expected: float | None, rel: float = 1e-9):
-    """What equals the number but for rounding errors. Only null equals null, and only 0 equals 0."""
+    """What equals the number but for rounding errors. Only null equals null, and only 0 is 0."""
     return None if expected is None else pytest.approx(expected, rel=rel, abs=0)
 
 

@@ -3,6 +3,8 @@
 import csv
 from datetime import date
 
+import pytest
+
 from millwatch.plans.intake import apply_catalogue_revisions, screen_catalogue_lines
 from millwatch.schemas import MACHINE
 from millwatch.sources import catalogue
@@ -41,6 +43,12 @@ def test_an_export_is_ordinary_csv_and_replaces_the_one_before(spark, tmp_path):
     assert sorted(models) == sorted(HARD_TEXTS)
 
 
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path):
+    (tmp_path / "delivered.csv").write_text(HEADER)
+    with pytest.raises(FileExistsError, match="delivered.csv"):
+        catalogue.write_machines(machines_of(spark, machine("A")), str(tmp_path))
+
+
 def test_bad_lines_are_set_aside_with_file_and_reason(spark, lake, tmp_path):
     expected = {
         'B,"lathe,,,,,,,': "broken_quoting",

@@ -86,7 +86,8 @@ def test_logger_files_are_imported_and_compacted(millwatch, lake, catalogue, tmp
         millwatch("import-events", tmp_path / "log.csv", "--logger", *as_csv)
     millwatch("compact", "bronze")
     stored = lake.bronze.read()
-    assert listed(stored, "machine_id", "temperature", "status") == [("MCH-0007", 65, "FAILURE")] * 2
+    expected = ("MCH-0007", 65.0, "FAILURE")
+    assert listed(stored, "machine_id", "temperature", "status") == [expected, expected]
     assert len(stored.inputFiles()) == 1
 
 

@@ -1,24 +1,39 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from millwatch.operators.series import ROWS_PER_SLICE
 from millwatch.queries.registry import QUERIES, equivalent_sql
 from tests.comparing import assert_same_table, duckdb_over
 
 STATED_IN_SQL = [name for name in QUERIES if equivalent_sql(name)]
 
 
-def assert_matches_sql(spark, name, data_dir):
-    expected = duckdb_over(data_dir).sql(equivalent_sql(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, str(data_dir)), expected)
+@pytest.fixture(scope="module", params=["recording", "odd rows"])
+def dataset(request, spark, recordings, awkward):
+    """A folder and a session to query it with; the odd rows' busy machine gets sliced."""
+    if request.param == "recording":
+        return spark, str(recordings / "sf0.01")
+    slicing = spark.newSession()
+    slicing.conf.set(ROWS_PER_SLICE, "100")
+    return slicing, awkward
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_a_recording(spark, recordings, name):
-    assert_matches_sql(spark, name, recordings / "sf0.01")
+@pytest.fixture(scope="module")
+def results(request, dataset):
+    """The selected queries, run side by side because each alone leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda x: QUERIES[x](*dataset).toArrow(), name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql_on_odd_rows(spark, awkward, small_slices, name):
-    assert_matches_sql(spark, name, awkward)
+def test_query_matches_its_sql(dataset, results, name):
+    _, data_dir = dataset
+    expected = duckdb_over(data_dir).sql(equivalent_sql(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(results[name].result(), expected)

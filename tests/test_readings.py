@@ -69,7 +69,8 @@ def test_halves_round_to_even_on_their_decimal_spelling(spark):
 def test_only_an_exact_ok_is_credited_with_production(spark):
     rows = [event("e", 0, status=status, production_count=3) for status in (None, "OK", "ok")]
     gated = readings.gate_production(events_of(spark, *rows, event("e", 0, production_count=None)))
-    assert listed(gated, "status", "credited_count") == [(None, 0), ("OK", None), ("OK", 3), ("ok", 0)]
+    credits = listed(gated, "status", "credited_count")
+    assert credits == [(None, 0), ("OK", None), ("OK", 3), ("ok", 0)]
 
 
 def test_a_logger_reading_gets_its_status_before_it_is_rounded(spark):

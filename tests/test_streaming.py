@@ -95,7 +95,8 @@ def test_restarts_and_a_repeated_batch_give_the_result_of_one_run(
 
 
 def test_bronze_stores_each_message_once_and_compacts_on_the_way(spark, lake, tmp_path, awkward):
-    rows, feed = awkward_tables()["machine_messages"], Feed(spark, tmp_path / "t", "machine_messages")
+    rows = awkward_tables()["machine_messages"]
+    feed = Feed(spark, tmp_path / "topic", "machine_messages")
     for part in (rows[:700], rows[700:], []):
         feed.add(*part)
         start_bronze(lake, ArchiveTopic(str(feed.folder)), compact_after=2).awaitTermination()

@@ -122,6 +122,13 @@ def test_an_overwrite_leaves_no_earlier_partition(table, load, configure):
     assert listed(table.read(), "event_id") == ["new"]
 
 
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path, load):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path)).overwrite(load(event("e", 0)))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_folder_that_something_else_wrote_can_be_merged_into(table, load):
     load(event("a", 0), event("b", 0)).write.partitionBy(*table.partition_by).parquet(table.path)
     table.upsert(load(event("b", 60)), EVENT_KEY)
@@ -139,10 +146,10 @@ def test_a_table_remembers_the_batches_of_each_stream(table, load):
 def test_reading_recent_rows_lists_no_earlier_day(table, load):
     days = [-400, -32, -2, -1, 0, 9, 40]
     table.append(load(event("timeless", None), *(event(str(day), day * 1440) for day in days)))
-    recent = table.read_since(at(-5))
+    recent = table.read(since=at(-5))
     assert len(recent.inputFiles()) == 4
     assert listed(recent, "event_id") == ["-1", "0", "40", "9"]
-    assert table.read_since(at(10**6)).count() == 0
+    assert table.read(since=at(10**6)).count() == 0
 
 
 @pytest.mark.parametrize("partition_by", [("year", "month", "day", "hour"), ()])
@@ -223,3 +230,5 @@ def test_compaction_spreads_a_large_partition_over_files_of_the_target_size(spar
     compact(table, target_bytes=200_000)
     assert listed(file_census(table), "files") == [3]
     assert table.count() == 60_000
+    table.append(table.read().limit(1))
+    assert compact(table, target_bytes=200_000) == []
