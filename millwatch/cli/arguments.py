@@ -68,6 +68,7 @@ def build_parser() -> ArgumentParser:
     _duration(sub, "--every", "10s", "time between micro-batches")
     _duration(sub, "--silver-every", "1m", "time between silver runs")
     _duration(sub, "--gold-every", "5m", "time between gold runs")
+    _duration(sub, "--compact-every", "1h", "time between compactions of bronze")
     _duration(sub, "--lookback", "1h", "how far back each run reads")
 
     command(commands.correct, _lake, _input, _run_time, _enrichment)

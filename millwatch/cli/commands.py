@@ -84,7 +84,9 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     def run_layers() -> None:
         stream = start_bronze(lake, topic, options.every)
         ticks = end_to_end.clock_ticks(options.silver_every)
-        runs = end_to_end.follow_bronze(lake, stream, ticks, options.gold_every, options.lookback)
+        runs = end_to_end.follow_bronze(
+            lake, stream, ticks, options.gold_every, options.lookback, options.compact_every
+        )
         try:
             for outcome in runs:
                 print(outcome)

@@ -2,28 +2,46 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a component's size, not with its diameter, the number of edges never
-grows, and a node's neighbours are only ever aggregated, never gathered.
+grows, and a node's neighbours are only ever aggregated, never gathered. Before the first pass, each
+batch of edges is reduced to stars where it lies, which thins out dense clusters without a shuffle.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.session import materialized
+from millwatch.session import materialized, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of linked nodes, each ``node`` with the least node of its component.
+    """From two columns of linked, non-null nodes, each ``node`` with the least of its component.
 
     That least node, the ``root``, gets no row of its own.
     """
-    first, second = edges.columns
-    links = edges.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
-    )
-    while True:
+    edges = edges.toDF("node", "root")
+    links = materialized(edges.mapInPandas(_stars_per_batch, edges.schema))
+    while not _is_forest_of_stars(links):
         links = materialized(_small_star(_large_star(links)))
-        if _is_forest_of_stars(links):
-            return links
+    return links
+
+
+def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link each node to the least node that the edges of its own batch lead to."""
+    for batch in batches:
+        codes, nodes = pd.factorize(batch.to_numpy().ravel(), sort=True)
+        ends, roots = codes.reshape(-1, 2), np.arange(len(nodes))
+        while (ends[:, 0] != ends[:, 1]).any():
+            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        stars = pd.DataFrame({"node": nodes, "root": nodes[roots]})
+        yield stars[stars["node"] != stars["root"]]
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

@@ -27,16 +27,17 @@ def compact(
     """Rewrite the partitions whose files average under half the target size, and name them.
 
     A few late rows therefore do not cause a large partition to be rewritten. Like every change to
-    a table this is safe to repeat after a stop, but it must not overlap with another writer.
+    a table this is safe to repeat after a stop, but no other process may write meanwhile.
     """
-    table.recover()
     needed = F.ceil(F.col("bytes") / target_bytes)
     are_small = F.col("bytes") / F.col("files") < target_bytes / 2
-    fragmented = file_census(table, since).where(are_small & (F.col("files") > needed))
-    file_counts = dict(fragmented.select(table.partition_name(), needed).collect())
-    if file_counts:
-        rows = _one_task_per_file(table, file_counts)
-        table.replace_partitions(rows, list(file_counts), keep_layout=True)
+    with table.writer_turn:
+        table.recover()
+        fragmented = file_census(table, since).where(are_small & (F.col("files") > needed))
+        file_counts = dict(fragmented.select(table.partition_name(), needed).collect())
+        if file_counts:
+            rows = _one_task_per_file(table, file_counts)
+            table.replace_partitions(rows, list(file_counts), keep_layout=True)
     return sorted(file_counts)
 
 

@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.functions.times import HOUR, MINUTE, floor_moment, utc_now
+from millwatch.functions.times import DAY, HOUR, MINUTE, floor_moment, utc_now
 from millwatch.plans import layers
+from millwatch.plans.compaction import compact
 from millwatch.plans.lake import Lake
 from millwatch.sources.topics import Topic
 from millwatch.streaming.bronze import start_bronze
@@ -54,20 +55,24 @@ def follow_bronze(
     ticks: Iterable[datetime],
     gold_every: timedelta = 5 * MINUTE,
     lookback: timedelta = HOUR,
+    compact_every: timedelta | None = None,
 ) -> Iterator[layers.RunReport]:
     """Refresh silver at every tick, and gold once per ``gold_every``, while ingest keeps running.
 
-    Silver reads a fixed list of bronze files that holds whole micro-batches only. Silver and gold
-    take turns, so gold never sees a half-merged silver. An error in ingest is raised here.
+    Silver reads a fixed list of bronze files that holds whole micro-batches only. Silver, gold and
+    the compaction of bronze take turns, so none sees its input half rewritten. An error in ingest
+    is raised here.
     """
-    gold_period = None
+    before = None
     for at in ticks:
         if error := ingest.exception():
             raise error
         yield layers.refresh_silver(lake.bronze, lake.silver, at, lookback)
-        if floor_moment(at, gold_every) != gold_period:
-            gold_period = floor_moment(at, gold_every)
+        if _is_due(gold_every, before, at):
             yield layers.refresh_gold(lake.silver, lake.gold, at, lookback)
+        if compact_every and _is_due(compact_every, before, at) and lake.bronze.exists():
+            compact(lake.bronze, since=at - DAY)
+        before = at
 
 
 def clock_ticks(every: timedelta = MINUTE) -> Iterator[datetime]:
@@ -77,3 +82,8 @@ def clock_ticks(every: timedelta = MINUTE) -> Iterator[datetime]:
         tick = floor_moment(now, every) + every
         time.sleep((tick - now).total_seconds())
         yield tick
+
+
+def _is_due(every: timedelta, before: datetime | None, at: datetime) -> bool:
+    """Whether a tick is the first of all, or the first since a multiple of ``every``."""
+    return before is None or floor_moment(before, every) < floor_moment(at, every)

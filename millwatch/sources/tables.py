@@ -49,13 +49,14 @@ class Table:
     """A Parquet table, partitioned by the hour columns or not at all.
 
     Its schema is kept in a small file, which spares readers the footers of all data files and
-    lets an empty table be read.
+    lets an empty table be read. Threads that write to the same table take turns by ``writer_turn``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = HOUR_COLUMNS):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self.writer_turn = threading.RLock()
         self._folder = Location(spark, path)
         self._staging = self._folder.sibling(f"_{self._folder.name}_staging")
         self._lock = threading.RLock()

@@ -25,8 +25,9 @@ def start_bronze(
     """
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        if not lake.bronze.holds(batch):
-            lake.bronze.append(with_time_parts(to_deliveries(spread(messages))), batch)
+        with lake.bronze.writer_turn:
+            if not lake.bronze.holds(batch):
+                lake.bronze.append(with_time_parts(to_deliveries(spread(messages))), batch)
         if compact_after and (batch.number + 1) % compact_after == 0:
             compact(lake.bronze)
 

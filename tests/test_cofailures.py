@@ -19,7 +19,9 @@ def components(nodes, edges):
     return groups
 
 
-def test_long_chains_cycles_and_stars_each_get_their_least_node(spark):
+@pytest.mark.parametrize("batch_size", [1, 10_000])
+def test_long_chains_cycles_and_stars_each_get_their_least_node(spark, configure, batch_size):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     dice = random.Random(5)
     nodes = dice.sample(range(1000), 400)
     chain, cycle, star, loose = nodes[:150], nodes[150:180], nodes[180:240], nodes[240:]

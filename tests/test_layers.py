@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millwatch.functions.times import HOUR, SECOND, utc_now
+from millwatch.functions.times import HOUR, MINUTE, SECOND, utc_now
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.plans import end_to_end, layers
 from millwatch.plans.intake import screen_messages
@@ -118,7 +118,7 @@ def test_silver_follows_every_tick_and_gold_every_fifth_minute(spark, lake, topi
             yield at(minute)
 
     try:
-        reports = list(end_to_end.follow_bronze(lake, ingest, ticks()))
+        reports = list(end_to_end.follow_bronze(lake, ingest, ticks(), compact_every=MINUTE))
     finally:
         ingest.stop()
     assert [(report.layer, report.run_at.minute, report.input_rows) for report in reports] == [
@@ -128,6 +128,7 @@ def test_silver_follows_every_tick_and_gold_every_fifth_minute(spark, lake, topi
         ("silver", 5, 10),
         ("gold", 5, 8),
     ]
+    assert (lake.bronze.count(), len(lake.bronze.read().inputFiles())) == (15, 4)
 
 
 def test_a_failed_ingest_stops_the_layers_behind_it(lake, topic):
