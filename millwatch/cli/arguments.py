@@ -139,7 +139,7 @@ def _trigger(parser: ArgumentParser) -> None:
 
 def _run_time(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--at", type=moment, default=utc_now(), metavar="TIME", help="run time (default: now)"
+        "--at", type=moment, default=utc_now(), metavar="TIME", help="run as of (default: now)"
     )
 
 

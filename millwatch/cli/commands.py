@@ -1,4 +1,4 @@
-"""What each subcommand does. The first line of a docstring is the subcommand's help text."""
+"""What each subcommand does. A function's docstring is its subcommand's help text."""
 
 from argparse import Namespace
 from datetime import timedelta
@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.models import failures
-from millwatch.operators.cleaning import known_at
 from millwatch.operators.messages import encode_events, to_deliveries
 from millwatch.operators.readings import logger_readings_to_events, with_event_types
 from millwatch.plans import compaction, end_to_end, intake, layers, reports
@@ -52,8 +51,7 @@ def silver(spark: SparkSession, options: Namespace) -> None:
     lake = Lake(spark, options.lake)
     machines = lake.catalogue.read() if options.enrich else None
     if options.rebuild:
-        deliveries = known_at(lake.bronze.read(), options.at)
-        layers.rebuild_silver(deliveries, lake.silver, options.at, machines)
+        layers.rebuild_silver(lake.bronze.read(), lake.silver, options.at, machines)
     else:
         layers.refresh_silver(lake.bronze, lake.silver, options.at, options.lookback, machines)
 

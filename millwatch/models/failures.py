@@ -31,7 +31,8 @@ _TYPICAL_LOAD = 0.6
 # The peak loads at which the danger may start to climb at another rate.
 _BENDS = (0.7, 0.8, 0.9)
 _MAX_MINUTES = LIFETIME_HORIZON / MINUTE
-_RIDGE = 1e-5
+_GRID_STEP = 0.02
+_RIDGE = 1e-3
 
 
 def running_conditions(events: DataFrame, machines: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def score_lifetime(model: Model, conditions: DataFrame) -> DataFrame:
 
 def _fit(cases: DataFrame, share: Column) -> Model:
     """A logistic regression of an outcome from 0 to 1, on the cases' means per grid cell."""
-    cells = cases.groupBy(*grid_cell(), "in_alert").agg(
+    cells = cases.groupBy(*grid_cell(_GRID_STEP), "in_alert").agg(
         *(F.avg(name).alias(name) for name in LOADS),
         F.avg(share).alias("label"),
         F.count("*").alias("cases"),

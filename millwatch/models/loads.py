@@ -9,8 +9,6 @@ from millwatch.schemas import SENSORS
 
 LOADS = ("temperature_load", "vibration_load", "energy_load")
 
-_GRID_STEP = 0.02
-
 
 def with_plausible_loads(events: DataFrame, machines: DataFrame) -> DataFrame:
     """The events whose three loads are all known and plausible, with these and their machine."""
@@ -21,10 +19,10 @@ def with_plausible_loads(events: DataFrame, machines: DataFrame) -> DataFrame:
     return points
 
 
-def grid_cell() -> list[Column]:
-    """A point's cell in a fine grid over load space.
+def grid_cell(step: float) -> list[Column]:
+    """A point's cell in a grid over load space.
 
-    Plausible loads fill at most 66 cubed cells however many events there are. A model that is
+    Plausible loads fill a bounded number of cells however many events there are. A model that is
     fitted to the cells' weighted means therefore reads the events once, not once per iteration.
     """
-    return [F.floor(F.col(name) / _GRID_STEP).alias(f"{name}_cell") for name in LOADS]
+    return [F.floor(F.col(name) / step).alias(f"{name}_cell") for name in LOADS]

@@ -1,14 +1,13 @@
 """Operating regimes: k-means clusters of how hard machines work relative to their limits.
 
-The search for centres runs on a grid over load space, whose number of cells is bounded however
+Starting centres are searched for on a grid over load space, which has under 20,000 cells however
 many events there are. Lloyd steps over all events then settle the centres, usually in one pass.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -19,6 +18,9 @@ from millwatch.session import materialized
 Centre = list[float]
 
 _CENTRE_COLUMNS = ("centre_temperature", "centre_vibration", "centre_energy")
+_GRID_STEP = 0.05
+_STARTS = 12
+_STEPS_PER_START = 20
 _TOLERANCE = 0.005
 
 
@@ -37,13 +39,31 @@ def operating_regimes(
 
 
 def _search_grid(points: DataFrame, regimes: int, seed: int) -> list[Centre]:
-    means = (array_to_vector(_mean_point()).alias("features"), F.count("*").alias("events"))
-    cells = materialized(points.groupBy(*grid_cell()).agg(*means)).coalesce(1)
-    first_cells = cells.take(regimes + 1)
-    if len(first_cells) <= regimes:
-        return [cell.features.tolist() for cell in first_cells] or [[0.0] * len(LOADS)]
-    learner = KMeans(k=regimes, weightCol="events", seed=seed, tol=_TOLERANCE / 2, maxIter=50)
-    return [centre.tolist() for centre in learner.fit(cells).clusterCenters()]
+    """The best centres of several starts, since a single one can end in a poor local optimum."""
+    summary = (F.count("*").alias("events"), *(F.avg(name).alias(name) for name in LOADS))
+    cells = points.groupBy(*grid_cell(_GRID_STEP)).agg(*summary).collect()
+    if not cells:
+        return [[0.0] * len(LOADS)]
+    grid, dice = np.array(sorted(cells)), np.random.default_rng(seed)
+    weights, means = grid[:, len(LOADS)], grid[:, -len(LOADS) :]
+    starts = (
+        dice.choice(means, min(regimes, len(means)), replace=False, p=weights / weights.sum())
+        for _ in range(_STARTS)
+    )
+    _, centres = min(_descend(means, weights, start) for start in starts)
+    return centres
+
+
+def _descend(
+    means: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, list[Centre]]:
+    """Lloyd steps over the grid's cells; gives the sum of squared distances and the centres."""
+    for _ in range(_STEPS_PER_START):
+        distances = ((means[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ means / members.sum(axis=1, keepdims=True)
+    return distances.min(axis=1) @ weights, centres.tolist()
 
 
 def _settle(points: DataFrame, centres: list[Centre], regimes: int) -> list[Centre]:

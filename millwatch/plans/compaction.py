@@ -13,9 +13,10 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def file_census(table: Table, since: datetime | None = None) -> DataFrame:
     """The number and total size of the files with rows in each partition; reads no data column."""
-    files = table.read(since).select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
     return (
-        files.distinct()
+        table.read(since)
+        .select(*table.partition_by, "_metadata.file_name", "_metadata.file_size")
+        .distinct()
         .groupBy(*table.partition_by)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
     )

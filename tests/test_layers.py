@@ -1,6 +1,7 @@
 """The bronze, silver and gold jobs on a dozen messages whose outcome is worked out by hand."""
 
 import itertools
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -91,18 +92,18 @@ def test_silver_takes_on_the_catalogue_columns_when_asked(spark, lake, after_fir
     assert lake.silver.count() == 7
 
 
-def test_corrections_that_stop_anywhere_leave_gold_as_a_rebuild_would(spark, tmp_path):
+def test_corrections_that_stop_anywhere_leave_gold_as_a_rebuild_would(spark, lake, tmp_path):
     stored = events_of(spark, event("stays", 0), event("moves", 60), event("relabelled", 0, "B"))
     corrections = events_of(spark, event("moves", 10), event("relabelled", 0, "C"))
+    layers.rebuild_silver(stored, lake.silver, at(90))
+    layers.rebuild_gold(lake.silver.read(), lake.gold)
     for writes in itertools.count(2, step=2):
-        lake = Lake(spark, str(tmp_path / str(writes)))
-        layers.rebuild_silver(stored, lake.silver, at(90))
-        layers.rebuild_gold(lake.silver.read(), lake.gold)
-        correct = partial(layers.apply_corrections, corrections, lake.silver, lake.gold, at(99))
+        copy = Lake(spark, shutil.copytree(lake.base_path, str(tmp_path / str(writes))))
+        correct = partial(layers.apply_corrections, corrections, copy.silver, copy.gold, at(99))
         crashed = crashes_after(writes, correct)
         correct()
-        assert listed(lake.gold.read(), "machine_id", "ok_events") == [("A", 2), ("C", 1)]
-        assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
+        assert listed(copy.gold.read(), "machine_id", "ok_events") == [("A", 2), ("C", 1)]
+        assert_same_table(copy.gold.read(), hourly_kpis(copy.silver.read()))
         if not crashed:
             break
 

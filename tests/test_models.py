@@ -93,9 +93,9 @@ def test_live_warnings_carry_the_risks_of_the_batch_model(spark, awkward):
     assert batch.select(key).subtract(live.select(key)).isEmpty()
 
 
-@pytest.mark.parametrize("source", ["awkward", "recording"])
-def test_regimes_are_a_tight_fixed_point_of_k_means(spark, request, source):
-    data_dir = request.getfixturevalue(source)
+@pytest.mark.parametrize("source", ["odd rows", "sf0.01", "sf0.1"])
+def test_regimes_are_a_tight_fixed_point_of_k_means(spark, awkward, recordings, source):
+    data_dir = awkward if source == "odd rows" else str(recordings / source)
     points = enriched_events(data_dir).dropna(subset=LOADS)
     found = predictions.operating_regimes(spark, data_dir).toPandas().merge(points, on="event_id")
     assert len(found) == len(points)
@@ -105,7 +105,7 @@ def test_regimes_are_a_tight_fixed_point_of_k_means(spark, request, source):
     assert (distances.argmin(axis=1) + 1 == found.regime).all()
     offsets = found.groupby("regime")[LOADS].mean().to_numpy() - centres.to_numpy()
     assert np.linalg.norm(offsets, axis=1).max() <= 0.01
-    assert distances.min(axis=1).sum() <= ((loads - loads.mean(axis=0)) ** 2).sum() / 2
+    assert distances.min(axis=1).sum() <= ((loads - loads.mean(axis=0)) ** 2).sum() / 3
 
 
 def test_all_regimes_are_used_even_if_the_loads_hardly_differ(spark):
