@@ -66,12 +66,12 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTIN
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millwatch-"))
     return context.getCheckpointDir()

@@ -3,7 +3,10 @@
 A table is an ordinary folder that ``spark.read.parquet`` opens. Spark replaces partitions one by
 one, so a job that died while overwriting its own input would lose rows. Every change is therefore
 written to a staging folder beside the table first and only then applied; if applying it is
-interrupted, the next writer applies it again. A table has one writer at a time.
+interrupted, the next writer applies it again.
+
+A table has one writer at a time. A writer that notices another gives up before changing anything,
+which catches overlapping runs but is no lock.
 """
 
 import threading
@@ -37,11 +40,16 @@ class Batch(NamedTuple):
     number: int
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table while this one was preparing its own change."""
+
+
 class _Change(NamedTuple):
-    """Staged rows, the partitions that they replace, and the table's properties afterwards."""
+    """Staged rows, the partitions that they replace or empty, and the table's new properties."""
 
     stage: Location
     replaces: list[str]
+    empties: list[str]
     properties: dict
 
 
@@ -132,15 +140,19 @@ class Table:
         With ``keep_layout``, the caller has already arranged them as one Spark partition per file.
         """
         self.recover()
+        before = self._properties()
         schema = _widened(self._schema(), rows.schema) if self.exists() else rows.schema
         properties = self._next_properties(schema, batch)
         replaces = [name for name in partitions if (self._folder / name).exists()]
         with self._staging.work_folder() as stage:
             self._write(rows if keep_layout else self._clustered(rows), stage / _ROWS, "static")
+            empties = [name for name in replaces if not (stage / _ROWS / name).exists()]
+            note = {"replaces": replaces, "empties": empties, "properties": properties}
             with self._lock:
+                self._require_unchanged(before)
                 self.create(schema)
-                (stage / _CHANGE).write_json({"replaces": replaces, "properties": properties})
-                self._apply(_Change(stage, replaces, properties))
+                (stage / _CHANGE).write_json(note)
+                self._apply(_Change(stage, **note))
 
     def upsert(
         self,
@@ -159,10 +171,12 @@ class Table:
         if not self.exists():
             self.append(source, batch)
             return
+        before = self._properties()
         with cached(source):
             can_move = not set(self.partition_by) <= set(keys)
             contested = matching(self.read(), source, keys) if can_move else source
             partitions = self.partitions_of(contested)
+            self._require_unchanged(before)
             merged = merge(self.read_partitions(partitions), source, keys)
             self.replace_partitions(merged, partitions, batch)
 
@@ -201,21 +215,23 @@ class Table:
 
     def _apply(self, change: _Change) -> None:
         """Every step can be repeated, because staged rows stay until their own file is moved."""
-        staged_folder = change.stage / _ROWS
         if change.replaces:
             staged = self._staged_rows(change)
             self._write(staged.where(self._is_in(change.replaces)), self._folder, "dynamic")
             # A dynamic overwrite passes over partitions that have no rows any more.
-            for name in change.replaces:
-                if not (staged_folder / name).exists():
-                    no_rows = staged.drop(*self.partition_by).limit(0)
-                    no_rows.write.parquet((self._folder / name).path, mode="overwrite")
+            for name in change.empties:
+                no_rows = staged.drop(*self.partition_by).limit(0)
+                no_rows.write.parquet((self._folder / name).path, mode="overwrite")
         replaced = {(self._folder / name).path for name in change.replaces}
         if self._folder.path not in replaced:
-            staged_folder.move_content_to(self._folder, skip=replaced)
+            (change.stage / _ROWS).move_content_to(self._folder, skip=replaced)
         properties = {**change.properties, "last_change": change.stage.name}
         (self._folder / _PROPERTIES).write_json(properties)
 
+    def _require_unchanged(self, properties: dict) -> None:
+        if self._left_behind() or self._properties() != properties:
+            raise ConcurrentWriteError(f"Another writer has changed {self.path}; run the job again")
+
     def _left_behind(self) -> list[_Change]:
         """The completely staged changes whose writer did not get to clear them away."""
         stages = (stage for stage in self._staging.children() if not (stage / _SPENT).exists())

@@ -62,7 +62,7 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(session.CHECKPOINT_DIR) in file for file in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077", "local-cluster[2,1,1]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077", "k8s://api.invalid"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

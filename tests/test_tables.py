@@ -11,7 +11,7 @@ from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.merge import upsert_fixed, upsert_newest
 from millwatch.plans.compaction import compact, file_census
 from millwatch.schemas import EVENT_KEY
-from millwatch.sources.tables import Batch, Table
+from millwatch.sources.tables import Batch, ConcurrentWriteError, Table
 from tests.comparing import assert_same_table
 from tests.crashes import crashes_after
 from tests.rows import at, event, events_of, listed
@@ -186,6 +186,22 @@ def test_a_recovered_change_is_never_applied_over_later_ones(table, load):
     assert listed(table.read(), "timestamp") == [at(10)]
 
 
+@pytest.mark.parametrize("step", ["partitions_of", "_write"])
+def test_a_writer_that_was_overtaken_changes_nothing(spark, table, load, monkeypatch, step):
+    table.overwrite(load(event("e", 0)))
+    slow_step = getattr(table, step)
+
+    def get_overtaken(*arguments):
+        result = slow_step(*arguments)
+        Table(spark, table.path).upsert(load(event("from the other run", 1)), EVENT_KEY)
+        return result
+
+    monkeypatch.setattr(table, step, get_overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(load(event("e", 5)), EVENT_KEY)
+    assert listed(table.read(), "timestamp") == [at(0), at(1)]
+
+
 def test_a_batch_that_stops_anywhere_is_appended_exactly_once(spark, tmp_path, load):
     rows, batch = load(event("a", 0), event("a", 0), event("b", 60)), Batch("stream", 0)
     for writes in itertools.count(1):
