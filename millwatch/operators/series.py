@@ -55,24 +55,25 @@ def with_slice_widths(
 def _slice_widths(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """A width for each of the longest series, narrow enough for a burst in its densest hour."""
     target, size, axis = F.lit(rows_per_slice(rows)), F.col("size"), F.col(_AXIS)
+    longest = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("size"))
+        .where(size > target)
+        .orderBy(size.desc(), *keys)
+        .limit(MAX_SLICED_SERIES)
+    )
     hours = (
-        rows.select(*keys, epoch_micros(time).alias(_AXIS))
+        rows.join(F.broadcast(longest.drop("size")), list(keys))
+        .select(*keys, epoch_micros(time).alias(_AXIS))
         .groupBy(*keys, floor_to(axis, micros(HOUR)))
         .agg(F.count("*").alias("size"), (F.max(axis) - F.min(axis) + 1).alias("span"))
-        .dropna(subset=[*keys, "span"])
+        .dropna(subset="span")
     )
     narrowest = F.min(F.when(size > target, F.col("span")).otherwise(micros(HOUR)) / size) * target
     # Many rows at a single instant must not cut the rest of the series into countless slices.
     most_slices = F.greatest(target, F.sum(size) / target)
     width = F.ceil(F.greatest(narrowest, F.sum("span") / most_slices))
-    return (
-        hours.groupBy(*keys)
-        .agg(F.sum(size).alias("size"), width.alias(SLICE_WIDTH))
-        .where(size > target)
-        .orderBy(size.desc(), *keys)
-        .limit(MAX_SLICED_SERIES)
-        .drop("size")
-    )
+    return hours.groupBy(*keys).agg(width.alias(SLICE_WIDTH))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The bronze, silver and gold jobs, run from empty tables over a dataset."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +58,8 @@ def silver_refresh(
     lake, deliveries = Lake.in_scratch_space(spark), Dataset(spark, data_dir).delivery_table()
     for at in run_times:
         layers.refresh_silver(deliveries, lake.silver, at)
-    shape = layers.to_silver(deliveries.read(), REBUILD_TIME)
-    return _stored(lake.silver, shape).select(*_SILVER_COLUMNS)
+    stored = _stored(lake.silver, lambda: layers.to_silver(deliveries.read(), REBUILD_TIME))
+    return stored.select(*_SILVER_COLUMNS)
 
 
 SILVER_REFRESH_SQL = f"""
@@ -91,7 +91,7 @@ def _gold_after_runs(data: Dataset, run_times: Sequence[datetime], whole_hours:
     layers.rebuild_silver(data.deliveries(), lake.silver, REBUILD_TIME)
     for at in run_times:
         layers.refresh_gold(lake.silver, lake.gold, at, whole_hours=whole_hours)
-    return _stored(lake.gold, kpis.hourly_kpis(lake.silver.read()))
+    return _stored(lake.gold, lambda: kpis.hourly_kpis(lake.silver.read()))
 
 
 def _gold_after_runs_sql(run_times: Sequence[datetime], window_start: str) -> str:
@@ -289,9 +289,9 @@ def gold_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_REPAIR_SQL = hourly_kpis_sql(_CORRECTED_EVENTS)
 
 
-def _stored(table: Table, shape: DataFrame) -> DataFrame:
+def _stored(table: Table, shape: Callable[[], DataFrame]) -> DataFrame:
     """The table's rows, or none in the given shape if no run had anything to write."""
-    return table.read() if table.exists() else shape.limit(0)
+    return table.read() if table.exists() else shape().limit(0)
 
 
 def _hour_columns_last(rows: DataFrame) -> DataFrame:
