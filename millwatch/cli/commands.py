@@ -32,6 +32,7 @@ _PLAIN_LIVE_TABLES = {
         kpis.closed_hours,
         alerts.escalations,
         sessions.activity_sessions,
+        sessions.silent_machines,
     )
 }
 _CATALOGUE_LIVE_TABLES = {job.__name__: job for job in (kpis.location_health, alerts.limit_alerts)}

@@ -67,7 +67,8 @@ def sensor_anomalies(
             stddev.alias("baseline_stddev"),
             F.try_divide(F.col("reading") - past["mean"], stddev).alias("z_score"),
         )
-        .where(F.abs("z_score") > max_z_score)
+        # Scores are compared rounded, so that rounding errors cannot push one over the threshold.
+        .where(F.round(F.abs("z_score"), 9) > max_z_score)
     )
 
 

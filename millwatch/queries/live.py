@@ -143,3 +143,23 @@ SELECT machine_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, cou
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY machine_id ORDER BY timestamp) AS run
       FROM marked)
 GROUP BY machine_id, run"""
+
+
+def stream_silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices of machines from which nothing arrived for over half an hour."""
+    deliveries = Dataset(spark, data_dir).delivery_stream()
+    job = sessions.silent_machines(deliveries, Lake.in_scratch_space(spark))
+    return job.result().drop(*HOUR_COLUMNS)
+
+
+STREAM_SILENT_MACHINES_SQL = """
+WITH marked AS (
+    SELECT machine_id, ingested_at, date_trunc('minute', ingested_at) AS tick,
+           tick > lag(tick) OVER (PARTITION BY machine_id ORDER BY tick) + INTERVAL 30 MINUTE
+               AS opens
+    FROM machine_events WHERE machine_id IS NOT NULL)
+SELECT machine_id, min(ingested_at) AS active_since, max(ingested_at) AS last_heard_at,
+       count(*) AS deliveries
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY machine_id ORDER BY tick) AS run
+      FROM marked)
+GROUP BY machine_id, run HAVING max(tick) + INTERVAL 30 MINUTE < (SELECT max(tick) FROM marked)"""

@@ -65,7 +65,8 @@ SELECT event_id, machine_id, timestamp, sensor, reading, avg(reading) OVER w AS
 FROM {SENSOR_READINGS} WHERE reading IS NOT NULL
 WINDOW w AS (PARTITION BY machine_id, sensor ORDER BY timestamp
              RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
-QUALIFY count(*) OVER w >= 10 AND min(reading) OVER w < max(reading) OVER w AND abs(z_score) > 3"""
+QUALIFY count(*) OVER w >= 10 AND min(reading) OVER w < max(reading) OVER w
+    AND round(abs(z_score), 9) > 3"""
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

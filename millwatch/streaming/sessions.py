@@ -1,17 +1,18 @@
-"""Live production runs: sessions that rows of any lateness can extend or join together."""
+"""Live production runs, and notices of machines that have fallen silent."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions.times import MINUTE, SECOND, floor_time, to_instant
 from millwatch.operators.activity import MAX_SILENCE, SESSION_KEY, merge_sessions, session_pieces
 from millwatch.operators.cleaning import in_period, with_time_parts
 from millwatch.operators.merge import not_matching
 from millwatch.plans.lake import Lake
 from millwatch.session import cached
 from millwatch.sources.tables import Batch, Table
-from millwatch.streaming.runner import LiveTable, for_each_batch
+from millwatch.streaming.runner import LiveTable, append_stream, for_each_batch
 
 
 def activity_sessions(
@@ -37,6 +38,30 @@ def activity_sessions(
     return LiveTable(sessions, [query])
 
 
+def silent_machines(deliveries: DataFrame, lake: Lake, every: timedelta | None = None) -> LiveTable:
+    """Append a notice whenever nothing has arrived from a machine for over half an hour.
+
+    The clock is the arrival time of the whole stream, which has to come in that order. It counts
+    in whole minutes, so that a busy machine's rows are reduced before the shuffle.
+    """
+    notices = lake.table("live/silent_machines")
+    gap = f"{(MAX_SILENCE + SECOND) // SECOND} seconds"
+    ended = (
+        deliveries.dropna(subset="machine_id")
+        .withColumn("minute", to_instant(floor_time("ingested_at", MINUTE)))
+        .withWatermark("minute", "0 seconds")
+        .groupBy("machine_id", F.session_window("minute", gap))
+        .agg(
+            F.min("ingested_at").alias("active_since"),
+            F.max("ingested_at").alias("last_heard_at"),
+            F.count("*").alias("deliveries"),
+        )
+        .drop("session_window")
+    )
+    rows, checkpoint = with_time_parts(ended, "last_heard_at"), lake.checkpoint("silent_machines")
+    return LiveTable(notices, [append_stream(rows, notices, checkpoint, every)])
+
+
 def _as_stored(pieces: DataFrame) -> DataFrame:
     return with_time_parts(merge_sessions(pieces), "ended_at")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwatch.operators import baselines, change_points, quantiles, sketches
+from millwatch.operators.sensors import sensor_anomalies
 from millwatch.queries import estimates, sensors
 from millwatch.schemas import SENSORS
 from millwatch.session import small_table
@@ -197,3 +198,16 @@ def test_chatty_machines_are_found_among_far_more_senders_than_counters(spark):
 def test_no_machine_is_chatty_without_deliveries(spark):
     nameless = spark.range(10).select(F.when(F.col("id") < 0, "A").alias("machine_id"))
     assert sketches.approx_chatty_machines(nameless).collect() == []
+
+
+def test_a_reading_exactly_three_deviations_away_is_no_anomaly(spark):
+    # The baseline has a mean of ``level`` and a standard deviation of 0.01.
+    offsets = [-0.01, 0.01] * 5 + [0.0]
+    rows = [
+        event(f"{name} {level}", minute, f"{name} {level}", vibration=round(level + offset, 2))
+        for level in (1.37, 2.2, 2.91, 3.3)
+        for name, last in (("tie", 0.03), ("low tie", -0.03), ("beyond", 0.04))
+        for minute, offset in enumerate([*offsets, last])
+    ]
+    found = listed(sensor_anomalies(events_of(spark, *rows)), "machine_id")
+    assert [name.split()[0] for name in found] == ["beyond"] * 4

@@ -67,6 +67,7 @@ JOBS = [
     (alerts.limit_alerts, live.STREAM_LIMIT_ALERTS_SQL),
     (alerts.escalations, live.STREAM_ALERT_ESCALATIONS_SQL),
     (sessions.activity_sessions, live.STREAM_ACTIVITY_SESSIONS_SQL),
+    (sessions.silent_machines, live.STREAM_SILENT_MACHINES_SQL),
 ]
 
 
@@ -76,7 +77,7 @@ def test_restarts_and_a_repeated_batch_give_the_result_of_one_run(
 ):
     table = "machine_messages" if job is events.newest_events else "machine_events"
     rows, feed = awkward_tables()[table], Feed(spark, tmp_path / "feed", table)
-    if job is kpis.closed_hours:
+    if job in (kpis.closed_hours, sessions.silent_machines):
         rows.sort(key=lambda row: row["ingested_at"])
     if job is events.unique_readings:
         sql = f"SELECT event_id, machine_id, timestamp FROM ({sql})"
