@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.limits import any_of
 from millwatch.functions.text import finite, parse_event_time
-from millwatch.schemas import EVENT, MESSAGE_KEY, SENSORS, WIRE_EVENT, ddl
+from millwatch.schemas import EVENT, MEASURES, MESSAGE_KEY, SENSORS, WIRE_EVENT, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WIRE_JSON = {
@@ -14,7 +14,8 @@ _WIRE_JSON = {
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
-_FINDINGS = _IS_OBJECT, _HAS_MISFIT = "_is_object", "_has_misfit"
+_IS_OBJECT = "_is_object"
+_HAS_MISFIT = "_has_misfit"
 _COMPLAINT = "_complaint"
 
 
@@ -28,7 +29,7 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
     A missing or mistyped field is null on its own; a malformed message has all of them null.
     """
-    return _decoded(messages).drop(*_FINDINGS)
+    return _decoded(messages).drop(_IS_OBJECT, _HAS_MISFIT)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(~F.col(_IS_OBJECT), "not_json_object")
         .when(F.isnull("machine_id"), "no_machine_id")
         .when(F.isnull("timestamp"), "bad_timestamp")
-        .when(F.col(_HAS_MISFIT), "bad_measure")
+        .when(F.col(_HAS_MISFIT) & any_of(map(F.isnull, MEASURES)), "bad_measure")
     )
-    return _typed(checked).withColumn("reason", reason).drop(*_FINDINGS)
+    return _typed(checked).withColumn("reason", reason).drop(_IS_OBJECT, _HAS_MISFIT)
 
 
 def value_bytes() -> Column:
@@ -132,7 +133,7 @@ def _is_object(known_to_parse: Column | bool = False) -> Column:
 
 
 def _ends_with_first_object() -> Column:
-    """``from_json`` stops at the end of the first object and would accept rubbish after it.
+    """Whether nothing follows the first object, where ``from_json`` stops reading.
 
     Nearly all messages end at their first closing brace. The others are read as the first of an
     array's two elements, and once more as its only one in case they close that array themselves.

@@ -1,6 +1,7 @@
 """The wire format. All damaged messages here are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -103,12 +104,46 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
         (message(production_count=2**31), "bad_measure"),
         (message(machine_id="", temperature=None, status={"code": 1}, extra=[1]), None),
         (message(_complaint="none"), None),
+        ('{"temperature": "overridden", ' + message()[1:], None),
     ]
     verdicts = messages.validate_messages(messages_of(spark, (value for value, _ in expected)))
     reasons = [reason for _, reason in listed(verdicts, "topic_offset", "reason")]
     assert reasons == [reason for _, reason in expected]
 
 
+def strictly_loaded(value: bytes) -> dict | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        content = json.loads(value.decode(), parse_constant=refuse)
+    except ValueError:
+        return None
+    return content if isinstance(content, dict) else None
+
+
+def test_randomly_damaged_messages_are_read_as_a_strict_parser_reads_them(spark):
+    dice, values = random.Random(2), []
+    pieces = [b"", b"null", b"\xff", *(sign.encode() for sign in "{}[]\",:\\' \n\t\0\ufeff0e-./")]
+    for _ in range(30_000):
+        value = bytearray(dice.choice([message(), message(meta={"a": [1, "}"]})]).encode())
+        for _ in range(dice.randint(1, 3)):
+            position = dice.choice([0, len(value), *dice.choices(range(len(value)), k=20)])
+            value[position : position + dice.randrange(3)] = dice.choice(pieces)
+        values.append(bytes(value))
+
+    found = messages.validate_messages(messages_of(spark, values)).collect()
+    assert len(found) == len(values)
+    for row in found:
+        sent = strictly_loaded(row.value)
+        assert (sent is None) == (row.reason in ("not_utf8", "not_json_object")), row.value
+        expected = dict.fromkeys(EVENT) | (sent or {})
+        assert (row.machine_id, row.status) == (expected["machine_id"], expected["status"])
+        for name, types in (("temperature", (int, float)), ("production_count", int)):
+            number = expected[name] if isinstance(expected[name], types) else None
+            assert row[name] == number, row.value
+
+
 def test_the_census_counts_top_level_fields_by_their_last_value(spark):
     values = [
         r'{"a": 1, "a": "1", "b": {"c": null}, "": [], "q\"": true}',
