@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,8 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwatch.schemas import ddl
+from millwatch.sources.files import Location
+
+Store = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What the operators count on; any running session can take these on.
 QUERY_SETTINGS = {
@@ -63,6 +67,18 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str] = QUERY_SETTIN
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_defaults`, for the actions inside the block only."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    set_defaults(spark, unset)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -88,10 +104,23 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and has a known size, so Spark
     broadcasts it in a join exactly when it is small.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    # Without dictionaries, writing is faster and the size on disk is close to that in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialized` whose tables are removed when the block ends."""
+    with Location(spark, shared_folder(spark)).work_folder() as folder:
+        yield lambda rows: _stored(rows, (folder / uuid.uuid4().hex).path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, nothing reads the shuffle files that led to it again.
+    with temporary_defaults(spark, {_SHUFFLE_CLEANUP: "true"}):
+        # Without dictionaries, writing is faster and the size on disk is close to that in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

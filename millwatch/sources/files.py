@@ -26,6 +26,11 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> Location:
         return self._at(f"{self.path}/{name}") if name else self
 
@@ -45,6 +50,12 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
+    def make_empty_folder(self) -> None:
+        """Make this folder, or fail if it already holds something."""
+        if self.children():
+            raise FileExistsError(f"Will not write into {self.path}, as it is not empty")
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
     def require_only(self, pattern: str) -> None:
         """Refuse a folder with other entries, so that a mistyped path is never overwritten."""
         for child in self.children():
