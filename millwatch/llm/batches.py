@@ -106,14 +106,29 @@ class Lexicon:
         """Per text, the ids of all its pieces in order."""
         if self._known.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
-        known = len(self._known)
-        encoded = pa.concat_arrays([self._known, pieces.flat.cast(pa.string())]).dictionary_encode()
-        self._known = encoded.dictionary
-        fresh = (self._known[at : at + 8192] for at in range(known, len(self._known), 8192))
-        learnt = (self._encode(part.to_numpy(zero_copy_only=False).tolist()) for part in fresh)
+        encoded = pieces.flat.cast(pa.string()).dictionary_encode()
+        entries = self._entries(encoded.dictionary)
+        own = self._ids.take(entries)
+        bounds, codes = own.offsets.to_numpy(), encoded.indices.to_numpy()
+        counts = np.diff(bounds).take(codes)
+        offsets = offsets_of(counts).astype(np.int32)
+        places = np.repeat(bounds.take(codes) - offsets[:-1], counts)
+        places += np.arange(len(places), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets[pieces.offsets], own.values.take(places))
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where distinct pieces stand in the lexicon, once the new ones have been added."""
+        # Looking the lexicon up in the batch needs a far smaller hash table than the reverse.
+        matches = pc.index_in(self._known, value_set=distinct)
+        entries = np.full(len(distinct), -1)
+        entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        parts = (new[at : at + 8192] for at in range(0, len(new), 8192))
+        learnt = (self._encode(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
         self._ids = pa.concat_arrays([self._ids, *learnt])
-        found = self._ids.take(encoded.indices[known:])
-        return pa.ListArray.from_arrays(found.offsets.take(pieces.offsets), found.values)
+        self._known = pa.concat_arrays([self._known, new])
+        return entries
 
     def _forget(self) -> None:
         self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

@@ -18,6 +18,7 @@ nothing, many are coded side by side: each NumPy operation advances all of them
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,14 +30,22 @@ BLOCK_IDS = 4096
 BLOCKS_AT_ONCE = 1024
 MAX_VOCABULARY = 1 << 18
 
-_ORDER_0, _ANY_ID = 2, 3
+_PREDICTORS = np.arange(4)[:, None]
 # The order-0 frequencies are recounted after these many ids.
 _RECOUNTS = tuple(20 << doublings for doublings in range(8))
 _CONTEXT_BITS = np.array([[12], [10]], np.uint32)
-_CONTEXT_MULTIPLIER = np.uint32(0x9E3779B1)
 # Four running totals of weights lie in one 64-bit word; a predictor's gain raises all from its own.
 _GAINS = np.array([(0x0001000100010001 << 16 * k) % (1 << 64) for k in range(4)], np.uint64)
-_WORD = np.uint64(1 << 32)
+
+# The constants of the inner loops are arrays, which NumPy does not have to convert at each use.
+_uint32, _uint64 = partial(np.array, dtype=np.uint32), partial(np.array, dtype=np.uint64)
+_CONTEXT_MULTIPLIER = _uint32(0x9E3779B1)
+_ID_BITS, _ID_MASK, _SEEN_ONCE = _uint32(18), _uint32(MAX_VOCABULARY - 1), _uint32(MAX_VOCABULARY)
+_TAG_SHIFT, _TAG_MASK, _LEAST_TAG = _uint32(12), _uint32(0xFFF << 20), _uint32(1 << 20)
+_ONE, _SURE_BITS, _COUNT_BITS, _COUNT_MASK = _uint32(1), _uint32(2), _uint32(16), _uint32(0xFFFF)
+_WEIGHT_BITS, _WEIGHT_MASK, _LAST_TOTAL = _uint64(16), _uint64(0xFFFF), _uint64(48)
+_EVERY_TOTAL, _TOP_BITS = _uint64(_GAINS[0]), _uint64(0x800080008000)
+_WORD_BITS, _WORD = _uint64(32), _uint64(1 << 32)
 
 
 class Block(NamedTuple):
@@ -95,19 +104,19 @@ class _Contexts:
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The two predicted ids, and the running totals of the four predictors' weights."""
         self._slots = self._tables + (self._hashes >> self._slot_shift)
-        self._tags = self._hashes >> 8 << 20
+        self._tags = self._hashes << _TAG_SHIFT & _TAG_MASK
         found = self._entries.take(self._slots, mode="clip") ^ self._tags
-        found *= found < (1 << 20)
-        self._guesses, sure = found & (MAX_VOCABULARY - 1), found >> 18
+        found *= found < _LEAST_TAG
+        self._guesses, sure = found & _ID_MASK, found >> _ID_BITS
         agree = self._guesses[0] == self._guesses[1]
-        self._mixer = self._mixers + (sure[0] << 3 | sure[1] << 1 | agree)
+        self._mixer = self._mixers + ((sure[0] << _SURE_BITS | sure[1]) << _ONE | agree)
         self._totals = self._weights.take(self._mixer, mode="clip")
         return self._guesses, self._totals
 
     def learn(self, ids: np.ndarray, predictor: np.ndarray) -> None:
         """Take note of the ids that came and of the predictors that offered them."""
         self._weights[self._mixer] = self._totals + _GAINS.take(predictor, mode="clip")
-        sure = np.uint32(MAX_VOCABULARY) << (self._guesses == ids)
+        sure = _SEEN_ONCE << (self._guesses == ids)
         self._entries[self._slots.ravel()] = (self._tags | sure | ids).ravel()
         self._hashes[0] = (self._hashes[1] + ids) * _CONTEXT_MULTIPLIER
         self._hashes[1] = ids * _CONTEXT_MULTIPLIER
@@ -115,9 +124,9 @@ class _Contexts:
 
 def _share(totals: np.ndarray, predictor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a predictor's share of the total weight starts, and how wide it is."""
-    shift = predictor.view(np.uint64) << 4
-    start = totals << 16 >> shift & 0xFFFF
-    return start, (totals >> shift & 0xFFFF) - start
+    shift = predictor.view(np.uint64) * _WEIGHT_BITS
+    start = totals << _WEIGHT_BITS >> shift & _WEIGHT_MASK
+    return start, (totals >> shift & _WEIGHT_MASK) - start
 
 
 def _phases(steps: int) -> Iterator[tuple[int, int]]:
@@ -166,8 +175,8 @@ def _encode(lanes: np.ndarray, vocabulary: int) -> Iterator[bytes]:
 
     def shift_out(which: np.ndarray) -> None:
         at, leaving = cursor[which], low[which]
-        words.ravel()[at], carries.ravel()[at] = leaving >> 32, carry[which]
-        cursor[which], low[which], carry[which] = at + count, leaving << 32, False
+        words.ravel()[at], carries.ravel()[at] = leaving >> _WORD_BITS, carry[which]
+        cursor[which], low[which], carry[which] = at + count, leaving << _WORD_BITS, False
 
     for begin, end in _phases(steps):
         coming = lanes[:, begin:end]
@@ -178,18 +187,18 @@ def _encode(lanes: np.ndarray, vocabulary: int) -> Iterator[bytes]:
             missed = guesses != ids
             unguessed = missed[0] & missed[1]
             runs = runs * unguessed
-            is_new = unguessed & (runs == 0)
+            is_new = unguessed & (runs < _ONE)
             predictor = (missed[0].view(np.uint8) + unguessed + is_new).astype(np.int64)
             start, weight = _share(totals, predictor)
-            coarse = width // (totals >> 48)
+            coarse = width // (totals >> _LAST_TOTAL)
             fine = coarse * weight // choices.take(predictor, mode="clip")
-            step = coarse * start + fine * (runs >> 16 | ids * is_new)
+            step = coarse * start + fine * (runs >> _COUNT_BITS | ids * is_new)
             low += step
             carry |= low < step
-            width = fine * np.maximum(runs & 0xFFFF, 1)
+            width = fine * np.maximum(runs & _COUNT_MASK, _ONE)
             narrow = (width < _WORD).nonzero()[0]
             shift_out(narrow)
-            width[narrow] <<= 32
+            width[narrow] <<= _WORD_BITS
             contexts.learn(ids, predictor)
     for _ in range(2):
         shift_out(np.arange(count))
@@ -215,27 +224,27 @@ def _decode(blocks: Sequence[Block], vocabulary: int) -> np.ndarray:
         decoded = np.empty((end - begin, count), np.uint32)
         for ids in decoded:
             guesses, totals = contexts.predict()
-            coarse = width // (totals >> 48)
+            coarse = width // (totals >> _LAST_TOTAL)
             # Subtracting borrows the top bit of each total that lies beyond the point.
-            passed = (point // coarse | 0x8000) * _GAINS[0] - totals & 0x800080008000
+            passed = (point // coarse * _EVERY_TOTAL | _TOP_BITS) - totals & _TOP_BITS
             predictor = np.bitwise_count(passed).astype(np.int64)
             start, weight = _share(totals, predictor)
             fine = coarse * weight // choices.take(predictor, mode="clip")
             point -= coarse * start
             choice = (point // fine).astype(np.uint32)
-            is_known = predictor == _ORDER_0
+            is_order_2, is_order_1, is_known, is_new = predictor == _PREDICTORS
             place = rows + choice * is_known
             runs = known.take(place, mode="clip") * is_known
-            new_ids = choice * (predictor == _ANY_ID)
+            new_ids = choice * is_new
             ids[:] = ordered.take(place, mode="clip") * is_known | new_ids
-            ids |= guesses[0] * (predictor == 0) | guesses[1] * (predictor == 1)
-            point -= fine * (runs >> 16 | new_ids)
-            width = fine * np.maximum(runs & 0xFFFF, 1)
+            ids |= guesses[0] * is_order_2 | guesses[1] * is_order_1
+            point -= fine * (runs >> _COUNT_BITS | new_ids)
+            width = fine * np.maximum(runs & _COUNT_MASK, _ONE)
             narrow = (width < _WORD).nonzero()[0]
             at = cursor[narrow]
-            point[narrow] = point[narrow] << 32 | words.take(at, mode="clip")
+            point[narrow] = point[narrow] << _WORD_BITS | words.take(at, mode="clip")
             cursor[narrow] = at + 1
-            width[narrow] <<= 32
+            width[narrow] <<= _WORD_BITS
             contexts.learn(ids, predictor)
         lanes[:, begin:end] = _transposed(decoded)
     return lanes

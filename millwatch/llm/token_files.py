@@ -11,6 +11,7 @@ series of frames, each with whole documents and readable on its own (numbers are
 """
 
 import math
+import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import Lexicon, offsets_of, split_words
+from millwatch.llm.batches import Lexicon, Words, offsets_of, split_words, text_slices
 from millwatch.llm.frames import keyed, prepared, with_offsets
 from millwatch.llm.range_coder import (
     BLOCK_IDS,
@@ -43,7 +44,8 @@ _MAGIC = b"MWT1"
 _HEADER = "<4s4I"
 _INDEX = "_index"
 _FRAMES = "shard int, file string, position long, n_bytes long, n_documents long, n_tokens long"
-_PROBE = "It's a  test:\tone\n2 three, (four) É"
+_MARK = "~"
+_PROBE = "It's a  test:\tone\n2 three, (four) É well-known e.g. end!!"
 
 
 def write_token_files(
@@ -60,13 +62,13 @@ def write_token_files(
     without a ``doc_id`` are left out; of rows that share one, the greatest text counts. No rows
     give an empty index. A document of more than ``frame_ids`` ids gets a frame to itself.
 
-    Each distinct word is tokenized once per shard. That needs a tokenizer that drops white space,
-    and others are refused.
+    Each distinct word is tokenized once per shard. That needs a tokenizer that drops white space
+    and splits letters from punctuation; others are refused.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = _tokenizer(definition)
-    by_word = _word_ids(tokenizer, _PROBE.split()).flatten().to_pylist()
-    if by_word != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    by_word = _piece_ids(tokenizer, _pieces(pa.array([_PROBE])).flat.to_pylist())
+    if by_word.flatten().to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
         raise ValueError(f"{tokenizer_path} does not tokenize each word on its own")
     target = Location(spark, folder)
     target.make_empty_folder()
@@ -104,19 +106,38 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids, counts = [], []
-    for at in range(0, len(words), 256):
-        some = words[at : at + 256]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids += encoding.ids
-        counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
-    return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), pa.array(ids, pa.int32()))
+def _pieces(texts: pa.Array) -> Words:
+    """Words, with the punctuation after a letter set apart, which makes far fewer distinct ones."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    codes = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    marks = 1 + np.flatnonzero((codes[1:] >= ord("!")) & (codes[1:] <= ord(".")))
+    before = codes[marks - 1]
+    marks = marks[(before >= ord("a")) & (before <= ord("z")) & (codes[marks] != ord("'"))]
+    bounds = bounds - bounds[0]
+    buffers = map(pa.py_buffer, [bounds + marks.searchsorted(bounds), np.insert(codes, marks, 32)])
+    return split_words(pa.Array.from_buffers(pa.large_string(), len(texts), [None, *buffers]))
+
+
+def _piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
+    """The tokenizer is faster on long texts, so pieces are sent together with a mark after each."""
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    spaced = f" {_MARK} "
+    joined = [spaced.join(pieces[at : at + 128]) + spaced for at in range(0, len(pieces), 128)]
+    ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encode(joined)])
+    is_mark = np.isin(ids, encode([_MARK])[0].ids)
+    if is_mark.sum() != len(pieces):
+        return pa.array([encoding.ids for encoding in encode(pieces)], pa.list_(pa.int32()))
+    ends = np.flatnonzero(is_mark) - np.arange(len(pieces))
+    return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_mark])
 
 
 def _write_shard(
     folder_uri: str, definition: str, end_id: int, frame_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = _tokenizer(definition)
     vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
     shard = TaskContext.get().partitionId()
@@ -136,12 +157,13 @@ def _write_shard(
 def _tokenized(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    lexicon = Lexicon(partial(_word_ids, tokenizer))
-    for batch in batches:
-        lists = lexicon.ids(split_words(batch["text"]))
+    lexicon = Lexicon(partial(_piece_ids, tokenizer))
+    for batch in text_slices(batches, 5 << 20):
+        lists = lexicon.ids(_pieces(batch["text"]))
         ends = lists.offsets.to_numpy()[1:]
         ids = np.insert(lists.values.to_numpy(), ends, end_id)
         cuts = (ends + np.arange(1, len(ends) + 1))[:-1]
+        pa.default_memory_pool().release_unused()
         yield from zip(batch["doc_id"].to_pylist(), np.split(ids, cuts), strict=True)
 
 
