@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.session import materialized, ship_with_tasks
+from millwatch.session import Store, materialized, ship_with_tasks, working_tables
 
 ship_with_tasks(__name__)
 
@@ -24,10 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That least node, the ``root``, gets no row of its own.
     """
     edges = edges.toDF("node", "root")
-    links = materialized(edges.mapInPandas(_stars_per_batch, edges.schema))
-    while not _is_forest_of_stars(links):
-        links = materialized(_small_star(_large_star(links)))
-    return links
+    with working_tables(edges.sparkSession) as store:
+        links = store(edges.mapInPandas(_stars_per_batch, edges.schema))
+        while not _is_forest_of_stars(links):
+            links = store(_small_star(store(_large_star(links, store)), store))
+        return materialized(links)
 
 
 def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -44,22 +45,23 @@ def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield stars[stars["node"] != stars["root"]]
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+def _least_roots(links: DataFrame, store: Store) -> DataFrame:
+    """Stored, because Spark splits a hub's side of a join only if no aggregate shares the task."""
+    return store(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, store: Store) -> DataFrame:
     """Point every link past its root, to the least node that this root is linked to."""
-    onward = _least_roots(links).withColumnRenamed("node", "root")
+    onward = _least_roots(links, store).withColumnRenamed("node", "root")
     return links.join(onward, "root", "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, store: Store) -> DataFrame:
     """Link every node, and each of its roots, to the least of those roots."""
     return (
-        links.join(_least_roots(links), "node")
+        links.join(_least_roots(links, store), "node")
         .select(
             F.when(F.col("root") == F.col("least"), F.col("node"))
             .otherwise(F.col("root"))
