@@ -42,6 +42,14 @@ def one_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
+def broadcast_if_few(ids: DataFrame, limit: int = 2_000_000) -> DataFrame:
+    """Broadcast a table of a few numbers per row if it has at most ``limit`` rows.
+
+    Joining it with documents then leaves their texts where they are. A larger one is shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= limit else ids
+
+
 def words(text: str | Column) -> Column:
     """The words of a text; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millwatch.llm.batches import offsets_of, run_starts, split_words, text_slices, window_hashes
-from millwatch.llm.frames import keyed, one_per_id
+from millwatch.llm.frames import broadcast_if_few, keyed, one_per_id
 from millwatch.llm.group_links import Test, components_within_groups
 from millwatch.session import Store, materialized, working_tables
 
@@ -102,7 +102,7 @@ def _candidates(
     few pairs are candidates, so it is split into its buckets again, which hold all those pairs.
     """
     members = clusters.union(clusters.selectExpr("root AS node", "root").distinct())
-    members = store(members.join(texts.toDF("node", "payload"), "node"))
+    members = store(texts.toDF("node", "payload").join(broadcast_if_few(members), "node"))
     weights = members.groupBy("root").agg(F.sum(F.octet_length("payload")).alias("bytes"))
     huge = store(weights.where(F.col("bytes") > cluster_bytes))
     whole = members.selectExpr("root AS group", "node", "payload")

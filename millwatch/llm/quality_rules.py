@@ -14,14 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.frames import WORD, words
+from millwatch.llm.frames import WORD, broadcast_if_few, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 8
 # Log ratios are kept as whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
-# Up to this many trusted ids (some tens of MB) are broadcast; more are joined by a shuffle.
-_MAX_BROADCAST_IDS = 2_000_000
 
 
 def fit_log_ratios(
@@ -34,9 +32,7 @@ def fit_log_ratios(
     word that it happens to lack, and an empty one, or an empty corpus, gives ratios of 0. Repeated
     rows count as often as they occur.
     """
-    ids = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
-    if ids.count() <= _MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = broadcast_if_few(trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct())
     hashes = _let(_word_hashes(words("text")), lambda x: F.concat(x, _pair_hashes(x)))
     counts = (
         docs.select("doc_id", "text")
