@@ -106,6 +106,8 @@ class Lexicon:
         """Per text, the ids of all its pieces in order."""
         if self._known.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
+        # Arrow would otherwise hold on to the buffers of earlier batches.
+        pa.default_memory_pool().release_unused()
         encoded = pieces.flat.cast(pa.string()).dictionary_encode()
         entries = self._entries(encoded.dictionary)
         own = self._ids.take(entries)

@@ -11,7 +11,7 @@ from millwatch.session import QUERY_SETTINGS, set_defaults
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Spark's default lets one batch of long documents fill the memory of a Python worker.
-_SETTINGS = QUERY_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+_SETTINGS = QUERY_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def prepared(rows: DataFrame, *columns: str | Column) -> DataFrame:

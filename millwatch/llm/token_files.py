@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import Lexicon, Words, offsets_of, split_words, text_slices
+from millwatch.llm.batches import Lexicon, Words, offsets_of, split_words
 from millwatch.llm.frames import keyed, prepared, with_offsets
 from millwatch.llm.range_coder import (
     BLOCK_IDS,
@@ -158,12 +158,11 @@ def _tokenized(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     lexicon = Lexicon(partial(_piece_ids, tokenizer))
-    for batch in text_slices(batches, 5 << 20):
+    for batch in batches:
         lists = lexicon.ids(_pieces(batch["text"]))
         ends = lists.offsets.to_numpy()[1:]
         ids = np.insert(lists.values.to_numpy(), ends, end_id)
         cuts = (ends + np.arange(1, len(ends) + 1))[:-1]
-        pa.default_memory_pool().release_unused()
         yield from zip(batch["doc_id"].to_pylist(), np.split(ids, cuts), strict=True)
 
 
