@@ -68,12 +68,19 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of whole rows with about ``size`` bytes in their column ``text``."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*run_starts(before // size), len(batch)]):
             yield batch[start:end]
+    release_memory()
 
 
 def groups(
@@ -89,6 +96,7 @@ def groups(
 
     for _, group in groupby(pieces(), itemgetter(0)):
         yield map(itemgetter(1), group)
+    release_memory()
 
 
 class Lexicon:

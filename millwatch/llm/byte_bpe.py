@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.batches import Lexicon, Words, offsets_of
+from millwatch.llm.batches import Lexicon, Words, offsets_of, release_memory
 from millwatch.llm.frames import prepared
 from millwatch.session import materialized, working_tables
 
@@ -50,7 +50,8 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encoded(ranks, batches)
+        yield from _encoded(ranks, batches)
+        release_memory()
 
     rows = prepared(docs, F.struct(*carry).alias("carried"), "text")
     content = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("content")
@@ -76,17 +77,8 @@ def decoded_bytes(ids: str | Column, ranks_path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in _parsed(ranks).items()}
-        vocabulary = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-        for lists in batches:
-            pa.default_memory_pool().release_unused()
-            tokens = vocabulary.take(lists.flatten())
-            if tokens.null_count:
-                raise ValueError("An id is not in the vocabulary")
-            _, token_offsets, content = tokens.buffers()
-            firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            offsets = pa.py_buffer(np.frombuffer(token_offsets, np.int32)[firsts])
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, content])
+        yield from _decoded(ranks, batches)
+        release_memory()
 
     return decoded(ids)
 
@@ -168,3 +160,17 @@ def _lexicon(ranks: bytes) -> Lexicon:
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_parsed(ranks), special_tokens={}
     )
     return Lexicon(lambda new: pa.array(map(merges.encode_ordinary, new), pa.list_(pa.int32())))
+
+
+def _decoded(ranks: bytes, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    by_id = {rank: token for token, rank in _parsed(ranks).items()}
+    vocabulary = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    for lists in batches:
+        pa.default_memory_pool().release_unused()
+        tokens = vocabulary.take(lists.flatten())
+        if tokens.null_count:
+            raise ValueError("An id is not in the vocabulary")
+        _, token_offsets, content = tokens.buffers()
+        firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        offsets = pa.py_buffer(np.frombuffer(token_offsets, np.int32)[firsts])
+        yield pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, content])

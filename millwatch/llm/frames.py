@@ -42,12 +42,15 @@ def one_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
-def broadcast_if_few(ids: DataFrame, limit: int = 2_000_000) -> DataFrame:
-    """Broadcast a table of a few numbers per row if it has at most ``limit`` rows.
+def broadcast_if_few(
+    rows: DataFrame, entries: Column | int = 1, limit: int = 2_000_000
+) -> DataFrame:
+    """Broadcast a table if its rows hold at most ``limit`` entries, each of a few numbers.
 
     Joining it with documents then leaves their texts where they are. A larger one is shuffled.
     """
-    return F.broadcast(ids) if ids.count() <= limit else ids
+    total = rows.agg(F.sum(F.lit(entries))).first()[0] or 0
+    return F.broadcast(rows) if total <= limit else rows
 
 
 def words(text: str | Column) -> Column:

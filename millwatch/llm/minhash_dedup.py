@@ -80,9 +80,9 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The row of each document that :func:`near_duplicates` keeps, with all its columns."""
-    kept = near_duplicates(docs, **options).where("kept").select("doc_id")
+    copies = broadcast_if_few(near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
     unique = one_per_id(docs, "doc_id", ["text"])
-    return unique.join(kept, unique["doc_id"] == kept["doc_id"], "left_semi")
+    return unique.join(copies, unique["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _in_shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.frames import keyed, one_per_id, with_offsets, words
+from millwatch.llm.frames import broadcast_if_few, keyed, one_per_id, with_offsets, words
 from millwatch.session import materialized, working_tables
 
 _SLICE_BITS = 12
@@ -92,7 +92,8 @@ def in_training_order(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     unique = one_per_id(docs, "doc_id", ["text", "source"])
     rows = unique.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(mix.draws, "doc_id").orderBy("position", "doc_id").select("row.*")
+    drawn = rows.join(broadcast_if_few(mix.draws), "doc_id")
+    return drawn.orderBy("position", "doc_id").select("row.*")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.batches import offsets_of, run_starts, split_words, text_slices, window_hashes
-from millwatch.llm.frames import keyed, one_per_id
+from millwatch.llm.frames import broadcast_if_few, keyed, one_per_id
 from millwatch.session import Store, materialized, working_tables
 
 
@@ -67,10 +67,13 @@ def cut_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     unique = one_per_id(docs, "doc_id", ["text"])
     rows = unique.select("doc_id", F.struct("*").alias("original"))
     text, has_spans = F.col("original.text"), F.col("spans").isNotNull()
-    cut = F.arrow_udf(_without_spans, "binary")(F.when(has_spans, text.cast("binary")), "spans")
+    # Spark would otherwise cut again, in a second worker, for a filter on the result.
+    without_spans = F.arrow_udf(_without_spans, "binary").asNondeterministic()
+    cut = without_spans(F.when(has_spans, text.cast("binary")), "spans")
     lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
-    return rows.join(repeated_spans(docs, window_words), "doc_id", "left").select(
+    spans = broadcast_if_few(repeated_spans(docs, window_words), F.size("spans"))
+    return rows.join(spans, "doc_id", "left").select(
         "doc_id",
         F.when(has_spans, cut.cast("string")).otherwise(text).alias("text"),
         F.zeroifnull(removed).alias("n_removed"),
@@ -95,14 +98,15 @@ def _merged(start: str | Column, end: str | Column) -> Column:
 
 def _suspect_stretches(texts: DataFrame, width: int, store: Store) -> DataFrame:
     """The stretches of text that hold every window whose minimizer occurs more than once."""
-    schema = "minimizer long, doc_id long, start long, end long"
-    runs = store(texts.mapInArrow(partial(_minimizer_runs, width), schema))
-    shared = store(runs.groupBy("minimizer").count().where("count > 1").select("minimizer"))
-    suspect = runs.join(shared, "minimizer", "left_semi").groupBy("doc_id")
-    spans = store(suspect.agg(_merged("start", "end").alias("spans")))
-    schema = "doc_id long, first long, digest binary, text binary"
-    stretches = texts.join(spans, "doc_id").mapInArrow(_excerpts, schema)
-    return store(stretches.withColumn("text", F.col("text").cast("string")))
+    with working_tables(texts.sparkSession) as briefly:
+        schema = "minimizer long, doc_id long, start long, end long"
+        runs = briefly(texts.mapInArrow(partial(_minimizer_runs, width), schema))
+        shared = briefly(runs.groupBy("minimizer").count().where("count > 1").select("minimizer"))
+        suspect = runs.join(shared, "minimizer", "left_semi").groupBy("doc_id")
+        spans = briefly(suspect.agg(_merged("start", "end").alias("spans")))
+        marked = texts.join(broadcast_if_few(spans, F.size("spans")), "doc_id")
+        cut = marked.mapInArrow(_excerpts, "doc_id long, first long, digest binary, text binary")
+        return store(cut.withColumn("text", F.col("text").cast("string")))
 
 
 def _compacted(walks: DataFrame, width: int, store: Store) -> DataFrame:
@@ -111,7 +115,7 @@ def _compacted(walks: DataFrame, width: int, store: Store) -> DataFrame:
     visits = walks.select("walk", "text").mapInArrow(partial(_visits, width), schema)
     branches = (F.min("edges") != F.max("edges")).alias("branches")
     junctions = store(visits.groupBy("node").agg(branches).where("branches").select("node"))
-    at_junctions = visits.join(junctions, "node", "left_semi").groupBy("walk")
+    at_junctions = visits.join(broadcast_if_few(junctions), "node", "left_semi").groupBy("walk")
     cuts = store(at_junctions.agg(F.collect_list("at").alias("cuts")))
     cut_walks = walks.drop("digest").join(cuts, "walk", "left")
     schema = "walk long, copies long, start long, end long, words_digest binary"
