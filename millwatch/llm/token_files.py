@@ -16,7 +16,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +44,7 @@ _MAGIC = b"MWT1"
 _HEADER = "<4s4I"
 _INDEX = "_index"
 _FRAMES = "shard int, file string, position long, n_bytes long, n_documents long, n_tokens long"
+_IDS = pa.list_(pa.int32())
 _MARK = "~"
 _PROBE = "It's a  test:\tone\n2 three, (four) É well-known e.g. end!!"
 
@@ -68,7 +69,9 @@ def write_token_files(
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = _tokenizer(definition)
     by_word = _piece_ids(tokenizer, _pieces(pa.array([_PROBE])).flat.to_pylist())
-    if by_word.flatten().to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    added = tokenizer.get_added_tokens_decoder().values()
+    if by_word.flatten().to_pylist() != whole or not all(token.special for token in added):
         raise ValueError(f"{tokenizer_path} does not tokenize each word on its own")
     target = Location(spark, folder)
     target.make_empty_folder()
@@ -121,6 +124,18 @@ def _pieces(texts: pa.Array) -> Words:
 
 
 def _piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
+    """A run of ASCII letters is one pre-token, so it can go straight to the tokenizer's model."""
+    is_plain = np.array([piece.isascii() and piece.isalpha() for piece in pieces])
+    plain, merge = compress(pieces, is_plain), tokenizer.model.tokenize
+    if tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a":
+        plain = map(str.lower, plain)
+    ids = pa.array([[token.id for token in merge(piece)] for piece in plain], _IDS)
+    if not is_plain.all():
+        ids = pa.concat_arrays([ids, _encoded_together(tokenizer, [*compress(pieces, ~is_plain)])])
+    return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _encoded_together(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
     """The tokenizer is faster on long texts, so pieces are sent together with a mark after each."""
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
     spaced = f" {_MARK} "
@@ -128,7 +143,7 @@ def _piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
     ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encode(joined)])
     is_mark = np.isin(ids, encode([_MARK])[0].ids)
     if is_mark.sum() != len(pieces):
-        return pa.array([encoding.ids for encoding in encode(pieces)], pa.list_(pa.int32()))
+        return pa.array([encoding.ids for encoding in encode(pieces)], _IDS)
     ends = np.flatnonzero(is_mark) - np.arange(len(pieces))
     return pa.ListArray.from_arrays(np.append(0, ends), ids[~is_mark])
 
