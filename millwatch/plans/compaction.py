@@ -53,7 +53,7 @@ def _one_task_per_file(table: Table, file_counts: dict[str, int]) -> DataFrame:
     )
 
     # Rows are dealt out by where they lie, not by content, so that even identical rows spread.
-    position = F.hash("_metadata.file_name", "_metadata.row_index")
+    position = F.hash("_metadata.file_name", F.monotonically_increasing_id())
     stored = table.read_partitions(list(file_counts))
     return (
         stored.withColumns({"_partition": table.partition_name(), "_position": position})

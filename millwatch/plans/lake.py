@@ -7,31 +7,34 @@ from pyspark.sql import SparkSession
 
 from millwatch.schemas import HOUR_COLUMNS
 from millwatch.session import scratch_path
-from millwatch.sources.tables import Table
+from millwatch.sources.tables import DEFAULT_FORMAT, Table
 
 
 class Lake:
-    """The tables under one base path.
+    """The tables under one base path, all in one file format.
 
     ``bronze`` has one row per message, ``silver`` one per clean event, and ``gold`` one per
     machine and hour. All three are partitioned by the hour of the event time.
     """
 
-    def __init__(self, spark: SparkSession, base_path: str):
+    def __init__(self, spark: SparkSession, base_path: str, file_format: str = DEFAULT_FORMAT):
         self.spark = spark
+        self.file_format = file_format
         self.base_path = base_path.rstrip("/")
         self.bronze = self.table("bronze/machine_events")
+        self.archive = self.table("archive/machine_events")
         self.silver = self.table("silver/machine_events")
         self.gold = self.table("gold/machine_kpis")
         self.catalogue = self.table("catalogue/machines", partition_by=())
+        self.catalogue_history = self.table("catalogue/history", partition_by=())
         self.rejected_lines = self.table("catalogue/rejected_lines", partition_by=())
         self.screened_events = self.table("intake/events")
         self.quarantine = self.table("intake/quarantine", partition_by=())
 
     @classmethod
-    def in_scratch_space(cls, spark: SparkSession) -> Self:
+    def in_scratch_space(cls, spark: SparkSession, file_format: str = DEFAULT_FORMAT) -> Self:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "lake"))
+        return cls(spark, scratch_path(spark, "lake"), file_format)
 
     def path(self, name: str) -> str:
         """A path under the base path."""
@@ -39,7 +42,7 @@ class Lake:
 
     def table(self, name: str, partition_by: Sequence[str] = HOUR_COLUMNS) -> Table:
         """A further table under the base path."""
-        return Table(self.spark, self.path(name), partition_by)
+        return Table(self.spark, self.path(name), partition_by, self.file_format)
 
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of a stream."""

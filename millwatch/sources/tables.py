@@ -1,6 +1,6 @@
-"""Partitioned Parquet tables, addressed by path, that can be appended to and merged into.
+"""Partitioned tables, addressed by path, that can be appended to and merged into.
 
-A table is an ordinary folder that ``spark.read.parquet`` opens. Spark replaces partitions one by
+A table is an ordinary folder that Spark's own reader opens. Spark replaces partitions one by
 one, so a job that died while overwriting its own input would lose rows. Every change is therefore
 written to a staging folder beside the table first and only then applied; if applying it is
 interrupted, the next writer applies it again.
@@ -26,6 +26,8 @@ from millwatch.sources.files import Location
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+DEFAULT_FORMAT = "parquet"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PROPERTIES = "_table.json"
 _CHANGE = "change.json"
@@ -54,16 +56,23 @@ class _Change(NamedTuple):
 
 
 class Table:
-    """A Parquet table, partitioned by the hour columns or not at all.
+    """A table in Parquet, ORC or another file format, partitioned by the hour or not at all.
 
     Its schema is kept in a small file, which spares readers the footers of all data files and
     lets an empty table be read. Threads that write to the same table take turns by ``writer_turn``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = HOUR_COLUMNS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = HOUR_COLUMNS,
+        file_format: str = DEFAULT_FORMAT,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self.file_format = file_format
         self.writer_turn = threading.RLock()
         self._folder = Location(spark, path)
         self._staging = self._folder.sibling(f"_{self._folder.name}_staging")
@@ -114,13 +123,21 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's whole content and schema by rows that come from elsewhere.
 
-        As these can be computed again, they are not staged; the table is empty until it is done.
+        The old rows stay readable until all new ones are written, also if that fails. Spark's
+        dynamic overwrite gives partitioned tables this for a single write. A process that dies
+        while the finished partitions are swapped in leaves some old ones until it is run again.
         """
-        self._folder.require_only(f"{self.partition_by[0]}=*" if self.partition_by else "*.parquet")
+        self._folder.require_only(f"{self.partition_by[0]}=*" if self.partition_by else "part-*")
         self.recover()
-        properties = self._next_properties(rows.schema)
+        properties, is_new = self._next_properties(rows.schema), not self.exists()
+        if not is_new and not self.partition_by:
+            self._change(self._clustered(rows), [""], properties)
+            return
+        old_files = self._one_file_of_each_partition()
         with self._lock:
-            self._write(self._clustered(rows), self._folder, "static")
+            self._write(self._clustered(rows), self._folder, "static" if is_new else "dynamic")
+            stale = [name for name, file in old_files.items() if file.exists()]
+            self._overwrite_with_no_rows(stale, rows)
             (self._folder / _PROPERTIES).write_json(properties)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -140,19 +157,9 @@ class Table:
         With ``keep_layout``, the caller has already arranged them as one Spark partition per file.
         """
         self.recover()
-        before = self._properties()
         schema = _widened(self._schema(), rows.schema) if self.exists() else rows.schema
-        properties = self._next_properties(schema, batch)
-        replaces = [name for name in partitions if (self._folder / name).exists()]
-        with self._staging.work_folder() as stage:
-            self._write(rows if keep_layout else self._clustered(rows), stage / _ROWS, "static")
-            empties = [name for name in replaces if not (stage / _ROWS / name).exists()]
-            note = {"replaces": replaces, "empties": empties, "properties": properties}
-            with self._lock:
-                self._require_unchanged(before)
-                self.create(schema)
-                (stage / _CHANGE).write_json(note)
-                self._apply(_Change(stage, **note))
+        arranged = rows if keep_layout else self._clustered(rows)
+        self._change(arranged, partitions, self._next_properties(schema, batch))
 
     def upsert(
         self,
@@ -213,15 +220,25 @@ class Table:
                     return stored.where(~self._is_in(change.replaces)).unionByName(staged)
             return self._scan(self._folder, find_folders(), self._schema())
 
+    def _change(self, rows: DataFrame, partitions: Sequence[str], properties: dict) -> None:
+        before = self._properties()
+        replaces = [name for name in partitions if (self._folder / name).exists()]
+        with self._staging.work_folder() as stage:
+            self._write(rows, stage / _ROWS, "static")
+            empties = [name for name in replaces if not (stage / _ROWS / name).exists()]
+            note = {"replaces": replaces, "empties": empties, "properties": properties}
+            with self._lock:
+                self._require_unchanged(before)
+                self.create(StructType.fromJson(properties["schema"]))
+                (stage / _CHANGE).write_json(note)
+                self._apply(_Change(stage, **note))
+
     def _apply(self, change: _Change) -> None:
         """Every step can be repeated, because staged rows stay until their own file is moved."""
         if change.replaces:
             staged = self._staged_rows(change)
             self._write(staged.where(self._is_in(change.replaces)), self._folder, "dynamic")
-            # A dynamic overwrite passes over partitions that have no rows any more.
-            for name in change.empties:
-                no_rows = staged.drop(*self.partition_by).limit(0)
-                no_rows.write.parquet((self._folder / name).path, mode="overwrite")
+            self._overwrite_with_no_rows(change.empties, staged)
         replaced = {(self._folder / name).path for name in change.replaces}
         if self._folder.path not in replaced:
             (change.stage / _ROWS).move_content_to(self._folder, skip=replaced)
@@ -258,18 +275,31 @@ class Table:
         """The recorded schema, or that of all files if something else wrote the folder."""
         if properties := self._properties():
             return StructType.fromJson(properties["schema"])
-        return self.spark.read.parquet(self.path, mergeSchema=True).schema
+        return self.spark.read.load(self.path, self.file_format, mergeSchema=True).schema
 
     def _scan(self, root: Location, folders: Sequence[Location], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.option("basePath", root.path)
         names = (f"`{name}`" for name in schema.names)
-        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*names)
+        paths = [folder.path for folder in folders]
+        return reader.load(paths, self.file_format).selectExpr(*names)
 
     def _write(self, rows: DataFrame, folder: Location, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(folder.path, mode="overwrite", partitionBy=list(self.partition_by))
+        writer.save(folder.path, self.file_format, "overwrite", list(self.partition_by))
+
+    def _overwrite_with_no_rows(self, partitions: Sequence[str], shape: DataFrame) -> None:
+        """Completes a dynamic overwrite, which passes over partitions that lose all their rows."""
+        for name in partitions:
+            self._write(shape.limit(0), self._folder / name, "static")
+
+    def _one_file_of_each_partition(self) -> dict[str, Location]:
+        found = [self._folder]
+        for _ in self.partition_by:
+            found = [child for folder in found for child in folder.children()]
+        start = len(self._folder.path) + 1
+        return {folder.path[start:]: file for folder in found for file in folder.children()[:1]}
 
     def _is_in(self, partitions: Sequence[str]) -> Column:
         return self.partition_name().isin(list(partitions))

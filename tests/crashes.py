@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from millwatch.sources.files import Location
 
-_WRITES = [(DataFrameWriter, "parquet"), (Location, "write_json"), (Location, "move_content_to")]
+_WRITES = [(DataFrameWriter, "save"), (Location, "write_json"), (Location, "move_content_to")]
 
 
 class Crash(Exception):

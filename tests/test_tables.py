@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.merge import upsert_fixed, upsert_newest
 from millwatch.plans.compaction import compact, file_census
+from millwatch.plans.drills import interrupt
 from millwatch.schemas import EVENT_KEY
 from millwatch.sources.tables import Batch, ConcurrentWriteError, Table
 from tests.comparing import assert_same_table
@@ -122,6 +123,29 @@ def test_an_overwrite_leaves_no_earlier_partition(table, load, configure):
     assert listed(table.read(), "event_id") == ["new"]
 
 
+@pytest.mark.parametrize("partition_by", [("year", "month", "day", "hour"), ()])
+def test_an_overwrite_that_fails_while_writing_keeps_every_row(spark, tmp_path, load, partition_by):
+    table = Table(spark, str(tmp_path / "table"), partition_by)
+    table.overwrite(load(event("old", 0), event("older", -60)))
+    assert interrupt(lambda failing: failing.overwrite(load(event("new", 0))), table)
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert listed(rows, "event_id") == ["old", "older"]
+    table.overwrite(load(event("new", 0)).drop("status"))
+    assert listed(spark.read.parquet(table.path), "event_id") == ["new"]
+    assert "status" not in table.read().columns
+
+
+def test_a_table_in_orc_is_merged_into_and_compacted(spark, tmp_path, load):
+    table = Table(spark, str(tmp_path / "table"), file_format="orc")
+    table.append(load(event("kept", 1 / 60_000_000), event("moved", 60)))
+    table.upsert(load(event("moved", 5, humidity=40.0), humidity="double"), EVENT_KEY)
+    assert len(compact(table)) == 1
+    assert listed(spark.read.orc(table.path), "timestamp", "humidity") == [
+        (at(1 / 60_000_000), None),
+        (at(5), 40.0),
+    ]
+
+
 def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path, load):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
