@@ -1,14 +1,14 @@
 """Each sensor's normal level and spread per machine, found by sigma clipping.
 
 Clipping repeats until it discards nothing, and only ever trims the two ends of the sorted values.
-A machine whose readings fit in a task is finished there in one step. For a longer history Spark
-builds a fine histogram, and a task trims whole buckets off it. Only when a cut would divide a
-bucket is another pass over the readings needed, so the result is exact either way.
+Spark therefore reduces each sensor's readings to a fine histogram, and a task trims whole buckets
+off it. Only when a cut would divide a bucket is another pass over that sensor's readings needed, so
+the result is exact however many there are.
 """
 
 import itertools
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from millwatch.operators.readings import per_sensor
 from millwatch.schemas import SENSORS, ddl
-from millwatch.session import materialized, ship_with_tasks
+from millwatch.session import materialized, ship_with_tasks, working_tables
 
 ship_with_tasks(__name__)
 
-MAX_VALUES_IN_TASK = 200_000
+HISTOGRAM_BUCKETS = 1 << 15
 
 _KEY = ["machine_id", "sensor"]
-_BUCKET = ["count", "mean", "variance", "least", "greatest"]
+_CARRIED = [*_KEY, "readings", "rounds"]
 _BASELINE = {
     "machine_id": "string",
     "sensor": "string",
@@ -39,80 +39,54 @@ _PROGRESS = {**_BASELINE, "low": "double", "high": "double"}
 
 
 def robust_sensor_baselines(
-    events: DataFrame, sigmas: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
+    events: DataFrame, sigmas: float = 3.0, buckets: int = HISTOGRAM_BUCKETS
 ) -> DataFrame:
     """Mean and standard deviation of the readings that survive repeated removal of outliers.
 
     ``rounds`` counts the repetitions that discarded something.
     """
-    events = materialized(events.select("machine_id", *SENSORS))
-    sizes = events.groupBy("machine_id").count()
-    oversized = materialized(sizes.where(F.col("count") > max_values_in_task))
-    baselines = _clip_histories(events.join(oversized, "machine_id", "left_anti"), sigmas)
-    if not oversized.isEmpty():
-        long = events.join(oversized, "machine_id", "left_semi")
-        clipped = _clip_histograms(long, sigmas, buckets=max_values_in_task)
-        baselines = baselines.unionByName(clipped, allowMissingColumns=True)
-    return baselines.select(*_BASELINE)
-
-
-def _clip_histories(events: DataFrame, sigmas: float) -> DataFrame:
-    histories = events.groupBy("machine_id").agg(
-        *(F.collect_list(sensor).alias(sensor) for sensor in SENSORS)
-    )
-    return (
-        per_sensor(histories, history=F.col)
-        .where(F.size("history") > 0)
-        .select(*_KEY, "history")
-        .mapInPandas(partial(_clip_each_history, sigmas=sigmas), ddl(_PROGRESS))
-    )
-
-
-def _clip_histograms(events: DataFrame, sigmas: float, buckets: int) -> DataFrame:
-    readings = per_sensor(events, reading=F.col).select(*_KEY, "reading").dropna()
-    progress = materialized(
-        readings.groupBy(*_KEY).agg(
-            F.count("*").alias("readings"),
-            F.lit(0).alias("rounds"),
-            F.min("reading").alias("low"),
-            F.max("reading").alias("high"),
+    statistics = (F.count, F.avg, F.var_pop, F.min, F.max)
+    summary = F.array(*(statistic("reading") for statistic in statistics)).alias("summary")
+    with working_tables(events.sparkSession) as store:
+        values = store(events.select("machine_id", *SENSORS))
+        readings = per_sensor(values, reading=F.col).select(*_KEY, "reading").dropna()
+        unsettled = store(
+            readings.groupBy(*_KEY).agg(
+                F.count("*").alias("readings"),
+                F.lit(0).alias("rounds"),
+                F.min("reading").alias("low"),
+                F.max("reading").alias("high"),
+            )
         )
-    )
-    statistics = zip((F.count, F.avg, F.var_pop, F.min, F.max), _BUCKET, strict=True)
-    summaries = [statistic("reading").alias(name) for statistic, name in statistics]
-    carried = [*_KEY, "readings", "rounds"]
-
-    def clip(known: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
-        so_far = dict(zip(carried, known, strict=True))
-        outcome = _clip(histogram[_BUCKET].to_numpy().T, sigmas, so_far["rounds"])
-        return pd.DataFrame([so_far | outcome], columns=list(_PROGRESS))
-
-    while not (unsettled := progress.where(F.isnotnull("low"))).isEmpty():
-        clipped = (
-            readings.join(unsettled, _KEY)
-            .where(F.col("reading").between(F.col("low"), F.col("high")))
-            .groupBy(*carried, F.width_bucket("reading", "low", "high", buckets).alias("bucket"))
-            .agg(*summaries)
-            .groupBy(*carried)
-            .applyInPandas(clip, ddl(_PROGRESS))
-        )
-        settled = progress.where(F.isnull("low"))
-        progress = materialized(clipped.unionByName(settled, allowMissingColumns=True))
-    return progress
-
-
-def _clip_each_history(batches: Iterator[pd.DataFrame], sigmas: float) -> Iterator[pd.DataFrame]:
+        passes = []
+        while not passes or not unsettled.isEmpty():
+            bucket = F.width_bucket("reading", "low", "high", buckets).alias("bucket")
+            clipped = store(
+                readings.join(unsettled, _KEY)
+                .where(F.col("reading").between(F.col("low"), F.col("high")))
+                .groupBy(*_CARRIED, bucket)
+                .agg(summary)
+                .groupBy(*_CARRIED)
+                .agg(F.flatten(F.collect_list("summary")).alias("histogram"))
+                .mapInPandas(partial(_clip_histograms, sigmas=sigmas), ddl(_PROGRESS))
+            )
+            passes.append(clipped.where(F.isnull("low")).select(*_BASELINE))
+            unsettled = clipped.where(F.isnotnull("low"))
+        return materialized(reduce(DataFrame.union, passes))
+
+
+def _clip_histograms(batches: Iterator[pd.DataFrame], sigmas: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        baselines = []
-        for machine_id, sensor, values in batch.itertuples(index=False):
-            ones, zeros = np.ones_like(values), np.zeros_like(values)
-            singles = np.array([ones, values, zeros, values, values])
-            known = {"machine_id": machine_id, "sensor": sensor, "readings": len(values)}
-            baselines.append(known | _clip(singles, sigmas))
-        yield pd.DataFrame(baselines, columns=list(_PROGRESS))
+        outcomes = [
+            known | _clip(histogram.reshape(-1, 5).T, sigmas, known["rounds"])
+            for known, histogram in zip(
+                batch[_CARRIED].to_dict("records"), batch["histogram"], strict=True
+            )
+        ]
+        yield pd.DataFrame(outcomes, columns=list(_PROGRESS))
 
 
-def _clip(buckets: np.ndarray, sigmas: float, done: int = 0) -> dict:
+def _clip(buckets: np.ndarray, sigmas: float, done: int) -> dict:
     """Trim buckets, one per column, until nothing is outlying or a cut would divide a bucket."""
     for repetitions in itertools.count(done):
         count, mean, variance, least, greatest = buckets

@@ -1,33 +1,30 @@
 """Groups of machines that keep failing together, which points at a shared cause.
 
-Two machines of a location are linked if they both fail in enough slots of the clock. Pairing up
-all machines of a slot would be quadratic in a plant-wide outage, so slots are of two kinds:
-
-* A *sparse* slot has a bounded number of machines, and these are compared directly.
-* In *crowded* slots, machines with the same pattern of such slots act as one, through a leader.
-  The leaders of such a slot are dealt out over many tasks.
-
-Candidates come from prefix filtering: with slots ordered from rare to common, two sets that share
-k slots must share one before the last k - 1 of each. Both ways are exact.
+Two machines of a location are linked if they both fail in enough slots of the clock. Machines with
+the very same slots, as after a plant-wide outage, act as one through a leader. A location's leaders
+are dealt into blocks, and a task compares the slot bitmaps of two blocks as one matrix product. It
+reports each leader's number of links and a spanning forest, so the linked pairs are never listed.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.times import epoch_micros, floor_to, micros
 from millwatch.operators.cleaning import drop_incomplete
-from millwatch.operators.graph import connected_components
+from millwatch.operators.graph import connected_components, stars
 from millwatch.operators.readings import join_catalogue, located
 from millwatch.schemas import FAILURE
-from millwatch.session import materialized
+from millwatch.session import materialized, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 FAILURE_SLOT = timedelta(minutes=15)
-MAX_SPARSE_SLOT = 256
 
-_SLOT_KEY = ["location", "slot"]
+_SLOTS_AT_ONCE = 4096
 
 
 def cofailure_groups(
@@ -35,18 +32,23 @@ def cofailure_groups(
     machines: DataFrame,
     min_common_slots: int = 4,
     slot: timedelta = FAILURE_SLOT,
-    max_sparse_slot: int = MAX_SPARSE_SLOT,
+    block_size: int = 1024,
 ) -> DataFrame:
     """Every machine that failed, with its group, the group's size and its own number of links."""
-    profiles = materialized(_failure_profiles(deliveries, machines, slot, max_sparse_slot))
-    links = _links_through_sparse_slots(profiles, min_common_slots)
-    pooled = profiles.where(F.size("crowded") >= min_common_slots)
-    if not pooled.isEmpty():
-        links = links.union(_links_through_crowded_slots(pooled, min_common_slots, max_sparse_slot))
-    links = materialized(links)
-
-    roots = connected_components(links.select("machine_id", "partner"))
-    degrees = links.groupBy("machine_id").agg(F.sum("links").alias("links"))
+    profiles = materialized(_failure_profiles(deliveries, machines, slot))
+    linkable = profiles.where(F.size("slots") >= min_common_slots)
+    patterns = materialized(
+        linkable.groupBy("location", "slots").agg(
+            F.min("machine_id").alias("leader"), F.count("*").alias("members")
+        )
+    )
+    found = materialized(_compared_in_blocks(patterns, min_common_slots, block_size))
+    led = linkable.join(patterns, ["location", "slots"]).select("machine_id", "leader")
+
+    roots = connected_components(led.union(found.select("leader", "root")))
+    # A leader also meets its own pattern, which counts each machine as its own partner.
+    partners = found.groupBy("leader").agg((F.sum("partners") - 1).alias("links"))
+    degrees = led.join(partners, "leader")
     members = (
         profiles.join(roots.withColumnRenamed("node", "machine_id"), "machine_id", "left")
         .join(degrees, "machine_id", "left")
@@ -62,92 +64,50 @@ def cofailure_groups(
     )
 
 
-def _failure_profiles(
-    deliveries: DataFrame, machines: DataFrame, slot: timedelta, max_sparse_slot: int
-) -> DataFrame:
-    """Per machine, the ``slots`` in which it failed, rarest first, and the ``crowded`` ones."""
-    failures = (
-        drop_incomplete(deliveries)
-        .where(F.col("status") == FAILURE)
-        .select("machine_id", floor_to(epoch_micros("timestamp"), micros(slot)).alias("slot"))
-        .distinct()
-    )
-    failures = join_catalogue(failures, located(machines))
-    crowds = failures.groupBy("location", "slot").agg(F.count("*").alias("crowd"))
-    ranked = F.col("ranked")
-    return (
-        failures.join(crowds, ["location", "slot"])
-        .groupBy("machine_id", "location")
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "slot"))).alias("ranked"))
-        .select(
-            "machine_id",
-            "location",
-            ranked["slot"].alias("slots"),
-            F.filter(ranked, lambda each: each["crowd"] > max_sparse_slot)["slot"].alias("crowded"),
-        )
-    )
-
-
-def _links_through_sparse_slots(profiles: DataFrame, min_common: int) -> DataFrame:
-    """The links, in both directions, that the crowded slots alone do not establish."""
-    entries = _prefix_entries(profiles, min_common).where(
-        ~F.array_contains("crowded", F.col("slot"))
-    )
-    linked = _overlapping(entries, entries, _SLOT_KEY, min_common).where(
-        (F.col("machine_id") != F.col("other.machine_id"))
-        & (F.size(_common("crowded")) < min_common)
-    )
-    return linked.select(
-        "machine_id", F.col("other.machine_id").alias("partner"), F.lit(1).alias("links")
-    )
+def _failure_profiles(deliveries: DataFrame, machines: DataFrame, slot: timedelta) -> DataFrame:
+    """Per machine with a location, the sorted ``slots`` in which it failed."""
+    slots = F.sort_array(F.collect_set(floor_to(epoch_micros("timestamp"), micros(slot))))
+    failures = drop_incomplete(deliveries).where(F.col("status") == FAILURE)
+    profiles = failures.groupBy("machine_id").agg(slots.alias("slots"))
+    return join_catalogue(profiles, located(machines))
 
 
-def _links_through_crowded_slots(
-    profiles: DataFrame, min_common: int, share_size: int
-) -> DataFrame:
-    """Edges between leaders, and from each machine to its leader with the links it stands for."""
-    members = profiles.select("machine_id", "location", F.col("crowded").alias("slots"))
-    patterns = members.groupBy("location", "slots").agg(
-        F.min("machine_id").alias("machine_id"), F.count("*").alias("members")
-    )
-    shares, copies = _dealt_out(_prefix_entries(patterns, min_common), share_size)
-    linked = _overlapping(shares, copies, [*_SLOT_KEY, "share"], min_common)
-    between_leaders = linked.select(
-        "machine_id", F.col("other.machine_id").alias("partner"), F.lit(0).alias("links")
-    )
-    reach = linked.groupBy("location", "slots", F.col("machine_id").alias("partner")).agg(
-        (F.sum("other.members") - 1).alias("links")
-    )
-    to_leaders = members.join(reach, ["location", "slots"]).select(*between_leaders.columns)
-    return between_leaders.where(F.col("machine_id") > F.col("partner")).union(to_leaders)
-
-
-def _prefix_entries(sets: DataFrame, min_common: int) -> DataFrame:
-    prefix = F.slice("slots", 1, F.greatest(F.size("slots") - min_common + 1, F.lit(0)))
-    return sets.withColumn("slot", F.explode(prefix))
-
-
-def _dealt_out(entries: DataFrame, share_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each slot's entries divided into numbered shares, and all of them once for each share."""
-    sizes = entries.groupBy(*_SLOT_KEY).agg(F.ceil(F.count("*") / share_size).alias("shares"))
-    sized = entries.join(sizes, _SLOT_KEY)
-    shares = sized.withColumn("share", F.pmod(F.xxhash64("machine_id"), "shares") + 1)
-    copies = sized.withColumn("share", F.explode(F.sequence(F.lit(1), "shares")))
+def _compared_in_blocks(patterns: DataFrame, min_common: int, block_size: int) -> DataFrame:
+    """Per leader and pair of blocks in which it has links, its ``partners`` and a ``root``."""
+    sizes = patterns.groupBy("location").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    pair = ["location", "low", "high"]
     # These rows are small but their comparisons many, so their size must not decide on the tasks.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tuple(side.repartition(tasks, *_SLOT_KEY, "share") for side in (shares, copies))
+    tasks = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def compare(leaders: pd.DataFrame) -> pd.DataFrame:
+        return _compare(leaders, min_common)
 
-def _overlapping(
-    entries: DataFrame, others: DataFrame, keys: Sequence[str], min_common: int
-) -> DataFrame:
-    """Each entry with every ``other`` that shares enough slots, met once: at their rarest."""
-    others = others.select(*keys, F.struct(*others.columns).alias("other"))
-    common = _common("slots")
-    return entries.join(others, list(keys)).where(
-        (F.size(common) >= min_common) & (F.get(common, 0) == F.col("slot"))
+    return (
+        patterns.join(sizes, "location")
+        .withColumn("block", F.pmod(F.xxhash64("leader"), "blocks") + 1)
+        .withColumn("other", F.explode(F.sequence(F.lit(1), "blocks")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition(tasks, *pair)
+        .groupBy(*pair)
+        .applyInPandas(compare, "leader string, partners long, root string")
     )
 
 
-def _common(slots: str) -> Column:
-    return F.array_intersect(slots, F.col("other")[slots])
+def _compare(leaders: pd.DataFrame, min_common: int) -> pd.DataFrame:
+    low, high = (np.flatnonzero(leaders["block"] == leaders[side]) for side in ("low", "high"))
+    owners = np.repeat(np.arange(len(leaders)), leaders["slots"].map(len))
+    slots, distinct = pd.factorize(np.concatenate(leaders["slots"].to_list()))
+    common = np.zeros((len(low), len(high)), np.float32)
+    for start in range(0, len(distinct), _SLOTS_AT_ONCE):
+        bitmaps = np.zeros((len(leaders), min(len(distinct) - start, _SLOTS_AT_ONCE)), np.float32)
+        inside = (slots >= start) & (slots < start + _SLOTS_AT_ONCE)
+        bitmaps[owners[inside], slots[inside] - start] = 1
+        common += bitmaps[low] @ bitmaps[high].T
+    linked, members = common >= min_common, leaders["members"].to_numpy()
+    partners, roots = np.zeros(len(leaders), np.int64), np.arange(len(leaders))
+    partners[low], partners[high] = linked @ members[high], members[low] @ linked
+    rows, columns = np.nonzero(linked)
+    forest = stars(np.column_stack([low[rows], high[columns]]))
+    roots[forest["node"]] = forest["root"]
+    names = leaders["leader"].to_numpy()
+    return pd.DataFrame({"leader": names, "partners": partners, "root": names[roots]})[partners > 0]

@@ -31,18 +31,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialized(links)
 
 
+def stars(edges: np.ndarray) -> pd.DataFrame:
+    """Within a task, link each ``node`` of some edges to the least that they lead to, ``root``."""
+    codes, nodes = pd.factorize(edges.ravel(), sort=True)
+    ends, roots = codes.reshape(-1, 2), np.arange(len(nodes))
+    while (ends[:, 0] != ends[:, 1]).any():
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    links = pd.DataFrame({"node": nodes, "root": nodes[roots]})
+    return links[links["node"] != links["root"]]
+
+
 def _stars_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link each node to the least node that the edges of its own batch lead to."""
-    for batch in batches:
-        codes, nodes = pd.factorize(batch.to_numpy().ravel(), sort=True)
-        ends, roots = codes.reshape(-1, 2), np.arange(len(nodes))
-        while (ends[:, 0] != ends[:, 1]).any():
-            np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        stars = pd.DataFrame({"node": nodes, "root": nodes[roots]})
-        yield stars[stars["node"] != stars["root"]]
+    return (stars(batch.to_numpy()) for batch in batches)
 
 
 def _least_roots(links: DataFrame, store: Store) -> DataFrame:

@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.folds import Fold
 from millwatch.functions.times import HOUR, epoch_micros, floor_to, micros
+from millwatch.session import materialized
 
 ROWS_PER_SLICE = "spark.millwatch.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
 
-# Bounds the broadcast of slice widths to a few megabytes. A series that is not among this many
-# longest ones holds at most a 100,000th of the rows, and is simply windowed whole.
-MAX_SLICED_SERIES = 100_000
-
 SLICE_WIDTH = "_slice_width"
 _SLICE = "_slice"
 _AXIS = "_axis"
@@ -48,23 +45,16 @@ def with_slice_widths(
     The width affects speed only, so it may be measured on cheaper rows with much the same
     distribution.
     """
-    widths = _slice_widths(rows if measured_on is None else measured_on, keys, time)
-    return rows.join(F.broadcast(widths), list(keys), "left").select(*rows.columns, SLICE_WIDTH)
+    # As a stored table the widths have a known size, by which Spark decides on a broadcast.
+    widths = materialized(_slice_widths(rows if measured_on is None else measured_on, keys, time))
+    return rows.join(widths, list(keys), "left").select(*rows.columns, SLICE_WIDTH)
 
 
 def _slice_widths(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """A width for each of the longest series, narrow enough for a burst in its densest hour."""
+    """A width for each long series, narrow enough for a burst in its densest hour."""
     target, size, axis = F.lit(rows_per_slice(rows)), F.col("size"), F.col(_AXIS)
-    longest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("size"))
-        .where(size > target)
-        .orderBy(size.desc(), *keys)
-        .limit(MAX_SLICED_SERIES)
-    )
     hours = (
-        rows.join(F.broadcast(longest.drop("size")), list(keys))
-        .select(*keys, epoch_micros(time).alias(_AXIS))
+        rows.select(*keys, epoch_micros(time).alias(_AXIS))
         .groupBy(*keys, floor_to(axis, micros(HOUR)))
         .agg(F.count("*").alias("size"), (F.max(axis) - F.min(axis) + 1).alias("span"))
         .dropna(subset="span")
@@ -73,7 +63,8 @@ def _slice_widths(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     # Many rows at a single instant must not cut the rest of the series into countless slices.
     most_slices = F.greatest(target, F.sum(size) / target)
     width = F.ceil(F.greatest(narrowest, F.sum("span") / most_slices))
-    return hours.groupBy(*keys).agg(width.alias(SLICE_WIDTH))
+    widths = hours.groupBy(*keys).agg(width.alias(SLICE_WIDTH), F.sum(size).alias("size"))
+    return widths.where(size > target).drop("size")
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,10 @@ import random
 
 import pytest
 
+from millwatch.operators import cofailures
 from millwatch.operators.cofailures import cofailure_groups
 from millwatch.operators.graph import connected_components
-from millwatch.session import small_table
+from millwatch.session import materialized, small_table
 from tests.rows import event, events_of, listed, machine, machines_of
 
 
@@ -33,8 +34,8 @@ def test_long_chains_cycles_and_stars_each_get_their_least_node(spark, configure
     assert listed(found, "node", "root") == sorted(x for x in roots.items() if x[0] != x[1])
 
 
-@pytest.mark.parametrize("sparse", [1, 5, 256], ids=["all crowded", "mixed", "all sparse"])
-def test_groups_and_link_counts_match_a_comparison_of_all_pairs(spark, sparse):
+@pytest.mark.parametrize("block_size", [1, 5, 256])
+def test_groups_and_link_counts_match_a_comparison_of_all_pairs(spark, block_size):
     dice = random.Random(11)
     locations = {f"M{number:02}": dice.choice(["hall", "hall", "yard"]) for number in range(70)}
     slots = {name: set(dice.sample(range(60), dice.randrange(1, 10))) for name in locations}
@@ -59,8 +60,23 @@ def test_groups_and_link_counts_match_a_comparison_of_all_pairs(spark, sparse):
     ]
     groups = components(slots, links)
     assert len({min(group) for group in groups.values() if len(group) > 1}) > 2
-    found = cofailure_groups(events_of(spark, *failures), catalogue, max_sparse_slot=sparse)
+    found = cofailure_groups(events_of(spark, *failures), catalogue, block_size=block_size)
     assert listed(found, *found.columns) == [
         (name, locations[name], min(group), len(group), sum(name in link for link in links))
         for name, group in groups.items()
     ]
+
+
+def test_a_dense_location_stores_far_fewer_rows_than_it_has_links(spark, monkeypatch):
+    dice, sizes = random.Random(3), []
+    slots = {f"M{number}": dice.sample(range(24), 14) for number in range(2000)}
+    failures = [event("e", 15 * x, name, status="FAILURE") for name in slots for x in slots[name]]
+
+    def measured(rows):
+        sizes.append((stored := materialized(rows)).count())
+        return stored
+
+    monkeypatch.setattr(cofailures, "materialized", measured)
+    found = cofailure_groups(events_of(spark, *failures), machines_of(spark, *map(machine, slots)))
+    assert listed(found, "group_id", "group_size", "links") == [("M0", 2000, 1999)] * 2000
+    assert max(sizes) <= 4000
