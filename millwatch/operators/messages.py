@@ -54,7 +54,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(~F.col(_IS_OBJECT), "not_json_object")
         .when(F.isnull("machine_id"), "no_machine_id")
         .when(F.isnull("timestamp"), "bad_timestamp")
-        .when(F.col(_HAS_MISFIT) & any_of(map(F.isnull, MEASURES)), "bad_measure")
+        .when(F.col(_HAS_MISFIT) & _has_bad_measure(), "bad_measure")
     )
     return _typed(checked).withColumn("reason", reason).drop(_IS_OBJECT, _HAS_MISFIT)
 
@@ -66,12 +66,8 @@ def value_bytes() -> Column:
 
 def payload_field_census(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types senders use, and since when, to spot schema drift."""
-    # A map of text cannot tell "1" from 1, so every JSON string first gets a leading "s".
-    marked = F.regexp_replace(F.when(_is_object(), _text()), _JSON_STRING, '"s$1"')
-    objects = messages.select(
-        "broker_time",
-        F.explode(F.array(F.from_json(marked, "map<string, string>", _STRICT_JSON))).alias("sent"),
-    )
+    marked = _marked_fields(F.when(_is_object(), _text()))
+    objects = messages.select("broker_time", F.explode(F.array(marked)).alias("sent"))
     fields = objects.select(
         "broker_time",
         F.reverse(F.map_keys("sent")).alias("last_first"),
@@ -93,6 +89,24 @@ def payload_field_census(messages: DataFrame) -> DataFrame:
     )
 
 
+def _marked_fields(text: Column) -> Column:
+    """An object as a map of text. To tell "1" from 1, every JSON string gets a leading "s"."""
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    return F.from_json(marked, "map<string, string>", _STRICT_JSON)
+
+
+def _has_bad_measure() -> Column:
+    """Whether the last value sent for any measure is neither null nor a number of its type."""
+
+    def is_bad(fields: Column, measure: str) -> Column:
+        sent = F.filter(fields, lambda field: field["key"] == f"s{measure}")
+        text = F.try_element_at(sent, F.lit(-1))["value"]
+        return text.isNotNull() & finite(text.try_cast(EVENT[measure])).isNull()
+
+    parsed_once = F.array(F.map_entries(_marked_fields(_text())))
+    return F.exists(parsed_once, lambda fields: any_of(is_bad(fields, x) for x in MEASURES))
+
+
 def _decoded(messages: DataFrame) -> DataFrame:
     """Add the wire fields, whether the value is a JSON object, and whether a field did not fit."""
     sent = F.col("_sent")

@@ -105,6 +105,10 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
         (message(machine_id="", temperature=None, status={"code": 1}, extra=[1]), None),
         (message(_complaint="none"), None),
         ('{"temperature": "overridden", ' + message()[1:], None),
+        ('{"temperature": "overridden", ' + message(production_count=None)[1:], None),
+        (message()[:-1] + ', "temperature": "the last one counts"}', "bad_measure"),
+        (message(production_count=2.0), "bad_measure"),
+        (message(energy_kw=True), "bad_measure"),
     ]
     verdicts = messages.validate_messages(messages_of(spark, (value for value, _ in expected)))
     reasons = [reason for _, reason in listed(verdicts, "topic_offset", "reason")]
