@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import HOUR, MICROSECOND, time_column
+from millwatch.functions.times import DAY, HOUR, MICROSECOND, elapsed, floor_time, time_column
 from millwatch.operators.cleaning import in_period
 from millwatch.operators.kpis import hour_grid, hour_start
 from millwatch.operators.readings import join_catalogue, located
@@ -23,14 +23,13 @@ _USUAL_HOURS = 24
 
 
 def production_forecast(
-    events: DataFrame, machines: DataFrame, start: datetime, hours: int, training_hours: int = 24
+    events: DataFrame, machines: DataFrame, start: datetime, hours: int
 ) -> DataFrame:
     """Forecast and actual units per location for so many hours from ``start``, a whole hour.
 
-    The model is fitted to the hours before ``start``, and each forecast sees only earlier events.
+    The model is fitted to all hours before ``start``, and each forecast sees only earlier events.
     """
-    first_hour = start - training_hours * HOUR
-    history = materialized(_hourly_features(events, machines, first_hour, training_hours + hours))
+    history = _hourly_features(events, machines, start, hours)
     is_past = F.col("hour_start") < time_column(start)
     weights = _fit(history.where(is_past))
     forecast = sum(F.col(name) * weight for name, weight in weights.items())
@@ -48,8 +47,8 @@ def _hourly_features(
     # Counter glitches belong to the actual figure but say nothing about the future.
     count = F.col("production_count")
     credible = F.when(count.between(*UNITS_PER_READING), count)
-    period = in_period(events, start, start + hours * HOUR - MICROSECOND)
-    hourly = (
+    period = in_period(events, datetime.min, start + hours * HOUR - MICROSECOND)
+    hourly = materialized(
         join_catalogue(period, located(machines))
         .groupBy("location", hour_start())
         .agg(
@@ -58,19 +57,23 @@ def _hourly_features(
             F.sum(F.when(F.minute("timestamp") >= 45, credible)).alias("closing_units"),
         )
     )
-    grid = hour_grid(located(machines).select("location").distinct(), start, hours)
-    in_order = Window.partitionBy("location").orderBy("hour_start")
-    return (
-        grid.join(hourly, ["location", "hour_start"], "left")
-        .fillna(0)
-        .withColumns(
-            {
-                "last_quarter": F.lag("closing_units").over(in_order),
-                "last_hour": F.lag("units").over(in_order),
-                "usual_hour": F.avg("units").over(in_order.rowsBetween(-_USUAL_HOURS, -1)),
-            }
-        )
-    )
+    # Silent hours count within the days on which a location reported, so a reset clock adds a day.
+    days = hourly.select("location", floor_time("hour_start", DAY).alias("day")).distinct()
+    day_hours = F.array(*(F.col("day") + F.lit(hour * HOUR) for hour in range(DAY // HOUR)))
+    past = days.select("location", F.explode(day_hours).alias("hour_start"))
+    ahead = hour_grid(located(machines).select("location").distinct(), start, hours)
+    grid = past.where(F.col("hour_start") < time_column(start)).union(ahead)
+    in_order = Window.partitionBy("location").orderBy(elapsed(start, "hour_start", HOUR))
+
+    def mean_before(column: str, reach: int) -> Column:
+        return F.zeroifnull(F.avg(column).over(in_order.rangeBetween(-reach, -1)))
+
+    features = {
+        "last_quarter": mean_before("closing_units", 1),
+        "last_hour": mean_before("units", 1),
+        "usual_hour": mean_before("units", _USUAL_HOURS),
+    }
+    return grid.join(hourly, ["location", "hour_start"], "left").fillna(0).withColumns(features)
 
 
 def _fit(past: DataFrame) -> dict[str, float]:

@@ -28,10 +28,11 @@ def failure_prediction(
 def stream_risk_warnings(
     spark: SparkSession, data_dir: str, *, split: datetime = SECOND_DAY
 ) -> DataFrame:
-    """The warnings that the risk model raises when it is run on the stream of deliveries."""
+    """The warnings that the saved risk model raises on the stream of later readings."""
     data, lake = Dataset(spark, data_dir), Lake.in_scratch_space(spark)
-    model = failures.train_risk_model(_cases(data), split)
-    job = alerts.risk_warnings(data.delivery_stream(), data.machines, model, lake)
+    failures.train_risk_model(_cases(data), split).save(lake.path("risk_model"))
+    model = failures.Model.load(lake.path("risk_model"))
+    job = alerts.risk_warnings(in_period(data.delivery_stream(), split), data.machines, model, lake)
     return job.result().drop(*HOUR_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.models import failures
-from millwatch.operators.cleaning import drop_incomplete, with_time_parts
+from millwatch.operators.cleaning import clean_events, with_time_parts
 from millwatch.operators.early_warning import (
     ESCALATION_TIME,
     SIGNAL_COLUMNS,
@@ -48,14 +48,20 @@ def risk_warnings(
     every: timedelta | None = None,
     min_risk: float = MIN_RISK,
 ) -> LiveTable:
-    """Append a warning for every reading after which the model expects a failure soon."""
+    """Append one warning for every reading after which the model expects a failure soon.
 
-    def warnings(rows: DataFrame) -> DataFrame:
-        conditions = failures.running_conditions(drop_incomplete(rows), read_machines())
-        scored = failures.score_risk(model, conditions)
-        return scored.where(F.col("risk") >= min_risk).select(*READING_KEY, "status", "risk")
+    A reading that is delivered again does not warn again.
+    """
+    warnings = lake.table("live/risk_warnings")
+
+    def store(rows: DataFrame, _: Batch) -> None:
+        conditions = failures.running_conditions(clean_events(rows, READING_KEY), read_machines())
+        risky = failures.score_risk(model, conditions).where(F.col("risk") >= min_risk)
+        new = with_time_parts(risky.select(*READING_KEY, "status", "risk"))
+        warnings.insert_missing(new, READING_KEY)
 
-    return _append_each_batch(deliveries, warnings, lake, "risk_warnings", every)
+    query = for_each_batch(deliveries, store, lake.checkpoint("risk_warnings"), every)
+    return LiveTable(warnings, [query])
 
 
 def escalations(deliveries: DataFrame, lake: Lake, every: timedelta | None = None) -> LiveTable:

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, agreement with NumPy, and no look into the future."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from millwatch.functions.times import HOUR
 from millwatch.models import energy, failures, production, regimes
 from millwatch.operators.cleaning import in_period
 from millwatch.queries import predictions
-from millwatch.queries.common import CLEAN_EVENTS, FIRST_DAY, SECOND_DAY
+from millwatch.queries.common import CLEAN_EVENTS, SECOND_DAY
 from millwatch.schemas import SENSORS
 from millwatch.sources.datasets import Dataset
 from tests.comparing import assert_same_table, close_to, duckdb_over
@@ -91,6 +92,8 @@ def test_live_warnings_carry_the_risks_of_the_batch_model(spark, awkward):
     key = ["event_id", "machine_id", "timestamp", F.round("risk", 6)]
     assert batch.count() > 0 and live.where("risk < 0.25").isEmpty()
     assert batch.select(key).subtract(live.select(key)).isEmpty()
+    assert live.count() == live.select(key[:3]).distinct().count()
+    assert min(listed(live, "timestamp")) >= SECOND_DAY
 
 
 @pytest.mark.parametrize("source", ["odd rows", "sf0.01", "sf0.1"])
@@ -174,10 +177,20 @@ def test_a_forecast_sees_only_earlier_events(spark, awkward):
     data = Dataset(spark, awkward)
     complete, cut_off = (
         production.production_forecast(events, data.machines(), SECOND_DAY, hours=2)
-        for events in (data.events(), in_period(data.events(), FIRST_DAY, at(59.9999)))
+        for events in (data.events(), in_period(data.events(), datetime.min, at(59.9999)))
     )
     assert_same_table(complete.drop("actual_units"), cut_off.drop("actual_units"))
     made = duckdb_over(awkward).sql(f"""
         SELECT sum(production_count) FROM {CLEAN_EVENTS} JOIN machines USING (machine_id)
         WHERE location IS NOT NULL AND timestamp >= '{at(0)}' AND timestamp < '{at(120)}'""")
     assert sum(listed(complete, "actual_units")) == made.fetchall()[0][0]
+
+
+def test_a_day_long_before_still_teaches_the_forecast(spark):
+    def forecast(rows):
+        inputs = events_of(spark, *rows), machines_of(spark, machine("A"))
+        return production.production_forecast(*inputs, SECOND_DAY, hours=1).first().forecast_units
+
+    recent = [event(str(n), -30 * n, production_count=1 + n // 7 % 5) for n in range(1, 49)]
+    older = [event(str(n), -30 * n, production_count=1 + n // 2 % 2 * 4) for n in range(481, 529)]
+    assert forecast(recent + older) != close_to(forecast(recent), rel=0.01)
