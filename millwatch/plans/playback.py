@@ -2,25 +2,33 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.times import time_column
 from millwatch.sources.tables import Table
-from millwatch.sources.topics import ArchiveTopic
+from millwatch.sources.topics import ArchiveTopic, newest_offsets, up_to_offsets
 
 
 class Playback:
-    """Feeds recorded messages, unchanged and in order of broker time, into a new ``topic``."""
+    """Feeds recorded rows, unchanged and by their ``arrival``, into a new folder or ``topic``."""
 
-    def __init__(self, recorded: DataFrame, path: str):
+    def __init__(self, recorded: DataFrame, path: str, arrival: str = "broker_time"):
         self.topic = ArchiveTopic(path)
         self._recorded = recorded
+        self._arrival = arrival
         self._released = Table(recorded.sparkSession, path, partition_by=())
         self._is_released = F.lit(False)
 
     def release(self, until: datetime = datetime.max) -> None:
-        """Make the messages up to and including a moment available; by default all of them."""
-        is_due = F.col("broker_time") <= time_column(until)
+        """Make the rows up to and including a moment available; by default all of them."""
+        self._release(F.col(self._arrival) <= time_column(until))
+
+    def release_offsets(self, until: datetime) -> None:
+        """Let each topic partition grow up to its last message that had come by a moment."""
+        come = self._recorded.where(F.col(self._arrival) <= time_column(until))
+        self._release(up_to_offsets(dict(newest_offsets(come).collect())))
+
+    def _release(self, is_due: Column) -> None:
         self._released.append(self._recorded.where(is_due & ~self._is_released))
         self._is_released = is_due

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import MICROSECOND
+from millwatch.functions.times import DAY, MICROSECOND, SECOND
 from millwatch.operators import feed_quality, messages
+from millwatch.plans.drills import Disconnecting
 from millwatch.plans.intake import screen_messages
 from millwatch.plans.lake import Lake
 from millwatch.plans.playback import Playback
@@ -15,9 +16,11 @@ from millwatch.schemas import EVENT, HOUR_COLUMNS, MESSAGE_KEY
 from millwatch.session import scratch_path
 from millwatch.sources.datasets import Dataset
 from millwatch.sources.topics import TextTopic
-from millwatch.streaming.bronze import start_bronze
+from millwatch.streaming.bronze import backfill_bronze, start_bronze, with_starting_offsets
 from millwatch.streaming.runner import keep_running
 
+FIRST_START = SECOND_DAY - DAY / 2
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into a new bronze table and return its events."""
@@ -49,22 +52,65 @@ SELECT {HOUR_PARTS}, count(*) AS stored_rows, count(DISTINCT event_id) AS distin
 FROM {PARSED_MESSAGES} GROUP BY ALL"""
 
 
-def source_resilience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest with automatic restarts, and count the lost offsets that it carried on past."""
-    lake, topic = Lake.in_scratch_space(spark), Dataset(spark, data_dir).topic()
-    keep_running(lambda: start_bronze(lake, topic).awaitTermination())
+def source_resilience(
+    spark: SparkSession, data_dir: str, *, start_at: datetime = FIRST_START
+) -> DataFrame:
+    """Ingest from the newest offsets on, through a lost connection and past lost offsets.
+
+    Returns what bronze covers of each topic partition.
+    """
+    lake = Lake.in_scratch_space(spark)
+    playback = Playback(Dataset(spark, data_dir).messages(), lake.path("topic"))
+    playback.release_offsets(until=start_at)
+    topic = Disconnecting(with_starting_offsets(lake, playback.topic), times=1)
+    playback.release()
+    keep_running(lambda: start_bronze(lake, topic).awaitTermination(), first_pause=SECOND / 10)
     return feed_quality.offset_coverage(lake.bronze.read())
 
 
-SOURCE_RESILIENCE_SQL = """
+def _is_held_sql(at: datetime) -> str:
+    """Whether a message's partition had grown up to it at a moment."""
+    return f"""coalesce(topic_offset <= max(topic_offset) FILTER (broker_time <= '{at}')
+                                        OVER (PARTITION BY topic_partition), false)"""
+
+
+SOURCE_RESILIENCE_SQL = f"""
 SELECT topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
        count(*) AS stored_messages, coalesce(sum(step - 1), 0)::BIGINT AS lost_messages
 FROM (SELECT *, topic_offset - lag(topic_offset) OVER (
                     PARTITION BY topic_partition ORDER BY topic_offset) AS step
-      FROM machine_messages)
+      FROM (FROM machine_messages QUALIFY NOT {_is_held_sql(FIRST_START)}))
 GROUP BY ALL"""
 
 
+def bronze_live_then_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_at: datetime = FIRST_START,
+    stop_at: datetime = SECOND_DAY,
+) -> DataFrame:
+    """Bronze after a start at the newest offsets, a restart, and a backfill of what was skipped."""
+    lake = Lake.in_scratch_space(spark)
+    playback = Playback(Dataset(spark, data_dir).messages(), lake.path("topic"))
+    playback.release_offsets(until=start_at)
+    topic = with_starting_offsets(lake, playback.topic)
+    playback.release_offsets(until=stop_at)
+    start_bronze(lake, topic, load_no=1).awaitTermination()
+    playback.release()
+    topic = with_starting_offsets(lake, playback.topic)
+    start_bronze(lake, topic, load_no=2).awaitTermination()
+    backfill_bronze(lake, topic, load_no=3)
+    return lake.bronze.read().select(*MESSAGE_KEY, "load_no", *EVENT)
+
+
+BRONZE_LIVE_THEN_BACKFILL_SQL = f"""
+SELECT topic_partition, topic_offset,
+       CASE WHEN {_is_held_sql(FIRST_START)} THEN 3
+            WHEN {_is_held_sql(SECOND_DAY)} THEN 1 ELSE 2 END AS load_no, {EVENT_FIELDS}
+FROM {PARSED_MESSAGES}"""
+
+
 def replay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic as parsed events with their positions, read without a checkpoint."""
     return messages.parse_messages(Dataset(spark, data_dir).spread_messages()).drop("value")

@@ -1,9 +1,13 @@
 """The streaming jobs, each run over a whole dataset; the result is the table that it keeps."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators.messages import to_deliveries
 from millwatch.plans.lake import Lake
+from millwatch.plans.playback import Playback
 from millwatch.queries.common import (
     EVENT_FIELDS,
     HOUR_PARTS,
@@ -11,12 +15,14 @@ from millwatch.queries.common import (
     IS_FAILURE,
     KPIS,
     PARSED_MESSAGES,
+    SECOND_DAY,
     hourly_kpis_sql,
     newest_sql,
 )
 from millwatch.queries.dashboards import LATEST_MACHINE_STATE_SQL
-from millwatch.schemas import HOUR_COLUMNS
+from millwatch.schemas import DELIVERED_EVENT, HOUR_COLUMNS
 from millwatch.sources.datasets import Dataset
+from millwatch.sources.topics import stream_parquet
 from millwatch.streaming import alerts, events, kpis, sessions
 
 
@@ -62,10 +68,20 @@ STREAM_HOURLY_KPIS_SQL = hourly_kpis_sql(
 )
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final KPIs of each machine-hour, published an hour after its end."""
-    deliveries = Dataset(spark, data_dir).delivery_stream()
-    return kpis.closed_hours(deliveries, Lake.in_scratch_space(spark)).result().drop(*HOUR_COLUMNS)
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, *, stops: Sequence[datetime] = (SECOND_DAY,)
+) -> DataFrame:
+    """The final KPIs of each machine-hour, published an hour after its end.
+
+    The deliveries are played back in order of arrival, and the job is resumed after each stop.
+    """
+    lake = Lake.in_scratch_space(spark)
+    playback = Playback(Dataset(spark, data_dir).deliveries(), lake.path("feed"), "ingested_at")
+    for until in (*stops, datetime.max):
+        playback.release(until)
+        job = kpis.closed_hours(stream_parquet(spark, lake.path("feed"), DELIVERED_EVENT, {}), lake)
+        job.wait()
+    return job.result().drop(*HOUR_COLUMNS)
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
@@ -153,13 +169,6 @@ def stream_silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SILENT_MACHINES_SQL = """
-WITH marked AS (
-    SELECT machine_id, ingested_at, date_trunc('minute', ingested_at) AS tick,
-           tick > lag(tick) OVER (PARTITION BY machine_id ORDER BY tick) + INTERVAL 30 MINUTE
-               AS opens
-    FROM machine_events WHERE machine_id IS NOT NULL)
-SELECT machine_id, min(ingested_at) AS active_since, max(ingested_at) AS last_heard_at,
-       count(*) AS deliveries
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY machine_id ORDER BY tick) AS run
-      FROM marked)
-GROUP BY machine_id, run HAVING max(tick) + INTERVAL 30 MINUTE < (SELECT max(tick) FROM marked)"""
+SELECT machine_id, ingested_at AS last_heard_at FROM machine_events WHERE machine_id IS NOT NULL
+QUALIFY coalesce(lead(ingested_at) OVER (PARTITION BY machine_id ORDER BY ingested_at),
+                 max(ingested_at) OVER ()) > ingested_at + INTERVAL 30 MINUTE"""

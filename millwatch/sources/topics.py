@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.functions.times import from_instant
@@ -126,6 +126,39 @@ class ArchiveTopic:
         messages.select(*MESSAGE).write.parquet(self.path, mode="append")
 
 
+@dataclass(frozen=True)
+class TopicAfter:
+    """The messages of a topic after one offset per partition; all those of other partitions."""
+
+    whole: Topic
+    offsets: Mapping[int, int]
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The later messages as a stream."""
+        return self.whole.stream(spark).where(~up_to_offsets(self.offsets))
+
+    def replay(self, spark: SparkSession) -> DataFrame:
+        """The later messages up to the current end."""
+        return self.whole.replay(spark).where(~up_to_offsets(self.offsets))
+
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """The messages up to and including the offsets."""
+        return self.whole.replay(spark).where(up_to_offsets(self.offsets))
+
+
+def newest_offsets(messages: DataFrame) -> DataFrame:
+    """The greatest offset of each topic partition."""
+    return messages.groupBy("topic_partition").agg(F.max("topic_offset").alias("topic_offset"))
+
+
+def up_to_offsets(offsets: Mapping[int, int]) -> Column:
+    """Whether a message lies at or before the offset given for its partition; never null."""
+    if not offsets:
+        return F.lit(False)
+    last = F.create_map(*(F.lit(x).cast("bigint") for entry in offsets.items() for x in entry))
+    return F.coalesce(F.col("topic_offset") <= last[F.col("topic_partition")], F.lit(False))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the rows of Spark's Kafka connector."""
     return records.select(

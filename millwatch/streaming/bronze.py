@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millwatch.operators.cleaning import with_time_parts
@@ -10,25 +11,57 @@ from millwatch.operators.messages import to_deliveries
 from millwatch.plans.compaction import compact
 from millwatch.plans.lake import Lake
 from millwatch.session import spread
+from millwatch.sources.files import Location
 from millwatch.sources.tables import Batch
-from millwatch.sources.topics import Topic
+from millwatch.sources.topics import Topic, TopicAfter, newest_offsets
 from millwatch.streaming.runner import for_each_batch
 
+_STREAM = "machine_events"
+
 
 def start_bronze(
-    lake: Lake, topic: Topic, every: timedelta | None = None, compact_after: int | None = None
+    lake: Lake,
+    topic: Topic,
+    every: timedelta | None = None,
+    compact_after: int | None = None,
+    load_no: int | None = None,
 ) -> StreamingQuery:
     """Append the topic's messages to bronze, each exactly once and in the hour of its event.
 
     Spark's file sink is not used here, because it keeps a list of its files that rules out
     compacting them. ``compact_after`` compacts bronze after every so many micro-batches.
+    ``load_no``, if given, is stored with each row to tell which run brought it.
     """
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        with lake.bronze.writer_turn:
-            if not lake.bronze.holds(batch):
-                lake.bronze.append(with_time_parts(to_deliveries(spread(messages))), batch)
+        _append_once(lake, messages, batch, load_no)
         if compact_after and (batch.number + 1) % compact_after == 0:
             compact(lake.bronze)
 
-    return for_each_batch(topic.stream(lake.spark), store, lake.checkpoint("machine_events"), every)
+    return for_each_batch(topic.stream(lake.spark), store, lake.checkpoint(_STREAM), every)
+
+
+def with_starting_offsets(lake: Lake, topic: Topic, newest: bool = True) -> TopicAfter:
+    """The topic from where this lake's ingest began: its newest offsets then, or its earliest.
+
+    The first call finds these offsets and keeps them; later calls return the same.
+    """
+    kept = lake.table("bronze/starting_offsets", partition_by=())
+    if not kept.exists():
+        has_run = Location(lake.spark, lake.checkpoint(_STREAM)).exists()
+        skipped = topic.replay(lake.spark).where(F.lit(newest and not has_run))
+        kept.overwrite(newest_offsets(skipped))
+    return TopicAfter(topic, dict(kept.read().dropna().collect()))
+
+
+def backfill_bronze(lake: Lake, topic: TopicAfter, load_no: int | None = None) -> None:
+    """Append the messages that ingest skipped at its start, once; its checkpoint stays."""
+    _append_once(lake, topic.skipped(lake.spark), Batch("backfill", 0), load_no)
+
+
+def _append_once(lake: Lake, messages: DataFrame, batch: Batch, load_no: int | None) -> None:
+    with lake.bronze.writer_turn:
+        if not lake.bronze.holds(batch):
+            rows = with_time_parts(to_deliveries(spread(messages)))
+            numbered = rows if load_no is None else rows.withColumn("load_no", F.lit(load_no))
+            lake.bronze.append(numbered, batch)

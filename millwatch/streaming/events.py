@@ -3,13 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwatch.operators.cleaning import clean_events, flag_failures, with_time_parts
 from millwatch.operators.fleet import latest_machine_state
-from millwatch.operators.merge import upsert_newest
+from millwatch.operators.merge import join_null_safe, not_matching, upsert_newest
 from millwatch.plans.lake import Lake
 from millwatch.schemas import EVENT, EVENT_KEY, READING_KEY
-from millwatch.sources.tables import Batch
+from millwatch.sources.tables import Batch, Table
 from millwatch.streaming.runner import LiveTable, for_each_batch
 
 
@@ -45,7 +46,17 @@ def newest_events(deliveries: DataFrame, lake: Lake, every: timedelta | None = N
 
     def store(rows: DataFrame, _: Batch) -> None:
         events = flag_failures(with_time_parts(clean_events(rows.select(*EVENT))))
-        silver.upsert(events, EVENT_KEY, upsert_newest)
+        silver.upsert(_news(events, silver), EVENT_KEY, upsert_newest)
 
     query = for_each_batch(deliveries, store, lake.checkpoint("newest_events"), every)
     return LiveTable(silver, [query])
+
+
+def _news(events: DataFrame, silver: Table) -> DataFrame:
+    """Leave out repeats and older versions, which would have hours rewritten for nothing."""
+    if not silver.exists():
+        return events
+    same_hours = silver.read_partitions(silver.partitions_of(events))
+    stored = silver.read().select(*EVENT_KEY, F.col("timestamp").alias("stored_at"))
+    outdated = join_null_safe(stored, events, EVENT_KEY).where("timestamp < stored_at")
+    return not_matching(not_matching(events, same_hours, list(EVENT)), outdated, EVENT_KEY)

@@ -1,14 +1,14 @@
 """Live KPIs: hours that late events correct, hours that are final, and sliding windows."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.kpis import event_totals, kpis
-from millwatch.functions.times import HOUR, MICROSECOND, floor_time, to_instant
-from millwatch.operators.cleaning import drop_incomplete, with_time_parts
+from millwatch.functions.kpis import TOTALS, event_totals, kpis
+from millwatch.functions.times import HOUR, time_column
+from millwatch.operators.cleaning import drop_incomplete, in_period, with_time_parts
 from millwatch.operators.fleet import HEALTH_KEY, add_up_health, sliding_health
 from millwatch.operators.kpis import hour_start, hourly_kpis
 from millwatch.operators.merge import matching
@@ -16,7 +16,7 @@ from millwatch.plans.lake import Lake
 from millwatch.schemas import EVENT, HOUR_COLUMNS, KPI_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Batch
-from millwatch.streaming.runner import LiveTable, append_stream, for_each_batch
+from millwatch.streaming.runner import ArrivalClock, LiveTable, for_each_batch
 
 
 def current_hours(deliveries: DataFrame, lake: Lake, every: timedelta | None = None) -> LiveTable:
@@ -44,18 +44,35 @@ def closed_hours(
     """Publish each machine-hour once, ``grace`` after its end; later rows go to a side table.
 
     Arrival time is the clock, because a machine whose own clock is fast must not close everyone's
-    hours. The stream has to come in that order.
+    hours. Every row is either counted in its hour or late. Should micro-batches come out of arrival
+    order, a row whose hour has been published meanwhile is late as well.
     """
     published, late = lake.table("live/closed_hours"), lake.table("live/late_events")
-    complete = drop_incomplete(deliveries)
-    closing = floor_time("timestamp", HOUR) + F.lit(HOUR + grace)
-    final = with_time_parts(_final_kpis(complete, closing), "hour_start")
-    late_rows = with_time_parts(complete.where(F.col("ingested_at") >= closing), "ingested_at")
-    queries = [
-        append_stream(final, published, lake.checkpoint("closed_hours"), every),
-        append_stream(late_rows, late, lake.checkpoint("late_events"), every),
-    ]
-    return LiveTable(published, queries)
+    totals = lake.table("live/hour_totals")
+    clock = ArrivalClock(lake.table("live/closed_hours_clock", partition_by=()))
+    closing = F.col("hour_start") + F.lit(HOUR + grace)
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        complete = drop_incomplete(rows).select("*", hour_start())
+        latest = complete.agg(F.max("ingested_at")).first()[0]
+        if latest is None or clock.has_passed(batch):
+            published.create(_final_kpis(_hour_totals(complete)).schema)
+            return
+        before = clock.time() or datetime.min + HOUR + grace
+        now, first_open = max(before, latest), before - HOUR - grace
+        is_late = (F.col("ingested_at") >= closing) | (closing < time_column(before))
+        if not late.holds(batch):
+            late_rows = complete.where(is_late).drop("hour_start")
+            late.append(with_time_parts(late_rows, "ingested_at"), batch)
+        if not totals.holds(batch):
+            totals.append(_hour_totals(complete.where(~is_late)), batch)
+        if not published.holds(batch):
+            still_open = in_period(totals.read(since=first_open), first_open, time="hour_start")
+            published.append(_final_kpis(still_open.where(closing < time_column(now))), batch)
+        clock.advance(now, batch)
+
+    query = for_each_batch(deliveries, store, lake.checkpoint("closed_hours"), every)
+    return LiveTable(published, [query])
 
 
 def location_health(
@@ -82,18 +99,13 @@ def location_health(
     return LiveTable(windows, [query])
 
 
-def _final_kpis(deliveries: DataFrame, closing: Column) -> DataFrame:
-    """The KPIs of the rows that came before ``closing``, emitted once a row comes after it.
+def _hour_totals(events: DataFrame) -> DataFrame:
+    totals = events.groupBy("machine_id", "hour_start").agg(*event_totals())
+    return with_time_parts(totals, "hour_start")
 
-    Spark emits a group when the watermark reaches the watermarked column in its key, here ``due``.
-    Closing times run ahead of the arrivals, so a second view of the stream, in which ``due`` is
-    the arrival time, holds the watermark back: Spark goes by the slower of the two.
-    """
-    arrival = F.col("ingested_at")
-    rows, clock = (
-        deliveries.withColumn("due", to_instant(due)).withWatermark("due", "0 seconds")
-        for due in (F.greatest(closing, arrival), arrival - F.lit(MICROSECOND))
-    )
-    on_time = rows.union(clock).where(F.col("due") > to_instant(arrival))
-    totals = on_time.groupBy("machine_id", hour_start(), "due").agg(*event_totals())
-    return totals.select("machine_id", "hour_start", "readings", *kpis())
+
+def _final_kpis(totals: DataFrame) -> DataFrame:
+    """The KPIs of machine-hours, from the totals that any number of micro-batches gave them."""
+    sums = totals.groupBy("machine_id", "hour_start").agg(*(F.sum(x).alias(x) for x in TOTALS))
+    final = sums.select("machine_id", "hour_start", "readings", *kpis())
+    return with_time_parts(final, "hour_start")

@@ -8,7 +8,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwatch.functions.times import MINUTE, SECOND, micros
+from millwatch.session import small_table
 from millwatch.sources.tables import Batch, Table
 
 log = logging.getLogger(__name__)
@@ -43,13 +44,24 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
-def append_stream(
-    stream: DataFrame, table: Table, checkpoint: str, every: timedelta | None = None
-) -> StreamingQuery:
-    """Append through Spark's own file sink, for tables that nothing else ever writes to."""
-    table.create(stream.schema)
-    writer = stream.writeStream.format("parquet").option("path", table.path)
-    return _start(writer.partitionBy(*table.partition_by), checkpoint, every)
+class ArrivalClock:
+    """The latest arrival in the micro-batches that a stream has finished, kept in a table."""
+
+    def __init__(self, table: Table):
+        self._table = table
+
+    def has_passed(self, batch: Batch) -> bool:
+        """Whether this micro-batch was finished before."""
+        return self._table.holds(batch)
+
+    def time(self) -> datetime | None:
+        """None until something has arrived."""
+        return self._table.read().first()[0] if self._table.exists() else None
+
+    def advance(self, to: datetime, batch: Batch | None = None) -> None:
+        """The last step of a micro-batch."""
+        row = small_table(self._table.spark, [(to,)], {"arrived_until": "timestamp_ntz"})
+        self._table.replace_partitions(row, [""], batch)
 
 
 def for_each_batch(
@@ -93,7 +105,8 @@ def keep_running(
             if failures >= max_failures:
                 raise
             pause = min(first_pause * 2 ** (failures - 1), longest_pause)
-            log.warning("The stream failed and resumes in %s: %s", pause, error)
+            log.warning("The stream failed and resumes in %s: %.500s", pause, error)
+            log.debug("The whole error", exc_info=error)
             time.sleep(pause.total_seconds())
 
 

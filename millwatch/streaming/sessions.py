@@ -1,18 +1,30 @@
 """Live production runs, and notices of machines that have fallen silent."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.functions.times import MINUTE, SECOND, floor_time, to_instant
-from millwatch.operators.activity import MAX_SILENCE, SESSION_KEY, merge_sessions, session_pieces
+from millwatch.functions.times import HOUR, floor_moment, time_column
+from millwatch.operators.activity import (
+    MAX_SILENCE,
+    SESSION_KEY,
+    merge_sessions,
+    reporting_gaps,
+    session_pieces,
+)
 from millwatch.operators.cleaning import in_period, with_time_parts
 from millwatch.operators.merge import not_matching
 from millwatch.plans.lake import Lake
 from millwatch.session import cached
 from millwatch.sources.tables import Batch, Table
-from millwatch.streaming.runner import LiveTable, append_stream, for_each_batch
+from millwatch.streaming.runner import ArrivalClock, LiveTable, for_each_batch
+
+_ARRIVALS = "live/arrivals"
+_NOTICES = "live/silent_machines"
+_CLOCK = "live/silent_machines_clock"
 
 
 def activity_sessions(
@@ -39,27 +51,50 @@ def activity_sessions(
 
 
 def silent_machines(deliveries: DataFrame, lake: Lake, every: timedelta | None = None) -> LiveTable:
-    """Append a notice whenever nothing has arrived from a machine for over half an hour.
+    """Add a notice whenever nothing has arrived from a machine for over half an hour.
 
-    The clock is the arrival time of the whole stream, which has to come in that order. It counts
-    in whole minutes, so that a busy machine's rows are reduced before the shuffle.
+    The clock is the latest arrival of the whole stream; :func:`check_silences` moves it on when
+    nothing arrives at all. A row that comes out of order and disproves a notice withdraws it.
     """
-    notices = lake.table("live/silent_machines")
-    gap = f"{(MAX_SILENCE + SECOND) // SECOND} seconds"
-    ended = (
-        deliveries.dropna(subset="machine_id")
-        .withColumn("minute", to_instant(floor_time("ingested_at", MINUTE)))
-        .withWatermark("minute", "0 seconds")
-        .groupBy("machine_id", F.session_window("minute", gap))
-        .agg(
-            F.min("ingested_at").alias("active_since"),
-            F.max("ingested_at").alias("last_heard_at"),
-            F.count("*").alias("deliveries"),
-        )
-        .drop("session_window")
-    )
-    rows, checkpoint = with_time_parts(ended, "last_heard_at"), lake.checkpoint("silent_machines")
-    return LiveTable(notices, [append_stream(rows, notices, checkpoint, every)])
+    arrivals, notices = lake.table(_ARRIVALS), lake.table(_NOTICES)
+
+    def store(rows: DataFrame, _: Batch) -> None:
+        # Only the ends of short stretches matter, and storing them twice changes nothing.
+        pieces = session_pieces(rows.withColumn("timestamp", F.col("ingested_at")))
+        ends = F.explode(F.array_distinct(F.array("started_at", "ended_at"))).alias("timestamp")
+        with cached(with_time_parts(pieces.select("machine_id", ends))) as heard:
+            first, last = heard.agg(F.min("timestamp"), F.max("timestamp")).first()
+            arrivals.append(heard)
+            notices.create(_silences(heard, datetime.min).schema)
+        if last:
+            check_silences(lake, last, changed_from=first)
+
+    query = for_each_batch(deliveries, store, lake.checkpoint("silent_machines"), every)
+    return LiveTable(notices, [query])
+
+
+def check_silences(lake: Lake, at: datetime, changed_from: datetime | None = None) -> None:
+    """Bring the notices of :func:`silent_machines` up to a moment, between its micro-batches.
+
+    Called with the wall clock, this reports a plant that has gone dark altogether. Only the hours
+    since the last check, or since ``changed_from``, are read.
+    """
+    arrivals, notices = lake.table(_ARRIVALS), lake.table(_NOTICES)
+    clock = ArrivalClock(lake.table(_CLOCK, partition_by=()))
+    if not (known := [moment for moment in (clock.time(), changed_from) if moment]):
+        return
+    since, now = floor_moment(min(known) - MAX_SILENCE, HOUR), max(at, *known)
+    earlier = in_period(notices.read(since), since, time="last_heard_at")
+    current = _silences(in_period(arrivals.read(since), since), now)
+    notices.replace_partitions(current, notices.partitions_of(earlier))
+    clock.advance(now)
+
+
+def _silences(heard: DataFrame, at: datetime) -> DataFrame:
+    readings = heard.withColumns({"status": F.lit(None), "production_count": F.lit(0)})
+    last_heard = F.col("silent_from").alias("last_heard_at")
+    gaps = reporting_gaps(readings, at).select("machine_id", last_heard)
+    return with_time_parts(gaps, "last_heard_at")
 
 
 def _as_stored(pieces: DataFrame) -> DataFrame:
@@ -67,20 +102,27 @@ def _as_stored(pieces: DataFrame) -> DataFrame:
 
 
 def _extend(sessions: Table, pieces: DataFrame, batch: Batch) -> None:
-    """Replace the stored sessions within reach of the new pieces by their merger."""
-    reach = pieces.groupBy("machine_id").agg(
-        (F.min("started_at") - F.lit(MAX_SILENCE)).alias("reach_from"),
-        (F.max("ended_at") + F.lit(MAX_SILENCE)).alias("reach_until"),
+    """Replace the stored sessions within reach of a new piece by their merger.
+
+    Each day with pieces becomes a filter on the files' statistics, so one reading from a reset
+    clock does not cause the years in between to be read.
+    """
+    reach = merge_sessions(pieces).select(
+        F.col("machine_id").alias("sender"),
+        (F.col("started_at") - F.lit(MAX_SILENCE)).alias("reach_from"),
+        (F.col("ended_at") + F.lit(MAX_SILENCE)).alias("reach_until"),
     )
-    earliest = reach.agg(F.min("reach_from")).first()[0]
-    if earliest is None:
+    by_day = reach.groupBy(F.col("reach_from").cast("date"))
+    days = sorted(by_day.agg(F.min("reach_from"), F.max("reach_until")).collect())
+    if not days:
         return
-    touched = (
-        in_period(sessions.read(since=earliest), earliest, time="ended_at")
-        .join(reach, "machine_id")
-        .where(F.col("ended_at") >= F.col("reach_from"))
-        .where(F.col("started_at") <= F.col("reach_until"))
-    )
+
+    def overlaps(start: datetime | str, end: datetime | str) -> Column:
+        return (F.col("ended_at") >= time_column(start)) & (F.col("started_at") <= time_column(end))
+
+    nearby = sessions.read(since=days[0][1]).where(reduce(or_, (overlaps(*x[1:]) for x in days)))
+    is_reached = (F.col("machine_id") == F.col("sender")) & overlaps("reach_from", "reach_until")
+    touched = nearby.join(reach, is_reached, "left_semi")
     merged = _as_stored(touched.select(pieces.columns).union(pieces))
     with cached(touched), cached(merged):
         partitions = sessions.partitions_of(touched.select(merged.columns).union(merged))

@@ -13,7 +13,7 @@ from millwatch.schemas import DELIVERED_EVENT
 from millwatch.sources.datasets import Dataset
 from millwatch.sources.topics import ArchiveTopic, stream_parquet
 from millwatch.streaming import alerts, events, kpis, sessions
-from millwatch.streaming.bronze import start_bronze
+from millwatch.streaming.bronze import backfill_bronze, start_bronze, with_starting_offsets
 from millwatch.streaming.runner import keep_running
 from tests.awkward import awkward_tables, write_table
 from tests.comparing import assert_same_table, duckdb_over
@@ -33,10 +33,10 @@ class Feed:
         self._files += 1
         write_table(self.folder, self._table, list(rows), file=f"part-{self._files}")
 
-    def stream(self):
+    def stream(self, **options: str):
         if self._table == "machine_messages":
             return to_deliveries(ArchiveTopic(str(self.folder)).stream(self._spark))
-        return stream_parquet(self._spark, str(self.folder), DELIVERED_EVENT, {})
+        return stream_parquet(self._spark, str(self.folder), DELIVERED_EVENT, options)
 
 
 @pytest.fixture
@@ -77,7 +77,7 @@ def test_restarts_and_a_repeated_batch_give_the_result_of_one_run(
 ):
     table = "machine_messages" if job is events.newest_events else "machine_events"
     rows, feed = awkward_tables()[table], Feed(spark, tmp_path / "feed", table)
-    if job in (kpis.closed_hours, sessions.silent_machines):
+    if job is kpis.closed_hours:
         rows.sort(key=lambda row: row["ingested_at"])
     if job is events.unique_readings:
         sql = f"SELECT event_id, machine_id, timestamp FROM ({sql})"
@@ -129,6 +129,58 @@ def test_an_hour_is_published_once_a_row_comes_after_its_closing(lake, feed):
     assert listed(lake.table("live/late_events").read(), "event_id") == ["late", "later"]
 
 
+def test_batches_out_of_arrival_order_lose_no_row_and_publish_no_hour_twice(lake, feed):
+    rows = [event(str(n), 7 * n, ingested_at=at(7 * n + n % 5 * 25)) for n in range(90)]
+    for start in range(3):
+        feed.add(*rows[start::3])
+    kpis.closed_hours(feed.stream(maxFilesPerTrigger="1"), lake).wait()
+    feed.add(event("closes all other hours", 5000))
+    published = kpis.closed_hours(feed.stream(), lake).result()
+    late = listed(lake.table("live/late_events").read(), "event_id")
+    assert sum(listed(published, "readings")) + len(set(late)) == len(rows)
+    assert len(set(listed(published, "hour_start"))) == published.count()
+
+
+def test_silences_are_noticed_without_a_batch_and_withdrawn_when_disproved(lake, feed):
+    feed.add(event("a", 0), event("b", 30), event("c", 90), event("d", 89, "B"))
+    job = sessions.silent_machines(feed.stream(), lake)
+    assert listed(job.result(), "last_heard_at") == [at(30)]
+    sessions.check_silences(lake, at(120))
+    assert listed(job.result(), "last_heard_at") == [at(30), at(89)]
+    feed.add(event("overtaken", 60))
+    notices = sessions.silent_machines(feed.stream(), lake).result()
+    assert listed(notices, "machine_id", "last_heard_at") == [("B", at(89))]
+
+
+def test_a_reset_clock_leaves_the_sessions_of_the_years_between_alone(lake, feed):
+    feed.add(*(event(str(hour), 60 * hour) for hour in range(0, 10, 2)))
+    before = set(sessions.activity_sessions(feed.stream(), lake).result().inputFiles())
+    feed.add(event("current", 490), event("reset clock", -26 * 365 * 1440))
+    after = sessions.activity_sessions(feed.stream(), lake).result()
+    assert [Path(file).parent.name for file in before - set(after.inputFiles())] == ["hour=8"]
+    assert listed(after, "readings") == [1, 1, 1, 1, 1, 2]
+
+
+def test_repeats_and_older_versions_rewrite_nothing(lake, feed):
+    feed.add(event("repeated", 0), event("newer", 120))
+    before = events.newest_events(feed.stream(), lake).result().inputFiles()
+    feed.add(event("repeated", 0), event("newer", 60))
+    assert sorted(events.newest_events(feed.stream(), lake).result().inputFiles()) == sorted(before)
+
+
+def test_ingest_keeps_its_first_offsets_and_a_backfill_adds_the_rest_once(spark, lake, tmp_path):
+    whole = ArchiveTopic(str(tmp_path / "topic"))
+    for load_no, stored in enumerate([[], [2, 3], [2, 3, 4, 5]]):
+        whole.record(messages_of(spark, ["{}", "{}"], first=2 * load_no))
+        start_bronze(lake, with_starting_offsets(lake, whole), load_no=load_no).awaitTermination()
+        assert listed(lake.bronze.read(), "topic_offset") == stored
+    for _ in range(2):
+        backfill_bronze(lake, with_starting_offsets(lake, whole), load_no=9)
+        start_bronze(lake, with_starting_offsets(lake, whole)).awaitTermination()
+    loads = listed(lake.bronze.read(), "topic_offset", "load_no")
+    assert loads == list(enumerate([9, 9, 1, 1, 2, 2]))
+
+
 def test_a_late_row_joins_two_sessions(lake, feed):
     feed.add(event("a", -30), event("b", 30), event("apart", 60.01))
     assert sessions.activity_sessions(feed.stream(), lake).result().count() == 3
