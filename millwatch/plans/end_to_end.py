@@ -61,15 +61,18 @@ def follow_bronze(
 
     Silver reads a fixed list of bronze files that holds whole micro-batches only. Silver, gold and
     the compaction of bronze take turns, so none sees its input half rewritten. An error in ingest
-    is raised here.
+    is raised here. Where ticks lie more than a minute apart, because runs were slow or skipped,
+    the lookback grows by the lost time, so that no event falls between two runs.
     """
-    before = None
+    before = gold_before = None
     for at in ticks:
         if error := ingest.exception():
             raise error
-        yield layers.refresh_silver(lake.bronze, lake.silver, at, lookback)
+        reach = lookback + _overdue(MINUTE, before, at)
+        yield layers.refresh_silver(lake.bronze, lake.silver, at, reach)
         if _is_due(gold_every, before, at):
-            yield layers.refresh_gold(lake.silver, lake.gold, at, lookback)
+            reach, gold_before = lookback + _overdue(gold_every, gold_before, at), at
+            yield layers.refresh_gold(lake.silver, lake.gold, at, reach)
         if compact_every and _is_due(compact_every, before, at) and lake.bronze.exists():
             compact(lake.bronze, since=at - DAY)
         before = at
@@ -84,6 +87,10 @@ def clock_ticks(every: timedelta = MINUTE) -> Iterator[datetime]:
         yield tick
 
 
+def _overdue(every: timedelta, before: datetime | None, at: datetime) -> timedelta:
+    return max(at - (before or at) - every, timedelta(0))
+
+
 def _is_due(every: timedelta, before: datetime | None, at: datetime) -> bool:
     """Whether a tick is the first of all, or the first since a multiple of ``every``."""
     return before is None or floor_moment(before, every) < floor_moment(at, every)

@@ -53,8 +53,7 @@ def refresh_silver(
     """
     input_rows = 0
     if bronze.exists():
-        known = cleaning.known_at(bronze.read(since=at - lookback), at)
-        recent = cleaning.filter_lookback(known, at, lookback)
+        recent = _recent_deliveries(bronze, at, lookback)
         input_rows = recent.count()
         if input_rows:
             silver.upsert(to_silver(recent, at, machines), EVENT_KEY)
@@ -79,6 +78,22 @@ def refresh_gold(
     return _logged(RunReport("gold", at, input_rows, gold.count()))
 
 
+def refresh_silver_and_gold(
+    bronze: Table,
+    silver: Table,
+    gold: Table,
+    at: datetime,
+    lookback: timedelta = HOUR,
+    machines: DataFrame | None = None,
+) -> None:
+    """Like :func:`refresh_silver`, and leave gold equal to a rebuild from all of silver.
+
+    Gold follows the machine-hours that events enter or leave, also outside the lookback.
+    """
+    if bronze.exists():
+        apply_corrections(_recent_deliveries(bronze, at, lookback), silver, gold, at, machines)
+
+
 def rebuild_silver(
     deliveries: DataFrame, silver: Table, at: datetime, machines: DataFrame | None = None
 ) -> None:
@@ -105,6 +120,7 @@ def apply_corrections(
     """
     silver.recover()
     with cached(to_silver(corrections, at, machines)) as changes:
+        silver.create(changes.schema)
         replaced = matching(silver.read(), changes, EVENT_KEY)
         entered_or_left = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
         with cached(entered_or_left.distinct()) as affected:
@@ -118,6 +134,11 @@ def apply_corrections(
             silver.replace_partitions(upsert_evolving(stored, changes, EVENT_KEY), hours)
 
 
+def _recent_deliveries(bronze: Table, at: datetime, lookback: timedelta) -> DataFrame:
+    known = cleaning.known_at(bronze.read(since=at - lookback), at)
+    return cleaning.filter_lookback(known, at, lookback)
+
+
 def _logged(report: RunReport) -> RunReport:
     log.info("%s", report)
     return report

@@ -1,11 +1,13 @@
 """The bronze, silver and gold jobs, run from empty tables over a dataset."""
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.times import DAY, MINUTE, SECOND
+from millwatch.functions.times import DAY, MINUTE, SECOND, floor_time, time_column
 from millwatch.operators import kpis
 from millwatch.operators.cleaning import clean_events, with_time_parts
 from millwatch.operators.merge import preview_upsert
@@ -25,7 +27,7 @@ from millwatch.queries.common import (
     newest_sql,
 )
 from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS
-from millwatch.session import small_table
+from millwatch.session import materialized, small_table
 from millwatch.sources.datasets import Dataset
 from millwatch.sources.tables import Table
 from millwatch.streaming.bronze import start_bronze
@@ -33,17 +35,12 @@ from millwatch.streaming.bronze import start_bronze
 SILVER_RUNS = tuple(SECOND_DAY + minutes * MINUTE for minutes in (-30, 5, 55))
 GOLD_RUNS = tuple(SECOND_DAY + minutes * MINUTE for minutes in (0, 55))
 WHOLE_HOUR_RUNS = tuple(SECOND_DAY + minutes * MINUTE for minutes in (0, 55, 65))
-MINUTE_RUNS = tuple(SECOND_DAY + minutes * MINUTE for minutes in (-2, -1, 0))
+MIDNIGHT_RUNS = tuple(SECOND_DAY + days * DAY for days in (0, 1, 2))
 DAILY_RUNS = tuple(SECOND_DAY + days * DAY for days in (0, 1, 3))
+PLAYBACK_STRIDE = DAY / 2
 
 _SILVER_COLUMNS = (*EVENT, *HOUR_COLUMNS, "is_failure", "processed_at")
 _CORRECTABLE = [name for name in EVENT if name not in EVENT_KEY]
-_RUN_REPORT = {
-    "layer": "string",
-    "run_at": "timestamp_ntz",
-    "input_rows": "bigint",
-    "table_rows": "bigint",
-}
 
 
 def _runs_sql(run_times: Sequence[datetime]) -> str:
@@ -191,36 +188,77 @@ DAILY_LAYER_RUNS_SQL = f"WITH {_layer_history_sql(DAILY_RUNS, '24 HOUR')} SELECT
 
 
 def concurrent_layer_runs(
-    spark: SparkSession, data_dir: str, *, run_times: Sequence[datetime] = MINUTE_RUNS
+    spark: SparkSession, data_dir: str, *, stride: timedelta = PLAYBACK_STRIDE
 ) -> DataFrame:
-    """The reports of silver and gold runs that are made while bronze keeps taking in messages."""
-    lake = Lake.in_scratch_space(spark)
-    playback = Playback(Dataset(spark, data_dir).messages(), lake.path("topic"))
-    playback.release(until=run_times[0])
+    """Gold after silver and gold have followed bronze through the whole topic.
+
+    The recording plays far faster than real time: ``stride`` of it streams into bronze during each
+    run. The minutes that pass meanwhile are skipped, and the next run covers them.
+    """
+    lake, messages = Lake.in_scratch_space(spark), Dataset(spark, data_dir).messages()
+    strides = messages.select(floor_time("broker_time", stride)).distinct().collect()
+    run_times = sorted({start + steps * stride for (start,) in strides for steps in (0, 1)})
+    playback = Playback(messages, lake.path("topic"))
+    playback.release(until=min(run_times, default=datetime.max))
     ingest = start_bronze(lake, playback.topic, every=SECOND / 10)
 
     def ticks() -> Iterator[datetime]:
-        for at, next_at in zip(run_times, [*run_times[1:], datetime.max], strict=True):
+        for at, next_at in pairwise([*run_times, None]):
             ingest.processAllAvailable()
-            playback.release(until=next_at)
+            if next_at:
+                playback.release(until=next_at)
             yield at
 
     try:
-        reports = list(end_to_end.follow_bronze(lake, ingest, ticks()))
-        ingest.processAllAvailable()
+        list(end_to_end.follow_bronze(lake, ingest, ticks()))
     finally:
         ingest.stop()
-    return small_table(spark, reports, _RUN_REPORT)
+    return _stored(lake.gold, lambda: kpis.hourly_kpis(small_table(spark, [], EVENT)))
 
 
 CONCURRENT_LAYER_RUNS_SQL = f"""
-WITH {_layer_history_sql(MINUTE_RUNS, "1 HOUR")}
-SELECT 'silver' AS layer, run_at, silver_input_rows AS input_rows, NULL AS table_rows FROM counts
-UNION ALL
-SELECT 'gold', run_at, gold_input_rows,
-       (SELECT count(DISTINCT (machine_id, date_trunc('hour', timestamp))) FROM gold_input t
-        WHERE t.run_at IN (counts.run_at, TIMESTAMP '{MINUTE_RUNS[0]}'))
-FROM counts WHERE run_at IN (TIMESTAMP '{MINUTE_RUNS[0]}', TIMESTAMP '{MINUTE_RUNS[-1]}')"""
+WITH ticks AS (
+    SELECT DISTINCT time_bucket(stride, broker_time) + steps * stride AS run_at
+    FROM machine_messages, (VALUES (0), (1)) AS t(steps),
+         (SELECT INTERVAL '{PLAYBACK_STRIDE}' AS stride)),
+runs AS (SELECT run_at, lag(run_at) OVER (ORDER BY run_at) AS before FROM ticks),
+taken AS (
+    SELECT run_at, {EVENT_FIELDS} FROM {PARSED_MESSAGES} JOIN runs ON broker_time <= run_at
+    WHERE timestamp >= least(run_at, before + INTERVAL 1 MINUTE) - INTERVAL 1 HOUR),
+silver AS (
+    SELECT runs.*, {EVENT_FIELDS} FROM {newest_sql("taken", "event_id, run_at")} AS written
+    JOIN runs ON written.run_at <= runs.run_at
+    QUALIFY written.run_at = max(written.run_at) OVER (PARTITION BY event_id, runs.run_at)),
+gold AS (
+    SELECT run_at, machine_id, {HOUR_PARTS}, {KPIS} FROM silver
+    WHERE timestamp <= run_at AND timestamp + INTERVAL 1 HOUR
+          >= date_trunc('hour', least(run_at, before + INTERVAL 5 MINUTE))
+    GROUP BY ALL)
+SELECT * EXCLUDE (run_at) FROM gold
+QUALIFY run_at = max(run_at) OVER (PARTITION BY machine_id, year, month, day, hour)"""
+
+
+def gold_follows_moved_events(
+    spark: SparkSession, data_dir: str, *, run_times: Sequence[datetime] = MIDNIGHT_RUNS
+) -> DataFrame:
+    """Gold after each daily run that keeps it equal to silver, wherever events move."""
+    lake, deliveries = Lake.in_scratch_space(spark), Dataset(spark, data_dir).delivery_table()
+    states = []
+    for at in run_times:
+        layers.refresh_silver_and_gold(deliveries, lake.silver, lake.gold, at, lookback=DAY)
+        states.append(materialized(lake.gold.read().select(time_column(at).alias("run_at"), "*")))
+    return reduce(DataFrame.union, states)
+
+
+GOLD_FOLLOWS_MOVED_EVENTS_SQL = f"""
+WITH {_runs_sql(MIDNIGHT_RUNS)},
+taken AS (FROM machine_events JOIN runs
+          ON ingested_at <= run_at AND timestamp >= run_at - INTERVAL 24 HOUR),
+silver AS (
+    SELECT runs.run_at, {EVENT_FIELDS} FROM {newest_sql("taken", "event_id, run_at")} AS written
+    JOIN runs ON written.run_at <= runs.run_at
+    QUALIFY written.run_at = max(written.run_at) OVER (PARTITION BY event_id, runs.run_at))
+SELECT run_at, machine_id, {HOUR_PARTS}, {KPIS} FROM silver GROUP BY ALL"""
 
 
 def upsert_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
