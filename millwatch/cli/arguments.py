@@ -10,6 +10,7 @@ from millwatch.cli import commands
 from millwatch.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc, utc_now
 from millwatch.plans.reports import REPORTS
 from millwatch.queries.registry import QUERIES
+from millwatch.sources.tables import DEFAULT_FORMAT
 from millwatch.sources.topics import DEFAULT_TOPIC
 
 LAKE_VARIABLE = "MILLWATCH_LAKE"
@@ -54,6 +55,14 @@ def build_parser() -> ArgumentParser:
 
     sub = command(commands.ingest, _lake, _source, _trigger)
     sub.add_argument("--compact-after", type=int, metavar="N", help="compact every N batches")
+    sub.add_argument(
+        "--start",
+        choices=("newest", "earliest"),
+        default="newest",
+        help="the offsets of a first start (default: %(default)s)",
+    )
+
+    command(commands.backfill, _lake).add_argument("archive", help="the topic recorded as Parquet")
 
     command(commands.silver, _lake, _run_time, _extent, _enrichment)
 
@@ -62,6 +71,9 @@ def build_parser() -> ArgumentParser:
         "--exact-window", action="store_true", help="do not widen the lookback to a whole hour"
     )
 
+    sub = command(commands.refresh, _lake, _run_time, _enrichment)
+    _duration(sub, "--lookback", "1h", "how far back the run reads")
+
     command(commands.run, _lake, _source, _run_time, _extent)
 
     sub = command(commands.follow, _lake, _source)
@@ -80,6 +92,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("layer", choices=("bronze", "silver", "gold"))
     sub.add_argument("--target-mb", type=int, default=128, help="file size (default: %(default)s)")
 
+    sub = command(commands.expire, _lake)
+    sub.add_argument("cutoff", type=moment, help="rows from this time on stay")
+    sub.add_argument("--to", metavar="PATH", help="the archive table (default: within the lake)")
+
+    sub = command(commands.migrate, _lake)
+    sub.add_argument("target", help="the base path of the new lake")
+    sub.add_argument("target_format", help="its file format, such as orc")
+
     command(commands.screen, _lake, _source)
     command(commands.replay, _source, _output)
     command(commands.publish, _input, _sink)
@@ -108,6 +128,9 @@ def _lake(parser: ArgumentParser) -> None:
         metavar="PATH",
         help=f"base path of all tables (default: ${LAKE_VARIABLE})",
     )
+    parser.add_argument(
+        "--table-format", default=DEFAULT_FORMAT, help="their file format (default: %(default)s)"
+    )
 
 
 def _source(parser: ArgumentParser) -> None:

@@ -1,21 +1,24 @@
 """What each subcommand does. A function's docstring is its subcommand's help text."""
 
 from argparse import Namespace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.models import failures
+from millwatch.operators.cleaning import known_at
 from millwatch.operators.messages import encode_events, to_deliveries
 from millwatch.operators.readings import logger_readings_to_events, with_event_types
-from millwatch.plans import compaction, end_to_end, intake, layers, reports
+from millwatch.plans import compaction, end_to_end, intake, layers, lifecycle, reports
 from millwatch.plans.lake import Lake
 from millwatch.queries.registry import QUERIES
 from millwatch.session import materialized, spread
 from millwatch.sources import catalogue
+from millwatch.sources.tables import Table
 from millwatch.sources.topics import ArchiveTopic, KafkaTopic, TextTopic, Topic
 from millwatch.streaming import alerts, events, kpis, sessions
-from millwatch.streaming.bronze import start_bronze
+from millwatch.streaming.bronze import backfill_bronze, start_bronze, with_starting_offsets
 from millwatch.streaming.runner import LiveTable, keep_running
 
 RISK_MODEL = "models/failure_risk"
@@ -41,35 +44,54 @@ LIVE_TABLES = (*_PLAIN_LIVE_TABLES, *_CATALOGUE_LIVE_TABLES, alerts.risk_warning
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream messages into bronze, resuming after failures."""
-    lake, topic = Lake(spark, options.lake), _topic(options)
+    lake, topic, newest = _lake(spark, options), _topic(options), options.start == "newest"
+    if not options.kafka:
+        topic = with_starting_offsets(lake, topic, newest)
+    elif not newest:
+        topic = replace(topic, options={"startingOffsets": "earliest", **topic.options})
     keep_running(
         lambda: start_bronze(lake, topic, options.every, options.compact_after).awaitTermination()
     )
 
 
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Append the archived messages that ingest skipped at its first start."""
+    lake = _lake(spark, options)
+    backfill_bronze(lake, with_starting_offsets(lake, ArchiveTopic(options.archive)))
+
+
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Clean recent bronze rows and merge them into silver."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     machines = lake.catalogue.read() if options.enrich else None
     if options.rebuild:
-        layers.rebuild_silver(lake.bronze.read(), lake.silver, options.at, machines)
+        arrived = known_at(lake.bronze.read(), options.at)
+        layers.rebuild_silver(arrived, lake.silver, options.at, machines)
     else:
         layers.refresh_silver(lake.bronze, lake.silver, options.at, options.lookback, machines)
 
 
 def gold(spark: SparkSession, options: Namespace) -> None:
     """Aggregate recent silver events and merge the hourly KPIs into gold."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     if options.rebuild:
-        layers.rebuild_gold(lake.silver.read(), lake.gold)
+        layers.rebuild_gold(known_at(lake.silver.read(), options.at), lake.gold)
     else:
         whole_hours = not options.exact_window
         layers.refresh_gold(lake.silver, lake.gold, options.at, options.lookback, whole_hours)
 
 
+def refresh(spark: SparkSession, options: Namespace) -> None:
+    """Merge recent bronze rows into silver and redo every gold row that this affects."""
+    lake = _lake(spark, options)
+    machines = lake.catalogue.read() if options.enrich else None
+    tables = lake.bronze, lake.silver, lake.gold
+    layers.refresh_silver_and_gold(*tables, options.at, options.lookback, machines)
+
+
 def run(spark: SparkSession, options: Namespace) -> None:
     """Take the new messages through bronze, silver and gold once."""
-    lake, topic = Lake(spark, options.lake), _topic(options)
+    lake, topic = _lake(spark, options), _topic(options)
     if options.rebuild:
         end_to_end.rebuild_layers(lake, topic, options.at)
     else:
@@ -78,7 +100,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Keep bronze streaming, and refresh silver and gold beside it until stopped."""
-    lake, topic = Lake(spark, options.lake), _topic(options)
+    lake, topic = _lake(spark, options), _topic(options)
 
     def run_layers() -> None:
         stream = start_bronze(lake, topic, options.every)
@@ -97,14 +119,14 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def correct(spark: SparkSession, options: Namespace) -> None:
     """Merge a load of corrected events into silver and repair gold."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     machines = lake.catalogue.read() if options.enrich else None
     layers.apply_corrections(_load(spark, options), lake.silver, lake.gold, options.at, machines)
 
 
 def import_events(spark: SparkSession, options: Namespace) -> None:
     """Append a table of events, or of raw logger readings, to bronze."""
-    lake, rows = Lake(spark, options.lake), _load(spark, options)
+    lake, rows = _lake(spark, options), _load(spark, options)
     if options.logger:
         rows = logger_readings_to_events(rows, lake.catalogue.read())
     intake.import_events(rows, lake.bronze, options.at)
@@ -112,14 +134,27 @@ def import_events(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a layer's small files as large ones, while nothing else writes to it."""
-    table = getattr(Lake(spark, options.lake), options.layer)
+    table = getattr(_lake(spark, options), options.layer)
     partitions = compaction.compact(table, options.target_mb * 1024 * 1024, options.since)
     print(f"Compacted {len(partitions)} partitions of {table.path}")
 
 
+def expire(spark: SparkSession, options: Namespace) -> None:
+    """Move the bronze rows that arrived and happened before a cutoff to an archive."""
+    lake = _lake(spark, options)
+    archive = Table(spark, options.to, file_format=lake.file_format) if options.to else lake.archive
+    hours = lifecycle.expire(lake.bronze, archive, options.cutoff)
+    print(f"Moved the expired rows of {len(hours)} partitions to {archive.path}")
+
+
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Copy bronze, silver and gold to a lake of another format, and verify the copies."""
+    lifecycle.migrate(_lake(spark, options), Lake(spark, options.target, options.target_format))
+
+
 def screen(spark: SparkSession, options: Namespace) -> None:
     """Sort a topic's messages into parsed events and a quarantine with reasons."""
-    lake, messages = Lake(spark, options.lake), spread(_topic(options).replay(spark))
+    lake, messages = _lake(spark, options), spread(_topic(options).replay(spark))
     intake.screen_messages(messages, lake.screened_events, lake.quarantine)
     lake.quarantine.read().groupBy("reason").count().show()
 
@@ -136,7 +171,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def load_catalogue(spark: SparkSession, options: Namespace) -> None:
     """Merge CSV files into the machine catalogue, setting bad lines aside."""
-    lake, lines = Lake(spark, options.lake), catalogue.read_catalogue_lines(spark, options.path)
+    lake, lines = _lake(spark, options), catalogue.read_catalogue_lines(spark, options.path)
     revisions = intake.screen_catalogue_lines(lines, lake.rejected_lines)
     intake.apply_catalogue_revisions(revisions, lake.catalogue).groupBy("outcome").count().show()
     print(f"Rejected {lake.rejected_lines.count()} lines; see {lake.rejected_lines.path}")
@@ -144,12 +179,12 @@ def load_catalogue(spark: SparkSession, options: Namespace) -> None:
 
 def export_catalogue(spark: SparkSession, options: Namespace) -> None:
     """Write the machine catalogue as CSV files."""
-    catalogue.write_machines(Lake(spark, options.lake).catalogue.read(), options.path)
+    catalogue.write_machines(_lake(spark, options).catalogue.read(), options.path)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit the failure models to silver and save them in the lake."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     cases = materialized(failures.failure_cases(lake.silver.read(), lake.catalogue.read()))
     for name, fit in _TRAINERS.items():
         fit(cases, options.at).write().overwrite().save(lake.path(name))
@@ -157,13 +192,19 @@ def train(spark: SparkSession, options: Namespace) -> None:
 
 def live(spark: SparkSession, options: Namespace) -> None:
     """Keep one of the live tables current from a topic, resuming after failures."""
-    lake, deliveries = Lake(spark, options.lake), to_deliveries(_topic(options).stream(spark))
+    lake, deliveries = _lake(spark, options), to_deliveries(_topic(options).stream(spark))
+    if options.table == sessions.silent_machines.__name__ and options.every:
+        # A feed that stops gives no micro-batch, so here the wall clock has to set the pace.
+        for tick in end_to_end.clock_ticks(options.every):
+            keep_running(lambda: sessions.silent_machines(deliveries, lake).wait())
+            sessions.check_silences(lake, tick)
+        return
     keep_running(lambda: _start_live_table(options.table, deliveries, lake, options.every).wait())
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Compute a report from the lake and store it there."""
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     table = reports.publish_report(lake, options.name, options.at, options.since)
     print(f"Wrote {table.count()} rows to {table.path}")
 
@@ -184,6 +225,10 @@ def _start_live_table(
     return alerts.risk_warnings(deliveries, lake.catalogue.read, model, lake, every)
 
 
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    return Lake(spark, options.lake, options.table_format)
+
+
 def _topic(options: Namespace) -> Topic:
     settings = dict(options.topic_option)
     if options.kafka:

@@ -22,7 +22,7 @@ from millwatch.operators import (
     smoothing,
     usage,
 )
-from millwatch.operators.cleaning import in_period
+from millwatch.operators.cleaning import in_period, known_at
 from millwatch.plans.lake import Lake
 from millwatch.schemas import DELIVERED_EVENT
 from millwatch.sources.tables import Table
@@ -81,11 +81,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 
 def build_report(lake: Lake, name: str, at: datetime, since: datetime | None = None) -> DataFrame:
-    """A report as of ``at``, over the events from ``since`` on or over the whole history."""
+    """A report on what had arrived by ``at``, from ``since`` on or over the whole history."""
 
     def read(table: Table) -> DataFrame:
         rows = table.read() if since is None else in_period(table.read(since), since)
-        return rows.select(*DELIVERED_EVENT)
+        return known_at(rows, at).select(*DELIVERED_EVENT)
 
     inputs = {
         "deliveries": lambda: read(lake.bronze),

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.operators import fleet
+from millwatch.operators import fleet, history
 from millwatch.plans.intake import apply_catalogue_revisions, screen_catalogue_lines
 from millwatch.plans.lake import Lake
+from millwatch.queries.common import DERIVED_STATUS
 from millwatch.schemas import MACHINE
 from millwatch.session import scratch_path
 from millwatch.sources import catalogue
@@ -89,3 +90,51 @@ SELECT machine_id,
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM machine_events e FULL JOIN machines m USING (machine_id)
 WHERE machine_id IS NOT NULL GROUP BY machine_id, location"""
+
+
+def _dated_revisions(data: Dataset, lake: Lake) -> DataFrame:
+    accepted = screen_catalogue_lines(data.catalogue_lines(), lake.rejected_lines)
+    return history.dated_revisions(accepted, data.revision_dates())
+
+
+_DATED_REVISIONS = f"""(
+    SELECT * EXCLUDE (file_name) FROM {_ACCEPTED_LINES} JOIN revision_dates USING (line_no)
+    WHERE valid_from IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY machine_id, valid_from))"""
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored versions of every machine's entry, each with its period of validity."""
+    data, lake = Dataset(spark, data_dir), Lake.in_scratch_space(spark)
+    versions = history.catalogue_versions(data.machines(), _dated_revisions(data, lake))
+    lake.catalogue_history.overwrite(versions)
+    return lake.catalogue_history.read()
+
+
+_ATTRIBUTES = ", ".join(list(MACHINE)[1:])
+
+CATALOGUE_HISTORY_SQL = f"""
+SELECT machine_id, (row_number() OVER in_order)::INT AS version_no, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, {_ATTRIBUTES}
+FROM (FROM (FROM machines UNION ALL BY NAME FROM {_DATED_REVISIONS})
+      QUALIFY ({_ATTRIBUTES}) IS DISTINCT FROM lag(({_ATTRIBUTES})) OVER (
+          PARTITION BY machine_id ORDER BY valid_from NULLS FIRST))
+WINDOW in_order AS (PARTITION BY machine_id ORDER BY valid_from NULLS FIRST)"""
+
+
+def limits_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery with the limits that its machine had at that time, and the implied status."""
+    data = Dataset(spark, data_dir)
+    shown = "event_id", "machine_id", "timestamp", "temperature", "vibration", "status"
+    revisions = _dated_revisions(data, Lake.in_scratch_space(spark))
+    return history.limits_as_of(data.deliveries().select(*shown), data.machines(), revisions)
+
+
+LIMITS_AS_OF_SQL = f"""
+SELECT *, {DERIVED_STATUS} AS derived_status
+FROM (SELECT event_id, e.machine_id, timestamp, temperature, vibration, status, line_no,
+             if(line_no IS NULL, m.max_temperature, r.max_temperature) AS max_temperature,
+             if(line_no IS NULL, m.max_vibration, r.max_vibration) AS max_vibration
+      FROM machine_events e
+      ASOF LEFT JOIN {_DATED_REVISIONS} r ON r.machine_id = e.machine_id AND timestamp >= valid_from
+      LEFT JOIN machines m ON m.machine_id = e.machine_id AND timestamp IS NOT NULL)"""

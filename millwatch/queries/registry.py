@@ -12,7 +12,9 @@ from millwatch.queries import (
     feed_quality,
     ingest,
     layers,
+    lifecycle,
     live,
+    maintenance,
     predictions,
     readings,
     reliability,
@@ -24,11 +26,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     ingest,
     layers,
+    lifecycle,
     catalogue,
     readings,
     feed_quality,
     dashboards,
     reliability,
+    maintenance,
     sensors,
     live,
     estimates,

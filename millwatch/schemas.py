@@ -65,6 +65,21 @@ MACHINE = {
 }
 
 CATALOGUE_LINE = {"line_no": "bigint", "file_name": "string", "line_text": "string"}
+REVISION_DATE = {"line_no": "bigint", "valid_from": "timestamp_ntz"}
+
+# The kinds of work order that matter: a scheduled stop and an unscheduled repair.
+PLANNED = "PLANNED"
+REPAIR = "REPAIR"
+
+_PERIOD = {"machine_id": "string", "starts_at": "timestamp_ntz", "ends_at": "timestamp_ntz"}
+PLANNED_SHIFT = {"shift_no": "bigint", **_PERIOD, "ideal_cycle_seconds": "double"}
+WORK_ORDER = {"order_no": "bigint", **_PERIOD, "kind": "string"}
+QUALITY_REJECT = {
+    "reject_no": "bigint",
+    "machine_id": "string",
+    "made_at": "timestamp_ntz",
+    "rejected_units": "int",
+}
 
 
 def ddl(schema: dict[str, str]) -> str:

@@ -78,6 +78,22 @@ class Dataset:
         """``catalogue_lines``: delivered catalogue revisions, one row per line of a CSV file."""
         return self._read("catalogue_lines", schemas.CATALOGUE_LINE)
 
+    def revision_dates(self) -> DataFrame:
+        """``revision_dates``: the time from which a line of ``catalogue_lines`` applies."""
+        return self._read("revision_dates", schemas.REVISION_DATE)
+
+    def shifts(self) -> DataFrame:
+        """``planned_shifts``: when each machine is meant to produce, and how fast it could."""
+        return self._read("planned_shifts", schemas.PLANNED_SHIFT)
+
+    def rejects(self) -> DataFrame:
+        """``quality_rejects``: units that failed inspection, by the time they were made."""
+        return self._read("quality_rejects", schemas.QUALITY_REJECT)
+
+    def work_orders(self) -> DataFrame:
+        """``work_orders``: planned stops, repairs and inspections."""
+        return self._read("work_orders", schemas.WORK_ORDER)
+
     def _path(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 

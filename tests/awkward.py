@@ -22,6 +22,10 @@ SCHEMAS = {
     "logger_readings": schemas.LOGGER_READING,
     "machines": schemas.MACHINE,
     "catalogue_lines": schemas.CATALOGUE_LINE,
+    "revision_dates": schemas.REVISION_DATE,
+    "planned_shifts": schemas.PLANNED_SHIFT,
+    "quality_rejects": schemas.QUALITY_REJECT,
+    "work_orders": schemas.WORK_ORDER,
 }
 
 BUSY_MACHINE = "MCH-0001"
@@ -39,6 +43,8 @@ MACHINES = [
 
 _SENDERS = [*(entry["machine_id"] for entry in MACHINES[:-1]), "mch-0001", ""]
 _MINUTES = [*range(-360, 125, 5), *range(650, 730, 5), *range(1250, 1470, 5)]
+# When the catalogue lines take effect: out of order, some at one moment, and some never.
+_REVISION_MINUTES = {1: 0, 2: None, 4: -60, 5: 0, 7: -120, 14: 60, 15: 60, 16: 700, 17: 1300, 18: 0}
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -83,7 +89,40 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "logger_readings": [_logger_reading(dice, row) for row in deliveries[:200]],
         "machines": MACHINES,
         "catalogue_lines": _catalogue_lines(),
+        "revision_dates": [
+            {"line_no": line, "valid_from": None if minute is None else at(minute)}
+            for line, minute in _REVISION_MINUTES.items()
+        ],
+        "planned_shifts": [_shift(dice, number) for number in range(80)],
+        "quality_rejects": [_reject(dice, number) for number in range(300)],
+        "work_orders": [_work_order(dice, number) for number in range(250)],
+    }
+
+
+def _period(dice: random.Random, lengths: list[int]) -> dict:
+    start = dice.choice(_MINUTES)
+    period = {
+        "machine_id": dice.choice([*_SENDERS, *[BUSY_MACHINE] * 3, "MCH-0008"]),
+        "starts_at": at(start),
+        "ends_at": at(start + dice.choice(lengths)),
     }
+    return period | {dice.choice(list(period)): None} if dice.random() < 0.1 else period
+
+
+def _shift(dice: random.Random, number: int) -> dict:
+    cycle = dice.choice([60.0, 90.5, 600.0, 0.0, -1.0, None])
+    return {"shift_no": number, "ideal_cycle_seconds": cycle} | _period(dice, [0, 5, 60, 480, 1800])
+
+
+def _work_order(dice: random.Random, number: int) -> dict:
+    kind = dice.choice(["PLANNED", "REPAIR", "REPAIR", "INSPECTION", "repair ", None])
+    return {"order_no": number, "kind": kind} | _period(dice, [-5, 0, 5, 30, 30, 120])
+
+
+def _reject(dice: random.Random, number: int) -> dict:
+    period = _period(dice, [0, 0, 30, 35])
+    units = dice.choice([1, 2, 5, 900, 0, -1, None])
+    return period | {"reject_no": number, "made_at": period["ends_at"], "rejected_units": units}
 
 
 def _deliveries(dice: random.Random) -> list[dict]:
@@ -177,6 +216,11 @@ def _catalogue_lines() -> list[dict]:
             "MCH-0005,press,,,yard,,100,4,8,9",
             ",press,,,yard,,100,4,8",
         ],
+        "third.csv": [
+            header,
+            *(f"MCH-0005,press,,,yard,,{limit},4,8" for limit in (50, 70, 70, "")),
+            "mch-0001,,,,,,0,-1,",
+        ],
     }
     lines = [(name, text) for name, texts in files.items() for text in texts]
     return [

@@ -37,7 +37,7 @@ def catalogue(millwatch, tmp_path):
 
 
 def test_the_layers_run_one_by_one(millwatch, lake, archive, catalogue):
-    millwatch("ingest", *archive)
+    millwatch("ingest", *archive, "--start", "earliest")
     millwatch("silver", "--at", "2026-01-01T01:00+01:00", "--enrich")
     millwatch("gold", "--at", at(0), "--lookback", "5m", "--exact-window")
     assert listed(lake.silver.read(), "type") == [None] * 3 + ["lathe"] * 4
@@ -47,6 +47,27 @@ def test_the_layers_run_one_by_one(millwatch, lake, archive, catalogue):
     assert (lake.silver.count(), lake.gold.count()) == (8, 4)
 
 
+def test_a_lake_is_backfilled_converted_refreshed_and_expired(spark, millwatch, lake, archive):
+    millwatch("ingest", *archive)
+    assert lake.bronze.count() == 0
+    millwatch("backfill", archive[1])
+    moved = Lake(spark, f"{lake.base_path}-orc", "orc")
+    millwatch("migrate", moved.base_path, "orc")
+    there = "--lake", moved.base_path, "--table-format", "orc"
+    millwatch("refresh", *there, "--at", at(0))
+    millwatch("expire", *there, at(10_000))
+    assert (moved.bronze.count(), moved.archive.count()) == (0, len(MESSAGES))
+    assert moved.silver.count() == 7 and lake.bronze.count() == len(MESSAGES)
+
+
+def test_an_earlier_moment_hides_what_arrived_later(millwatch, lake, archive):
+    millwatch("run", *archive, "--rebuild")
+    assert reports.build_report(lake, "sensor_drift", at(0)).count() == 8
+    assert reports.build_report(lake, "sensor_drift", at(-1)).count() == 0
+    millwatch("silver", "--rebuild", "--at", at(-1))
+    assert lake.silver.count() == 0
+
+
 def test_following_refreshes_the_layers_at_each_tick(spark, millwatch, lake, archive, monkeypatch):
     def one_tick(_):
         spark.streams.active[0].processAllAvailable()
@@ -96,7 +117,7 @@ def test_a_trained_model_scores_the_live_stream(millwatch, lake, archive, catalo
     millwatch("train", "--at", at(600))
     for table in ("risk_warnings", "limit_alerts", "machine_state"):
         millwatch("live", table, *archive)
-    assert listed(lake.table("live/risk_warnings").read(), "event_id") == ["first"] * 2 + ["offset"]
+    assert listed(lake.table("live/risk_warnings").read(), "event_id") == ["first", "offset"]
     assert lake.table("live/limit_alerts").count() == 3
     assert lake.table("live/machine_state", partition_by=()).count() == 2
 
