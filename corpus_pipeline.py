@@ -38,7 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 50 words that occurs more than once, and drop what has no word left.
 
-    A cut text gets its ``n_chars`` anew. Other documents, null texts included, are unchanged.
+    A cut text gets its ``n_chars`` anew. Other documents, null texts included, are unchanged. Rows
+    without an id go, and of rows that share one, that with the greatest text stays.
     """
     is_cut = F.col("n_removed") > 0
     cut = cut_repeated_spans(docs, window_words=50).where(~is_cut | F.col("text").rlike(WORD))
@@ -49,7 +50,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the standard mix takes it, at most twice, in training order."""
+    """Each document as often as the standard mix takes it, at most twice, in training order.
+
+    Null is a source of its own. Rows without an id or a word go, and each id counts once.
+    """
     return in_training_order(docs, standard_mix(docs))
 
 

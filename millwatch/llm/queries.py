@@ -58,8 +58,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
     folder = scratch_path(spark, "tokens")
-    docs = _table(spark, sf_dir, "documents")
-    write_token_files(docs, folder, vocabulary_file(WORD_TOKENIZER), end_id=2)
+    docs, tokenizer = _table(spark, sf_dir, "documents"), vocabulary_file(WORD_TOKENIZER)
+    write_token_files(docs, folder, tokenizer, end_id=2, parse_special_tokens=True)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -153,11 +153,12 @@ FROM (SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS paylo
 
 
 def curriculum_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words that the standard mix takes of each document, and where it first takes them."""
+    """The words that the standard mix takes of each document, in the order of their first use."""
     mix = standard_mix(_table(spark, sf_dir, "documents"))
     drawn = mix.draws.groupBy("doc_id").agg(F.min("position").alias("first_position"))
     columns = "doc_id", "size", "source_size", "target", "taken", "source", "first_position"
-    return mix.documents.join(drawn, "doc_id", "left").select(*columns)
+    shares = mix.documents.join(drawn, "doc_id", "left").select(*columns)
+    return shares.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def byte_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 import os
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import compress, pairwise
 from pathlib import Path
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import Lexicon, Words, offsets_of, split_words
+from millwatch.llm.batches import Lexicon, Words, offsets_of, release_memory, split_words
 from millwatch.llm.frames import keyed, prepared, with_offsets
 from millwatch.llm.range_coder import (
     BLOCK_IDS,
@@ -54,20 +54,23 @@ def write_token_files(
     folder: str,
     tokenizer_path: str,
     end_id: int,
+    parse_special_tokens: bool = False,
     docs_per_shard: int = 50_000,
     frame_ids: int = BLOCK_IDS * BLOCKS_AT_ONCE,
 ) -> None:
     """Tokenize each ``text``, append ``end_id`` and store the ids in a new or empty folder.
 
-    A null or blank text is the end id alone, and strings of special tokens are ordinary text. Rows
-    without a ``doc_id`` are left out; of rows that share one, the greatest text counts. No rows
-    give an empty index. A document of more than ``frame_ids`` ids gets a frame to itself.
+    A null or blank text is the end id alone. The string of a special token is ordinary text, unless
+    ``parse_special_tokens`` is set. Rows without a ``doc_id`` are left out; of rows that share one,
+    the greatest text counts. No rows give an empty index. A document of more than ``frame_ids`` ids
+    gets a frame to itself.
 
     Each distinct word is tokenized once per shard. That needs a tokenizer that drops white space
     and splits letters from punctuation; others are refused.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = _tokenizer(definition)
+    load = partial(_tokenizer, definition, parse_special_tokens)
+    tokenizer = load()
     by_word = _piece_ids(tokenizer, _pieces(pa.array([_PROBE])).flat.to_pylist())
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
     added = tokenizer.get_added_tokens_decoder().values()
@@ -78,7 +81,7 @@ def write_token_files(
     texts = keyed(docs, "doc_id", "text")
     shards = max(math.ceil(texts.count() / docs_per_shard), 1)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    write = partial(_write_shard, target.uri, definition, end_id, frame_ids)
+    write = partial(_write_shard, target.uri, load, end_id, frame_ids)
     with working_tables(spark) as store:
         frames = store(ordered.mapInArrow(write, _FRAMES))
         index = with_offsets(frames, "n_tokens", ["shard", "position"])
@@ -101,9 +104,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return located.repartition(tasks).mapInArrow(partial(_read_frames, packed), schema)
 
 
-def _tokenizer(definition: str) -> Tokenizer:
+def _tokenizer(definition: str, parse_special_tokens: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not parse_special_tokens
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -149,11 +152,15 @@ def _encoded_together(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
 
 
 def _write_shard(
-    folder_uri: str, definition: str, end_id: int, frame_ids: int, batches: Iterator[pa.RecordBatch]
+    folder_uri: str,
+    load_tokenizer: Callable[[], Tokenizer],
+    end_id: int,
+    frame_ids: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = _tokenizer(definition)
+    tokenizer = load_tokenizer()
     vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
     shard = TaskContext.get().partitionId()
     name, listed = f"part-{shard:05d}.tok", []
@@ -164,6 +171,8 @@ def _write_shard(
             place = {"shard": shard, "file": name, "position": stream.tell(), "n_bytes": len(frame)}
             listed.append(place | sizes)
             stream.write(frame)
+            documents.clear()
+    release_memory()
     if listed:
         frames = pa.RecordBatch.from_pylist(listed)
         yield frames.set_column(0, "shard", frames["shard"].cast(pa.int32()))

@@ -16,6 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 RANDOM = np.random.default_rng(0)
 VOCABULARY = range_coder.MAX_VOCABULARY
+# Fragments whose tokens depend on their neighbours, and the writer's mark between words.
+FRAGMENTS = [*"asJ'.,-!7 \n\u030c\u00a0éΣ", "'ll", "word", "<|endoftext|>", " ", "ß", "~"]
 
 
 def bits_per_id(ids):
@@ -62,15 +64,18 @@ def write(docs, folder, **options):
     write_token_files(docs, str(folder), vocabulary_file(WORD_TOKENIZER), end_id=2, **options)
 
 
-def test_files_hold_the_ids_of_the_whole_texts_in_order_of_id(spark, tmp_path):
+@pytest.mark.parametrize("parse_special", [False, True])
+def test_files_hold_the_ids_of_the_whole_texts_in_order_of_id(spark, tmp_path, parse_special):
     texts = [*ODD_TEXTS, " ".join(prose(0, 6000)), *(" ".join(prose(n, 90)) for n in range(30))]
+    texts += ["".join(RANDOM.choice(FRAGMENTS[: 20 + n // 50], 60)) for n in range(60)]
     rows = [((number * 37) % 101 - 50, text) for number, text in enumerate(texts)]
     odd_rows = [rows[3], (rows[3][0], "lesser"), (None, "no id")]
     folder = tmp_path / "token files"
-    write(documents(spark, rows + odd_rows), folder, docs_per_shard=15, frame_ids=1000)
+    options = {"parse_special_tokens": parse_special, "docs_per_shard": 40, "frame_ids": 1000}
+    write(documents(spark, rows + odd_rows), folder, **options)
 
     tokenizer = Tokenizer.from_file(vocabulary_file(WORD_TOKENIZER))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not parse_special
     expected, start = {}, 0
     for doc_id, text in sorted(rows):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
