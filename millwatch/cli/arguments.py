@@ -10,6 +10,7 @@ from millwatch.cli import commands
 from millwatch.functions.times import DAY, HOUR, MINUTE, SECOND, as_utc, utc_now
 from millwatch.plans.reports import REPORTS
 from millwatch.queries.registry import QUERIES
+from millwatch.schemas import PLANT_LOGS
 from millwatch.sources.tables import DEFAULT_FORMAT
 from millwatch.sources.topics import DEFAULT_TOPIC
 
@@ -104,6 +105,7 @@ def build_parser() -> ArgumentParser:
     command(commands.replay, _source, _output)
     command(commands.publish, _input, _sink)
     command(commands.load_catalogue, _lake).add_argument("path", help="a CSV file or folder")
+    command(commands.load_log, _lake, _input).add_argument("log", choices=PLANT_LOGS)
     command(commands.export_catalogue, _lake).add_argument("path", help="the folder to replace")
     command(commands.train, _lake, _run_time)
 

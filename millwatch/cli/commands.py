@@ -13,7 +13,7 @@ from millwatch.operators.readings import logger_readings_to_events, with_event_t
 from millwatch.plans import compaction, end_to_end, intake, layers, lifecycle, reports
 from millwatch.plans.lake import Lake
 from millwatch.queries.registry import QUERIES
-from millwatch.session import materialized, spread
+from millwatch.session import spread, working_tables
 from millwatch.sources import catalogue
 from millwatch.sources.tables import Table
 from millwatch.sources.topics import ArchiveTopic, KafkaTopic, TextTopic, Topic
@@ -177,6 +177,11 @@ def load_catalogue(spark: SparkSession, options: Namespace) -> None:
     print(f"Rejected {lake.rejected_lines.count()} lines; see {lake.rejected_lines.path}")
 
 
+def load_log(spark: SparkSession, options: Namespace) -> None:
+    """Merge planned shifts, work orders or rejects into the lake, by their numbers."""
+    intake.merge_log(_load(spark, options), _lake(spark, options), options.log)
+
+
 def export_catalogue(spark: SparkSession, options: Namespace) -> None:
     """Write the machine catalogue as CSV files."""
     catalogue.write_machines(_lake(spark, options).catalogue.read(), options.path)
@@ -185,9 +190,10 @@ def export_catalogue(spark: SparkSession, options: Namespace) -> None:
 def train(spark: SparkSession, options: Namespace) -> None:
     """Fit the failure models to silver and save them in the lake."""
     lake = _lake(spark, options)
-    cases = materialized(failures.failure_cases(lake.silver.read(), lake.catalogue.read()))
-    for name, fit in _TRAINERS.items():
-        fit(cases, options.at).write().overwrite().save(lake.path(name))
+    with working_tables(spark) as store:
+        cases = store(failures.failure_cases(lake.silver.read(), lake.catalogue.read()))
+        for name, fit in _TRAINERS.items():
+            fit(cases, options.at).write().overwrite().save(lake.path(name))
 
 
 def live(spark: SparkSession, options: Namespace) -> None:

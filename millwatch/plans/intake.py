@@ -9,7 +9,8 @@ from millwatch.functions.times import time_column
 from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.messages import validate_messages
 from millwatch.operators.readings import with_event_types
-from millwatch.schemas import EVENT, MACHINE, MESSAGE, MESSAGE_KEY
+from millwatch.plans.lake import Lake
+from millwatch.schemas import EVENT, MACHINE, MESSAGE, MESSAGE_KEY, PLANT_LOGS
 from millwatch.session import cached, materialized
 from millwatch.sources.catalogue import validate_catalogue_lines
 from millwatch.sources.tables import Table
@@ -33,6 +34,12 @@ def import_events(events: DataFrame, bronze: Table, at: datetime) -> None:
     bronze.append(with_time_parts(typed.withColumn("ingested_at", time_column(at))))
 
 
+def merge_log(entries: DataFrame, lake: Lake, log: str) -> None:
+    """Add or replace entries of one of the ``PLANT_LOGS``; a load holds each number once."""
+    typed = entries.select(*(F.col(name).cast(kind) for name, kind in PLANT_LOGS[log].items()))
+    lake.logs[log].upsert(typed, typed.columns[:1])
+
+
 def screen_catalogue_lines(lines: DataFrame, rejected: Table) -> DataFrame:
     """Return the acceptable lines, typed, and replace ``rejected`` by the others."""
     verdicts = materialized(validate_catalogue_lines(lines))

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from millwatch.schemas import HOUR_COLUMNS
+from millwatch.schemas import HOUR_COLUMNS, PLANT_LOGS
 from millwatch.session import scratch_path
 from millwatch.sources.tables import DEFAULT_FORMAT, Table
 
@@ -28,6 +28,7 @@ class Lake:
         self.catalogue = self.table("catalogue/machines", partition_by=())
         self.catalogue_history = self.table("catalogue/history", partition_by=())
         self.rejected_lines = self.table("catalogue/rejected_lines", partition_by=())
+        self.logs = {name: self.table(f"logs/{name}", partition_by=()) for name in PLANT_LOGS}
         self.screened_events = self.table("intake/events")
         self.quarantine = self.table("intake/quarantine", partition_by=())
 

@@ -13,9 +13,11 @@ from millwatch.operators import (
     change_points,
     cofailures,
     early_warning,
+    effectiveness,
     feed_quality,
     fleet,
     kpis,
+    maintenance,
     reliability,
     sensors,
     sketches,
@@ -27,7 +29,8 @@ from millwatch.plans.lake import Lake
 from millwatch.schemas import DELIVERED_EVENT
 from millwatch.sources.tables import Table
 
-# Each of these takes its inputs by name: ``deliveries``, ``events``, ``machines`` and ``at``.
+# Each of these takes its inputs by name: ``deliveries``, ``events``, ``machines``, ``at``, and
+# the logs ``shifts``, ``orders`` and ``rejects``.
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
     for report in (
@@ -38,6 +41,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         early_warning.alert_ratio_sweep,
         early_warning.chattering_alerts,
         early_warning.pre_failure_profile,
+        effectiveness.equipment_effectiveness,
+        effectiveness.rejects_by_condition,
         energy.energy_baseline_model,
         feed_quality.arrival_delays,
         feed_quality.clock_faults,
@@ -54,6 +59,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         kpis.plant_kpi_rollup,
         kpis.rolling_machine_kpis,
         kpis.shift_kpis,
+        maintenance.incident_work_orders,
+        maintenance.repair_effects,
         regimes.operating_regimes,
         reliability.concurrent_failures,
         reliability.failure_causes,
@@ -92,6 +99,7 @@ def build_report(lake: Lake, name: str, at: datetime, since: datetime | None = N
         "events": lambda: read(lake.silver),
         "machines": lake.catalogue.read,
         "at": lambda: at,
+        **{log: table.read for log, table in lake.logs.items()},
     }
     needed = inspect.signature(REPORTS[name]).parameters
     return REPORTS[name](**{key: load() for key, load in inputs.items() if key in needed})

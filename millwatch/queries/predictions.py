@@ -10,7 +10,7 @@ from millwatch.operators.cleaning import in_period
 from millwatch.plans.lake import Lake
 from millwatch.queries.common import END_OF_RECORDING, SECOND_DAY
 from millwatch.schemas import HOUR_COLUMNS, READING_KEY
-from millwatch.session import materialized, scratch_path
+from millwatch.session import Store, materialized, scratch_path, working_tables
 from millwatch.sources.datasets import Dataset
 from millwatch.streaming import alerts
 
@@ -30,7 +30,8 @@ def stream_risk_warnings(
 ) -> DataFrame:
     """The warnings that the saved risk model raises on the stream of later readings."""
     data, lake = Dataset(spark, data_dir), Lake.in_scratch_space(spark)
-    failures.train_risk_model(_cases(data), split).save(lake.path("risk_model"))
+    with working_tables(spark) as store:
+        failures.train_risk_model(_cases(data, store), split).save(lake.path("risk_model"))
     model = failures.Model.load(lake.path("risk_model"))
     job = alerts.risk_warnings(in_period(data.delivery_stream(), split), data.machines, model, lake)
     return job.result().drop(*HOUR_COLUMNS)
@@ -80,5 +81,5 @@ def joint_anomaly_scores(
     return joint_anomalies.score_combinations(data.events(since=split), normal_states)
 
 
-def _cases(data: Dataset) -> DataFrame:
-    return materialized(failures.failure_cases(data.event_series(), data.machines()))
+def _cases(data: Dataset, store: Store = materialized) -> DataFrame:
+    return store(failures.failure_cases(data.event_series(), data.machines()))

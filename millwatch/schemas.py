@@ -81,6 +81,9 @@ QUALITY_REJECT = {
     "rejected_units": "int",
 }
 
+# The logs that other systems of the plant keep; each is keyed by its first column.
+PLANT_LOGS = {"shifts": PLANNED_SHIFT, "orders": WORK_ORDER, "rejects": QUALITY_REJECT}
+
 
 def ddl(schema: dict[str, str]) -> str:
     """Spell a mapping of column names to types as the DDL text that Spark's readers take."""

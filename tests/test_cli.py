@@ -68,6 +68,16 @@ def test_an_earlier_moment_hides_what_arrived_later(millwatch, lake, archive):
     assert lake.silver.count() == 0
 
 
+def test_loaded_work_orders_reach_a_report_once(millwatch, lake, archive, catalogue, tmp_path):
+    order = {"order_no": 1, "machine_id": "A", "starts_at": at(-9), "ends_at": at(0)}
+    write_table(tmp_path, "work_orders", [order | {"kind": "REPAIR"}])
+    millwatch("run", *archive, "--rebuild")
+    for _ in range(2):
+        millwatch("load-log", tmp_path / "work_orders.parquet", "orders")
+    millwatch("report", "repair_effects")
+    assert listed(lake.table("reports/repair_effects", ()).read(), "order_no") == [1]
+
+
 def test_following_refreshes_the_layers_at_each_tick(spark, millwatch, lake, archive, monkeypatch):
     def one_tick(_):
         spark.streams.active[0].processAllAvailable()
@@ -137,11 +147,11 @@ def test_a_query_prints_its_first_rows(millwatch, awkward, capsys):
     assert "unregistered" in capsys.readouterr().out
 
 
-def test_every_report_needs_only_what_a_lake_has():
+def test_every_report_needs_only_what_a_lake_has(lake):
     for report in reports.REPORTS.values():
         parameters = inspect.signature(report).parameters.values()
         required = {each.name for each in parameters if each.default is each.empty}
-        assert required <= {"deliveries", "events", "machines", "at"}
+        assert required <= {"deliveries", "events", "machines", "at", *lake.logs}
 
 
 def test_times_and_durations_are_parsed():
