@@ -192,3 +192,9 @@ def test_any_event_survives_the_wire_exactly(spark, rows):
 def test_published_messages_give_the_deliveries_back(spark, awkward):
     ingested = messages.parse_messages(publish_events(spark, awkward).select("value"))
     assert_same_table(ingested.select(*EVENT), Dataset(spark, awkward).deliveries().select(*EVENT))
+
+
+def test_a_number_in_a_text_field_keeps_its_value_but_not_its_spelling(spark):
+    sent = messages_of(spark, ['{"event_id": 1.50, "machine_id": 1e2, "status": 17}'])
+    parsed = listed(messages.parse_messages(sent), "event_id", "machine_id", "status")
+    assert parsed == [("1.5", "100.0", "17")]
