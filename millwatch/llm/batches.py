@@ -42,6 +42,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Like ``to_pylist``, without the cost of an Arrow scalar for each text."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -105,7 +110,7 @@ class Lexicon:
     It starts afresh when it holds ``capacity`` bytes, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 64 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 64 << 20):
         self._encode = encode
         self._capacity = capacity
         self._forget()
@@ -119,12 +124,12 @@ class Lexicon:
         encoded = pieces.flat.cast(pa.string()).dictionary_encode()
         entries = self._entries(encoded.dictionary)
         own = self._ids.take(entries)
-        bounds, codes = own.offsets.to_numpy(), encoded.indices.to_numpy()
-        counts = np.diff(bounds).take(codes)
-        offsets = offsets_of(counts).astype(np.int32)
-        places = np.repeat(bounds.take(codes) - offsets[:-1], counts)
-        places += np.arange(len(places), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets[pieces.offsets], own.values.take(places))
+        # Arrow gathers byte strings several times as fast as lists.
+        buffers = map(pa.py_buffer, [4 * own.offsets.to_numpy(), own.values.to_numpy()])
+        packed = pa.Array.from_buffers(pa.binary(), len(own), [None, *buffers])
+        _, bounds, content = packed.take(encoded.indices).buffers()
+        offsets = np.frombuffer(bounds, np.int32)[pieces.offsets] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(content, np.int32, offsets[-1]))
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where distinct pieces stand in the lexicon, once the new ones have been added."""
@@ -134,8 +139,7 @@ class Lexicon:
         entries[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._known) + np.arange(len(new))
-        parts = (new[at : at + 8192] for at in range(0, len(new), 8192))
-        learnt = (self._encode(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
+        learnt = (self._encode(new[at : at + 8192]) for at in range(0, len(new), 8192))
         self._ids = pa.concat_arrays([self._ids, *learnt])
         self._known = pa.concat_arrays([self._known, new])
         return entries

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.batches import Lexicon, Words, offsets_of, release_memory
+from millwatch.llm.batches import Lexicon, Words, as_strings, offsets_of, release_memory
 from millwatch.llm.frames import prepared
 from millwatch.session import materialized, working_tables
 
@@ -159,7 +159,8 @@ def _lexicon(ranks: bytes) -> Lexicon:
     merges = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_parsed(ranks), special_tokens={}
     )
-    return Lexicon(lambda new: pa.array(map(merges.encode_ordinary, new), pa.list_(pa.int32())))
+    ids = pa.list_(pa.int32())
+    return Lexicon(lambda new: pa.array(map(merges.encode_ordinary, as_strings(new)), ids))
 
 
 def _decoded(ranks: bytes, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,17 +16,25 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import compress, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from millwatch.llm.batches import Lexicon, Words, offsets_of, release_memory, split_words
+from millwatch.llm.batches import (
+    Lexicon,
+    Words,
+    as_strings,
+    offsets_of,
+    release_memory,
+    split_words,
+)
 from millwatch.llm.frames import keyed, prepared, with_offsets
 from millwatch.llm.range_coder import (
     BLOCK_IDS,
@@ -46,6 +54,8 @@ _INDEX = "_index"
 _FRAMES = "shard int, file string, position long, n_bytes long, n_documents long, n_tokens long"
 _IDS = pa.list_(pa.int32())
 _MARK = "~"
+# Latin, Greek and Cyrillic end here. No normal form joins two of their letters into one.
+_SIMPLE_SCRIPTS_END = 0x530
 _PROBE = "It's a  test:\tone\n2 three, (four) É well-known e.g. end!!"
 
 
@@ -71,7 +81,7 @@ def write_token_files(
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     load = partial(_tokenizer, definition, parse_special_tokens)
     tokenizer = load()
-    by_word = _piece_ids(tokenizer, _pieces(pa.array([_PROBE])).flat.to_pylist())
+    by_word = _PieceEncoder(tokenizer)(_pieces(pa.array([_PROBE])).flat)
     whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
     added = tokenizer.get_added_tokens_decoder().values()
     if by_word.flatten().to_pylist() != whole or not all(token.special for token in added):
@@ -126,16 +136,35 @@ def _pieces(texts: pa.Array) -> Words:
     return split_words(pa.Array.from_buffers(pa.large_string(), len(texts), [None, *buffers]))
 
 
-def _piece_ids(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
-    """A run of ASCII letters is one pre-token, so it can go straight to the tokenizer's model."""
-    is_plain = np.array([piece.isascii() and piece.isalpha() for piece in pieces])
-    plain, merge = compress(pieces, is_plain), tokenizer.model.tokenize
-    if tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a":
-        plain = map(str.lower, plain)
-    ids = pa.array([[token.id for token in merge(piece)] for piece in plain], _IDS)
-    if not is_plain.all():
-        ids = pa.concat_arrays([ids, _encoded_together(tokenizer, [*compress(pieces, ~is_plain)])])
-    return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+class _PieceEncoder:
+    """A run of simple letters is one pre-token, so it can go straight to the tokenizer's model.
+
+    The tokenizer itself is asked how it spells each letter, and whether it keeps it inside a word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._spellings = tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_SIMPLE_SCRIPTS_END))):
+            spelling = "".join(self._pre_tokens(letter))
+            if self._pre_tokens(f"a{letter}a{letter}") == [f"a{spelling}a{spelling}"]:
+                self._spellings[ord(letter)] = spelling
+        self._letters = "".join(map(chr, self._spellings))
+
+    def __call__(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece."""
+        is_plain = pc.binary_length(pc.utf8_ltrim(pieces, self._letters)).to_numpy() == 0
+        plain = " ".join(as_strings(pieces.filter(is_plain))).translate(self._spellings).split()
+        merged = list(map(self._tokenizer.model.tokenize, plain))
+        flat = np.array([token.id for tokens in merged for token in tokens], np.int32)
+        ids = pa.ListArray.from_arrays(offsets_of(list(map(len, merged))), flat)
+        if others := as_strings(pieces.filter(~is_plain)):
+            ids = pa.concat_arrays([ids, _encoded_together(self._tokenizer, others)])
+        return ids.take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
 
 def _encoded_together(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:
@@ -181,7 +210,7 @@ def _write_shard(
 def _tokenized(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    lexicon = Lexicon(partial(_piece_ids, tokenizer))
+    lexicon = Lexicon(_PieceEncoder(tokenizer))
     for batch in batches:
         lists = lexicon.ids(_pieces(batch["text"]))
         ends = lists.offsets.to_numpy()[1:]

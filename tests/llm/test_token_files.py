@@ -85,6 +85,16 @@ def test_files_hold_the_ids_of_the_whole_texts_in_order_of_id(spark, tmp_path, p
     assert len(list(folder.glob("*.tok"))) == 3
 
 
+def test_every_letter_is_spelled_as_the_tokenizer_spells_it(spark, tmp_path):
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    texts = [f"{x} {x}{x} a{x} {x}a {''.join(RANDOM.choice(letters, 4))}{x}" for x in letters]
+    write(documents(spark, texts), tmp_path)
+    tokenizer = Tokenizer.from_file(vocabulary_file(WORD_TOKENIZER))
+    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    expected = {number: ([*encoding.ids, 2],) for number, encoding in enumerate(encodings)}
+    assert by_id(read_token_files(spark, str(tmp_path)).select("doc_id", "ids")) == expected
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     write(documents(spark, []), tmp_path)
     assert read_token_files(spark, str(tmp_path)).count() == 0
