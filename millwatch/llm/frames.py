@@ -10,6 +10,10 @@ from millwatch.session import QUERY_SETTINGS, set_defaults
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The setting that bounds what the operators broadcast; 0 lets them shuffle instead.
+MAX_BROADCAST_ENTRIES = "spark.millwatch.maxBroadcastEntries"
+DEFAULT_MAX_BROADCAST_ENTRIES = 2_000_000
+
 # Spark's default lets one batch of long documents fill the memory of a Python worker.
 _SETTINGS = QUERY_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
@@ -42,15 +46,14 @@ def one_per_id(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
-def broadcast_if_few(
-    rows: DataFrame, entries: Column | int = 1, limit: int = 2_000_000
-) -> DataFrame:
-    """Broadcast a table if its rows hold at most ``limit`` entries, each of a few numbers.
+def broadcast_if_few(rows: DataFrame, entries: Column | int = 1) -> DataFrame:
+    """Broadcast a table with at most ``MAX_BROADCAST_ENTRIES`` entries, each of a few numbers.
 
     Joining it with documents then leaves their texts where they are. A larger one is shuffled.
     """
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ENTRIES, str(DEFAULT_MAX_BROADCAST_ENTRIES))
     total = rows.agg(F.sum(F.lit(entries))).first()[0] or 0
-    return F.broadcast(rows) if total <= limit else rows
+    return F.broadcast(rows) if total <= int(limit) else rows
 
 
 def words(text: str | Column) -> Column:
