@@ -1,10 +1,13 @@
 """The silver and gold jobs. Each can be repeated, after a crash too, with the same result."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from millwatch.functions.times import HOUR
 from millwatch.operators import cleaning
@@ -19,7 +22,10 @@ log = logging.getLogger(__name__)
 
 
 class RunReport(NamedTuple):
-    """What one run read. Gold also tells its size afterwards; silver is too large to count."""
+    """What one run read. Gold also tells its size afterwards; silver is too large to count.
+
+    Input rows are counted as they are read, so those read again for a lost executor count again.
+    """
 
     layer: str
     run_at: datetime
@@ -54,9 +60,8 @@ def refresh_silver(
     input_rows = 0
     if bronze.exists():
         recent = _recent_deliveries(bronze, at, lookback)
-        input_rows = recent.count()
-        if input_rows:
-            silver.upsert(to_silver(recent, at, machines), EVENT_KEY)
+        clean = partial(to_silver, at=at, machines=machines)
+        input_rows = _refresh(recent, clean, partial(silver.upsert, keys=EVENT_KEY))
     return _logged(RunReport("silver", at, input_rows))
 
 
@@ -72,9 +77,8 @@ def refresh_gold(
     if silver.exists():
         known = cleaning.known_at(silver.read(since=at - lookback), at)
         recent = cleaning.filter_time_range(known, at, lookback, whole_hours)
-        input_rows = recent.count()
-        if input_rows:
-            gold.upsert(hourly_kpis(recent), KPI_KEY, upsert_fixed)
+        store = partial(gold.upsert, keys=KPI_KEY, merge=upsert_fixed)
+        input_rows = _refresh(recent, hourly_kpis, store)
     return _logged(RunReport("gold", at, input_rows, gold.count()))
 
 
@@ -139,6 +143,19 @@ def _recent_deliveries(bronze: Table, at: datetime, lookback: timedelta) -> Data
     return cleaning.filter_lookback(known, at, lookback)
 
 
+def _refresh(
+    recent: DataFrame, derive: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], None]
+) -> int:
+    """Store what is derived from the recent rows, if anything, and count them in the same scan."""
+    read = Observation()
+    with cached(derive(recent.observe(read, F.count("*").alias("rows")))) as derived:
+        if not derived.count():
+            # Spark drops the observation along with a plan that turns out to be empty.
+            return recent.count()
+        store(derived)
+    return read.get["rows"]
+
+
 def _logged(report: RunReport) -> RunReport:
     log.info("%s", report)
     return report

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millwatch.functions.times import HOUR, MINUTE, SECOND, utc_now
+from millwatch.operators.cleaning import with_time_parts
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.plans import end_to_end, layers
 from millwatch.plans.intake import screen_messages
@@ -71,6 +72,20 @@ def test_an_empty_window_succeeds_and_writes_nothing(lake, topic):
     assert not Path(lake.path("silver")).exists() and not Path(lake.path("gold")).exists()
 
 
+def test_a_window_of_incomplete_rows_is_counted_though_nothing_is_stored(spark, lake):
+    lake.bronze.append(with_time_parts(events_of(spark, event("a", 0, None), event("b", 1, None))))
+    assert layers.refresh_silver(lake.bronze, lake.silver, at(30)).input_rows == 2
+    assert not lake.silver.exists()
+
+
+def test_input_is_counted_when_no_stored_event_matches(spark, lake):
+    deliveries = events_of(spark, event("early", 0), event("late", 120), event("late", 121))
+    lake.bronze.append(with_time_parts(deliveries))
+    runs = [layers.refresh_silver(lake.bronze, lake.silver, at(minute)) for minute in (30, 150)]
+    assert [run.input_rows for run in runs] == [1, 2]
+    assert listed(lake.silver.read(), "event_id") == ["early", "late"]
+
+
 def test_a_topic_without_messages_is_no_error(lake, tmp_path):
     (tmp_path / "quiet").mkdir()
     quiet = TextTopic(str(tmp_path / "quiet"))
