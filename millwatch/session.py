@@ -136,7 +136,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has too few splits to keep the cluster busy."""
+    """Deal out the rows of files that have too few splits to keep the cluster busy."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 

@@ -40,8 +40,9 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a broker; needs Spark's Kafka connector on the class path.
 
-    A stream without a checkpoint starts at the newest offset. ``options`` go to the connector
-    and override the defaults.
+    A stream without a checkpoint starts at the newest offset. However few partitions the topic has,
+    their offset ranges are split over all cores, so payloads need no shuffle to be parsed in
+    parallel. ``options`` go to the connector and override the defaults.
     """
 
     servers: str
@@ -51,24 +52,25 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
         reader = spark.readStream.format("kafka")
-        return from_kafka_records(reader.load(**self.consumer_options("latest")))
+        return from_kafka_records(reader.load(**self.consumer_options(spark, "latest")))
 
     def replay(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
         reader = spark.read.format("kafka")
-        return from_kafka_records(reader.load(**self.consumer_options("earliest")))
+        return from_kafka_records(reader.load(**self.consumer_options(spark, "earliest")))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the values without keys, which spreads a busy machine over all partitions."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.select("value").write.format("kafka").save(**options)
 
-    def consumer_options(self, start: str) -> dict[str, str]:
+    def consumer_options(self, spark: SparkSession, start: str) -> dict[str, str]:
         """The connector's options for reading from the ``earliest`` or ``latest`` offset."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **RESILIENT_CONSUMER,
             **self.options,
         }

@@ -33,6 +33,7 @@ def test_a_kafka_stream_starts_at_the_newest_offset_and_outlasts_outages(spark,
     options = load.call_args.kwargs
     assert (options["subscribe"], options["startingOffsets"]) == ("machine_events", "latest")
     assert (options["failOnDataLoss"], options["kafka.request.timeout.ms"]) == ("false", "60000")
+    assert int(options["minPartitions"]) == spark.sparkContext.defaultParallelism
 
 
 def test_a_kafka_replay_starts_at_the_oldest_offset_and_own_options_win(spark, kafka_records):
