@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwatch.models.loads import LOADS, grid_cell, with_plausible_loads
 from millwatch.schemas import READING_KEY
-from millwatch.session import materialized
+from millwatch.session import working_tables
 
 Centre = list[float]
 
@@ -28,10 +28,12 @@ def operating_regimes(
     events: DataFrame, machines: DataFrame, regimes: int = 3, seed: int = 1
 ) -> DataFrame:
     """Each plausible event with its regime, numbered from 1 by rising energy load, and centre."""
-    points = materialized(with_plausible_loads(events, machines).select(*READING_KEY, *LOADS))
-    centres = _settle(points, _search_grid(points, regimes, seed), regimes)
+    plausible = with_plausible_loads(events, machines)
+    with working_tables(events.sparkSession) as store:
+        points = store(plausible.select(*LOADS))
+        centres = _settle(points, _search_grid(points, regimes, seed), regimes)
     centre = F.lit(centres)[F.col("regime") - 1]
-    return points.withColumn("regime", _nearest(centres)).select(
+    return plausible.withColumn("regime", _nearest(centres)).select(
         *READING_KEY,
         "regime",
         *(centre[axis].alias(name) for axis, name in enumerate(_CENTRE_COLUMNS)),
