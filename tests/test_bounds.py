@@ -14,7 +14,8 @@ from millwatch.operators import (
     sensors,
     usage,
 )
-from tests.rows import at, event, events_of, listed, machine, machines_of
+from tests.comparing import close_to
+from tests.rows import at, event, events_of, listed, machine, machines_of, messages_of
 
 TICK = 1 / 60_000_000
 
@@ -120,6 +121,11 @@ def test_the_grid_bridges_exactly_half_an_hour_and_no_more(series):
     assert listed(found, "grid_time") == [at(minute) for minute in range(0, 30, 5)]
 
 
+def test_a_grid_time_belongs_to_the_span_that_starts_there(series):
+    found = usage.sensor_resample(series((1, "OK"), (5, "OK"), (10, "OK")))
+    assert listed(found, "grid_time") == [at(5)]
+
+
 def test_the_earliest_of_equal_quarter_hours_is_the_peak(series, hall):
     readings = series((15 - TICK, "OK"), *((x, "OK", who) for x in (15, 30) for who in "AB"))
     found = usage.peak_power_demand(readings, hall)
@@ -160,3 +166,148 @@ def test_a_superseded_row_counts_in_its_own_hour(spark):
     rows = event("e", 60 - TICK), event("e", 60), event("e", 60), event("f", 60, None)
     found = feed_quality.layer_reconciliation(events_of(spark, *rows))
     assert listed(found, *found.columns[:5]) == [(at(0), 1, 0, 1, 0), (at(60), 3, 1, 1, 1)]
+
+
+def test_a_reading_with_a_successor_at_the_same_time_holds_for_no_time(series):
+    assert usage.energy_consumption(series((5, "OK"), (5, "OK"))).isEmpty()
+
+
+def test_consecutive_failures_are_one_incident_and_silence_is_no_uptime(series, hall):
+    readings = series((0, "OK"), (30, "FAILURE"), (45, "FAILURE"), (60, "ALERT"), (500, "FAILURE"))
+    found = reliability.reliability_by_maker(readings, hall)
+    assert listed(found, *found.columns[2:]) == [(3, 2, 1.0, 0.5, 0.5, 0.25)]
+
+
+def test_a_reading_right_at_its_limit_explains_no_failure(spark, hall):
+    levels = [(0, "A", 100.0, 4.0), (0, "B", 100.5, 4.0), (0, "C", 101.0, 5.0), (1, "C", 60.0, 5.0)]
+    rows = (event("e", *x[:2], status="FAILURE", temperature=x[2], vibration=x[3]) for x in levels)
+    found = reliability.failure_causes(events_of(spark, *rows), hall)
+    assert listed(found, "cause") == ["both", "temperature", "unexplained"]
+
+
+def test_downtime_is_priced_by_credible_counts_and_positive_power(spark):
+    running = [event("e", minute, production_count=n) for minute, n in ((0, 5), (15, 6), (60, 1))]
+    troubled = event("e", 30, status="ALERT"), event("e", 45, status="FAILURE", energy_kw=-1.0)
+    found = usage.downtime_costs(events_of(spark, *running, *troubled))
+    assert listed(found, *found.columns[2:]) == [(6, 0.5, 0.5, 1.0, 6.0)]
+
+
+def test_a_repeated_delivery_is_no_collision(spark):
+    rows = event("resent", 0), event("resent", 0), event("shared", 0), event("shared", 0, "B")
+    found = feed_quality.event_id_collisions(events_of(spark, *rows, event("resent", None)))
+    assert listed(found, *found.columns[:4]) == [("shared", 2, 2, 2)]
+
+
+def test_a_reading_as_old_as_the_lookback_is_still_taken(spark):
+    deliveries = events_of(spark, *(event("e", x, ingested_at=at(4.5)) for x in (0, -TICK)))
+    found = feed_quality.lookback_sweep(deliveries, minutes=(5, 15))
+    assert listed(found, *found.columns) == [(5, 2, 1, 0.5), (15, 2, 0, 0.0)]
+    assert feed_quality.lookback_sweep(events_of(spark)).isEmpty()
+
+
+def test_a_clock_may_lead_by_a_minute_and_lag_by_a_year(spark):
+    leads = {"A": 1, "B": 1 + TICK, "C": -365 * 1440, "D": -365 * 1440 - TICK}
+    rows = (event("e", lead, who, ingested_at=at(0)) for who, lead in leads.items())
+    found = feed_quality.clock_faults(events_of(spark, *rows))
+    assert listed(found, "machine_id", "early_rows", "reset_rows") == [("B", 1, 0), ("D", 0, 1)]
+
+
+def test_one_missing_offset_is_a_gap(spark):
+    messages = messages_of(spark, ["", ""]).union(messages_of(spark, [""], first=3))
+    gaps = feed_quality.topic_offset_gaps(messages)
+    assert listed(gaps, "first_missing", "last_missing", "missing_messages") == [(2, 2, 1)]
+    assert listed(feed_quality.offset_coverage(messages), "lost_messages") == [1]
+
+
+def test_an_anomaly_needs_ten_earlier_readings_and_over_three_deviations(spark):
+    usual = [58.5, 58.5, 61.5, 61.5, *[60.0] * 6]
+    levels = {"A": [*usual, 63.0], "B": [*usual, 63.5], "C": [*usual[1:], 99.0]}
+    rows = (event("e", n, who, temperature=x) for who in levels for n, x in enumerate(levels[who]))
+    found = sensors.sensor_anomalies(events_of(spark, *rows))
+    assert listed(found, "machine_id", "z_score") == [("B", close_to(3.5))]
+
+
+def test_a_trend_needs_three_times_and_a_level_at_the_limit_has_none_left(spark, hall):
+    levels = {"A": [70.0, 80.0, 90.0], "B": [100.0] * 3, "C": [70.0, 80.0]}
+    rows = (event("e", 60 * n, x, temperature=t) for x in levels for n, t in enumerate(levels[x]))
+    found = sensors.trend_to_limit(events_of(spark, *rows), hall, at(120))
+    found = found.where("sensor = 'temperature'")
+    assert listed(found, "machine_id", "hours_to_limit") == [("A", close_to(1.0)), ("B", 0.0)]
+
+
+def test_a_constant_sensor_correlates_with_nothing(spark):
+    rows = (event("e", x, temperature=x, vibration=4 - x, energy_kw=0.1) for x in (1.0, 2.0, 3.0))
+    found = sensors.sensor_correlations(events_of(spark, *rows))
+    assert listed(found, *found.columns[2:]) == [(close_to(-1.0), None, None)]
+
+
+def test_no_outlier_lies_right_at_the_bound_or_among_peers_without_spread(spark, hall):
+    levels = [("A", 60.0, 2.0, 2.0), ("B", 60.0, 2.125, 4.0), ("C", 90.0, 4.0, 8.0)]
+    rows = (event("e", 0, who, temperature=t, vibration=v, energy_kw=e) for who, t, v, e in levels)
+    found = sensors.peer_outliers(events_of(spark, *rows), hall, max_z_score=2 * sensors.MAD_TO_Z)
+    assert listed(found.where("is_outlier"), "machine_id", "sensor") == [("C", "vibration")]
+
+
+def test_three_single_alerts_chatter_and_a_double_one_does_not_count(series):
+    alerts = {"A": (1, 3, 5), "B": (1, 3, 5, 6)}
+    entries = ((n, "ALERT" if n in alerts[who] else "OK", who) for who in alerts for n in range(8))
+    found = early_warning.chattering_alerts(series(*entries))
+    assert listed(found, "machine_id", "alerts", "fleeting_alerts") == [("A", 3, 3)]
+
+
+def test_an_alert_escalates_within_exactly_half_an_hour_but_not_at_once(series):
+    readings = series((-TICK, "ALERT"), (0, "ALERT"), (0, "ALERT"), (30, "ALERT"), (30, "FAILURE"))
+    found = early_warning.alert_escalations(early_warning.trouble_signals(readings))
+    assert listed(found, "alert_at", "lead_seconds") == [(at(0), 1800.0)]
+
+
+def test_a_session_outlasts_exactly_half_an_hour_of_silence(series):
+    pieces = activity.session_pieces(series((0, "OK"), (30, "OK"), (60 + TICK, "OK")))
+    found = activity.merge_sessions(pieces)
+    assert listed(found, "ended_at", "readings") == [(at(30), 2), (at(60 + TICK), 1)]
+
+
+def test_a_sliding_window_includes_its_start_but_not_its_end(series, hall):
+    found = fleet.sliding_health(series((0, "OK"), (60 - TICK, "OK")), hall)
+    expected = [(at(minute), 2 if minute == 0 else 1) for minute in range(-55, 60, 5)]
+    assert listed(found, "window_start", "readings") == expected
+
+
+def test_a_status_changes_only_above_its_share_of_the_limit(spark, hall):
+    readings = events_of(spark, *(event("e", 0, temperature=x) for x in (90.0, 100.0, None)))
+    found = fleet.status_agreement(readings, hall)
+    assert listed(found, "derived_status") == ["ALERT", "OK", "UNDECIDED"]
+
+
+def test_a_null_id_or_time_never_gives_the_latest_state(spark):
+    rows = event(None, 5, temperature=99.0), event("a", 5), event("b", 5 - TICK), event("c", None)
+    assert listed(fleet.latest_machine_state(events_of(spark, *rows)), "event_id") == ["a"]
+
+
+def test_a_sender_without_a_time_still_reports(series, hall):
+    found = fleet.catalogue_coverage(series((None, "OK"), (0, "OK", "a"), (0, "OK", None)), hall)
+    assert listed(found, "coverage") == ["reporting", "silent", "silent", "unregistered"]
+
+
+def test_the_night_shift_runs_from_ten_until_just_before_six(series, hall):
+    minutes = (-120 - TICK, -120, 360 - TICK, 360)
+    found = kpis.shift_kpis(series(*((x, "OK") for x in minutes)), hall)
+    assert listed(found, "shift_start", "readings") == [(at(-600), 1), (at(-120), 2), (at(360), 1)]
+
+
+def test_the_hour_grid_carries_nothing_in_from_outside(series, hall):
+    found = kpis.kpi_hour_grid(series((-TICK, "OK"), (60, "OK"), (180, "OK")), hall, at(0), hours=3)
+    hours = listed(found.where("machine_id = 'A'"), "hour_start", "readings", "carried_temperature")
+    assert hours == [(at(0), 0, None), (at(60), 1, 60.0), (at(120), 0, 60.0)]
+
+
+def test_equally_inefficient_machines_are_placed_by_their_ids(series, hall):
+    readings = series(*((0, "OK", who) for who in "AACB"))
+    found = kpis.least_efficient_machines(readings, hall, places=2)
+    assert listed(found, "place", "machine_id") == [(1, "B"), (2, "C")]
+
+
+def test_an_unknown_location_is_not_the_whole_fleet(series, hall):
+    found = kpis.plant_kpi_rollup(series((0, "OK"), (0, "OK", "Z")), hall).where("location IS NULL")
+    levels = dict(listed(found, "level", "readings"))
+    assert levels == {"fleet": 2, "location": 1, "type": 1, "machine": 1}

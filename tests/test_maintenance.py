@@ -47,6 +47,28 @@ def test_a_shift_counts_from_its_start_to_before_its_end_without_planned_stops(s
     ]
 
 
+def test_a_shift_needs_a_length_and_its_performance_a_cycle_time(spark):
+    found = effectiveness.equipment_effectiveness(
+        events_of(spark, event("first", 0), event("last", 30)),
+        periods(spark, schemas.PLANNED_SHIFT, (0, 30, 0.0), (10, 10, 60.0)),
+        rejects(spark),
+        periods(spark, schemas.WORK_ORDER),
+    )
+    assert listed(found, "shift_no", *found.columns[-4:]) == [(0, 1.0, None, 1.0, None)]
+
+
+def test_a_drop_belongs_to_repairs_that_end_up_to_two_hours_away(spark):
+    readings = (event("e", 60 * n, vibration=3.5 if n < 12 else 1.0) for n in range(24))
+    orders = ((0, end, "REPAIR") for end in (599.99, 600, 840, 840.01))
+    found = maintenance.repair_effects(
+        events_of(spark, *readings),
+        machines_of(spark, machine("A")),
+        periods(spark, schemas.WORK_ORDER, *orders),
+    )
+    expected = [None, at(720), at(720), None]
+    assert listed(found, "order_no", "drop_at") == list(enumerate(expected))
+
+
 def test_an_incident_goes_to_the_earliest_order_that_covers_it_in_time(spark):
     starts = range(0, 1000, 200)
     readings = [event(f"f{x}", x, status="FAILURE") for x in starts]
