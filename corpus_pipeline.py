@@ -5,6 +5,9 @@ the last return the columns that they were given, extra ones included, whatever
 empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from millwatch.llm.minhash_dedup import drop_near_duplicates
 from millwatch.llm.mixing import in_training_order
 from millwatch.llm.queries import BYTE_RANKS, standard_mix, vocabulary_file
 from millwatch.llm.substring_dedup import cut_repeated_spans
-from millwatch.session import materialized, working_tables
+from millwatch.session import Store, build_session, materialized, working_tables
+from millwatch.sources.files import Location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +85,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, handing each result on as Parquet."""
+    with working_tables(spark) as store:
+        return materialized(_through_stages(spark, sf_dir, store))
+
+
+def export(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Store what :func:`run` returns in a new or empty folder, as files in training order."""
+    Location(spark, folder).make_empty_folder()
+    with working_tables(spark) as store:
+        tokens = store(_through_stages(spark, sf_dir, store))
+        tokens.orderBy("read_order").drop("read_order").write.parquet(folder, mode="append")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line."""
+    parser = ArgumentParser(description="Turn raw documents into token ids in training order.")
+    parser.add_argument("dataset", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new or empty folder for the token ids, as Parquet")
+    options = parser.parse_args(arguments)
+    export(build_session("corpus-pipeline"), options.dataset, options.output)
+
+
+def _through_stages(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (_, last) = STAGES
-    with working_tables(spark) as store:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialized(last(spark, docs, sf_dir))
+    for _, stage in earlier:
+        docs = store(stage(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -65,6 +66,17 @@ def test_the_tokens_are_those_of_the_mix_in_its_order(results):
     assert tokens.orderBy("read_order").select("doc_id", decoded).collect() == stored.collect()
 
 
+def test_the_job_stores_tokens_in_training_order_and_overwrites_nothing(results, tmp_path):
+    results[0].write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "tokens")]
+    corpus_pipeline.main(arguments)
+    files = sorted((tmp_path / "tokens").glob("*.parquet"))
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert stored == results[-1].orderBy("read_order").drop("read_order").toArrow().to_pylist()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_a_corpus_without_usable_text_gives_no_rows(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
