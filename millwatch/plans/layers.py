@@ -14,6 +14,7 @@ from millwatch.operators import cleaning
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.operators.merge import matching, not_matching, upsert_evolving, upsert_fixed
 from millwatch.operators.readings import enrich_with_machines, with_event_types
+from millwatch.operators.sieve import key_hash, sift
 from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Table
@@ -125,17 +126,21 @@ def apply_corrections(
     silver.recover()
     with cached(to_silver(corrections, at, machines)) as changes:
         silver.create(changes.schema)
-        replaced = matching(silver.read(), changes, EVENT_KEY)
+        # Once the cache is filled its size is known, by which Spark decides on a broadcast.
+        changes.count()
+        replaced = matching(silver.read(), changes, EVENT_KEY).select(key_hash(EVENT_KEY), *KPI_KEY)
         entered_or_left = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
-        with cached(entered_or_left.distinct()) as affected:
+        with cached(replaced), cached(entered_or_left.distinct()) as affected:
             hours = silver.partitions_of(affected)
-            stored = silver.read_partitions(hours)
-            corrected = upsert_fixed(stored.select(*EVENT), changes, EVENT_KEY)
-            redone = matching(hourly_kpis(corrected), affected, KPI_KEY)
+            contested, untouched = sift(silver.read_partitions(hours), replaced, EVENT_KEY)
+            corrected = upsert_fixed(contested.select(*EVENT), changes, EVENT_KEY)
+            events = corrected.unionByName(untouched.select(*EVENT))
+            redone = matching(hourly_kpis(events), affected, KPI_KEY)
             gold.create(redone.schema)
             unaffected = not_matching(gold.read_partitions(hours), affected, KPI_KEY)
             gold.replace_partitions(unaffected.unionByName(redone), hours)
-            silver.replace_partitions(upsert_evolving(stored, changes, EVENT_KEY), hours)
+            merged = upsert_evolving(contested, changes, EVENT_KEY)
+            silver.replace_partitions(merged, hours, carried_over=untouched)
 
 
 def _recent_deliveries(bronze: Table, at: datetime, lookback: timedelta) -> DataFrame:

@@ -150,15 +150,20 @@ class Table:
         partitions: Sequence[str],
         batch: Batch | None = None,
         keep_layout: bool = False,
+        carried_over: DataFrame | None = None,
     ) -> None:
         """Store ``rows`` in place of the content of the named partitions, which may empty some.
 
         Rows of other partitions are added to these, and all may be computed from the table itself.
         With ``keep_layout``, the caller has already arranged them as one Spark partition per file.
+        ``carried_over`` are further rows, read from the named partitions, that stay as they are.
+        Their files have gathered them already, so they are copied without a shuffle.
         """
         self.recover()
         schema = _widened(self._schema(), rows.schema) if self.exists() else rows.schema
         arranged = rows if keep_layout else self._clustered(rows)
+        if carried_over is not None:
+            arranged = arranged.unionByName(carried_over, allowMissingColumns=True)
         self._change(arranged, partitions, self._next_properties(schema, batch))
 
     def upsert(
