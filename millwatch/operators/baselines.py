@@ -4,10 +4,14 @@ Clipping repeats until it discards nothing, and only ever trims the two ends of
 Spark therefore reduces each sensor's readings to a fine histogram, and a task trims whole buckets
 off it. Only when a cut would divide a bucket is another pass over that sensor's readings needed, so
 the result is exact however many there are.
+
+A histogram saves nothing for a machine with no more events than it has buckets. Such a machine's
+readings are gathered as they are and settled in one pass.
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -16,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.operators.readings import per_sensor
+from millwatch.operators.series import rows_per_slice
 from millwatch.schemas import SENSORS, ddl
-from millwatch.session import materialized, ship_with_tasks, working_tables
+from millwatch.session import Store, materialized, ship_with_tasks, working_tables
 
 ship_with_tasks(__name__)
 
 HISTOGRAM_BUCKETS = 1 << 15
 
+_SLICES_PER_TASK = 10
 _KEY = ["machine_id", "sensor"]
 _CARRIED = [*_KEY, "readings", "rounds"]
 _BASELINE = {
@@ -45,42 +51,99 @@ def robust_sensor_baselines(
 
     ``rounds`` counts the repetitions that discarded something.
     """
-    statistics = (F.count, F.avg, F.var_pop, F.min, F.max)
-    summary = F.array(*(statistic("reading") for statistic in statistics)).alias("summary")
     with working_tables(events.sparkSession) as store:
-        values = store(events.select("machine_id", *SENSORS))
-        readings = per_sensor(values, reading=F.col).select(*_KEY, "reading").dropna()
-        unsettled = store(
-            readings.groupBy(*_KEY).agg(
-                F.count("*").alias("readings"),
-                F.lit(0).alias("rounds"),
-                F.min("reading").alias("low"),
-                F.max("reading").alias("high"),
+        values = store(events.select("machine_id", *SENSORS).dropna(subset="machine_id"))
+        sizes = values.groupBy("machine_id").agg(F.count("*").alias("events"))
+        busy = store(sizes.where(F.col("events") > buckets))
+        busy_events = busy.agg(F.sum("events")).first()[0] or 0
+
+        quiet = values.join(busy, "machine_id", "left_anti")
+        tasks = _task_count(values, values.count() - busy_events)
+        settled = [_clip_directly(quiet.repartition(tasks, "machine_id"), sigmas)]
+        if busy_events:
+            # A task holds a bucket for nearly every reading at worst, so it gets only a few slices.
+            slices = F.ceil(F.col("events") / rows_per_slice(values))
+            sliced = (
+                values.withColumn("position", F.hash("_metadata.file_name", "_metadata.row_index"))
+                .join(busy, "machine_id")
+                .repartition(
+                    _task_count(values, busy_events), "machine_id", F.pmod("position", slices)
+                )
             )
+            settled += _clip_in_passes(sliced, sigmas, buckets, store)
+        return materialized(reduce(DataFrame.union, settled))
+
+
+def _task_count(values: DataFrame, events: int) -> int:
+    """Enough tasks that the share of each stays the same however many events there are."""
+    needed = math.ceil(events / (_SLICES_PER_TASK * rows_per_slice(values)))
+    return max(needed, values.sparkSession.sparkContext.defaultParallelism)
+
+
+def _clip_directly(values: DataFrame, sigmas: float) -> DataFrame:
+    """The baselines of machines with few events, from the lists of their readings."""
+    lists = values.groupBy("machine_id").agg(
+        *(F.collect_list(F.when(~F.isnan(name), F.col(name))).alias(name) for name in SENSORS)
+    )
+    return (
+        per_sensor(lists, numbers=F.col)
+        .select(*_KEY, F.size("numbers").alias("readings"), F.lit(0).alias("rounds"), "numbers")
+        .where(F.col("readings") > 0)
+        .mapInPandas(partial(_clip_each, to_buckets=_by_value, sigmas=sigmas), ddl(_PROGRESS))
+        .select(*_BASELINE)
+    )
+
+
+def _clip_in_passes(
+    values: DataFrame, sigmas: float, buckets: int, store: Store
+) -> list[DataFrame]:
+    """The baselines that each pass over the readings settles by their histograms."""
+    statistics = (F.count, F.avg, F.var_pop, F.min, F.max)
+    summary = F.array(*(statistic("reading") for statistic in statistics)).alias("summary")
+    readings = per_sensor(values, reading=F.col).select(*_KEY, "reading").dropna()
+    unsettled = store(
+        readings.groupBy(*_KEY).agg(
+            F.count("*").alias("readings"),
+            F.lit(0).alias("rounds"),
+            F.min("reading").alias("low"),
+            F.max("reading").alias("high"),
         )
-        passes = []
-        while not passes or not unsettled.isEmpty():
-            bucket = F.width_bucket("reading", "low", "high", buckets).alias("bucket")
-            clipped = store(
-                readings.join(unsettled, _KEY)
-                .where(F.col("reading").between(F.col("low"), F.col("high")))
-                .groupBy(*_CARRIED, bucket)
-                .agg(summary)
-                .groupBy(*_CARRIED)
-                .agg(F.flatten(F.collect_list("summary")).alias("histogram"))
-                .mapInPandas(partial(_clip_histograms, sigmas=sigmas), ddl(_PROGRESS))
-            )
-            passes.append(clipped.where(F.isnull("low")).select(*_BASELINE))
-            unsettled = clipped.where(F.isnotnull("low"))
-        return materialized(reduce(DataFrame.union, passes))
+    )
+    passes = []
+    while not unsettled.isEmpty():
+        bucket = F.width_bucket("reading", "low", "high", buckets).alias("bucket")
+        clipped = store(
+            readings.join(unsettled, _KEY)
+            .where(F.col("reading").between(F.col("low"), F.col("high")))
+            .groupBy(*_CARRIED, bucket)
+            .agg(summary)
+            .groupBy(*_CARRIED)
+            .agg(F.flatten(F.collect_list("summary")).alias("numbers"))
+            .mapInPandas(partial(_clip_each, to_buckets=_by_summary, sigmas=sigmas), ddl(_PROGRESS))
+        )
+        passes.append(clipped.where(F.isnull("low")).select(*_BASELINE))
+        unsettled = clipped.where(F.isnotnull("low"))
+    return passes
+
+
+def _by_value(readings: np.ndarray) -> np.ndarray:
+    """One bucket per distinct reading, which no cut can divide."""
+    value, count = np.unique(readings, return_counts=True)
+    return np.array([count, value, np.zeros_like(value), value, value])
+
+
+def _by_summary(summaries: np.ndarray) -> np.ndarray:
+    return summaries.reshape(-1, 5).T
 
 
-def _clip_histograms(batches: Iterator[pd.DataFrame], sigmas: float) -> Iterator[pd.DataFrame]:
+def _clip_each(
+    batches: Iterator[pd.DataFrame], to_buckets: Callable[[np.ndarray], np.ndarray], sigmas: float
+) -> Iterator[pd.DataFrame]:
     for batch in batches:
         outcomes = [
-            known | _clip(histogram.reshape(-1, 5).T, sigmas, known["rounds"])
-            for known, histogram in zip(
-                batch[_CARRIED].to_dict("records"), batch["histogram"], strict=True
+            known | _clip(to_buckets(numbers), sigmas, known["rounds"])
+            for known, numbers in zip(
+                batch[_CARRIED].to_dict("records"), batch["numbers"], strict=True
             )
         ]
         yield pd.DataFrame(outcomes, columns=list(_PROGRESS))
