@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.limits import has_status
 from millwatch.functions.times import HOUR, as_utc, floor_moment, hour_parts, time_column
+from millwatch.operators.sieve import key_hash, sift
 from millwatch.schemas import EVENT_KEY, FAILURE, HOUR_COLUMNS
 
 
@@ -37,12 +38,23 @@ def keep_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def clean_events(deliveries: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
+def clean_events(
+    deliveries: DataFrame, keys: Sequence[str] = EVENT_KEY, in_place: bool = False
+) -> DataFrame:
     """The newest complete version of each event.
 
     Incomplete rows go first, so that a broken copy never displaces a good one.
+
+    ``in_place`` gives the same rows, but shuffles only the keys' hashes and the events that may
+    have several versions. It suits rows that are shuffled again to be stored. The deliveries are
+    then read three times and must be the same each time, which rules out a stream.
     """
-    return keep_newest(drop_incomplete(deliveries), keys)
+    complete = drop_incomplete(deliveries)
+    if not in_place:
+        return keep_newest(complete, keys)
+    repeated = complete.groupBy(key_hash(keys)).count().where(F.col("count") > 1)
+    versions, single = sift(complete, repeated, keys)
+    return keep_newest(versions, keys).unionByName(single)
 
 
 def flag_failures(events: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def to_silver(deliveries: DataFrame, at: datetime, machines: DataFrame | None =
     events = (
         deliveries.drop(*MESSAGE_KEY, *HOUR_COLUMNS)
         .transform(with_event_types)
-        .transform(cleaning.clean_events)
+        .transform(cleaning.clean_events, in_place=True)
         .transform(cleaning.with_time_parts)
         .transform(cleaning.flag_failures)
         .transform(cleaning.stamp_processed, at)

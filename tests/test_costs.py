@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwatch.operators import sieve
+from millwatch.operators.cleaning import clean_events
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.plans import layers
+from millwatch.sources.datasets import Dataset
 from tests.comparing import assert_same_table
 from tests.costs import costs_of
 from tests.rows import at, event, events_of, listed
@@ -56,3 +58,18 @@ def test_corrections_do_not_shuffle_the_events_that_stay(spark, lake, bulky):
     assert costs.shuffled_bytes < ALL_NOTES / 10
     assert lake.silver.count() == EVENTS + 1
     assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
+
+
+def test_a_rebuild_shuffles_an_event_with_one_version_once(spark, lake, bulky):
+    deliveries = bulky.unionByName(events_of(spark, event("0", 130)))
+    costs = costs_of(spark, lambda: layers.rebuild_silver(deliveries, lake.silver, at(200)))
+    assert costs.shuffled_bytes < 1.3 * ALL_NOTES
+    assert lake.silver.count() == EVENTS
+    assert listed(lake.silver.read().where("event_id = '0'"), "hour") == [2]
+
+
+@pytest.mark.parametrize("word_bits", [1, 20], ids=["full", "roomy"])
+def test_cleaning_in_place_keeps_the_same_events(spark, awkward, monkeypatch, word_bits):
+    monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
+    deliveries = Dataset(spark, awkward).deliveries()
+    assert_same_table(clean_events(deliveries, in_place=True), clean_events(deliveries))
