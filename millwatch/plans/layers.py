@@ -14,7 +14,7 @@ from millwatch.operators import cleaning
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.operators.merge import matching, not_matching, upsert_evolving, upsert_fixed
 from millwatch.operators.readings import enrich_with_machines, with_event_types
-from millwatch.operators.sieve import key_hash, sift
+from millwatch.operators.sieve import sift
 from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Table
@@ -126,9 +126,7 @@ def apply_corrections(
     silver.recover()
     with cached(to_silver(corrections, at, machines)) as changes:
         silver.create(changes.schema)
-        # Once the cache is filled its size is known, by which Spark decides on a broadcast.
-        changes.count()
-        replaced = matching(silver.read(), changes, EVENT_KEY).select(key_hash(EVENT_KEY), *KPI_KEY)
+        replaced = silver.matches(changes, EVENT_KEY, *KPI_KEY)
         entered_or_left = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
         with cached(replaced), cached(entered_or_left.distinct()) as affected:
             hours = silver.partitions_of(affected)

@@ -265,7 +265,7 @@ def upsert_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of clean events after merging corrections that bring a further column."""
     data, table = Dataset(spark, data_dir), Lake.in_scratch_space(spark).silver
     for load in (data.deliveries(), data.corrections()):
-        table.upsert(with_time_parts(clean_events(load)), EVENT_KEY)
+        table.upsert(with_time_parts(clean_events(load, in_place=True)), EVENT_KEY)
     return _hour_columns_last(table.read())
 
 

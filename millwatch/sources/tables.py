@@ -20,14 +20,21 @@ from pyspark.sql.types import StructType
 
 from millwatch.functions.times import as_utc
 from millwatch.operators.merge import matching, not_matching, upsert_evolving
+from millwatch.operators.sieve import key_hash, sift
 from millwatch.schemas import HOUR_COLUMNS
-from millwatch.session import cached
+from millwatch.session import cached, temporary_defaults
 from millwatch.sources.files import Location
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 DEFAULT_FORMAT = "parquet"
 
+SMALL_FILE_BYTES = "spark.millwatch.smallFileBytes"
+DEFAULT_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
+# A writing task sorts its rows by partition, and those of a full-sized split would spill.
+_COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "32MB"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PROPERTIES = "_table.json"
 _CHANGE = "change.json"
@@ -157,14 +164,16 @@ class Table:
         Rows of other partitions are added to these, and all may be computed from the table itself.
         With ``keep_layout``, the caller has already arranged them as one Spark partition per file.
         ``carried_over`` are further rows, read from the named partitions, that stay as they are.
-        Their files have gathered them already, so they are copied without a shuffle.
+        Unless their files are small, they are copied without a shuffle.
         """
         self.recover()
         schema = _widened(self._schema(), rows.schema) if self.exists() else rows.schema
-        arranged = rows if keep_layout else self._clustered(rows)
-        if carried_over is not None:
-            arranged = arranged.unionByName(carried_over, allowMissingColumns=True)
-        self._change(arranged, partitions, self._next_properties(schema, batch))
+        properties = self._next_properties(schema, batch)
+        if carried_over is None:
+            self._change(rows if keep_layout else self._clustered(rows), partitions, properties)
+            return
+        with temporary_defaults(self.spark, _COPY_SETTINGS):
+            self._change(self._clustered_beside(carried_over, rows), partitions, properties)
 
     def upsert(
         self,
@@ -177,20 +186,30 @@ class Table:
 
         If the key includes the partition columns, only the source's partitions are read. If not,
         a row can move: the key columns of the whole table are searched, and only the partitions
-        with a match are rewritten.
+        with a match are rewritten. ``merge`` then gets the stored rows that may have a match, and
+        must keep those that have none.
         """
         self.recover()
         if not self.exists():
             self.append(source, batch)
             return
         before = self._properties()
-        with cached(source):
-            can_move = not set(self.partition_by) <= set(keys)
-            contested = matching(self.read(), source, keys) if can_move else source
-            partitions = self.partitions_of(contested)
+        can_move = not set(self.partition_by) <= set(keys)
+        with cached(source), cached(self.matches(source, keys) if can_move else source) as found:
+            partitions = self.partitions_of(found)
             self._require_unchanged(before)
-            merged = merge(self.read_partitions(partitions), source, keys)
-            self.replace_partitions(merged, partitions, batch)
+            contested, untouched = self.read_partitions(partitions), None
+            if can_move and partitions:
+                contested, untouched = sift(contested, found, keys)
+            merged = merge(contested, source, keys)
+            self.replace_partitions(merged, partitions, batch, carried_over=untouched)
+
+    def matches(self, source: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+        """The key hash, given columns and partition of the rows whose key a cached source has."""
+        # Once the cache is filled its size is known, by which Spark decides on a broadcast.
+        source.count()
+        found = matching(self.read(), source, keys)
+        return found.select(key_hash(keys), *dict.fromkeys([*columns, *self.partition_by]))
 
     def insert_missing(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. The key must determine the partition."""
@@ -313,6 +332,13 @@ class Table:
         """Gather each partition's rows into few files; Spark spreads a large one over tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
+    def _clustered_beside(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Gather ``rows`` with the stored rows of small files; large files are gathered already."""
+        least = int(self.spark.conf.get(SMALL_FILE_BYTES, str(DEFAULT_SMALL_FILE_BYTES)))
+        is_small = F.col("_metadata.file_size") < least
+        loose = rows.unionByName(stored.where(is_small), allowMissingColumns=True)
+        return self._clustered(loose).unionByName(stored.where(~is_small), allowMissingColumns=True)
+
 
 def _folders_from(folder: Location, first: Sequence[int]) -> list[Location]:
     """The fewest subfolders that hold all partitions whose values are ``first`` or later."""

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwatch.operators import sieve
-from millwatch.operators.cleaning import clean_events
+from millwatch.operators.cleaning import clean_events, with_time_parts
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.plans import layers
+from millwatch.schemas import EVENT_KEY
 from millwatch.sources.datasets import Dataset
+from millwatch.sources.tables import SMALL_FILE_BYTES
 from tests.comparing import assert_same_table
 from tests.costs import costs_of
 from tests.rows import at, event, events_of, listed
@@ -33,6 +35,7 @@ def numbered_events(spark, count, machines, **columns):
 def bulky(spark, configure):
     """Two hours of events. The status is a made-up, incompressible note that outweighs the rest."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(SMALL_FILE_BYTES, ALL_NOTES // 100)
     parts = (F.sha2(F.concat_ws("-", "id", F.lit(n)), 512) for n in range(NOTE_BYTES // 128))
     return numbered_events(spark, EVENTS, 5, status=F.concat(*parts))
 
@@ -73,3 +76,26 @@ def test_cleaning_in_place_keeps_the_same_events(spark, awkward, monkeypatch, wo
     monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
     deliveries = Dataset(spark, awkward).deliveries()
     assert_same_table(clean_events(deliveries, in_place=True), clean_events(deliveries))
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_stay(spark, lake, bulky):
+    lake.silver.upsert(with_time_parts(bulky), EVENT_KEY)
+    rows = [event(name, 130, humidity=40.0) for name in ("0", "1", "new")]
+    load = with_time_parts(events_of(spark, *rows, humidity="double")).drop("ingested_at")
+    costs = costs_of(spark, lambda: lake.silver.upsert(load, EVENT_KEY))
+    assert costs.shuffled_bytes < ALL_NOTES / 10
+    assert lake.silver.count() == EVENTS + 1
+    changed = lake.silver.read().where("humidity IS NOT NULL")
+    assert listed(changed, "event_id", "hour", "ingested_at") == [
+        ("0", 2, at(0)),
+        ("1", 2, at(60)),
+        ("new", 2, None),
+    ]
+
+
+def test_small_files_do_not_pile_up_over_merges(spark, lake):
+    lake.silver.overwrite(with_time_parts(events_of(spark, *(event(name, 0) for name in "abc"))))
+    for name in "ab":
+        lake.silver.upsert(with_time_parts(events_of(spark, event(name, 1))), EVENT_KEY)
+    assert len(lake.silver.read().inputFiles()) == 1
+    assert listed(lake.silver.read(), "timestamp") == [at(0), at(1), at(1)]
