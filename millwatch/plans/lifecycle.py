@@ -50,7 +50,7 @@ def convert(source: Table, target: Table) -> None:
     """Replace ``target`` by the rows of ``source``, and check that it then holds the same."""
     if source.path == target.path:
         raise ValueError(f"{source.path} cannot be converted in place")
-    target.overwrite(source.read())
+    target.copy_from(source)
     if _checksum(target.read()) != _checksum(source.read()):
         raise MigrationError(f"{target.path} does not hold the rows of {source.path}")
 

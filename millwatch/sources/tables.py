@@ -134,18 +134,16 @@ class Table:
         dynamic overwrite gives partitioned tables this for a single write. A process that dies
         while the finished partitions are swapped in leaves some old ones until it is run again.
         """
-        self._folder.require_only(f"{self.partition_by[0]}=*" if self.partition_by else "part-*")
-        self.recover()
-        properties, is_new = self._next_properties(rows.schema), not self.exists()
-        if not is_new and not self.partition_by:
-            self._change(self._clustered(rows), [""], properties)
+        self._overwrite(self._clustered(rows))
+
+    def copy_from(self, source: "Table") -> None:
+        """Like :meth:`overwrite`. Large files that are partitioned alike need no shuffle."""
+        rows = source.read()
+        if source.partition_by != self.partition_by or source._left_behind():
+            self.overwrite(rows)
             return
-        old_files = self._one_file_of_each_partition()
-        with self._lock:
-            self._write(self._clustered(rows), self._folder, "static" if is_new else "dynamic")
-            stale = [name for name, file in old_files.items() if file.exists()]
-            self._overwrite_with_no_rows(stale, rows)
-            (self._folder / _PROPERTIES).write_json(properties)
+        with temporary_defaults(self.spark, _COPY_SETTINGS):
+            self._overwrite(self._clustered_beside(rows, rows.limit(0)))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table or taking on new columns as needed."""
@@ -244,6 +242,20 @@ class Table:
                     return stored.where(~self._is_in(change.replaces)).unionByName(staged)
             return self._scan(self._folder, find_folders(), self._schema())
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._folder.require_only(f"{self.partition_by[0]}=*" if self.partition_by else "part-*")
+        self.recover()
+        properties, is_new = self._next_properties(rows.schema), not self.exists()
+        if not is_new and not self.partition_by:
+            self._change(rows, [""], properties)
+            return
+        old_files = self._one_file_of_each_partition()
+        with self._lock:
+            self._write(rows, self._folder, "static" if is_new else "dynamic")
+            stale = [name for name, file in old_files.items() if file.exists()]
+            self._overwrite_with_no_rows(stale, rows)
+            (self._folder / _PROPERTIES).write_json(properties)
+
     def _change(self, rows: DataFrame, partitions: Sequence[str], properties: dict) -> None:
         before = self._properties()
         replaces = [name for name in partitions if (self._folder / name).exists()]

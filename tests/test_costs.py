@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from millwatch.operators import sieve
 from millwatch.operators.cleaning import clean_events, with_time_parts
 from millwatch.operators.kpis import hourly_kpis
-from millwatch.plans import layers
+from millwatch.plans import layers, lifecycle
+from millwatch.plans.lake import Lake
 from millwatch.schemas import EVENT_KEY
 from millwatch.sources.datasets import Dataset
 from millwatch.sources.tables import SMALL_FILE_BYTES
 from tests.comparing import assert_same_table
 from tests.costs import costs_of
+from tests.crashes import crashes_after
 from tests.rows import at, event, events_of, listed
 
 EVENTS = 4000
@@ -99,3 +101,20 @@ def test_small_files_do_not_pile_up_over_merges(spark, lake):
         lake.silver.upsert(with_time_parts(events_of(spark, event(name, 1))), EVENT_KEY)
     assert len(lake.silver.read().inputFiles()) == 1
     assert listed(lake.silver.read(), "timestamp") == [at(0), at(1), at(1)]
+
+
+def test_a_conversion_does_not_shuffle_large_files(spark, lake, bulky, tmp_path):
+    lake.bronze.overwrite(with_time_parts(bulky.unionByName(events_of(spark, event("e", None)))))
+    converted = Lake(spark, str(tmp_path / "orc"), "orc")
+    costs = costs_of(spark, lambda: lifecycle.migrate(lake, converted))
+    assert costs.shuffled_bytes < ALL_NOTES / 10
+    assert_same_table(converted.bronze.read(), lake.bronze.read())
+
+
+def test_a_conversion_includes_a_change_that_was_only_staged(spark, lake, tmp_path):
+    first, second = (with_time_parts(events_of(spark, event("e", x))) for x in (0, 5))
+    lake.silver.overwrite(first)
+    assert crashes_after(2, lambda: lake.silver.upsert(second, EVENT_KEY))
+    converted = Lake(spark, str(tmp_path / "orc"), "orc")
+    lifecycle.migrate(lake, converted)
+    assert listed(converted.silver.read(), "timestamp") == [at(5)]
