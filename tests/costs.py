@@ -13,7 +13,6 @@ class Costs(NamedTuple):
     """What all tasks shuffled, and the most bytes that one held for sorting and grouping."""
 
     shuffled_bytes: int
-    shuffled_rows: int
     task_memory: int
 
 
@@ -39,6 +38,5 @@ def costs_of(spark: SparkSession, job: Callable[[], object]) -> Costs:
         tasks = [entry["Task Metrics"] for entry in entries if "Task Metrics" in entry]
     return Costs(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
-        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Peak Execution Memory"] for task in tasks),
     )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from millwatch.functions.times import DAY
 from millwatch.operators import sieve
 from millwatch.operators.cleaning import clean_events, with_time_parts
 from millwatch.operators.kpis import hourly_kpis
@@ -118,3 +119,17 @@ def test_a_conversion_includes_a_change_that_was_only_staged(spark, lake, tmp_pa
     converted = Lake(spark, str(tmp_path / "orc"), "orc")
     lifecycle.migrate(lake, converted)
     assert listed(converted.silver.read(), "timestamp") == [at(5)]
+
+
+def test_a_joint_refresh_shuffles_new_events_once_and_no_stored_ones(spark, lake, bulky):
+    next_day = {name: F.col(name) + DAY for name in ("timestamp", "ingested_at")}
+    is_reused = F.col("event_id").isin("0", "1")
+    new_id = F.when(is_reused, F.col("event_id")).otherwise(F.concat(F.lit("next "), "event_id"))
+    deliveries = bulky.union(bulky.withColumns({**next_day, "event_id": new_id}))
+    lake.bronze.overwrite(with_time_parts(deliveries))
+    tables = lake.bronze, lake.silver, lake.gold
+    layers.refresh_silver_and_gold(*tables, at(120), DAY)
+    costs = costs_of(spark, lambda: layers.refresh_silver_and_gold(*tables, at(120) + DAY, DAY))
+    assert costs.shuffled_bytes < 1.3 * ALL_NOTES
+    assert lake.silver.count() == 2 * EVENTS - 2
+    assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
