@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _WORD_BITS = 20
 _BITS_PER_KEY = 3
+_CAPACITY = 10_000_000
 _HASH = "_key_hash"
 
 
@@ -37,6 +38,22 @@ def sift(rows: DataFrame, hashes: DataFrame, keys: Sequence[str]) -> tuple[DataF
     )
 
 
+def narrowed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a join, the larger one rid of most rows that have no partner.
+
+    Both are counted, so they should be stored or cached. They stay whole if the smaller would
+    overfill the filter, or is so near the other in size that the filter costs what it saves.
+    """
+    left_rows, right_rows = left.count(), right.count()
+    fewer, more = sorted((left_rows, right_rows))
+    hash_alike = left.select(*keys).dtypes == right.select(*keys).dtypes
+    if not hash_alike or fewer > min(_CAPACITY, more / 2):
+        return left, right
+    if left_rows > right_rows:
+        return sift(left, right.select(key_hash(keys)), keys)[0], right
+    return left, sift(right, left.select(key_hash(keys)), keys)[0]
+
+
 def _position(digest: Column) -> tuple[Column, Column]:
     """A hash's high bits choose a word of the filter, and its low bits some bits of that word."""
     mask, one = F.lit(0), F.lit(1).cast("bigint")

@@ -1,7 +1,7 @@
 """The silver and gold jobs. Each can be repeated, after a crash too, with the same result."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +14,7 @@ from millwatch.operators import cleaning
 from millwatch.operators.kpis import hourly_kpis
 from millwatch.operators.merge import matching, not_matching, upsert_evolving, upsert_fixed
 from millwatch.operators.readings import enrich_with_machines, with_event_types
-from millwatch.operators.sieve import sift
+from millwatch.operators.sieve import key_hash, sift
 from millwatch.schemas import EVENT, EVENT_KEY, HOUR_COLUMNS, KPI_KEY, MESSAGE_KEY
 from millwatch.session import cached
 from millwatch.sources.tables import Table
@@ -124,21 +124,52 @@ def apply_corrections(
     were before, so a stop between the two writes leaves nothing stale.
     """
     silver.recover()
-    with cached(to_silver(corrections, at, machines)) as changes:
+    gold.recover()
+    with cached(to_silver(corrections, at, machines)) as changes, silver.working_tables() as store:
         silver.create(changes.schema)
-        replaced = silver.matches(changes, EVENT_KEY, *KPI_KEY)
-        entered_or_left = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
-        with cached(replaced), cached(entered_or_left.distinct()) as affected:
-            hours = silver.partitions_of(affected)
-            contested, untouched = sift(silver.read_partitions(hours), replaced, EVENT_KEY)
-            corrected = upsert_fixed(contested.select(*EVENT), changes, EVENT_KEY)
-            events = corrected.unionByName(untouched.select(*EVENT))
-            redone = matching(hourly_kpis(events), affected, KPI_KEY)
-            gold.create(redone.schema)
-            unaffected = not_matching(gold.read_partitions(hours), affected, KPI_KEY)
-            gold.replace_partitions(unaffected.unionByName(redone), hours)
-            merged = upsert_evolving(contested, changes, EVENT_KEY)
-            silver.replace_partitions(merged, hours, carried_over=untouched)
+        # A cache would repeat the search's whole plan at each of the many places that use it.
+        replaced = store(silver.matches(changes, EVENT_KEY, *EVENT_KEY, *KPI_KEY))
+        affected = changes.select(*KPI_KEY).union(replaced.select(*KPI_KEY))
+        hours = silver.partitions_of(affected)
+        contested, untouched = sift(silver.read_partitions(hours), replaced, EVENT_KEY)
+
+        staying = not_matching(contested, replaced, EVENT_KEY).unionByName(untouched)
+        stored_hours = sorted({*silver.existing(hours), *gold.existing(hours)})
+        _redo_machine_hours(gold, changes, staying, affected, hours, stored_hours)
+
+        resent, new = sift(changes, replaced, EVENT_KEY)
+        merged = upsert_evolving(contested, resent, EVENT_KEY)
+        rows = merged.unionByName(new, allowMissingColumns=True)
+        silver.replace_partitions(rows, hours, carried_over=untouched)
+
+
+def _redo_machine_hours(
+    gold: Table,
+    changes: DataFrame,
+    staying: DataFrame,
+    affected: DataFrame,
+    hours: Sequence[str],
+    stored_hours: Sequence[str],
+) -> None:
+    """Work out the affected machine-hours anew, from the changes and the events that stay.
+
+    Of their ``hours``, only the stored ones can hold other machines, so new hours need no join.
+    """
+    is_stored = gold.is_in(stored_hours)
+    added = hourly_kpis(changes.where(~is_stored))
+    gold.create(added.schema)
+    if not stored_hours:
+        gold.append(added)
+        return
+    with gold.working_tables() as store:
+        outdated = store(affected.where(is_stored).distinct())
+        hashes = outdated.select(key_hash(KPI_KEY))
+        neighbours, _ = sift(cleaning.with_time_parts(staying), hashes, KPI_KEY)
+        events = neighbours.select(*EVENT).union(changes.where(is_stored).select(*EVENT))
+        redone = matching(hourly_kpis(events), outdated, KPI_KEY)
+        contested, untouched = sift(gold.read_partitions(hours), hashes, KPI_KEY)
+        rows = not_matching(contested, outdated, KPI_KEY).unionByName(redone).unionByName(added)
+        gold.replace_partitions(rows, hours, carried_over=untouched)
 
 
 def _recent_deliveries(bronze: Table, at: datetime, lookback: timedelta) -> DataFrame:

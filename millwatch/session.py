@@ -108,9 +108,12 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like :func:`materialized` whose tables are removed when the block ends."""
-    with Location(spark, shared_folder(spark)).work_folder() as folder:
+def working_tables(spark: SparkSession, under: Location | None = None) -> Iterator[Store]:
+    """A function like :func:`materialized` whose tables are removed when the block ends.
+
+    They lie in a new subfolder of ``under``, by default of the shared folder.
+    """
+    with (under or Location(spark, shared_folder(spark))).work_folder() as folder:
         yield lambda rows: _stored(rows, (folder / uuid.uuid4().hex).path)
 
 

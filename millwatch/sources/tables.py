@@ -11,6 +11,7 @@ which catches overlapping runs but is no lock.
 
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -20,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from millwatch.functions.times import as_utc
 from millwatch.operators.merge import matching, not_matching, upsert_evolving
-from millwatch.operators.sieve import key_hash, sift
+from millwatch.operators.sieve import key_hash, narrowed, sift
 from millwatch.schemas import HOUR_COLUMNS
-from millwatch.session import cached, temporary_defaults
+from millwatch.session import Store, cached, temporary_defaults, working_tables
 from millwatch.sources.files import Location
 
 Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -105,7 +106,7 @@ class Table:
         self.recover()
         days = [self._folder / day for day in {name.rpartition("/")[0] for name in partitions}]
         rows = self._read(lambda: [day for day in days if day.exists()])
-        return rows.where(self._is_in(partitions))
+        return rows.where(self.is_in(partitions))
 
     def count(self) -> int:
         """The number of stored rows, 0 if the table does not exist."""
@@ -113,9 +114,20 @@ class Table:
 
     def partition_name(self) -> Column:
         """The folder of a row's partition, relative to the table."""
-        template = "/".join(f"{name}=%s" for name in self.partition_by)
-        values = (F.col(name).cast("string") for name in self.partition_by)
-        return F.format_string(template, *(F.ifnull(x, F.lit(_NULL_PARTITION)) for x in values))
+        missing = F.lit(_NULL_PARTITION)
+        levels = (
+            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), missing))
+            for name in self.partition_by
+        )
+        return F.concat_ws("/", *levels)
+
+    def is_in(self, partitions: Sequence[str]) -> Column:
+        """Whether a row belongs to one of the named partitions."""
+        return self.partition_name().isin(list(partitions))
+
+    def existing(self, partitions: Sequence[str]) -> list[str]:
+        """Those of the named partitions that have a folder."""
+        return [name for name in partitions if (self._folder / name).exists()]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows belong to: one name per folder, however many rows there are."""
@@ -204,11 +216,14 @@ class Table:
 
     def matches(self, source: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
         """The key hash, given columns and partition of the rows whose key a cached source has."""
-        # Once the cache is filled its size is known, by which Spark decides on a broadcast.
-        source.count()
-        found = matching(self.read(), source, keys)
+        # Narrowing also fills the cache, by whose size Spark decides on a broadcast.
+        found = matching(*narrowed(self.read(), source, keys), keys)
         return found.select(key_hash(keys), *dict.fromkeys([*columns, *self.partition_by]))
 
+    def working_tables(self) -> AbstractContextManager[Store]:
+        """Room beside the table for a writer's intermediate results, until the block ends."""
+        return working_tables(self.spark, self._staging)
+
     def insert_missing(self, source: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. The key must determine the partition."""
         self.recover()
@@ -239,7 +254,7 @@ class Table:
                     staged = self._staged_rows(change)
                     folders = [folder for folder in find_folders() if folder.exists()]
                     stored = self._scan(self._folder, folders, staged.schema)
-                    return stored.where(~self._is_in(change.replaces)).unionByName(staged)
+                    return stored.where(~self.is_in(change.replaces)).unionByName(staged)
             return self._scan(self._folder, find_folders(), self._schema())
 
     def _overwrite(self, rows: DataFrame) -> None:
@@ -258,7 +273,7 @@ class Table:
 
     def _change(self, rows: DataFrame, partitions: Sequence[str], properties: dict) -> None:
         before = self._properties()
-        replaces = [name for name in partitions if (self._folder / name).exists()]
+        replaces = self.existing(partitions)
         with self._staging.work_folder() as stage:
             self._write(rows, stage / _ROWS, "static")
             empties = [name for name in replaces if not (stage / _ROWS / name).exists()]
@@ -273,7 +288,7 @@ class Table:
         """Every step can be repeated, because staged rows stay until their own file is moved."""
         if change.replaces:
             staged = self._staged_rows(change)
-            self._write(staged.where(self._is_in(change.replaces)), self._folder, "dynamic")
+            self._write(staged.where(self.is_in(change.replaces)), self._folder, "dynamic")
             self._overwrite_with_no_rows(change.empties, staged)
         replaced = {(self._folder / name).path for name in change.replaces}
         if self._folder.path not in replaced:
@@ -337,9 +352,6 @@ class Table:
         start = len(self._folder.path) + 1
         return {folder.path[start:]: file for folder in found for file in folder.children()[:1]}
 
-    def _is_in(self, partitions: Sequence[str]) -> Column:
-        return self.partition_name().isin(list(partitions))
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; Spark spreads a large one over tasks."""
         return rows.hint("rebalance", *self.partition_by)

@@ -19,6 +19,7 @@ from tests.rows import at, event, events_of, listed
 
 EVENTS = 4000
 NOTE_BYTES = 1024
+NOTE_PARTS = NOTE_BYTES // 128
 ALL_NOTES = EVENTS * NOTE_BYTES
 
 
@@ -34,6 +35,18 @@ def numbered_events(spark, count, machines, **columns):
     return spark.range(count, numPartitions=1).withColumns(fields | columns).drop("id")
 
 
+def long_text():
+    """A made-up, incompressible text that differs from row to row."""
+    return F.concat(*(F.sha2(F.concat_ws("+", "id", F.lit(n)), 512) for n in range(NOTE_PARTS)))
+
+
+@pytest.fixture
+def large_plans(configure):
+    """Plans as for large tables: no join side is broadcast and no file counts as small."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(SMALL_FILE_BYTES, 0)
+
+
 @pytest.fixture
 def bulky(spark, configure):
     """Two hours of events. The status is a made-up, incompressible note that outweighs the rest."""
@@ -133,3 +146,43 @@ def test_a_joint_refresh_shuffles_new_events_once_and_no_stored_ones(spark, lake
     assert costs.shuffled_bytes < 1.3 * ALL_NOTES
     assert lake.silver.count() == 2 * EVENTS - 2
     assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
+
+
+def test_a_first_load_shuffles_its_ids_once_and_a_small_one_leaves_them(spark, lake, large_plans):
+    tables = lake.silver, lake.gold
+    load = numbered_events(spark, EVENTS, 5, event_id=long_text())
+    first = costs_of(spark, lambda: layers.apply_corrections(load, *tables, at(90)))
+    changes = events_of(spark, event(load.first().event_id, 130), event("new", 0))
+    second = costs_of(spark, lambda: layers.apply_corrections(changes, *tables, at(200)))
+    assert first.shuffled_bytes < 1.3 * ALL_NOTES
+    assert second.shuffled_bytes < ALL_NOTES / 10
+    assert lake.silver.count() == EVENTS + 1
+    assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
+
+
+def test_corrections_do_not_shuffle_the_machine_hours_that_stay(spark, lake, large_plans):
+    stored = numbered_events(spark, EVENTS, EVENTS, machine_id=long_text())
+    layers.rebuild_silver(stored, lake.silver, at(90))
+    layers.rebuild_gold(lake.silver.read(), lake.gold)
+    changes = events_of(spark, event("0", 70), event("1", 130))
+    costs = costs_of(
+        spark, lambda: layers.apply_corrections(changes, lake.silver, lake.gold, at(200))
+    )
+    assert costs.shuffled_bytes < ALL_NOTES / 10
+    assert_same_table(lake.gold.read(), hourly_kpis(lake.silver.read()))
+
+
+def test_unaffected_gold_stays_as_stored_even_with_a_full_sieve(spark, lake, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORD_BITS", 1)
+    layers.rebuild_silver(numbered_events(spark, 400, 400), lake.silver, at(90))
+    lake.gold.overwrite(hourly_kpis(lake.silver.read()).withColumn("alerts", F.col("alerts") + 7))
+    changes = numbered_events(spark, 300, 400, status=F.lit("ALERT"))
+    layers.apply_corrections(changes, lake.silver, lake.gold, at(200))
+    assert listed(lake.gold.read(), "alerts") == [1] * 300 + [7] * 100
+    assert lake.silver.count() == 400
+
+
+def test_narrowing_loses_no_partner_whose_key_has_another_type(spark):
+    many, few = spark.range(100), spark.range(3).select(F.col("id").cast("int"))
+    left, right = sieve.narrowed(many, few, ["id"])
+    assert listed(left.join(right, "id"), "id") == [0, 1, 2]
